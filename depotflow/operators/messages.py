@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.json_values import integer_value, is_given, parse_object, text_value
-from depotflow.functions.text import decode_utf8, parse_time
+from depotflow.functions.text import TIME_FORM, decode_utf8, parse_time
 from depotflow.schemas import MESSAGES, POSITION, STATE_FIELDS
 
 # How times are written in messages; further digits are cut off.
@@ -17,9 +17,19 @@ MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # The log keeps barcodes and warehouses as unsigned numbers and the deletion flag in 16 bits.
 OUT_OF_RANGE = "shk_id < 0 or wh_id < 0 or is_deleted not between 0 and 65535"
 
+REQUIRED_FIELDS = ("shk_id", "dt", "is_deleted", "wh_id")
+
 REASONS = ("empty", "malformed", "missing")
 QUARANTINE = f"{MESSAGES}, reason string"
 
+# Nearly all messages are laid out as the publisher writes them. Matching these with one pattern
+# is several times cheaper than the JSON parser, which takes all the rest.
+_NUMBER = "(0|[1-9][0-9]{0,18})"
+_USUAL_FORM = (
+    rf'\A\{{"shk_id": ?{_NUMBER}, ?"dt": ?"({TIME_FORM})", ?"is_deleted": ?{_NUMBER},'
+    rf' ?"state_id": ?"([A-Za-z0-9 ]*)", ?"wh_id": ?{_NUMBER}\}}\z'
+)
+
 
 def to_messages(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One `payload` per row: a JSON object of the fields in the given order, nulls included."""
@@ -48,32 +58,31 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Only rejected messages keep their `payload`, so that a cached batch stays small.
     """
-    body = F.col("_body")
+    text, usual, body = F.col("_text"), F.col("_usual"), F.col("_body")
+    values = F.split(F.regexp_replace(text, _USUAL_FORM, "$1,$2,$3,$4,$5"), ",")
+    # Behind a generator, the parsing is not copied into each filter on the fields.
+    parsed_once = F.explode(F.array(F.when(usual.isNull(), parse_object(text, STATE_FIELDS))))
     typed = {
-        "shk_id": integer_value(body["shk_id"]),
-        "dt": parse_time(text_value(body["dt"])),
-        "is_deleted": integer_value(body["is_deleted"], "int"),
-        "state_id": text_value(body["state_id"]),
-        "wh_id": integer_value(body["wh_id"], "int"),
+        "shk_id": F.coalesce(usual[0].try_cast("bigint"), integer_value(body["shk_id"])),
+        "dt": F.coalesce(usual[1].try_cast("timestamp_ntz"), parse_time(text_value(body["dt"]))),
+        "is_deleted": F.coalesce(usual[2].try_cast("int"), integer_value(body["is_deleted"], "int")),
+        "state_id": F.coalesce(usual[3], text_value(body["state_id"])),
+        "wh_id": F.coalesce(usual[4].try_cast("int"), integer_value(body["wh_id"], "int")),
     }
-    unreadable = reduce(or_, (F.isnull(name) & is_given(body[name]) for name in typed))
-    reason = f"""
-        case
-            when payload is null or octet_length(payload) = 0 then 'empty'
-            when _body is null or _unreadable or {OUT_OF_RANGE} then 'malformed'
-            when shk_id is null or dt is null or is_deleted is null or wh_id is null then 'missing'
-        end
-    """
-    # Behind a generator, the parser is not copied into each filter on the fields.
-    parsed_once = F.explode(F.array(parse_object(F.col("_text"), STATE_FIELDS)))
+    unreadable = [F.isnull(name) & (body.isNull() | is_given(body[name])) for name in typed]
+    reason = (
+        F.when(F.expr("payload is null or octet_length(payload) = 0"), "empty")
+        .when(reduce(or_, unreadable) | F.expr(OUT_OF_RANGE), "malformed")
+        .when(F.expr(" or ".join(f"{name} is null" for name in REQUIRED_FIELDS)), "missing")
+    )
     return (
         messages.withColumn("_text", decode_utf8(F.col("payload")))
+        .withColumn("_usual", F.when(text.rlike(_USUAL_FORM), values))
         .withColumn("_body", parsed_once)
-        .withColumns({"is_object": body.isNotNull(), **typed})
-        .withColumn("_unreadable", unreadable)
-        .withColumn("reason", F.expr(reason))
+        .withColumns({"is_object": usual.isNotNull() | body.isNotNull(), **typed})
+        .withColumn("reason", reason)
         .withColumn("payload", F.expr("if(reason is null, null, payload)"))
-        .drop("_text", "_body", "_unreadable")
+        .drop("_text", "_usual", "_body")
     )
 
 

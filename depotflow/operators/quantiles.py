@@ -2,86 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A block is a range of 2**BLOCK_BITS consecutive integers.
-BLOCK_BITS = 16
+from depotflow.operators.sliced_window import SlicedWindow
 
 
 def describe(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Exact statistics of an integer column, one row per key.
+    """Exact statistics of a numeric column, one row per key. `rows` should be a scan.
 
     The columns are `n_rows`, and over the non-null values `n_values`, `n_distinct`, `min_value`,
     `max_value`, `mean_value` and, for each percent P, `pP`: the value at place ceil(P * n / 100).
-
-    No task sorts a whole group. Equal values are counted first, the counts of blocks of values
-    tell in which block each place lies, and only those blocks are sorted.
+    Spark's own exact percentiles would gather each group's values in the memory of one task.
     """
-    histogram = (
-        rows.groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_block", F.shiftright("_value", BLOCK_BITS))
-    )
-    blocks = _blocks_with_places(histogram, keys, percents).alias("blocks")
-    # A null-safe join adds no filters of its own, so both sides share one shuffled histogram.
-    block_key = [*keys, "_block"]
-    same_block = [F.expr(f"blocks.{name} <=> histogram.{name}") for name in block_key]
-    in_block = Window.partitionBy(*block_key).orderBy("_value")
-    statistics = ["n_rows", "n_values", "n_distinct", "min_value", "max_value", "mean_value"]
+    window = SlicedWindow(rows.select(*keys, F.col(value).alias("value")), keys)
+    quantiles = [
+        F.expr(f"min(if(100 * (before + n_copies) >= {percent} * total, value, null)) p{percent}")
+        for percent in percents
+    ]
     return (
-        histogram.alias("histogram")
-        .join(blocks, same_block)
-        .select("blocks.*", "_value", "_copies")
-        .withColumn("_reached", F.col("_before") + F.sum("_copies").over(in_block))
+        window.with_totals(F.expr("if(value is null, 0, n_copies)"))
+        .withColumn("previous", F.lag("value").over(window.spec))
         .groupBy(*keys)
         .agg(
-            *(F.max(name).alias(name) for name in statistics),
-            *(
-                F.min(F.when(F.col("_reached") >= _place(p), F.col("_value"))).alias(f"p{p}")
-                for p in percents
-            ),
-        )
-    )
-
-
-def _place(percent: int) -> Column:
-    return F.expr(f"(n_values * {percent} + 99) div 100")
-
-
-def _blocks_with_places(
-    histogram: DataFrame, keys: Sequence[str], percents: Sequence[int]
-) -> DataFrame:
-    """The blocks that hold a wanted place, with the group's totals and its values `_before`."""
-    group = Window.partitionBy(*keys).orderBy("_block")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_values = F.sum("_n_values").over(whole)
-    blocks = (
-        histogram.groupBy(*keys, "_block")
-        .agg(
-            F.expr("sum(_copies) as _n_rows"),
-            F.expr("sum(if(_value is null, 0, _copies)) as _n_values"),
-            F.expr("count(_value) as _n_distinct"),
-            F.expr("min(_value) as _min"),
-            F.expr("max(_value) as _max"),
-            F.expr("sum(double(_value) * _copies) as _sum"),
-        )
-        .select(
-            *keys,
-            "_block",
-            "_n_values",
-            (F.sum("_n_values").over(group) - F.col("_n_values")).alias("_before"),
-            F.sum("_n_rows").over(whole).alias("n_rows"),
-            n_values.alias("n_values"),
-            F.sum("_n_distinct").over(whole).alias("n_distinct"),
-            F.min("_min").over(whole).alias("min_value"),
-            F.max("_max").over(whole).alias("max_value"),
-            F.try_divide(F.sum("_sum").over(whole), n_values).alias("mean_value"),
+            F.expr("sum(n_copies) as n_rows"),
+            F.expr("max(total) as n_values"),
+            F.expr("count_if(value is distinct from previous) as n_distinct"),
+            F.expr("min(value) as min_value"),
+            F.expr("max(value) as max_value"),
+            F.expr("try_divide(sum(double(value) * n_copies), max(total)) as mean_value"),
+            *quantiles,
         )
     )
-    wanted = F.col("n_values") == 0
-    for percent in percents:
-        wanted |= (_place(percent) - F.col("_before")).between(1, F.col("_n_values"))
-    return blocks.where(wanted)

@@ -2,19 +2,20 @@
 
 An ordinary window sorts all rows of a key in one task. Here a large key is cut into slices of
 consecutive rows, each slice is a window partition of its own, and what a slice must know of its
-neighbours is handed to it. The cuts only balance the work; no result depends on where they fall.
+neighbours is handed to it. As in a range partitioning, the cuts are rows drawn at random. They only
+balance the work: every row is processed, and no result depends on where the cuts fall.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 # Slices are not made smaller than this many rows on average.
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 20_000
 
 SLICES_PER_TASK = 16
 
@@ -24,34 +25,48 @@ MIN_CUTS_PER_KEY = 4
 # The bound on the cuts, and so on everything that this module collects or broadcasts.
 MAX_CUTS = 65_536
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class SlicedWindow:
-    """The rows of each key in the order of the `order` columns.
+    """The rows of each key, ordered by their other columns from left to right, nulls first.
 
-    No two rows may be equal in `keys` and `order`, and keys must not be null. Without keys, the
-    whole table is one sequence. `n_rows` sizes the slices and may be a generous estimate, such as
-    the row count of the table from which `rows` is derived.
+    Without keys, the whole table is one sequence. `rows` is read more than once, so it should be
+    a scan or cached. Keys must not be null. Equal rows cannot be cut apart, so those of a large key
+    are merged before the shuffle, unless `distinct` promises that there are none.
 
-    `rows` holds the input with a `slice_no` column, `spec` is the window over one slice, and
-    `is_cut` tells the rows of keys that have several slices, or is None if there are none.
+    Attributes:
+        rows: the input with `slice_no`, and with `n_copies`, the input rows that a row stands for.
+        spec: the window over one slice.
+        is_cut: whether a row's key has several slices; None if no key has.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int):
-        self._keys, self._order = list(keys), list(order)
-        others = [name for name in rows.columns if name not in (*keys, *order)]
-        rows = rows.select(*keys, *order, *others)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], distinct: bool = False):
+        self._keys = list(keys)
+        self._order = [name for name in rows.columns if name not in keys]
+        rows = rows.select(*keys, *self._order)
         self._row = F.struct(*rows.columns)
-        self.spec = Window.partitionBy(*keys, "slice_no").orderBy(*order)
-
-        cut_keys, cuts = self._choose_cuts(rows, n_rows)
-        cut_type = ArrayType(rows.schema.toNullable())
-        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
-        self.is_cut = F.expr(f"{self._key_hash()} in ({','.join(cut_keys)})") if cuts else None
-        slice_no = F.when(self.is_cut, self._search(len(cuts))).otherwise(0) if cuts else F.lit(0)
-        self.rows = rows.withColumn("slice_no", slice_no)
+        self._key_hash = f"xxhash64({', '.join(['0', *keys])})"
+        self._slices = Window.partitionBy(*keys).orderBy("slice_no")
+        self.spec = Window.partitionBy(*keys, "slice_no").orderBy(*self._order)
+
+        large_keys, cuts = self._choose_cuts(rows)
+        counted = rows.selectExpr("*", "1L as n_copies")
+        if not cuts:
+            self.is_cut = None
+            self.rows = counted.withColumn("slice_no", F.lit(0))
+            return
+        self.is_cut = F.expr(f"{self._key_hash} in ({', '.join(map(str, large_keys))})")
+        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema.toNullable()))
+        if not distinct:
+            merged = rows.where(self.is_cut).groupBy(*rows.columns).count()
+            counted = counted.where(~self.is_cut).union(merged)
+        slice_no = F.when(self.is_cut, self._count_cuts_reached(len(cuts))).otherwise(0)
+        self.rows = counted.withColumn("slice_no", slice_no)
 
     def with_next(self) -> DataFrame:
-        """The rows, each with the key's next row as the struct `next`, or null for the last."""
+        """The distinct rows, each with the key's next one as the struct `next`, or null."""
         following = F.lead(self._row).over(self.spec)
         if self.is_cut is not None:
             # A cut is the first row of a slice, hence the next row of the slice before.
@@ -60,15 +75,21 @@ class SlicedWindow:
             for key in self._keys:
                 same_key &= cut[key] == F.col(key)
             following = F.coalesce(following, F.when(same_key, cut))
-        return self.rows.withColumn("next", following)
+        rows = self.rows.drop("n_copies").withColumn("next", following)
+        return rows.where(~F.col("next").eqNullSafe(self._row))
 
-    def with_total_before(self, name: str, weight: Column) -> DataFrame:
-        """The rows, each with the sum of `weight` over the key's earlier rows."""
-        earlier = (Window.unboundedPreceding, -1)
-        in_slice = F.sum(weight).over(self.spec.rowsBetween(*earlier))
-        carried = F.sum("_summary").over(self._over_slices().rowsBetween(*earlier))
-        rows = self._with_carry(self.rows, F.sum(weight), carried)
-        return rows.withColumn(name, F.zeroifnull(in_slice) + F.zeroifnull("_carry")).drop("_carry")
+    def with_totals(self, weight: Column) -> DataFrame:
+        """Add the sum of `weight` over the key's earlier rows (`before`) and all (`total`)."""
+        if self.is_cut is None:
+            return self.rows.select("*", *_totals(weight, self.spec))
+        carried = F.struct(*_totals(F.col("_summary"), self._slices))
+        return (
+            self._with_carry(self.rows, F.sum(weight), carried)
+            .select("*", *_totals(weight, self.spec))
+            .withColumn("before", F.expr("before + nvl(_carry.before, 0)"))
+            .withColumn("total", F.coalesce("_carry.total", "total"))
+            .drop("_carry")
+        )
 
     def with_first_after(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the first non-null `value` among the key's later rows.
@@ -76,45 +97,40 @@ class SlicedWindow:
         `rows` is `self.rows`, possibly with further columns, so that calls can be chained.
         """
         # Going backward makes this a running frame, which takes linear time.
-        passed = (Window.unboundedPreceding, -1)
-        backward = self.spec.orderBy(*map(F.desc, self._order)).rowsBetween(*passed)
-        slices_backward = self._over_slices().orderBy(F.desc("slice_no")).rowsBetween(*passed)
-        first_in_slice = F.min_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
-        carried = F.last("_summary", ignorenulls=True).over(slices_backward)
+        backward = self.spec.orderBy(*map(F.desc, self._order)).rowsBetween(*_EARLIER)
         in_slice = F.last(value, ignorenulls=True).over(backward)
-        rows = self._with_carry(rows, first_in_slice, carried)
+        if self.is_cut is None:
+            return rows.withColumn(name, in_slice)
+        first_of_slice = F.min_by(value, F.when(value.isNotNull(), self._row))
+        later_slices = self._slices.orderBy(F.desc("slice_no")).rowsBetween(*_EARLIER)
+        carried = F.last("_summary", ignorenulls=True).over(later_slices)
+        rows = self._with_carry(rows, first_of_slice, carried)
         return rows.withColumn(name, F.coalesce(in_slice, "_carry")).drop("_carry")
 
-    def _choose_cuts(self, rows: DataFrame, n_rows: int) -> tuple[list[str], list[str]]:
+    def _choose_cuts(self, rows: DataFrame) -> tuple[set[int], list[str]]:
         """The hashes of the large keys, and their rows that start a slice, in order, as JSON."""
         conf = rows.sparkSession.conf
+        n_rows = rows.count()
         n_slices = min(
             n_rows // int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
             SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")),
             MAX_CUTS // 2,
         )
         if n_slices < MIN_CUTS_PER_KEY:
-            return [], []
-        position = [*self._keys, *self._order]
-        # Spark moves this condition below an aggregation by the same columns, so that looking for
-        # cuts shuffles next to nothing.
-        is_candidate = F.pmod(F.xxhash64(*position), F.lit(n_rows)) < n_slices
+            return set(), []
         as_json = F.to_json(self._row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         candidates = (
-            rows.where(is_candidate)
-            .orderBy(*position)
+            rows.sample(fraction=n_slices / n_rows, seed=0)
+            .orderBy(*rows.columns)
             .limit(2 * n_slices)
-            .select(F.expr(self._key_hash()), as_json)
+            .select(F.expr(self._key_hash), as_json)
             .collect()
         )
         n_cuts = Counter(key for key, _ in candidates)
-        large = {key for key, count in n_cuts.items() if count >= MIN_CUTS_PER_KEY}
-        return [f"{key}L" for key in large], [row for key, row in candidates if key in large]
+        large_keys = {key for key, count in n_cuts.items() if count >= MIN_CUTS_PER_KEY}
+        return large_keys, [row for key, row in candidates if key in large_keys]
 
-    def _key_hash(self) -> str:
-        return f"xxhash64({', '.join(['0', *self._keys])})"
-
-    def _search(self, n_cuts: int) -> Column:
+    def _count_cuts_reached(self, n_cuts: int) -> Column:
         """The number of cuts at or before the row, by binary search."""
 
         def advance(passed: Column, step: Column) -> Column:
@@ -124,13 +140,8 @@ class SlicedWindow:
         steps = [2**power for power in reversed(range(n_cuts.bit_length()))]
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def _over_slices(self):
-        return Window.partitionBy(*self._keys).orderBy("slice_no")
-
     def _with_carry(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
-        """Add `_carry`, which `carried` computes from one `summary` per slice of the large keys."""
-        if self.is_cut is None:
-            return rows.withColumn("_carry", F.lit(None))
+        """Add `_carry`, which `carried` computes from one `_summary` per slice of a large key."""
         slice_key = [*self._keys, "slice_no"]
         summaries = rows.where(self.is_cut).groupBy(*slice_key).agg(summary.alias("_summary"))
         # There are fewer than 2 * MAX_CUTS such slices.
@@ -138,7 +149,12 @@ class SlicedWindow:
         return rows.join(carries, slice_key, "left")
 
 
-def with_row_index(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
-    """Number rows from 0 without gaps in the column `index`. They must differ in `order`."""
-    window = SlicedWindow(rows, [], order, n_rows)
-    return window.with_total_before("index", F.lit(1)).select("index", *rows.columns)
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """Number distinct rows from 0 without gaps, in the order of their columns, as `index`."""
+    numbered = SlicedWindow(rows, keys=[], distinct=True).with_totals(F.lit(1))
+    return numbered.select(F.col("before").alias("index"), *rows.columns)
+
+
+def _totals(value: Column, spec: WindowSpec) -> list[Column]:
+    before = F.coalesce(F.sum(value).over(spec.rowsBetween(*_EARLIER)), F.lit(0))
+    return [before.alias("before"), F.sum(value).over(spec.rowsBetween(*_ALL)).alias("total")]

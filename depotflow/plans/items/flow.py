@@ -7,6 +7,7 @@ from depotflow.functions.times import MILLISECOND, elapsed
 from depotflow.operators.lookups import best_volumes, item_products, with_volume
 from depotflow.operators.quantiles import describe
 from depotflow.operators.sliced_window import SlicedWindow
+from depotflow.session import materialize
 
 _SCAN_ORDER = ("dt", "state_id", "wh_id")
 
@@ -18,16 +19,16 @@ def scan_rows(log: DataFrame) -> DataFrame:
 
 def scan_steps(log: DataFrame) -> DataFrame:
     """Each distinct scan with the item's `next` one, which is null for its last."""
-    return SlicedWindow(scan_rows(log).distinct(), ["shk_id"], _SCAN_ORDER, log.count()).with_next()
+    return SlicedWindow(scan_rows(log), ["shk_id"]).with_next()
 
 
 def dwell_times(log: DataFrame) -> DataFrame:
     """Per warehouse and state, how many milliseconds pass until an item's next scan anywhere."""
-    stay_ms = elapsed(F.col("dt"), F.col("next.dt"), MILLISECOND)
-    stays = scan_steps(log).where("next is not null").withColumn("stay_ms", stay_ms)
-    return describe(stays, ["wh_id", "state_id"], "stay_ms", percents=[50, 95]).selectExpr(
-        "wh_id",
-        "state_id",
+    stay_ms = elapsed(F.col("dt"), F.col("next.dt"), MILLISECOND).alias("stay_ms")
+    keys = ["wh_id", "state_id"]
+    stays = materialize(scan_steps(log).where("next is not null").select(*keys, stay_ms))
+    return describe(stays, keys, "stay_ms", percents=[50, 95]).selectExpr(
+        *keys,
         "n_values as n_stays",
         "mean_value as mean_ms",
         "p50 as median_ms",

@@ -70,11 +70,11 @@ def merge_increment(states: KeyedTable, increment: DataFrame) -> DataFrame:
 
 def state_history(log: DataFrame) -> DataFrame:
     """The periods in which an item kept one state at one warehouse; a deletion ends a period."""
-    kept = latest_per_key(log, ["shk_id", "dt"], ITEM_RECENCY[1:]).drop("dt_load")
-    window = SlicedWindow(kept, ["shk_id"], ["dt"], log.count())
+    window = SlicedWindow(log.select("shk_id", *ITEM_RECENCY), ["shk_id"])
     spans = (
         window.with_next()
-        .where("is_deleted = 0")
+        # Of the rows with one `dt`, only the last counts.
+        .where("is_deleted = 0 and dt is distinct from next.dt")
         .selectExpr("*", "dt as valid_from", "next.dt as valid_to", "1L as n_scans")
     )
     periods = _join_spans(spans, ["shk_id", "slice_no"])

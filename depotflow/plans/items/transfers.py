@@ -55,7 +55,7 @@ def hub_rank(log: DataFrame) -> DataFrame:
 
 def fastest_routes(log: DataFrame) -> DataFrame:
     """The least sum of median transit times from the warehouse that sends out the most."""
-    times = describe(transfers(log), _LANE, "seconds", percents=[50])
+    times = describe(materialize(transfers(log)), _LANE, "seconds", percents=[50])
     usual = materialize(times.selectExpr(*_LANE, "p50 as cost", "n_values as n_transfers"))
     busiest = (
         usual.groupBy(F.col("src").alias("id"))

@@ -40,15 +40,14 @@ class ImportRecords:
 
 def to_documents(versions: DataFrame, size: int = ELEMENTS_PER_DOCUMENT) -> DataFrame:
     """Cut each load, in the order of its fields, into JSON arrays of `size` elements."""
-    # Equal rows are numbered as one run, so that no task has to go through their copies.
-    runs = versions.groupBy("dt_load", *ELEMENT_FIELDS).agg(F.count("*").alias("n_copies"))
-    window = SlicedWindow(runs, ["dt_load"], ELEMENT_FIELDS, versions.count())
+    window = SlicedWindow(versions.select("dt_load", *ELEMENT_FIELDS), ["dt_load"])
     element = F.to_json(F.struct(*ELEMENT_FIELDS), {"dateFormat": "yyyy-MM-dd'T00:00:00'"})
-    doc_no = f"explode(sequence(start div {size}, (start + n_copies - 1) div {size}))"
-    n_here = f"least(start + n_copies, (doc_no + 1) * {size}) - greatest(start, doc_no * {size})"
-    piece = F.struct("start", element.alias("element"), F.expr(n_here).cast("int").alias("n"))
+    # A row that stands for many copies may reach into several documents.
+    doc_no = f"explode(sequence(before div {size}, (before + n_copies - 1) div {size}))"
+    n_here = f"least(before + n_copies, (doc_no + 1) * {size}) - greatest(before, doc_no * {size})"
+    piece = F.struct("before", element.alias("element"), F.expr(n_here).cast("int").alias("n"))
     return (
-        window.with_total_before("start", F.col("n_copies"))
+        window.with_totals(F.col("n_copies"))
         .withColumn("doc_no", F.expr(doc_no))
         .groupBy("dt_load", "doc_no")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))

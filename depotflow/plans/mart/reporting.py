@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.sliced_window import with_row_index
 from depotflow.plans.mart.loading import MART_KEY, newest_load
+from depotflow.session import materialize
 from depotflow.sources.relational import RelationalTable
 from depotflow.sources.tables import Batch, KeyedTable, Table
 
@@ -20,11 +21,13 @@ def as_report_rows(rows: DataFrame) -> DataFrame:
 
 def export_newest_load(mart: KeyedTable, report: ReportTable, batch: Batch | None = None) -> int:
     """Append the mart's last load, its rows numbered from 0 by warehouse and day."""
-    load = newest_load(mart.versions.read())
-    return report.append(as_report_rows(with_row_index(load, MART_KEY, load.count())), batch)
+    return report.append(_numbered(newest_load(mart.versions.read())), batch)
 
 
 def export_whole_mart(mart: KeyedTable, report: ReportTable) -> int:
     """Fill the reporting table anew with the mart's current rows, numbered likewise."""
-    numbered = with_row_index(mart.read(), MART_KEY, mart.versions.read().count())
-    return report.replace(as_report_rows(numbered))
+    return report.replace(_numbered(materialize(mart.read())))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return as_report_rows(with_row_index(rows.select(*MART_KEY, "total_qty_export")))

@@ -30,9 +30,8 @@ def quarantine_messages(messages: DataFrame, quarantine: Table) -> dict[str, int
 
 def lost_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
-    positions = messages.select(*POSITION, "msg_ts")
     return (
-        SlicedWindow(positions, ["partition_id"], ["msg_offset"], positions.count())
+        SlicedWindow(messages.select(*POSITION, "msg_ts"), ["partition_id"], distinct=True)
         .with_next()
         .where("next.msg_offset - msg_offset > 1")
         .selectExpr(

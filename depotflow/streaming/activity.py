@@ -19,6 +19,7 @@ from depotflow.operators.messages import bad_messages, good_messages, parse_mess
 from depotflow.operators.multisets import count_copies
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import ARRIVED, DISPATCHED, STATE_FIELDS, STATE_MESSAGE
+from depotflow.session import cached
 from depotflow.sources.tables import Batch, Days, KeyedTable, Table
 from depotflow.streaming.ingest import Dictionary
 from depotflow.streaming.runner import StreamRun
@@ -61,8 +62,9 @@ def pass_on_once(
         return changes.append(_by_day(copies.where("n_stored = 0"), "dt"), batch)
 
     def write(parsed: DataFrame, batch: Batch) -> dict[str, int]:
-        counts = _route(good_messages(parsed), "msg_ts", late, append_new, batch)
-        return {**counts, "quarantined": quarantine.append(bad_messages(parsed), batch)}
+        with cached(parsed):
+            counts = _route(good_messages(parsed), "msg_ts", late, append_new, batch)
+            return {**counts, "quarantined": quarantine.append(bad_messages(parsed), batch)}
 
     return run.write_batches(parse_messages(messages), write)
 
@@ -78,7 +80,8 @@ def count_windows(
     """Count each partner centre's rows, deletions, arrivals and dispatches per ten minutes."""
 
     def add_counts(rows: DataFrame, days: Days, batch: Batch) -> int:
-        new = rows.groupBy("wh_id", floor_time(F.col("dt"), COUNT_WINDOW).alias("window_start")).agg(
+        window_start = floor_time(F.col("dt"), COUNT_WINDOW).alias("window_start")
+        new = rows.groupBy("wh_id", window_start).agg(
             F.expr("count(*) as n_rows"),
             F.expr("count_if(is_deleted != 0) as n_deleted"),
             F.expr(f"count_if(is_deleted = 0 and state_id = '{ARRIVED}') as n_arrived"),
@@ -131,26 +134,25 @@ def match_dispatches(
     """Keep each dispatch with its arrival, which stays null as long as none is known."""
 
     def add_movements(rows: DataFrame, days: Days, batch: Batch) -> int:
-        new = (
-            rows.where(f"is_deleted = 0 and state_id in ('{DISPATCHED}', '{ARRIVED}')")
-            .selectExpr("shk_id", "dt", f"state_id = '{DISPATCHED}' as is_dispatch", "wh_id")
-        )
+        moves = rows.where(f"is_deleted = 0 and state_id in ('{DISPATCHED}', '{ARRIVED}')")
+        new = moves.withColumn("is_dispatch", F.col("state_id") == DISPATCHED)
         movements.append(_by_day(new, "dt"), batch)
         # A new arrival can match a dispatch of the day before, a new dispatch one of the day after.
         nearby = movements.read(days.widened(before=1, after=1))
-        matched = next_arrivals(_of_same_items(nearby, new), nearby.count())
-        return matches.merge(matched.where(days.widened(before=1).cover("dispatched_at")), batch)
+        may_have_changed = days.widened(before=1).cover("dispatched_at")
+        with cached(_of_same_items(nearby, new)) as context:
+            return matches.merge(next_arrivals(context).where(may_have_changed), batch)
 
     return _follow_log(log, late, add_movements, run)
 
 
-def next_arrivals(movements: DataFrame, n_rows: int) -> DataFrame:
-    """Each distinct dispatch with the item's first later arrival elsewhere, if within a day.
+def next_arrivals(movements: DataFrame) -> DataFrame:
+    """Each dispatch with the item's first later arrival elsewhere, if within a day.
 
     No pairs are formed. The match is the next arrival, unless that is at the dispatching warehouse
     itself; then it is the first arrival that follows an arrival somewhere else.
     """
-    window = SlicedWindow(movements.distinct(), ["shk_id"], ["dt", "is_dispatch", "wh_id"], n_rows)
+    window = SlicedWindow(movements.select("shk_id", "dt", "is_dispatch", "wh_id"), ["shk_id"])
     arrival = F.expr("if(is_dispatch, null, struct(dt, wh_id))")
     moved_on = F.expr("if(not is_dispatch and arrival.wh_id != wh_id, arrival, null)")
     rows = window.with_first_after(window.rows, "arrival", arrival)

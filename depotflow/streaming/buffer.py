@@ -15,6 +15,7 @@ from depotflow.operators.csv_lines import parse_lines
 from depotflow.operators.latest import with_load_time
 from depotflow.plans.landing.layers import Layer, Layers, read_through
 from depotflow.schemas import LAYER
+from depotflow.session import cached
 from depotflow.sources.tables import Batch, Table
 from depotflow.streaming.runner import StreamRun
 
@@ -77,9 +78,11 @@ class LandingBuffer:
 
     def add(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
         """Buffer a batch's good lines and quarantine its bad ones."""
-        with self._lock:
-            good = with_load_time(parsed.where("kind = 'good'"), self._clock()).withColumns(
-                {"n_bytes": F.octet_length("line_text"), "write_no": F.lit(self._table.n_writes() + 1)}
+        with self._lock, cached(parsed):
+            good = with_load_time(parsed.where("kind = 'good'"), self._clock()).select(
+                "*",
+                F.octet_length("line_text").alias("n_bytes"),
+                F.lit(self._table.n_writes() + 1).alias("write_no"),
             )
             counts = {
                 "quarantined": self._layers.quarantine.append(parsed.where("kind = 'bad'"), batch),

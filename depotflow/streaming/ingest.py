@@ -16,6 +16,7 @@ from depotflow.operators.lookups import (
 from depotflow.operators.messages import bad_messages, good_messages, parse_messages
 from depotflow.operators.multisets import count_copies
 from depotflow.schemas import POSITION, STATE_MESSAGE
+from depotflow.session import cached
 from depotflow.sources.csv_files import read_volume_dictionary
 from depotflow.sources.tables import Batch, Table
 from depotflow.sources.topics import Topic
@@ -41,15 +42,18 @@ def ingest(
     enrich: Enrichment | None = None,
     batch_limit: int | None = DEFAULT_BATCH_LIMIT,
 ) -> StreamingQuery:
-    """Append a topic's good messages to the log, with one load time per batch, and quarantine
-    the others. A new checkpoint starts at the earliest offsets."""
+    """Append a topic's good messages to the log and quarantine the others.
+
+    Each batch has one load time. A new checkpoint starts at the earliest offsets.
+    """
 
     def write(parsed: DataFrame, batch: Batch) -> dict[str, int]:
-        good = good_messages(parsed)
-        return {
-            "logged": log.append(with_load_time(enrich(good) if enrich else good), batch),
-            "quarantined": quarantine.append(bad_messages(parsed), batch),
-        }
+        with cached(parsed):
+            good = good_messages(parsed)
+            return {
+                "logged": log.append(with_load_time(enrich(good) if enrich else good), batch),
+                "quarantined": quarantine.append(bad_messages(parsed), batch),
+            }
 
     messages = topic.stream(run.checkpoint, "earliest", batch_limit)
     return run.write_batches(parse_messages(messages), write)

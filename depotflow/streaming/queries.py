@@ -16,7 +16,7 @@ from depotflow.session import run_folder
 from depotflow.sources.inputs import input_path, read_input, stream_input
 from depotflow.sources.tables import KeyedTable, Table
 from depotflow.sources.topics import FolderTopic, Topic, open_topic
-from depotflow.streaming import activity, consumers, totals
+from depotflow.streaming import activity, consumers, quality, totals
 from depotflow.streaming.buffer import LandingBuffer
 from depotflow.streaming.ingest import add_names, ingest, require_all_accounted_for
 from depotflow.streaming.runner import StreamRun
@@ -95,8 +95,12 @@ def stream_export_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily quality metrics current as reports come, and list them."""
+    folder, run = _new_run(spark, "quality")
+    tallies = quality.tallies_table(spark, f"{folder}/tallies")
+    metrics = quality.metrics_table(spark, f"{folder}/metrics")
     reports = stream_input(spark, data_dir, "center_daily")
-    return _keep_current(totals.quality_metrics(reports), totals.quality_metrics_table)
+    quality.track_quality(reports, tallies, metrics, run).awaitTermination()
+    return metrics.read()
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

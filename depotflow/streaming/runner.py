@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from depotflow.session import cached
 from depotflow.sources.files import Location
 from depotflow.sources.tables import Batch, KeyedTable
 
@@ -16,14 +15,6 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "5 seconds"
 
-# Keep state on disk and not on the executors' heap, and checkpoint only what has changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
 
 
@@ -42,14 +33,19 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def write_batches(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """Hand each batch, cached, to `write`, and log the row counts that it returns."""
+    def write_batches(
+        self, stream: DataFrame, write: BatchWriter, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Hand each batch to `write`, and log the row counts that it returns."""
+        # Batch numbers start again with a new checkpoint, so the writer's name belongs to it.
+        name_file = Location(stream.sparkSession, f"{self.checkpoint}/writer.json")
+        writer = name_file.remember(lambda: f"stream-{uuid.uuid4().hex}")
 
-        def write_cached(rows: DataFrame, batch: Batch) -> Mapping[str, int]:
-            with cached(rows):
-                return write(rows, batch)
+        def write_batch(rows: DataFrame, number: int) -> None:
+            counts = write(rows, Batch(writer, number))
+            logger.info("batch %d: %s", number, counts)
 
-        return self._for_each_batch(stream, write_cached, "append")
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch))
 
     def merge_updates(self, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
         """After each batch, merge the changed keys of a streaming aggregation into a table."""
@@ -60,23 +56,4 @@ class StreamRun:
                 rows.write.format("noop").mode("append").save()
             return {"changed": table.merge(rows, batch)}
 
-        # A stream copies the session's settings when it starts.
-        conf = totals.sparkSession.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
-        try:
-            return self._for_each_batch(totals, merge, "update")
-        finally:
-            for name in unset:
-                conf.unset(name)
-
-    def _for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
-        # Batch numbers start again with a new checkpoint, so the writer's name belongs to it.
-        name_file = Location(stream.sparkSession, f"{self.checkpoint}/writer.json")
-        writer = name_file.remember(lambda: f"stream-{uuid.uuid4().hex}")
-
-        def write_batch(rows: DataFrame, number: int) -> None:
-            logger.info("batch %d: %s", number, write(rows, Batch(writer, number)))
-
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(write_batch))
+        return self.write_batches(totals, merge, "update")

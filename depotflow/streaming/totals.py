@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from depotflow.operators.latest import latest_per_key
 from depotflow.plans.items.states import ITEM_RECENCY
 from depotflow.plans.mart.loading import MART_KEY
-from depotflow.plans.quality.metrics import DAILY_QUALITY, DISTINCT_COUNTS, LOW_COUNTS, is_low
 from depotflow.sources.tables import KeyedTable
 
 _ITEM_STATES = """
@@ -46,28 +45,3 @@ def export_totals(reports: DataFrame) -> DataFrame:
 def export_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `export_totals` keeps current."""
     return KeyedTable(spark, path, _EXPORT_TOTALS, MART_KEY)
-
-
-def quality_metrics(reports: DataFrame) -> DataFrame:
-    """The daily quality metrics, exactly as the batch job computes them.
-
-    A stream cannot count distinct values, so it counts each id the first time it is seen on a
-    day. The ids seen are further state, one row each, spread over all tasks.
-    """
-    first_seen = (
-        reports.unpivot("dt_date", list(DISTINCT_COUNTS.values()), "kind", "id")
-        .where("id is not null")
-        .dropDuplicates()
-        .select("dt_date", *((F.col("kind") == c).alias(name) for name, c in DISTINCT_COUNTS.items()))
-    )
-    low = reports.select("dt_date", *(is_low(c).alias(name) for name, c in LOW_COUNTS.items()))
-    return (
-        first_seen.unionByName(low, allowMissingColumns=True)
-        .groupBy("dt_date")
-        .agg(*(F.count_if(name).alias(name) for name in DISTINCT_COUNTS | LOW_COUNTS))
-    )
-
-
-def quality_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `quality_metrics` keeps current."""
-    return KeyedTable(spark, path, DAILY_QUALITY, ["dt_date"])
