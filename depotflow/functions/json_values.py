@@ -13,13 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from depotflow.functions.text import parse_integer
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, fields: Sequence[str]) -> Column:
+def parse_object(text: Column, fields: Sequence[str], single_quotes: bool = False) -> Column:
     """A struct of the named fields as variants; null unless the text is one strict JSON object."""
     sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    parsed = F.from_json(sealed, f"array<{_struct_of(fields)}>", _STRICT)
+    options = {**_STRICT, "allowSingleQuotes": str(single_quotes)}
+    parsed = F.from_json(sealed, f"array<{_struct_of(fields)}>", options)
     return _unseal(parsed, text, lambda second: second)
 
 
@@ -43,6 +46,11 @@ def integer_value(value: Column, data_type: str = "bigint") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
 
+def quoted_or_bare_integer(value: Column, data_type: str = "bigint") -> Column:
+    """A JSON integer, or a JSON string that spells one, if it fits the type; else null."""
+    return F.coalesce(integer_value(value, data_type), parse_integer(text_value(value), data_type))
+
+
 def text_value(value: Column) -> Column:
     """A JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.lookups import join_summary
+from depotflow.operators.hot_keys import HotKeys, balanced_join
 from depotflow.session import materialize, materialize_measuring
 
 
@@ -29,23 +29,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         least = F.least(F.min(_ranked("dst", step)), _ranked("src", step))
         leaders = materialize(edges.groupBy("src").agg(least["id"].alias("leader")))
-        merged = (
-            edges.join(leaders, "src")
-            .selectExpr("dst as src", "leader as dst")
-            .join(leaders, "src")
-            .selectExpr("leader as src", "dst")
-            .where("src != dst")
-        )
+        # Every edge is there in both directions, so the same nodes are hot at either end.
+        hubs = HotKeys(edges, ["src"])
+        turned = hubs.join(edges, leaders).selectExpr("dst as src", "leader as dst")
+        merged = hubs.join(turned, leaders).selectExpr("leader as src", "dst").where("src != dst")
         edges, n_edges = materialize_measuring(merged.distinct(), F.count("*"))
         members = members.join(leaders, "src", "left").selectExpr("id", "nvl(leader, src) as src")
+    members = materialize(members)
     groups = members.groupBy("src").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return join_summary(members, groups, ["src"]).drop("src")
+    return balanced_join(members, groups, ["src"]).drop("src")
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Each node's `score` after a fixed number of iterations over edges with a `weight`.
+    """Each node's `score` after a fixed number of iterations over stored edges with a `weight`.
 
     A node without outgoing edges shares its score evenly among all, so the scores add up to 1.
     """
@@ -57,7 +55,8 @@ def page_rank(
         return sources.selectExpr("src as id", "0d as score")
     # A loop without weight keeps each node in the result, even if no edge leads to it.
     loops = sources.selectExpr("src", "src as dst", "0d as share", "total = 0 as is_sink")
-    shares = edges.join(sources, "src").selectExpr("src", "dst", "weight / total", "false")
+    hubs = HotKeys(edges, ["src"])
+    shares = hubs.join(edges, sources).selectExpr("src", "dst", "weight / total", "false")
     links, n_sinks = materialize_measuring(loops.union(shares), F.count_if("is_sink"))
 
     scores = sources.select("src", F.lit(1 / n_nodes).alias("score"))
@@ -66,7 +65,7 @@ def page_rank(
         to_all = (1 - damping + damping * in_sinks) / n_nodes
         received = F.sum(F.col("share") * F.col("score"))
         scores, in_sinks = materialize_measuring(
-            links.join(scores.select("src", "score"), "src")
+            hubs.join(links, scores.select("src", "score"))
             .groupBy(F.col("dst").alias("src"))
             .agg((to_all + damping * received).alias("score"), F.max("is_sink").alias("is_sink")),
             F.expr("sum(if(is_sink, score, 0))"),
@@ -77,17 +76,16 @@ def page_rank(
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node that the origins reach, with its least total `cost` and then fewest `n_edges`.
 
-    Costs must not be negative. Each step follows only the edges of nodes that have just improved.
+    `edges` should be stored, and their costs must not be negative. Each step follows only the
+    edges of nodes that have just improved.
     """
     best = origins.selectExpr("id", "0L as cost", "0 as n_edges", "true as improved")
     best, n_improved = materialize_measuring(best, F.count("*"))
     edges = edges.selectExpr("src as id", "dst", "cost as edge_cost")
+    hubs = HotKeys(edges, ["id"])
     while n_improved:
-        offers = (
-            best.where("improved")
-            .join(edges, "id")
-            .selectExpr("dst", "cost + edge_cost", "n_edges + 1", "true")
-        )
+        followed = hubs.join(edges, best.where("improved"), "inner")
+        offers = followed.selectExpr("dst", "cost + edge_cost", "n_edges + 1", "true")
         best, n_improved = materialize_measuring(
             best.selectExpr("id", "cost", "n_edges", "false as improved")
             .union(offers)

@@ -1,30 +1,18 @@
 """Joins of large tables with the warehouse and product dictionaries.
 
-The dictionaries grow with the business, so none of these joins forces a broadcast. Spark
-broadcasts a dictionary whose size is under `spark.sql.autoBroadcastJoinThreshold`. Beyond that it
-shuffles both sides, and adaptive execution splits the partition of a hot key among many tasks.
+The dictionaries grow with the business, and one warehouse, barcode or product may have a large part
+of all rows. So these are the joins of `hot_keys`, and `rows` should be a scan or cached.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.operators.hot_keys import HotKeys, balanced_join
+
 # The value of the `entry` column by which readers of the enriched log know rows of the topic.
 DEFAULT_ENTRY = "shkOnPlace_kafka"
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows with a table that has just been aggregated by the same keys.
-
-    Spark would run the join in the aggregation's own tasks, where it cannot split a hot key.
-    Redistributing the summary gives the join a shuffle of its own, which it can split.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
 def partner_centers(warehouses: DataFrame) -> DataFrame:
     """The `wh_id` of each partner sorting centre."""
     return warehouses.where("is_partner_sc = 1").select("wh_id")
@@ -32,7 +20,7 @@ def partner_centers(warehouses: DataFrame) -> DataFrame:
 
 def at_partner_centers(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The rows whose warehouse is a partner sorting centre."""
-    return rows.join(partner_centers(warehouses), "wh_id", "left_semi").select(*rows.columns)
+    return balanced_join(rows, partner_centers(warehouses), ["wh_id"], "semi").select(*rows.columns)
 
 
 def with_name_and_entry(
@@ -42,7 +30,7 @@ def with_name_and_entry(
 
     A row comes once for each row of its warehouse in `names`. Without a name it gets `no_name`.
     """
-    return rows.join(names.select("wh_id", "wh_name"), "wh_id", "left").select(
+    return balanced_join(rows, names.select("wh_id", "wh_name"), ["wh_id"]).select(
         *rows.columns,
         F.coalesce("wh_name", F.lit(no_name)).alias("wh_name"),
         F.lit(entry).alias("entry"),
@@ -63,6 +51,11 @@ def item_products(products: DataFrame) -> DataFrame:
     return products.where("nm_id is not null").select("shk_id", "nm_id").distinct()
 
 
-def with_volume(rows: DataFrame, items: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Add `nm_id` and `volume_ml` from `item_products` and `best_volumes`; null where unknown."""
-    return rows.join(join_summary(items, volumes, ["nm_id"]), "shk_id", "left")
+def item_volumes(
+    products: DataFrame, volumes: DataFrame, barcodes: DataFrame | None = None
+) -> DataFrame:
+    """`item_products`, all or of some `barcodes`, with the `volume_ml` from `best_volumes`."""
+    items = item_products(products)
+    if barcodes is not None:
+        items = items.join(barcodes.select("shk_id").distinct(), "shk_id", "semi")
+    return HotKeys(products, ["nm_id"]).join(items, volumes)

@@ -4,10 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.json_values import integer_value, is_given, parse_object, text_value
+from depotflow.functions.json_values import (
+    integer_value,
+    is_given,
+    parse_object,
+    quoted_or_bare_integer,
+    text_value,
+)
 from depotflow.functions.text import TIME_FORM, decode_utf8, parse_time
 from depotflow.schemas import MESSAGES, POSITION, STATE_FIELDS
 
@@ -62,12 +68,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     values = F.split(F.regexp_replace(text, _USUAL_FORM, "$1,$2,$3,$4,$5"), ",")
     # Behind a generator, the parsing is not copied into each filter on the fields.
     parsed_once = F.explode(F.array(F.when(usual.isNull(), parse_object(text, STATE_FIELDS))))
+
+    def integer(place: int, data_type: str) -> Column:
+        parsed = integer_value(body[STATE_FIELDS[place]], data_type)
+        return F.coalesce(usual[place].try_cast(data_type), parsed)
+
     typed = {
-        "shk_id": F.coalesce(usual[0].try_cast("bigint"), integer_value(body["shk_id"])),
+        "shk_id": integer(0, "bigint"),
         "dt": F.coalesce(usual[1].try_cast("timestamp_ntz"), parse_time(text_value(body["dt"]))),
-        "is_deleted": F.coalesce(usual[2].try_cast("int"), integer_value(body["is_deleted"], "int")),
+        "is_deleted": integer(2, "int"),
         "state_id": F.coalesce(usual[3], text_value(body["state_id"])),
-        "wh_id": F.coalesce(usual[4].try_cast("int"), integer_value(body["wh_id"], "int")),
+        "wh_id": integer(4, "int"),
     }
     unreadable = [F.isnull(name) & (body.isNull() | is_given(body[name])) for name in typed]
     reason = (
@@ -94,3 +105,27 @@ def good_messages(parsed: DataFrame) -> DataFrame:
 def bad_messages(parsed: DataFrame) -> DataFrame:
     """The other messages as the quarantine keeps them, their bytes unchanged."""
     return parsed.where("reason is not null").select(*POSITION, "msg_ts", "payload", "reason")
+
+
+def salvage(quarantined: DataFrame) -> DataFrame:
+    """Like `good_messages`, the bad ones whose only faults are single quotes or quoted numbers.
+
+    These are slips of spelling that leave no doubt about a value. Nothing else is guessed.
+    """
+    parsed = parse_object(decode_utf8(F.col("payload")), STATE_FIELDS, single_quotes=True)
+    body = F.col("_body")
+    return (
+        quarantined.withColumn("_body", F.explode(F.array(parsed)))
+        .where(text_value(body["state_id"]).isNotNull() | ~is_given(body["state_id"]))
+        .select(
+            *POSITION,
+            "msg_ts",
+            quoted_or_bare_integer(body["shk_id"]).alias("shk_id"),
+            parse_time(text_value(body["dt"])).alias("dt"),
+            quoted_or_bare_integer(body["is_deleted"], "int").alias("is_deleted"),
+            text_value(body["state_id"]).alias("state_id"),
+            quoted_or_bare_integer(body["wh_id"], "int").alias("wh_id"),
+        )
+        .dropna(subset=REQUIRED_FIELDS)
+        .where(f"not ({OUT_OF_RANGE})")
+    )

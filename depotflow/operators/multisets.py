@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.session import shuffle_tasks
+
 COPIES_PER_CHUNK = 1000
 
 
@@ -23,13 +25,12 @@ def count_copies(**sides: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its `count` column says. Many tasks share the copies of one row."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(1), F.col(count), F.lit(COPIES_PER_CHUNK))
     end = F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), F.col(count))
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(n_tasks, *rows.columns, "_start")
+        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_start")
         .withColumn("_copy", F.explode(F.sequence("_start", end)))
         .drop(count, "_start", "_copy")
     )

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# Slices are not made smaller than this many rows on average.
-MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+from depotflow.session import min_slice_rows, shuffle_tasks
 
 SLICES_PER_TASK = 16
 
@@ -109,12 +107,10 @@ class SlicedWindow:
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[set[int], list[str]]:
         """The hashes of the large keys, and their rows that start a slice, in order, as JSON."""
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         n_rows = rows.count()
         n_slices = min(
-            n_rows // int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-            SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")),
-            MAX_CUTS // 2,
+            n_rows // min_slice_rows(spark), SLICES_PER_TASK * shuffle_tasks(spark), MAX_CUTS // 2
         )
         if n_slices < MIN_CUTS_PER_KEY:
             return set(), []

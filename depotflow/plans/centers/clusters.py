@@ -17,12 +17,13 @@ CLUSTERS = "cluster_id int, n_centers bigint, " + ", ".join(f"{name} double" for
 
 def work_shares(reports: DataFrame) -> DataFrame:
     """Per centre, each quantity's share in the sum of all its positive values."""
+    shares = [f"{name} / total as {share}" for name, share in zip(QUANTITIES, SHARES, strict=True)]
     return (
         reports.groupBy("wh_id")
         .agg(*(F.expr(f"sum(greatest({name}, 0)) as {name}") for name in QUANTITIES))
         .selectExpr("*", f"{' + '.join(QUANTITIES)} as total")
         .where("total > 0")
-        .selectExpr("wh_id", *(f"{name} / total as {share}" for name, share in zip(QUANTITIES, SHARES)))
+        .selectExpr("wh_id", *shares)
     )
 
 

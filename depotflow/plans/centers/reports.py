@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.lookups import partner_centers
 from depotflow.session import materialize
 
@@ -13,10 +14,12 @@ def monthly_report(reports: DataFrame) -> DataFrame:
     Rows are first reduced to one per centre, month and office, with their days as bits. Only
     these far fewer rows are repeated for the four levels.
     """
-    offices = reports.groupBy("wh_id", F.trunc("dt_date", "month").alias("month"), "office_id").agg(
-        _total("qty_export", "exported"),
-        _total("qty_arrived", "arrived"),
-        F.expr("bit_or(shiftleft(1L, day(dt_date))) as days"),
+    month = F.trunc("dt_date", "month").alias("month")
+    sums = [_total("qty_export"), _total("qty_arrived"), F.bit_or("days").alias("days")]
+    offices = (
+        reports.withColumn("days", F.expr("shiftleft(1L, day(dt_date))"))
+        .groupBy("wh_id", month, "office_id")
+        .agg(*sums)
     )
     levels = """
         stack(
@@ -30,18 +33,21 @@ def monthly_report(reports: DataFrame) -> DataFrame:
     level = ["grain", "wh_id", "month_start"]
     # Each row then counts once among its level's months and once among its offices.
     parts = """
-        stack(2, month, null, days, exported, arrived, null, office_id, 0L, 0L, 0L)
-        as (month, office_id, days, exported, arrived)
+        stack(
+            2,
+            month, null, days, qty_export, qty_arrived,
+            null, office_id, 0L, 0L, 0L
+        ) as (month, office_id, days, qty_export, qty_arrived)
     """
     return (
         offices.selectExpr(levels, "* except (wh_id)")
         .selectExpr(*level, parts)
         .groupBy(*level, "month", "office_id")
-        .agg(_total("exported", "exported"), _total("arrived", "arrived"), F.expr("bit_or(days) days"))
+        .agg(*sums)
         .groupBy(*level)
         .agg(
-            _total("exported", "total_qty_export"),
-            _total("arrived", "total_qty_arrived"),
+            _total("qty_export", "total_qty_export"),
+            _total("qty_arrived", "total_qty_arrived"),
             F.count("office_id").alias("n_offices"),
             F.sum(F.bit_count("days")).alias("n_days"),
         )
@@ -57,28 +63,15 @@ def weekly_leaders(reports: DataFrame, names: DataFrame, n_places: int = 10) ->
     week = F.trunc("dt_date", "week").alias("week_start")
     totals = materialize(reports.groupBy(week, "wh_id").agg(_total("qty_export", "total")))
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("total"), "wh_id"))
-    week_before = totals.selectExpr("week_start + 7 as week_start", "wh_id", "total as previous_total")
+    week_before = totals.selectExpr("week_start + 7 week_start", "wh_id", "total previous_total")
     leaders = materialize(
         totals.withColumn("place", place)
         .where(F.col("place") <= n_places)
         .join(week_before, ["week_start", "wh_id"], "left")
     )
-    # One list of at most `n_places` leaders per week.
-    rivals = leaders.groupBy("week_start").agg(
-        F.collect_list(F.struct("wh_id", "previous_total")).alias("leaders")
-    )
-    is_not_behind = "(previous_total, l.wh_id) >= (l.previous_total, wh_id)"
-    previous_places = (
-        week_before.join(rivals, "week_start")
-        .selectExpr("week_start", f"inline(filter(leaders, l -> l.previous_total is not null and {is_not_behind}))")
-        .groupBy("week_start", "wh_id")
-        .agg(F.count("*").cast("int").alias("previous_place"))
-    )
-    least_names = (
-        names.join(leaders, "wh_id", "left_semi").groupBy("wh_id").agg(F.min("wh_name").alias("name"))
-    )
+    least_names = names.groupBy("wh_id").agg(F.min("wh_name").alias("name"))
     return (
-        leaders.join(previous_places, ["week_start", "wh_id"], "left")
+        leaders.join(_previous_places(leaders, week_before), ["week_start", "wh_id"], "left")
         .join(least_names, "wh_id", "left")
         .selectExpr(
             "week_start",
@@ -98,18 +91,17 @@ def backlog(reports: DataFrame) -> DataFrame:
     A balance that may not fall below 0 equals the plain running sum less its lowest point so far,
     so no loop over the days is needed. A window holds one row per day.
     """
-    by_day = Window.partitionBy("wh_id").orderBy("dt_date")
+    by_day = Window.partitionBy("wh_id").orderBy("day_no")
     balance = F.sum(F.col("arrived") - F.col("exported")).over(by_day)
     lowest = F.least(F.min("balance").over(by_day), F.lit(0))
     return (
         reports.groupBy("wh_id", "dt_date")
         .agg(_total("qty_arrived", "arrived"), _total("qty_export", "exported"))
+        .withColumn("day_no", F.unix_date("dt_date"))
         .withColumn("balance", balance)
         .withColumn("backlog", F.col("balance") - lowest)
-        .selectExpr(
-            "* except (balance)",
-            "sum(exported) over (partition by wh_id order by dt_date range 6 preceding) exported_7d",
-        )
+        .withColumn("exported_7d", F.sum("exported").over(by_day.rangeBetween(-6, 0)))
+        .drop("day_no", "balance")
     )
 
 
@@ -129,5 +121,21 @@ def exports_per_employee(reports: DataFrame, staff: DataFrame, warehouses: DataF
     )
 
 
-def _total(column: str, name: str) -> Column:
-    return F.expr(f"nvl(sum({column}), 0) as {name}")
+def _total(column: str, name: str | None = None) -> Column:
+    return F.zeroifnull(F.sum(column)).alias(name or column)
+
+
+def _previous_places(leaders: DataFrame, week_before: DataFrame) -> DataFrame:
+    """For each leader, the number of centres that were not behind it in the week before."""
+    weeks = (
+        leaders.where("previous_total is not null")
+        .groupBy("week_start")
+        .agg(F.collect_list(F.struct("wh_id", "previous_total")).alias("leaders"))
+    )
+    is_not_ahead = "(leader.previous_total, wh_id) <= (previous_total, leader.wh_id)"
+    return (
+        balanced_join(week_before, weeks, ["week_start"], "inner")
+        .selectExpr("week_start", f"inline(filter(leaders, leader -> {is_not_ahead}))")
+        .groupBy("week_start", "wh_id")
+        .agg(F.count("*").cast("int").alias("previous_place"))
+    )

@@ -4,7 +4,8 @@ from depotflow.plans.mart.sql import DAILY_TOTALS
 
 MONTHLY_REPORT = """
     select
-        ['warehouse_month', 'warehouse', 'month', 'total'][1 + grouping(wh_id, month_start)] as grain,
+        ['warehouse_month', 'warehouse', 'month', 'total'][1 + grouping(wh_id, month_start)]
+            as grain,
         wh_id, month_start,
         coalesce(sum(qty_export), 0)::bigint as total_qty_export,
         coalesce(sum(qty_arrived), 0)::bigint as total_qty_arrived,
@@ -25,7 +26,8 @@ WEEKLY_LEADERS = """
         from totals
     )
     select this.week_start, this.place::int as place, this.wh_id,
-        (select coalesce(min(wh_name), '') from warehouse_names where wh_id = this.wh_id) as wh_name,
+        (select coalesce(min(wh_name), '') from warehouse_names where wh_id = this.wh_id)
+            as wh_name,
         this.total as total_qty_export,
         before.total as previous_total,
         before.place::int as previous_place

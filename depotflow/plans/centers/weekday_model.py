@@ -42,21 +42,8 @@ def daily_series(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def fit_weekday_model(series: DataFrame) -> DataFrame:
-    """One row of `WEEKDAY_MODEL` per centre and metric. A median spans at most one value a day."""
-    weekdays = materialize(
-        series.withColumn("weekday", F.weekday("dt_date"))
-        .repartition(*_SERIES)
-        .withColumn("own", F.median("total").over(Window.partitionBy(*_SERIES, "weekday")))
-        .withColumns(
-            {
-                "level": F.avg("own").over(Window.partitionBy(*_SERIES)),
-                "spread": F.expr("median(abs(total - own) / greatest(own, 1))").over(Window.partitionBy(*_SERIES)),
-                "mean": F.avg("total").over(Window.partitionBy(*_SERIES)),
-            }
-        )
-        .groupBy(*_SERIES, "weekday")
-        .agg(F.count("*").alias("n_days"), *(F.max(name).alias(name) for name in ("own", "level", "spread", "mean")))
-    )
+    """One row of `WEEKDAY_MODEL` per centre and metric."""
+    weekdays = materialize(_weekday_medians(series))
     pattern = (
         weekdays.where("level > 0")
         .groupBy("metric", "weekday")
@@ -64,10 +51,9 @@ def fit_weekday_model(series: DataFrame) -> DataFrame:
         .groupBy("metric")
         .agg(F.expr("map_from_entries(collect_list((weekday, factor))) as pattern"))
     )
-    blended = f"""
-        (nvl(seen[day].n_days * seen[day].own, 0) + {_PATTERN_WEIGHT} * level * nvl(pattern[day], 1))
-        / (nvl(seen[day].n_days, 0) + {_PATTERN_WEIGHT})
-    """
+    own_part = "nvl(seen[day].n_days * seen[day].own, 0)"
+    common_part = f"{_PATTERN_WEIGHT} * level * nvl(pattern[day], 1)"
+    blended = f"({own_part} + {common_part}) / (nvl(seen[day].n_days, 0) + {_PATTERN_WEIGHT})"
     return (
         weekdays.groupBy(*_SERIES, "level", "spread", "mean")
         .agg(F.expr("map_from_entries(collect_list((weekday, (n_days, own)))) as seen"))
@@ -124,3 +110,24 @@ def outlier_scores(reports: DataFrame, open_day: date, model: Table) -> DataFram
         .select("wh_id", "dt_date", "worst.*")
         .withColumn("is_outlier", F.col("score") > OUTLIER_SCORE)
     )
+
+
+def _weekday_medians(series: DataFrame) -> DataFrame:
+    """Each series' `own` median per weekday, with its `level`, `spread` and `mean` over all days.
+
+    A series has at most one value a day, so its windows stay small.
+    """
+    whole = Window.partitionBy(*_SERIES)
+    overall = {
+        "level": F.avg("own").over(whole),
+        "spread": F.expr("median(abs(total - own) / greatest(own, 1))").over(whole),
+        "mean": F.avg("total").over(whole),
+    }
+    return (
+        series.withColumn("weekday", F.weekday("dt_date"))
+        .repartition(*_SERIES)
+        .withColumn("own", F.median("total").over(Window.partitionBy(*_SERIES, "weekday")))
+        .withColumns(overall)
+        .groupBy(*_SERIES, "weekday", "own", *overall)
+        .agg(F.count("*").alias("n_days"))
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import MILLISECOND, elapsed
-from depotflow.operators.lookups import best_volumes, item_products, with_volume
+from depotflow.operators.hot_keys import HotKeys
+from depotflow.operators.lookups import best_volumes, item_volumes
 from depotflow.operators.quantiles import describe
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.session import materialize
@@ -53,7 +54,8 @@ def daily_volume(log: DataFrame, products: DataFrame, volumes: DataFrame) -> Dat
     """Per warehouse and day, the distinct items handled and the total volume of those measured."""
     handled = log.where("is_deleted = 0").selectExpr("shk_id", "wh_id", "date(dt) as dt_date")
     return (
-        with_volume(handled.distinct(), item_products(products), best_volumes(volumes))
+        HotKeys(handled, ["shk_id"])
+        .join(handled.distinct(), item_volumes(products, best_volumes(volumes)))
         .groupBy("wh_id", "dt_date")
         .agg(
             F.count("*").alias("n_items"),

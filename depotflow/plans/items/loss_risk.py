@@ -1,18 +1,19 @@
 """The chance that an item in circulation is reported lost within a week.
 
-The expected number of losses is a product of factors: an overall rate, and one factor each for the
-item's warehouse, its state and how long it has been idle. A factor compares the losses seen with
-those expected, and is drawn toward 1 where there is little to go by.
+The expected number of losses is a rate for the item's situation, which is its state and how long it
+has been idle, times a factor for its warehouse. Both compare the losses seen with those expected,
+and are drawn toward the average where there is little to go by.
 """
 
 import logging
 from datetime import date, datetime, time
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import HOUR, elapsed, time_literal
+from depotflow.operators.hot_keys import HotKeys, balanced_join
 from depotflow.plans.items.flow import scan_rows, scan_steps
 from depotflow.plans.items.states import FINAL_STATES
 from depotflow.schemas import LOST
@@ -23,19 +24,53 @@ logger = logging.getLogger(__name__)
 
 HORIZON_DAYS = 7
 
-LOSS_MODEL = "feature string, level string, factor double"
-
 # Examples are the items in circulation at this many midnights, the last a horizon before the cut.
 _TRAINING_MIDNIGHTS = 7
 
-# Each factor starts as if this many losses had been both expected and seen.
-_PRIOR_LOSSES = {"overall": 1, "wh_id": 1, "state_id": 10, "idle_class": 10}
-
 # Idle times are classed by powers of two, up to 2**8 hours and more.
 _LONGEST_IDLE_CLASS = 8
 
+_SITUATION = ["state_id", "idle_class"]
+
+
+class LossModel:
+    """The stored model: a factor for each of the `sites`, a rate for each of the `situations`."""
 
-def assess_loss_risk(log: DataFrame, cut: date, model: Table) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.sites = Table(spark, f"{folder}/sites", "wh_id bigint, site_factor double")
+        self.situations = Table(
+            spark,
+            f"{folder}/situations",
+            "state_id string, idle_class bigint, rate double, average_rate double",
+        )
+
+    def fit(self, steps: DataFrame, cut: date) -> None:
+        """Learn from the stored scans before `cut`, each with its `next_dt` and `next_state`."""
+        self.sites.replace(_site_factors(steps))
+        examples = HotKeys(steps, ["wh_id"]).join(_examples(steps, cut), self.sites.read())
+        situations, average_rate = materialize_measuring(
+            examples.groupBy(*_SITUATION).agg(
+                F.count_if("was_lost").alias("seen"),
+                F.sum(F.coalesce("site_factor", F.lit(1))).alias("exposure"),
+            ),
+            _ratio(F.sum("seen"), F.sum("exposure")),
+        )
+        factor = _ratio(F.col("seen"), average_rate * F.col("exposure"))
+        rates = {"rate": average_rate * factor, "average_rate": F.lit(average_rate)}
+        self.situations.replace(situations.withColumns(rates))
+
+    def score(self, last_scans: DataFrame, now: Column) -> DataFrame:
+        """Add the `risk` to each item's last scan. What the model has not met counts as average."""
+        items = last_scans.withColumn("idle_class", _idle_class(now))
+        situations = self.situations.read()
+        rate = F.coalesce("rate", situations.agg(F.max("average_rate")).scalar(), F.lit(0))
+        risk = 1 - F.exp(-rate * F.coalesce("site_factor", F.lit(1)))
+        with_rate = balanced_join(items, situations, _SITUATION)
+        with_site = HotKeys(items, ["wh_id"]).join(with_rate, self.sites.read())
+        return with_site.select(*last_scans.columns, risk.alias("risk"))
+
+
+def assess_loss_risk(log: DataFrame, cut: date, model: LossModel) -> DataFrame:
     """Learn from the scans before the day `cut`, store the model, and score the open items.
 
     Each item comes with its last state and warehouse, its `risk`, and `was_lost`: whether the log
@@ -47,35 +82,20 @@ def assess_loss_risk(log: DataFrame, cut: date, model: Table) -> DataFrame:
             "shk_id", "dt", "state_id", "wh_id", "next.dt as next_dt", "next.state_id as next_state"
         )
     )
-    model.replace(fit_loss_model(steps, cut))
+    model.fit(steps, cut)
 
-    open_items = _unfinished(steps).where("next_dt is null").withColumns(_features(midnight))
     losses = scan_rows(log).where((F.col("state_id") == LOST) & (F.col("dt") >= midnight))
     scored, has_both_outcomes = materialize_measuring(
-        _expect(open_items.withColumn("expected", F.lit(1.0)), model.read(), *_PRIOR_LOSSES)
+        model.score(_unfinished(steps).where("next_dt is null"), midnight)
         .join(losses.selectExpr("shk_id", "true as lost").distinct(), "shk_id", "left")
-        .selectExpr("shk_id", "state_id", "wh_id", "lost <=> true", "1 - exp(-expected)")
-        .toDF("shk_id", "state_id", "wh_id", "was_lost", "risk"),
+        .selectExpr("shk_id", "state_id", "wh_id", "lost is true as was_lost", "risk"),
         F.min("was_lost") != F.max("was_lost"),
     )
     if has_both_outcomes:
-        logger.info("a lost item outranks another in %.1f %% of pairs", 100 * ranking_quality(scored))
+        logger.info("share of pairs that rank the lost item higher: %.3f", ranking_quality(scored))
     return scored
 
 
-def fit_loss_model(steps: DataFrame, cut: date) -> DataFrame:
-    """One `factor` per feature and level, from scans with their `next_dt` and `next_state`."""
-    model = materialize(_site_factors(steps))
-    examples = _expect(_examples(steps, cut), model, "wh_id")
-    features = ["overall", "state_id", "idle_class"]
-    cells = materialize(examples.groupBy(*features).agg(*_totals()))
-    for feature in features:
-        learned = _factors(cells, feature)
-        cells = _expect(cells, learned, feature)
-        model = model.union(learned)
-    return model
-
-
 def ranking_quality(scored: DataFrame) -> float:
     """The share of (lost, not lost) pairs in which the lost item has the higher risk."""
     outcomes = scored.selectExpr("risk as rawPrediction", "double(was_lost) as label")
@@ -86,66 +106,43 @@ def _unfinished(steps: DataFrame) -> DataFrame:
     return steps.where(~F.col("state_id").isin(*FINAL_STATES))
 
 
-def _features(midnight: Column) -> dict[str, Column]:
-    idle_class = F.floor(F.log2(elapsed(F.col("dt"), midnight, HOUR) + 1))
-    return {"overall": F.lit("all"), "idle_class": F.least(idle_class, F.lit(_LONGEST_IDLE_CLASS))}
+def _idle_class(now: Column) -> Column:
+    return F.least(F.floor(F.log2(elapsed(F.col("dt"), now, HOUR) + 1)), F.lit(_LONGEST_IDLE_CLASS))
+
+
+def _ratio(seen: Column, expected: Column) -> Column:
+    """Losses seen to losses expected, as if one more had been both expected and seen."""
+    return (F.zeroifnull(seen) + 1) / (F.zeroifnull(expected) + 1)
 
 
 def _site_factors(steps: DataFrame) -> DataFrame:
     """Warehouses are many and losses few, so they are judged on every step that starts there."""
-    cells = (
+    cells = materialize(
         _unfinished(steps)
         .where("next_state is not null")
         .groupBy("wh_id", "state_id")
         .agg(F.count_if(F.col("next_state") == LOST).alias("seen"), F.count("*").alias("n_steps"))
     )
     rates = cells.groupBy("state_id").agg(F.expr("sum(seen) / sum(n_steps) as rate"))
-    expected = cells.join(materialize(rates), "state_id").selectExpr("*", "n_steps * rate expected")
-    return _factors(expected, "wh_id")
+    factor = _ratio(F.sum("seen"), F.expr("sum(n_steps * rate)")).alias("site_factor")
+    return balanced_join(cells, rates, ["state_id"]).groupBy("wh_id").agg(factor)
 
 
 def _examples(steps: DataFrame, cut: date) -> DataFrame:
-    """The open items at earlier midnights, each with whether a loss was `seen` in the horizon."""
-    last = f"date '{cut}' - {HORIZON_DAYS}"
-    days = f"explode(sequence({last} - {_TRAINING_MIDNIGHTS - 1}, {last}))"
+    """The open items at earlier midnights, each with whether it `was_lost` within the horizon."""
+    last = F.date_sub(F.lit(cut), HORIZON_DAYS)
+    open_items = (
+        _unfinished(steps)
+        .where("next_dt is null or date(next_dt) > date(dt)")
+        .withColumn("day", F.explode(F.sequence(F.date_sub(last, _TRAINING_MIDNIGHTS - 1), last)))
+        .where("date(dt) < day and (next_dt is null or date(next_dt) >= day)")
+    )
     loss_days = (
         steps.where(F.col("state_id") == LOST)
         .groupBy("shk_id")
         .agg(F.collect_set(F.to_date("dt")).alias("loss_days"))
     )
-    is_lost = f"exists(loss_days, lost -> lost >= day and lost < day + {HORIZON_DAYS})"
-    return (
-        _unfinished(steps)
-        .where("next_dt is null or date(next_dt) > date(dt)")
-        .withColumn("day", F.expr(days))
-        .where("date(dt) < day and (next_dt is null or date(next_dt) >= day)")
-        .join(loss_days, "shk_id", "left")
-        .withColumns(_features(F.col("day").cast("timestamp_ntz")))
-        .selectExpr("*", f"if({is_lost}, 1, 0) as seen", "1d as expected")
+    in_horizon = F.expr(f"exists(loss_days, lost -> lost >= day and lost < day + {HORIZON_DAYS})")
+    return balanced_join(open_items, loss_days, ["shk_id"]).withColumns(
+        {"idle_class": _idle_class(F.col("day").cast("timestamp_ntz")), "was_lost": in_horizon}
     )
-
-
-def _totals() -> list[Column]:
-    return [F.sum("seen").alias("seen"), F.sum("expected").alias("expected")]
-
-
-def _factors(cells: DataFrame, feature: str) -> DataFrame:
-    prior = _PRIOR_LOSSES[feature]
-    return (
-        cells.groupBy(F.col(feature).cast("string").alias("level"))
-        .agg(*_totals())
-        .selectExpr(f"'{feature}' feature", "level", f"(seen + {prior}) / (expected + {prior}) factor")
-    )
-
-
-def _expect(rows: DataFrame, model: DataFrame, *features: str) -> DataFrame:
-    """Multiply `expected` by each feature's factor; a level that the model lacks counts as 1."""
-    for feature in features:
-        factors = model.where(F.col("feature") == feature).select("level", "factor")
-        rows = (
-            rows.withColumn("level", F.col(feature).cast("string"))
-            .join(factors, "level", "left")
-            .withColumn("expected", F.expr("expected * nvl(factor, 1)"))
-            .drop("level", "factor")
-        )
-    return rows

@@ -106,7 +106,7 @@ def frequent_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the items that were open a week before the log ends, beside what became of them."""
     log = _log(spark, data_dir)
-    model = Table(spark, run_folder(spark, "loss-model"), loss_risk.LOSS_MODEL, ["feature"])
+    model = loss_risk.LossModel(spark, run_folder(spark, "loss-model"))
     cut = newest_time(log).date() - loss_risk.HORIZON_DAYS * DAY
     return loss_risk.assess_loss_risk(log, cut, model)
 

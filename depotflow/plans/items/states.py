@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.times import HOUR, elapsed, time_literal
 from depotflow.operators.latest import latest_per_key
-from depotflow.operators.lookups import at_partner_centers
+from depotflow.operators.lookups import partner_centers
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import DISPATCHED, HANDED_OVER, LOST, STATE_LOG
 from depotflow.session import materialize
@@ -131,7 +131,7 @@ def longest_idle(
     """
     is_idle = F.col("dt") < time_literal(now - patience)
     stuck = current_states(log).where(is_idle & _state_is_none_of(*FINAL_STATES))
-    counts = at_partner_centers(stuck.groupBy("wh_id").agg(F.expr("count(*) n_stuck")), warehouses)
+    counts = stuck.groupBy("wh_id").agg(F.count("*").alias("n_stuck"))
     # Spark applies a limit on a row number before the shuffle too, so a large centre stays cheap.
     place = F.row_number().over(Window.partitionBy("wh_id").orderBy("dt", "shk_id"))
     idle_hours = elapsed(F.col("dt"), time_literal(now), HOUR).alias("idle_hours")
@@ -139,6 +139,7 @@ def longest_idle(
         stuck.withColumn("place", place)
         .where(F.col("place") <= n_listed)
         .join(counts, "wh_id")
+        .join(partner_centers(warehouses), "wh_id")
         .select("wh_id", "place", "shk_id", "state_id", "dt", idle_hours, "n_stuck")
     )
 

@@ -19,7 +19,8 @@ _JUDGED_LINES = rf"""(
         try_cast(regexp_extract(field[1], '^[+-]?\d+$') as bigint) as shk_id,
         field[2] as state_id,
         try_cast(regexp_extract(field[3], '^[+-]?\d+$') as bigint) as wh_id,
-        date_trunc('second', try_cast(regexp_extract(field[4], '^{TIME_FORM}$') as timestamp)) as dt,
+        date_trunc('second', try_cast(regexp_extract(field[4], '^{TIME_FORM}$') as timestamp))
+            as dt,
         line_no != 1 and shk_id is not null and wh_id is not null and dt is not null as is_good
     from unquoted
 )"""

@@ -53,7 +53,7 @@ def storage_summary(layer: Layer) -> DataFrame:
         rows.select("load_day", "dt_load", "file")
         .distinct()
         .groupBy("load_day")
-        .agg(F.expr("count(distinct dt_load) as n_loads"), F.expr("count(distinct file) as n_files"))
+        .agg(F.expr("count(distinct dt_load) n_loads"), F.expr("count(distinct file) n_files"))
     )
     return items.join(loads, "load_day").select(
         "load_day", "n_rows", "n_loads", "n_items", "min_shk_id", "max_shk_id", "n_files"

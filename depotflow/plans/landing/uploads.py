@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.operators.csv_lines import is_declared_header, parse_lines
-from depotflow.operators.lookups import join_summary
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.plans.landing.layers import Layers
 from depotflow.session import cached, materialize
 from depotflow.sources.tables import Batch, Table
@@ -25,7 +25,7 @@ def land_uploads(lines: DataFrame, layers: Layers) -> None:
         _land_load(lines, register, layers, last_load)
 
     load_no = (last_load or 0) + 1
-    new_files = lines.select("file_id").distinct().join(register.read(), "file_id", "left_anti")
+    new_files = lines.select("file_id").distinct().join(register.read(), "file_id", "anti")
     if register.append(new_files.withColumn("load_no", F.lit(load_no)), Batch(_WRITER, load_no)):
         _land_load(lines, register, layers, load_no)
 
@@ -56,7 +56,7 @@ def audit_uploads(lines: DataFrame) -> DataFrame:
         )
     )
     originals = files.groupBy(*sums).agg(F.min("file_id").alias("original"))
-    return join_summary(files, originals, list(sums)).selectExpr(
+    return balanced_join(files, originals, list(sums)).selectExpr(
         "file_id",
         "header_ok",
         "n_good",
@@ -69,6 +69,6 @@ def audit_uploads(lines: DataFrame) -> DataFrame:
 def _land_load(lines: DataFrame, register: Table, layers: Layers, load_no: int) -> None:
     files = register.read().where(F.col("load_no") == load_no)
     batch = Batch(_WRITER, load_no)
-    with cached(parse_lines(lines.join(files, "file_id", "left_semi"))) as parsed:
+    with cached(parse_lines(balanced_join(lines, files, ["file_id"], "semi"))) as parsed:
         layers.quarantine.append(parsed.where("kind = 'bad'"), batch)
         layers.land(parsed.where("kind = 'good'"), batch)

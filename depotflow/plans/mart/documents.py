@@ -5,11 +5,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.json_values import integer_value, is_given, parse_object_array, text_value
-from depotflow.functions.text import parse_day, parse_integer
+from depotflow.functions.json_values import (
+    is_given,
+    parse_object_array,
+    quoted_or_bare_integer,
+    text_value,
+)
+from depotflow.functions.text import parse_day
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.sliced_window import SlicedWindow
-from depotflow.plans.mart.loading import MART_KEY, newest_load
+from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
 from depotflow.plans.mart.reporting import ReportTable, as_report_rows
 from depotflow.session import cached, materialize
 from depotflow.sources.tables import Batch, KeyedTable, Table
@@ -106,13 +111,20 @@ def import_documents(
     return n_rows
 
 
-def export_through_documents(
-    mart: KeyedTable, documents: Table, report: ReportTable, records: ImportRecords
-) -> int:
-    """Write the mart's last load as documents, and import these into the reporting table."""
+def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, folder: str) -> int:
+    """Run the mart's daily load, write it as documents, and import these into the reporting table.
+
+    `folder` keeps the `documents` of the last load, and the import's records.
+    """
+    if refresh_mart(mart, reports).n_rows == 0:
+        return 0
+    spark = reports.sparkSession
+    documents = Table(spark, f"{folder}/documents", DOCUMENTS)
     documents.replace(to_documents(newest_load(mart.versions.read())))
-    written = documents.read().selectExpr("doc_no as doc_id", "dt_load as sent_at", "doc_text")
-    return import_documents(written, report, records, all_or_nothing=False)
+    written = documents.read().selectExpr(
+        "xxhash64(dt_load, doc_no) as doc_id", "dt_load as sent_at", "doc_text"
+    )
+    return import_documents(written, report, ImportRecords(spark, folder), all_or_nothing=False)
 
 
 def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords) -> DataFrame:
@@ -125,7 +137,7 @@ def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords
             elements.where(has_key)
             .groupBy(*MART_KEY)
             .agg(first.alias("first"))
-            .join(mart.read().select(*MART_KEY), list(MART_KEY), "left_anti")
+            .join(mart.read().select(*MART_KEY), list(MART_KEY), "anti")
             .selectExpr(*MART_KEY, "nvl(first.total_qty_export, 0)", "first.doc_id")
             .toDF(*MART_KEY, "total_qty_export", "doc_id")
         )
@@ -137,8 +149,7 @@ def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords
 
 def _typed(fields: Column) -> Column:
     def number(name: str, data_type: str) -> Column:
-        quoted = parse_integer(text_value(fields[name]), data_type)
-        return F.coalesce(integer_value(fields[name], data_type), quoted).cast("bigint").alias(name)
+        return quoted_or_bare_integer(fields[name], data_type).cast("bigint").alias(name)
 
     day = parse_day(text_value(fields["dt_date"])).alias("dt_date")
     return F.struct(number("wh_id", "int"), day, number("total_qty_export", "bigint"))

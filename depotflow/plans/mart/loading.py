@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import EPOCH, SECOND, time_literal, utc_now
-from depotflow.operators.latest import latest_per_key, newest_time, with_load_time
-from depotflow.operators.lookups import join_summary
+from depotflow.operators.hot_keys import HotKeys
+from depotflow.operators.latest import newest_time, with_load_time
 from depotflow.schemas import EXPORT_MART
 from depotflow.session import materialize
 from depotflow.sources.tables import Batch, KeyedTable
@@ -86,7 +86,8 @@ def repair_late_days(mart: KeyedTable, reports: DataFrame) -> DataFrame:
         .agg(F.sum("qty_export").alias("qty_export"), F.count("*").alias("n_rows"))
     )
     repairs = materialize(
-        join_summary(arrivals, stored, MART_KEY)
+        HotKeys(reports, MART_KEY)
+        .join(arrivals, stored)
         .groupBy(F.struct(*MART_KEY, "old_total").alias("stored"))
         .agg(
             F.expr("nvl(sum(qty_export), 0) as total_qty_export"),
@@ -104,40 +105,6 @@ def newest_load(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("dt_load") == time_literal(newest_time(versions)))
 
 
-def newest_load_changes(versions: DataFrame) -> DataFrame:
-    """The rows of the last load, each with the `previous_total` that it replaced, if any."""
-    is_newest = F.col("dt_load") == time_literal(newest_time(versions))
-    newest = versions.where(is_newest).drop("dt_load")
-    earlier = versions.where(~is_newest).join(newest, list(MART_KEY), "left_semi")
-    replaced = latest_per_key(earlier, MART_KEY, MART_RECENCY)
-    totals = replaced.selectExpr(*MART_KEY, "total_qty_export as previous_total")
-    return join_summary(newest, totals, MART_KEY)
-
-
-def drift(versions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The keys on which the mart and its source disagree, within the days that both span."""
-    first_day, last_day = F.min("dt_date"), F.max("dt_date")
-    spans = reports.agg(first_day, last_day).union(versions.agg(first_day, last_day))
-    in_both = F.lit(True)
-    for first, last in spans.collect():
-        in_both &= F.col("dt_date").between(F.lit(first), F.lit(last))
-    source = daily_exports(reports.where(in_both)).toDF(*MART_KEY, "source_total")
-    mart = latest_per_key(versions.where(in_both), MART_KEY, MART_RECENCY)
-    finding = """
-        case
-            when mart_total is null then 'missing_in_mart'
-            when source_total is null then 'missing_in_source'
-            when source_total != mart_total then 'different'
-        end as finding
-    """
-    totals = mart.selectExpr(*MART_KEY, "total_qty_export as mart_total")
-    return (
-        source.join(totals, list(MART_KEY), "full")
-        .selectExpr("*", "nvl(source_total, 0) - nvl(mart_total, 0) as difference", finding)
-        .where("finding is not null")
-    )
-
-
 def _next_load(mart: KeyedTable, run_at: datetime | None = None) -> tuple[date, datetime]:
     """The mart's mark, and a load time that is later than all before even if the clock is not."""
     mark, last_load = mart.versions.read().agg(F.max("dt_date"), F.max("dt_load")).first()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import DAY, time_literal
 from depotflow.operators.latest import latest_per_key, newest_time
 from depotflow.plans.landing.layers import Layer
-from depotflow.plans.mart import documents, loading, reporting
+from depotflow.plans.mart import audits, documents, loading, reporting
 from depotflow.plans.mart.daily_run import DailyRun
 from depotflow.plans.mart.documents import ImportRecords
 from depotflow.plans.mart.loading import MART_KEY, MART_RECENCY, open_mart
@@ -32,18 +32,15 @@ def daily_export_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mart_to_relational_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the mart, append the new load with a row index to the reporting table, and list it."""
     mart, report = _stored_mart(spark, data_dir), _empty_report(spark)
-    if loading.refresh_mart(mart, read_input(spark, data_dir, "center_daily")).n_rows:
-        reporting.export_newest_load(mart, report)
+    reporting.load_and_export(mart, read_input(spark, data_dir, "center_daily"), report)
     return report.read()
 
 
 def daily_mart_to_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the mart, pass the new load to the reporting table as JSON arrays, and list it."""
     mart, report = _stored_mart(spark, data_dir), _empty_report(spark)
-    folder = run_folder(spark, "import")
-    if loading.refresh_mart(mart, read_input(spark, data_dir, "center_daily")).n_rows:
-        outbox = Table(spark, f"{folder}/documents", documents.DOCUMENTS)
-        documents.export_through_documents(mart, outbox, report, ImportRecords(spark, folder))
+    reports = read_input(spark, data_dir, "center_daily")
+    documents.load_and_send(mart, reports, report, run_folder(spark, "import"))
     return report.read()
 
 
@@ -83,7 +80,7 @@ def mart_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_newest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's last load, each row with the total that it replaced."""
-    return loading.newest_load_changes(read_input(spark, data_dir, "export_mart"))
+    return audits.newest_load_changes(read_input(spark, data_dir, "export_mart"))
 
 
 def mart_numbered_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +126,12 @@ def mart_scheduled_runs(spark: SparkSession, data_dir: str, n_mornings: int = 7)
 def mart_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse days on which the mart disagrees with the reports."""
     versions = read_input(spark, data_dir, "export_mart")
-    return loading.drift(versions, read_input(spark, data_dir, "center_daily"))
+    return audits.drift(versions, read_input(spark, data_dir, "center_daily"))
+
+
+def mart_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of the mart, with the runs that were repeated or skipped after it."""
+    return audits.load_history(read_input(spark, data_dir, "export_mart"))
 
 
 def daily_run_with_resume(spark: SparkSession, data_dir: str) -> DataFrame:

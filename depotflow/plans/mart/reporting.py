@@ -1,24 +1,43 @@
 """The reporting table, a database table or a folder in its place, filled with numbered rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.sliced_window import with_row_index
-from depotflow.plans.mart.loading import MART_KEY, newest_load
-from depotflow.session import materialize
+from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
+from depotflow.session import materialize, settings_under
 from depotflow.sources.relational import RelationalTable
 from depotflow.sources.tables import Batch, KeyedTable, Table
 
 REPORT = "index bigint, wh_id bigint, dt_date timestamp_ntz, total_qty_export bigint"
 
+DEFAULT_TABLE = "export_report"
+
 ReportTable = Table | RelationalTable
 
 
+def open_report(spark: SparkSession, address: str, table: str = DEFAULT_TABLE) -> ReportTable:
+    """The `table` in the database at a `jdbc:` address, or else the folder at that address.
+
+    The connection's properties are the session's settings under `spark.depotflow.jdbc.`, such as
+    `user` and `password`, so that these can stay in a properties file.
+    """
+    if not address.startswith("jdbc:"):
+        return Table(spark, address, REPORT)
+    properties = settings_under(spark, "spark.depotflow.jdbc.")
+    return RelationalTable(spark, address, table, REPORT, properties)
+
+
 def as_report_rows(rows: DataFrame) -> DataFrame:
     """Turn `dt_date` into the day's midnight, as the reporting table keeps it."""
     return rows.withColumn("dt_date", F.col("dt_date").cast("timestamp_ntz"))
 
 
+def load_and_export(mart: KeyedTable, reports: DataFrame, report: ReportTable) -> int:
+    """Run the mart's daily load and append it to the reporting table, unless it is empty."""
+    return export_newest_load(mart, report) if refresh_mart(mart, reports).n_rows else 0
+
+
 def export_newest_load(mart: KeyedTable, report: ReportTable, batch: Batch | None = None) -> int:
     """Append the mart's last load, its rows numbered from 0 by warehouse and day."""
     return report.append(_numbered(newest_load(mart.versions.read())), batch)

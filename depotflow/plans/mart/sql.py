@@ -157,6 +157,16 @@ MART_DRIFT = f"""
         and dt_date <= (select max(dt_date) from export_mart)
 """
 
+LOAD_HISTORY = """
+    select dt_load, count(*) as n_rows, count(distinct wh_id) as n_warehouses,
+        min(dt_date) as first_day, max(dt_date) as last_day,
+        coalesce(lead(dt_load::date) over w = dt_load::date, false) as ran_again,
+        greatest(lead(dt_load::date) over w - dt_load::date - 1, 0)::int as n_days_skipped
+    from export_mart
+    group by dt_load
+    window w as (order by dt_load)
+"""
+
 DAILY_RUN_LEDGER = f"""
     select *, 1 as times_completed from (
         select unnest(['mart_load', 'export']) as task, count(*) as n_rows from {_NEW_LOAD}

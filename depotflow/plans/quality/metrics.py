@@ -20,7 +20,10 @@ LOW_COUNTS = {
     "third_party_shipment_0": "qty_third_party_shipment",
     "received_shks_0": "received_shks_qty",
 }
-DAILY_QUALITY = "dt_date date, " + ", ".join(f"{name} bigint" for name in DISTINCT_COUNTS | LOW_COUNTS)
+DAILY_QUALITY = """
+    dt_date date, wh_ids bigint, office_id bigint, export_0 bigint, arrived_0 bigint, sort_0 bigint,
+    third_party_shipment_0 bigint, received_shks_0 bigint
+"""
 
 # A report is late if it misses the mart's load on the next morning.
 REPORT_DEADLINE = timedelta(days=1, hours=6, minutes=15)
@@ -102,10 +105,11 @@ def column_profile(reports: DataFrame) -> DataFrame:
 def reporting_gaps(reports: DataFrame) -> DataFrame:
     """The runs of days without a report, from each centre's first day to the table's last."""
     next_report = F.lead("dt_date").over(Window.partitionBy("wh_id").orderBy("dt_date"))
+    final_day = reports.agg(F.max("dt_date")).scalar()
     return (
         reports.select("wh_id", "dt_date")
         .distinct()
-        .withColumns({"next_report": next_report, "final_day": reports.agg(F.max("dt_date")).scalar()})
+        .withColumns({"next_report": next_report, "final_day": final_day})
         .selectExpr(
             "wh_id",
             "dt_date + 1 as first_day",
@@ -119,20 +123,22 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
 
 def low_share_alerts(reports: DataFrame, baseline_days: int = 14, factor: int = 2) -> DataFrame:
     """Per day and quantity, whether its share of low values is over `factor` times the usual."""
-    counts = [
-        F.struct(F.count(name).alias("n_values"), F.count_if(is_low(name)).alias("n_low")).alias(name)
-        for name in QUANTITIES
-    ]
-    before = Window.partitionBy("metric").orderBy(F.unix_date("dt_date"))
-    before = before.rangeBetween(-baseline_days, -1)
+
+    def counts(quantity: str) -> Column:
+        n_low = F.count_if(is_low(quantity)).alias("n_low")
+        return F.struct(F.count(quantity).alias("n_values"), n_low).alias(quantity)
+
+    by_day = Window.partitionBy("metric").orderBy(F.unix_date("dt_date"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     # The shares are compared by their cross products, which decimals hold exactly.
-    is_high = f"n_low * cast(usual_values as decimal(19)) > {factor} * usual_low * cast(n_values as decimal(19))"
+    is_high = f"n_low * usual_values::decimal(19) > {factor} * usual_low * n_values::decimal(19)"
     return (
         reports.groupBy("dt_date")
-        .agg(*counts)
+        .agg(*map(counts, QUANTITIES))
         .unpivot("dt_date", list(QUANTITIES), "metric", "counts")
         .select("dt_date", "metric", "counts.*")
-        .withColumns({"usual_low": F.sum("n_low").over(before), "usual_values": F.sum("n_values").over(before)})
+        .withColumn("usual_low", F.sum("n_low").over(before))
+        .withColumn("usual_values", F.sum("n_values").over(before))
         .selectExpr(
             "* except (usual_low, usual_values)",
             "try_divide(n_low, n_values) as low_share",

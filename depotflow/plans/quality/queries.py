@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.plans.quality import metrics, reconciliation
+from depotflow.plans.quality import audits, metrics, reconciliation
 from depotflow.session import run_folder
 from depotflow.sources.inputs import read_input
 
@@ -62,3 +62,14 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "warehouses"),
         read_input(spark, data_dir, "warehouse_names"),
     )
+
+
+def scanner_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses with scanners whose clocks run ahead or have been reset."""
+    return audits.clock_faults(read_input(spark, data_dir, "state_log"))
+
+
+def volume_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in use whose volume is missing, unusable or contradictory."""
+    products = read_input(spark, data_dir, "shk_products")
+    return audits.volume_faults(products, read_input(spark, data_dir, "product_volumes"))

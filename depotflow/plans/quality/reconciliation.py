@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import MILLISECOND, SECOND, floor_time, time_literal
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.lookups import at_partner_centers
 from depotflow.operators.messages import good_messages, parse_messages
 from depotflow.operators.multisets import count_copies
@@ -20,7 +21,7 @@ def source_against_stage(log: DataFrame, stage: DataFrame) -> DataFrame:
         dt = floor_time(F.col("dt"), SECOND).alias("dt")
         return rows.select("shk_id", F.expr("nvl(state_id, '') as state_id"), "wh_id", dt)
 
-    covered = log.join(materialize(stage.select("wh_id").distinct()), "wh_id", "left_semi")
+    covered = balanced_join(log, materialize(stage.select("wh_id").distinct()), ["wh_id"], "semi")
     return (
         count_copies(n_source=as_landed(covered), n_stage=as_landed(stage))
         .groupBy("wh_id", F.to_date("dt").alias("dt_date"))
@@ -37,10 +38,10 @@ def source_against_topic(log: DataFrame, messages: DataFrame, warehouses: DataFr
     """Per partner centre, its changes since the topic began that came never, once or repeatedly."""
     began = messages.agg(F.min("msg_ts")).first()[0]
     recent = log.where(F.col("dt_load") >= time_literal(began) if began else F.lit(False))
-    expected = at_partner_centers(recent, warehouses)
+    expected = at_partner_centers(recent.select(*STATE_FIELDS), warehouses)
     return (
         count_copies(
-            n_logged=expected.withColumn("dt", floor_time(F.col("dt"), MILLISECOND)).select(*STATE_FIELDS),
+            n_logged=expected.withColumn("dt", floor_time(F.col("dt"), MILLISECOND)),
             n_sent=good_messages(parse_messages(messages)).select(*STATE_FIELDS),
         )
         .where("n_logged > 0")

@@ -134,3 +134,39 @@ WAREHOUSE_KEYS = """
     where wh_id is not null
     group by wh_id
 """
+
+CLOCK_FAULTS = """
+    with judged as (
+        select *, dt > dt_load + interval 1 minute as is_ahead,
+            dt < dt_load - interval 365 day as is_reset
+        from state_log
+    )
+    select wh_id, count(*) as n_rows, count(*) filter (is_ahead) as n_ahead,
+        max(epoch_us(dt) - epoch_us(dt_load)) filter (is_ahead) // 1000000 as max_ahead_seconds,
+        count(*) filter (is_reset) as n_reset,
+        max(dt_load) filter (is_ahead or is_reset) as last_fault_at
+    from judged
+    group by wh_id
+    having n_ahead + n_reset > 0
+"""
+
+VOLUME_FAULTS = """
+    with products as (
+        select nm_id, count(distinct shk_id) as n_items,
+            array(select volume_ml from product_volumes v where v.nm_id = p.nm_id) as volumes
+        from shk_products p
+        where nm_id is not null
+        group by nm_id
+    )
+    select nm_id, n_items, len(volumes) as n_measurements,
+        list_min([v for v in volumes if v > 0]) as min_volume_ml,
+        list_max([v for v in volumes if v > 0]) as max_volume_ml,
+        case
+            when n_measurements = 0 then 'missing'
+            when min_volume_ml is null then 'unusable'
+            when max_volume_ml >= 100 * min_volume_ml then 'unit_mixup'
+            when max_volume_ml > min_volume_ml then 'conflicting'
+        end as finding
+    from products
+    where finding is not null
+"""

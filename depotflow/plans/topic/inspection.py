@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from depotflow.operators.latest import with_load_time
-from depotflow.operators.lookups import at_partner_centers
+from depotflow.operators.lookups import partner_centers
 from depotflow.operators.messages import REASONS, bad_messages, good_messages, parse_messages
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import ARRIVED, DISPATCHED, POSITION, SORTED
@@ -63,7 +63,7 @@ def build_flow_mart(
     """Fill the mart of the partner centres' daily flow from raw messages; return its size."""
     with cached(parse_messages(messages)) as parsed:
         _set_aside(parsed, quarantine)
-        flow = at_partner_centers(daily_flow(good_messages(parsed)), warehouses)
+        flow = daily_flow(good_messages(parsed)).join(partner_centers(warehouses), "wh_id", "semi")
         return mart.replace(with_load_time(flow))
 
 

@@ -15,7 +15,7 @@ from depotflow.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
-RECENT_WINDOW = timedelta(minutes=10)
+RECENT_MINUTES = 10
 RECENT_LIMIT = 1000
 STAFF_LIMIT = 100
 
@@ -27,7 +27,7 @@ def publish_recent_states(
     warehouses: DataFrame,
     topic: Topic,
     now: datetime | None = None,
-    window: timedelta = RECENT_WINDOW,
+    window: timedelta = timedelta(minutes=RECENT_MINUTES),
     limit: int = RECENT_LIMIT,
 ) -> int:
     """Publish the `limit` newest state changes at partner centres since `now - window`."""

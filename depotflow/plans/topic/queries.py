@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from depotflow.functions.text import decode_utf8
 from depotflow.functions.times import DAY
 from depotflow.operators.latest import newest_time
-from depotflow.operators.messages import QUARANTINE, parse_messages
-from depotflow.plans.topic import inspection, publishing
+from depotflow.operators.messages import QUARANTINE, bad_messages, parse_messages, salvage
+from depotflow.plans.topic import coverage, inspection, publishing
 from depotflow.schemas import POSITION, STATE_FIELDS
 from depotflow.session import run_folder
 from depotflow.sources.inputs import read_input
@@ -42,6 +42,12 @@ def publish_staff_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(topic, like=staff)
 
 
+def publisher_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ten-minute run of the publisher, the rows that its window or limit leaves out."""
+    log = read_input(spark, data_dir, "state_log")
+    return coverage.run_coverage(log, read_input(spark, data_dir, "warehouses"))
+
+
 def parse_state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed columns, with whatever fields can be read."""
     parsed = parse_messages(read_input(spark, data_dir, "state_messages"))
@@ -56,6 +62,11 @@ def quarantine_state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().selectExpr(*POSITION, "msg_ts", "reason", n_bytes)
 
 
+def salvage_state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages that are merely quoted wrongly, with the values that they hold."""
+    return salvage(bad_messages(parse_messages(read_input(spark, data_dir, "state_messages"))))
+
+
 def topic_replay_from_time(
     spark: SparkSession, data_dir: str, since: datetime | None = None
 ) -> DataFrame:

@@ -8,15 +8,15 @@ _JUDGED_MESSAGES = f"""(
     with texts as (
         select *, try(decode(payload)) as text from state_messages
     ), objects as (
-        select *, case when json_valid(text) then if(json_type(text) = 'OBJECT', text, null) end as j
+        select *,
+            case when json_valid(text) then if(json_type(text) = 'OBJECT', text, null) end as j
         from texts
     ), typed as (
         select *,
             j is not null as is_object,
             if(json_type(j, 'shk_id') like '%BIGINT', try_cast(j ->> 'shk_id' as bigint), null)
                 as shk_id,
-            if(regexp_full_match(j ->> 'dt', '{TIME_FORM}'), try_cast(j ->> 'dt' as timestamp), null)
-                as dt,
+            try_cast(regexp_extract(j ->> 'dt', '^{TIME_FORM}$') as timestamp) as dt,
             if(json_type(j, 'is_deleted') like '%BIGINT', try_cast(j ->> 'is_deleted' as int), null)
                 as is_deleted,
             if(json_type(j, 'state_id') = 'VARCHAR', j ->> 'state_id', null) as state_id,
@@ -62,6 +62,26 @@ RECENT_PARTNER_MESSAGES = f"select {_STATE_MESSAGE_COLUMNS} from {RECENT_PARTNER
 
 ALL_PARTNER_MESSAGES = f"select {_STATE_MESSAGE_COLUMNS} from state_log where wh_id in {PARTNERS}"
 
+RUN_COVERAGE = f"""
+    with log as (
+        select *, time_bucket(interval 10 minute, dt_load - interval 1 microsecond)
+            + interval 10 minute as first_run
+        from state_log
+    ), seen as (
+        select dt, first_run, unnest(generate_series(
+            first_run, greatest(first_run, dt + interval 10 minute), interval 10 minute
+        )) as run_at
+        from log where wh_id in {PARTNERS}
+    )
+    select run_at, count(*) filter (run_at = first_run) as n_arrived,
+        count(*) filter (dt < run_at - interval 10 minute) as n_too_old,
+        count(*) - n_too_old as n_in_window,
+        greatest(n_in_window - 1000, 0) as n_over_limit
+    from seen
+    where run_at <= (select max(first_run) from log)
+    group by run_at
+"""
+
 PARSED_MESSAGES = f"""
     select partition_id, msg_offset, is_object, shk_id, dt, is_deleted, state_id, wh_id
     from {_JUDGED_MESSAGES}

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A hot key is divided among tasks, but not into parts of fewer rows than this.
+MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
+MIN_SLICE_ROWS = 20_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -46,6 +50,22 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size of the smallest part into which a hot key is divided."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's shared folder, which outlives any executor."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

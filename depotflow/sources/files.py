@@ -54,7 +54,7 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             draft.discard()
-            raise FileExistsError(self.uri)
+            raise FileExistsError(self.uri) if self.exists() else OSError(f"cannot make {self.uri}")
 
     def remember(self, compute: Callable[[], Any]) -> Any:
         """The value in this file; the first call computes and stores it."""

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from depotflow.sources.tables import Batch
 
+_ROWS_PER_INSERT = 10_000
+
 
 class RelationalTable:
     """A database table that is written like a `Table`, and created by the first write.
@@ -20,7 +22,7 @@ class RelationalTable:
     right, one transaction moves the rows into the target. Batches are recorded in the same
     transaction, in a table whose name ends in `_batches`.
 
-    `options` are those of Spark's JDBC source, such as `user` and `password`.
+    `properties` are those of Spark's JDBC source, such as `user`, `password` and `numPartitions`.
     """
 
     def __init__(
@@ -29,18 +31,19 @@ class RelationalTable:
         url: str,
         name: str,
         schema: str,
-        options: Mapping[str, str] | None = None,
+        properties: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.name = name
         self.schema = StructType.fromDDL(schema)
         self._batches = _with_suffix(name, "_batches")
-        self._options = {"url": url, "batchsize": "10000", **(options or {})}
+        self._url = url
+        self._properties = dict(properties or {})
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        reader = self.spark.read.format("jdbc").option("preferTimestampNTZ", True)
-        return reader.options(**self._options, dbtable=self.name).load().to(self.schema)
+        reader = self.spark.read.option("preferTimestampNTZ", True)
+        return reader.jdbc(self._url, self.name, properties=self._properties).to(self.schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. A batch seen before changes nothing."""
@@ -54,8 +57,8 @@ class RelationalTable:
         no_batches = self.spark.range(0).selectExpr("'' as writer", "id as batch_no")
         self._save(no_batches, self._batches, createTableColumnTypes="writer varchar(200)")
         with self._transaction() as database:
-            writer, number = database.quoted("writer"), database.quoted("batch_no")
-            return database.count(f"{self._batches} where {writer} = ? and {number} >= ?", *batch) > 0
+            is_taken = f"{database.quoted('writer')} = ? and {database.quoted('batch_no')} >= ?"
+            return database.count(f"{self._batches} where {is_taken}", *batch) > 0
 
     def _load(self, rows: DataFrame, batch: Batch | None, keep_stored: bool) -> int:
         rows = rows.to(self.schema)
@@ -71,8 +74,8 @@ class RelationalTable:
                     raise RuntimeError(f"a retried task doubled rows; {self.name} is unchanged")
                 if not keep_stored:
                     database.run(f"delete from {self.name}")
-                columns = ", ".join(map(database.quoted, self.schema.names))
-                database.run(f"insert into {self.name} ({columns}) select {columns} from {incoming}")
+                names = ", ".join(map(database.quoted, self.schema.names))
+                database.run(f"insert into {self.name} ({names}) select {names} from {incoming}")
                 if batch:
                     database.run(f"insert into {self._batches} values (?, ?)", *batch)
             return n_rows
@@ -81,19 +84,20 @@ class RelationalTable:
                 database.run(f"drop table {incoming}")
 
     def _save(self, rows: DataFrame, table: str, mode: str = "append", **options: str) -> None:
-        rows.write.format("jdbc").options(**self._options, **options, dbtable=table).save(mode=mode)
+        writer = rows.write.options(batchsize=_ROWS_PER_INSERT, **options)
+        writer.jdbc(self._url, table, mode, self._properties)
 
     @contextmanager
     def _transaction(self) -> Iterator["_Statements"]:
-        """Statements that take effect together, on a connection opened as Spark opens its own."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self.name})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        """Statements that take effect together or not at all."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._properties.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
         try:
             connection.setAutoCommit(False)
-            yield _Statements(connection, dialect)
+            yield _Statements(connection)
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -105,9 +109,13 @@ class RelationalTable:
 class _Statements:
     """SQL statements on one open JDBC connection."""
 
-    def __init__(self, connection: Any, dialect: Any):
+    def __init__(self, connection: Any):
         self._connection = connection
-        self.quoted = dialect.quoteIdentifier
+
+    def quoted(self, column: str) -> str:
+        """A column's name as Spark wrote it when it created the table."""
+        quote = self._connection.getMetaData().getIdentifierQuoteString()
+        return f"{quote}{column}{quote}"
 
     def run(self, sql: str, *values: Any) -> None:
         self._prepare(sql, values).executeUpdate()

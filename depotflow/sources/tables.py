@@ -8,9 +8,10 @@ when a small file under `_versions/` lists that folder. Stored rows are never ch
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from depotflow.sources.files import Location
 # A long-running writer keeps this many of its own version files for readers that lag behind.
 KEPT_VERSIONS = 20
 
+_VERSIONS = "_versions"
+
 
 class Batch(NamedTuple):
     """One write in a writer's ascending series. A table takes each batch at most once."""
@@ -60,12 +63,19 @@ class Days:
 
 @dataclass(frozen=True)
 class _Version:
-    """A table's folders, each with its day or None, and the last batch of each writer."""
+    """A table's layout, its folders with their days or None, and each writer's last batch."""
 
     number: int = 0
+    layout: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, str | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def current(cls, table: Location) -> Self:
+        versions = table / _VERSIONS
+        names = versions.names()
+        return cls(**(versions / names[-1]).read_json()) if names else cls()
+
     def holds(self, batch: Batch | None) -> bool:
         if batch is None or batch.writer not in self.batches:
             return False
@@ -100,7 +110,8 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.sort_by = list(sort_by)
         self.day_of = day_of
-        self._versions = self.location / "_versions"
+        self.layout = {"schema": schema, "sort_by": self.sort_by, "day_of": day_of}
+        self._versions = self.location / _VERSIONS
         self._own_versions: list[Location] = []
 
     def exists(self) -> bool:
@@ -121,9 +132,17 @@ class Table:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now; later writes don't change the result."""
-        rows = self._scan(self._current().folders_of(days))
+        rows = self.scan(self.folders(days))
         return rows.where(days.cover(self.day_of)) if days else rows
 
+    def folders(self, days: Days | None = None) -> list[str]:
+        """The folders that make up the table now, or those that may hold rows of the days."""
+        return self._current().folders_of(days)
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self.spark.read.schema(self.schema).parquet(*map(self._uri, folders))
+
     def adopt(self, path: str) -> Self:
         """Count existing Parquet files among the table's rows, without copying or changing them."""
         self._commit({Location(self.spark, path).uri: None})
@@ -152,7 +171,7 @@ class Table:
         adopted = [folder for folder, day in version.folders.items() if day is None]
         if days and adopted:
             # Adopted files are not divided by day, so their other days move along, this once.
-            other_days = self._scan(adopted).where(~days.cover(self.day_of))
+            other_days = self.scan(adopted).where(~days.cover(self.day_of))
             rows = rows.to(self.schema).unionByName(other_days)
         written, n_rows = self._write(rows)
         self._commit(written, version.folders_of(days), batch)
@@ -162,7 +181,7 @@ class Table:
         """Take the rows of some days, or all rows, out of the table."""
         version = self._current()
         if days and None in version.folders.values():
-            self.replace(self._scan([]), days)
+            self.replace(self.scan([]), days)
         else:
             self._commit({}, version.folders_of(days))
 
@@ -176,10 +195,10 @@ class Table:
 
         With `keeps_rows`, the old files are given up only if the new ones hold the same rows.
         """
-        old = self._current().folders_of(days)
-        written, _ = self._write(change(self._scan(old)))
+        old = self.folders(days)
+        written, _ = self._write(change(self.scan(old)))
         if keeps_rows:
-            require_same_rows(self._scan(old), self._scan(list(written)), "rewrite")
+            require_same_rows(self.scan(old), self.scan(list(written)), "rewrite")
         self._commit(written, old)
 
     def compact(self, days: Days | None = None) -> None:
@@ -198,14 +217,10 @@ class Table:
         return [self._uri(folder) for folder in sorted(unused)]
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**(self._versions / names[-1]).read_json()) if names else _Version()
+        return _Version.current(self.location)
 
     def _uri(self, folder: str) -> str:
-        return f"{self.location.uri}/{folder}" if folder.startswith("data/") else folder
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._uri, folders))
+        return f"{self.location.uri}/{folder}" if _is_own(folder) else folder
 
     def _write(self, rows: DataFrame) -> tuple[dict[str, str | None], int]:
         """Write rows to a new folder that no version lists yet."""
@@ -229,15 +244,19 @@ class Table:
         self, added: Mapping[str, str | None], old: Sequence[str] = (), batch: Batch | None = None
     ) -> None:
         """Publish the next version, keeping what other writers have added meanwhile."""
-        version = self._current()
-        if version.holds(batch) or not set(old) <= version.folders.keys():
-            raise RuntimeError(f"another writer has changed the same rows of {self.location.uri}")
-        folders = {**version.folders, **added}
-        for folder in old:
-            del folders[folder]
-        batches = {**version.batches, **dict([batch] if batch else [])}
-        target = self._versions / f"{version.number + 1:012}.json"
-        target.create_json(vars(_Version(version.number + 1, folders, batches)))
+        while True:
+            version = self._current()
+            if version.holds(batch) or not set(old) <= version.folders.keys():
+                raise RuntimeError(f"another writer changed the same rows of {self.location.uri}")
+            folders = {**version.folders, **added}
+            for folder in old:
+                del folders[folder]
+            batches = {**version.batches, batch.writer: batch.number} if batch else version.batches
+            following = _Version(version.number + 1, self.layout, folders, batches)
+            target = self._versions / f"{following.number:012}.json"
+            with suppress(FileExistsError):
+                target.create_json(vars(following))
+                break
         self._own_versions.append(target)
         if len(self._own_versions) > KEPT_VERSIONS:
             self._own_versions.pop(0).discard()
@@ -263,13 +282,17 @@ class KeyedTable:
         self._recency = list(recency) or ["_merge_no"]
         stored = schema if recency else f"{schema}, _merge_no bigint"
         self.versions = Table(spark, path, stored, sort_by=keys)
+        self.versions.layout = {"schema": schema, "keys": self.keys, "recency": list(recency)}
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._resolve(self.versions.read()).drop("_merge_no")
+        """The current row of each key. After `replace` or `compact`, this is a plain scan."""
+        folders = self.versions.folders()
+        rows = self.versions.scan(folders)
+        is_one_write = len(folders) == 1 and _is_own(folders[0])
+        return (rows if is_one_write else self._resolve(rows)).drop("_merge_no")
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Insert or update rows by key, leaving all other keys untouched."""
+        """Insert or update rows, at most one per key, leaving all other keys untouched."""
         return self.versions.append(self._numbered(rows), batch)
 
     def replace(self, rows: DataFrame) -> int:
@@ -285,3 +308,15 @@ class KeyedTable:
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_merge_no", F.lit(self.versions.n_writes()))
+
+
+def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
+    """The table that a job has written at a path, with the layout that the job declared."""
+    layout = _Version.current(Location(spark, path)).layout
+    if not layout:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return (KeyedTable if "keys" in layout else Table)(spark, path, **layout)
+
+
+def _is_own(folder: str) -> bool:
+    return folder.startswith("data/")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import EPOCH, MILLISECOND, from_epoch_micros, time_literal, utc_now
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.schemas import MESSAGES, POSITION
 from depotflow.session import materialize, settings_under
 from depotflow.sources.files import Location
@@ -31,7 +32,9 @@ class Topic(Protocol):
     def read(self, since: datetime | None = None) -> DataFrame:
         """All messages, or in each partition those from the first one sent at or after `since`."""
 
-    def stream(self, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
+    def stream(
+        self, checkpoint: str, start: Start = "earliest", batch_limit: int | None = None
+    ) -> DataFrame:
         """The messages as a stream. `start` counts only while the checkpoint is new."""
 
 
@@ -83,7 +86,9 @@ class KafkaTopic:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         return self._messages(self.spark.read.format(self.connector).options(**options).load())
 
-    def stream(self, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
+    def stream(
+        self, checkpoint: str, start: Start = "earliest", batch_limit: int | None = None
+    ) -> DataFrame:
         options = {**self._subscription(), "startingOffsets": start}
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
@@ -153,7 +158,9 @@ class FolderTopic:
         messages = self.spark.read.schema(MESSAGES).parquet(self.path)
         return from_time(messages, since).drop("start_offset") if since else messages
 
-    def stream(self, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
+    def stream(
+        self, checkpoint: str, start: Start = "earliest", batch_limit: int | None = None
+    ) -> DataFrame:
         n_files = batch_limit and max(1, batch_limit // self.segment_messages)
         messages = stream_parquet(self.spark, self.path, MESSAGES, n_files)
         skipped = self.end_offsets if start == "latest" else dict
@@ -198,7 +205,8 @@ def from_time(messages: DataFrame, since: datetime) -> DataFrame:
         .groupBy("partition_id")
         .agg(F.min("msg_offset").alias("start_offset"))
     )
-    return messages.join(materialize(starts), "partition_id").where("msg_offset >= start_offset")
+    with_starts = balanced_join(messages, materialize(starts), ["partition_id"], "inner")
+    return with_starts.where("msg_offset >= start_offset")
 
 
 def _delivered() -> Column:

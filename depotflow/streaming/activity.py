@@ -1,85 +1,67 @@
-"""Streams that follow the time of the scan: repeats, ten-minute counts, sessions and arrivals.
+"""Streams on what happens at the warehouses: distinct changes, ten-minute counts and sessions."""
 
-A row that arrives more than a day after its scan goes to a table of late rows. A watermark would
-also drop punctual rows, whenever a clock runs ahead or a backlog is read out of order. So these
-jobs keep no state in Spark. Their tables are stored by day, and each batch is merged with just the
-days that it touches, which in a live stream are the last two.
-"""
-
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depotflow.functions.times import DAY, floor_time, interval
-from depotflow.operators.lookups import at_partner_centers, join_summary
-from depotflow.operators.messages import bad_messages, good_messages, parse_messages
+from depotflow.functions.times import floor_time, interval
+from depotflow.operators.lookups import partner_centers
+from depotflow.operators.messages import QUARANTINE, bad_messages, good_messages, parse_messages
 from depotflow.operators.multisets import count_copies
-from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import ARRIVED, DISPATCHED, STATE_FIELDS, STATE_MESSAGE
 from depotflow.session import cached
-from depotflow.sources.tables import Batch, Days, KeyedTable, Table
-from depotflow.streaming.ingest import Dictionary
-from depotflow.streaming.runner import StreamRun
+from depotflow.sources.tables import Batch, Days, Table
+from depotflow.streaming.runner import Dictionary, StreamRun
+from depotflow.streaming.scan_time import ScanTimeJob, gathered_by_day, of_same_items
 
-ALLOWED_DELAY = DAY
 COUNT_WINDOW = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
-LONGEST_TRANSIT = DAY
-
-LATE_MESSAGES = f"partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz, {STATE_MESSAGE}"
 
 _WINDOW_COUNTS = """
     wh_id bigint, window_start timestamp_ntz, n_rows bigint, n_deleted bigint, n_arrived bigint,
     n_dispatched bigint
 """
 _SESSIONS = "wh_id bigint, first_dt timestamp_ntz, last_dt timestamp_ntz, n_rows bigint"
-_MOVEMENTS = "shk_id bigint, dt timestamp_ntz, is_dispatch boolean, wh_id bigint"
-_MATCHES = """
-    shk_id bigint, dispatched_at timestamp_ntz, from_wh_id bigint, arrived_at timestamp_ntz,
-    to_wh_id bigint
-"""
-
-# Merges punctual rows, which lie within the days, into a table; returns the rows written.
-_Merge = Callable[[DataFrame, Days, Batch], int]
 
 
-def changes_table(spark: SparkSession, path: str) -> Table:
-    """The table of `pass_on_once`."""
-    return Table(spark, path, STATE_MESSAGE, sort_by=["shk_id"], day_of="dt")
+class DistinctChanges(ScanTimeJob):
+    """Each state change of a stream of messages once, however often and in whatever spelling."""
 
+    row_schema = f"partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz, {STATE_MESSAGE}"
+    arrived_at = "msg_ts"
 
-def pass_on_once(
-    messages: DataFrame, changes: Table, late: Table, quarantine: Table, run: StreamRun
-) -> StreamingQuery:
-    """Append each state change once, however often and in whatever spelling it is sent."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = Table(spark, f"{folder}/changes", STATE_MESSAGE, ["shk_id"], day_of="dt")
+        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
-    def append_new(rows: DataFrame, days: Days, batch: Batch) -> int:
-        stored = _of_same_items(changes.read(days), rows)
-        copies = count_copies(n_new=rows.select(*STATE_FIELDS), n_stored=stored)
-        return changes.append(_by_day(copies.where("n_stored = 0"), "dt"), batch)
+    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.write_batches(parse_messages(stream), self._write)
 
-    def write(parsed: DataFrame, batch: Batch) -> dict[str, int]:
+    def _write(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(parsed):
-            counts = _route(good_messages(parsed), "msg_ts", late, append_new, batch)
-            return {**counts, "quarantined": quarantine.append(bad_messages(parsed), batch)}
-
-    return run.write_batches(parse_messages(messages), write)
+            counts = self._route(good_messages(parsed), batch)
+            return {**counts, "quarantined": self.quarantine.append(bad_messages(parsed), batch)}
 
+    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
+        stored = of_same_items(self.table.read(days), rows)
+        copies = count_copies(n_new=rows.select(*STATE_FIELDS), n_stored=stored)
+        return self.table.append(gathered_by_day(copies.where("n_stored = 0"), "dt"), batch)
 
-def window_counts_table(spark: SparkSession, path: str) -> Table:
-    """The table of `count_windows`."""
-    return Table(spark, path, _WINDOW_COUNTS, ["wh_id", "window_start"], day_of="window_start")
 
+class WindowCounts(ScanTimeJob):
+    """Each partner centre's log rows, deletions, arrivals and dispatches per ten minutes."""
 
-def count_windows(
-    log: DataFrame, warehouses: Dictionary, counts: Table, late: Table, run: StreamRun
-) -> StreamingQuery:
-    """Count each partner centre's rows, deletions, arrivals and dispatches per ten minutes."""
+    def __init__(self, spark: SparkSession, folder: str, warehouses: Dictionary):
+        super().__init__(spark, folder)
+        self.table = Table(
+            spark, f"{folder}/counts", _WINDOW_COUNTS, ["wh_id", "window_start"], "window_start"
+        )
+        self._warehouses = warehouses
 
-    def add_counts(rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
         window_start = floor_time(F.col("dt"), COUNT_WINDOW).alias("window_start")
         new = rows.groupBy("wh_id", window_start).agg(
             F.expr("count(*) as n_rows"),
@@ -87,23 +69,23 @@ def count_windows(
             F.expr(f"count_if(is_deleted = 0 and state_id = '{ARRIVED}') as n_arrived"),
             F.expr(f"count_if(is_deleted = 0 and state_id = '{DISPATCHED}') as n_dispatched"),
         )
-        together = at_partner_centers(new, warehouses()).unionByName(counts.read(days))
-        sums = [F.sum(name).alias(name) for name in new.columns[2:]]
-        totals = together.groupBy("wh_id", "window_start").agg(*sums)
-        return counts.replace(_by_day(totals, "window_start"), days, batch)
-
-    return _follow_log(log, late, add_counts, run)
-
+        totals = (
+            new.join(partner_centers(self._warehouses()), "wh_id", "semi")
+            .unionByName(self.table.read(days))
+            .groupBy("wh_id", "window_start")
+            .agg(*(F.sum(name).alias(name) for name in new.columns[2:]))
+        )
+        return self.table.replace(gathered_by_day(totals, "window_start"), days, batch)
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    """The table of `track_sessions`."""
-    return Table(spark, path, _SESSIONS, ["wh_id", "first_dt"], day_of="last_dt")
 
+class ScanSessions(ScanTimeJob):
+    """Each warehouse's spells of scanning without a pause of more than 30 minutes."""
 
-def track_sessions(log: DataFrame, sessions: Table, late: Table, run: StreamRun) -> StreamingQuery:
-    """Keep each warehouse's spells of scanning without a pause of more than 30 minutes."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = Table(spark, f"{folder}/sessions", _SESSIONS, ["wh_id", "first_dt"], "last_dt")
 
-    def add_scans(rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
         # Scans within one half hour of the clock always share a session. So however busy a
         # warehouse is, it brings at most 48 rows a day into the window that joins them.
         spells = (
@@ -112,86 +94,8 @@ def track_sessions(log: DataFrame, sessions: Table, late: Table, run: StreamRun)
             .drop("half_hour")
         )
         in_reach = Days(first=days.first).widened(before=1)
-        joined = _join_spells(spells.unionByName(sessions.read(in_reach)))
-        return sessions.replace(_by_day(joined, "last_dt"), in_reach, batch)
-
-    return _follow_log(log, late, add_scans, run)
-
-
-def movements_table(spark: SparkSession, path: str) -> Table:
-    """The dispatches and arrivals that `match_dispatches` has seen."""
-    return Table(spark, path, _MOVEMENTS, sort_by=["shk_id"], day_of="dt")
-
-
-def matches_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of `match_dispatches`."""
-    return KeyedTable(spark, path, _MATCHES, ["shk_id", "dispatched_at", "from_wh_id"])
-
-
-def match_dispatches(
-    log: DataFrame, movements: Table, matches: KeyedTable, late: Table, run: StreamRun
-) -> StreamingQuery:
-    """Keep each dispatch with its arrival, which stays null as long as none is known."""
-
-    def add_movements(rows: DataFrame, days: Days, batch: Batch) -> int:
-        moves = rows.where(f"is_deleted = 0 and state_id in ('{DISPATCHED}', '{ARRIVED}')")
-        new = moves.withColumn("is_dispatch", F.col("state_id") == DISPATCHED)
-        movements.append(_by_day(new, "dt"), batch)
-        # A new arrival can match a dispatch of the day before, a new dispatch one of the day after.
-        nearby = movements.read(days.widened(before=1, after=1))
-        may_have_changed = days.widened(before=1).cover("dispatched_at")
-        with cached(_of_same_items(nearby, new)) as context:
-            return matches.merge(next_arrivals(context).where(may_have_changed), batch)
-
-    return _follow_log(log, late, add_movements, run)
-
-
-def next_arrivals(movements: DataFrame) -> DataFrame:
-    """Each dispatch with the item's first later arrival elsewhere, if within a day.
-
-    No pairs are formed. The match is the next arrival, unless that is at the dispatching warehouse
-    itself; then it is the first arrival that follows an arrival somewhere else.
-    """
-    window = SlicedWindow(movements.select("shk_id", "dt", "is_dispatch", "wh_id"), ["shk_id"])
-    arrival = F.expr("if(is_dispatch, null, struct(dt, wh_id))")
-    moved_on = F.expr("if(not is_dispatch and arrival.wh_id != wh_id, arrival, null)")
-    rows = window.with_first_after(window.rows, "arrival", arrival)
-    rows = window.with_first_after(rows, "arrival_elsewhere", moved_on)
-    match = F.expr("if(arrival.wh_id != wh_id, arrival, arrival_elsewhere)")
-    in_time = F.when(match["dt"] <= F.col("dt") + interval(LONGEST_TRANSIT), match)
-    return rows.where("is_dispatch").select(
-        "shk_id",
-        F.col("dt").alias("dispatched_at"),
-        F.col("wh_id").alias("from_wh_id"),
-        in_time["dt"].alias("arrived_at"),
-        in_time["wh_id"].alias("to_wh_id"),
-    )
-
-
-def _follow_log(log: DataFrame, late: Table, merge: _Merge, run: StreamRun) -> StreamingQuery:
-    return run.write_batches(log, lambda rows, batch: _route(rows, "dt_load", late, merge, batch))
-
-
-def _route(
-    rows: DataFrame, arrived_at: str, late: Table, merge: _Merge, batch: Batch
-) -> dict[str, int]:
-    """Set a batch's late rows aside and merge the others."""
-    is_late = F.col(arrived_at) > F.col("dt") + interval(ALLOWED_DELAY)
-    punctual = rows.where(~is_late)
-    days = Days.spanning(punctual, "dt")
-    return {
-        "written": merge(punctual, days, batch) if days else 0,
-        "late": late.append(rows.where(is_late), batch),
-    }
-
-
-def _of_same_items(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return join_summary(stored, rows.select("shk_id").distinct(), ["shk_id"], "left_semi")
-
-
-def _by_day(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each day's rows into few files. Spark still splits a large day among many tasks."""
-    return rows.withColumn("_day", F.to_date(column)).hint("rebalance", "_day")
+        joined = _join_spells(spells.unionByName(self.table.read(in_reach)))
+        return self.table.replace(gathered_by_day(joined, "last_dt"), in_reach, batch)
 
 
 def _join_spells(spells: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def consume_text(
     A read error fails the stream. Bytes that are not UTF-8 don't; their text is null.
     """
     if folder:
-        texts = as_text(topic.stream(run.checkpoint, start, None))
+        texts = as_text(topic.stream(run.checkpoint, start))
         return run.start(texts.writeStream.format("parquet").option("path", folder))
     texts = as_text(topic.stream(run.checkpoint, start, CONSOLE_BATCH_LIMIT))
     return run.start(texts.writeStream.format("console").options(truncate=False, numRows=2**30))
@@ -47,7 +47,7 @@ def keep_ledger(topic: Topic, ledger: Table, run: StreamRun, batch_limit: int) -
         )
         return {"entries": ledger.append(entries, batch)}
 
-    sizes = as_text(topic.stream(run.checkpoint, "earliest", batch_limit)).drop("message_text")
+    sizes = as_text(topic.stream(run.checkpoint, batch_limit=batch_limit)).drop("message_text")
     return run.write_batches(sizes, write)
 
 

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.lookups import (
     DEFAULT_ENTRY,
     best_volumes,
-    item_products,
+    item_volumes,
     with_name_and_entry,
-    with_volume,
 )
 from depotflow.operators.messages import bad_messages, good_messages, parse_messages
 from depotflow.operators.multisets import count_copies
@@ -20,7 +20,7 @@ from depotflow.session import cached
 from depotflow.sources.csv_files import read_volume_dictionary
 from depotflow.sources.tables import Batch, Table
 from depotflow.sources.topics import Topic
-from depotflow.streaming.runner import StreamRun
+from depotflow.streaming.runner import Dictionary, StreamRun
 
 # Messages per batch. This suits a trickle; raise it, or pass None, for a busy topic.
 DEFAULT_BATCH_LIMIT = 50
@@ -30,9 +30,6 @@ VOLUME_LOG = f"{MESSAGE_LOG}, nm_id bigint, volume_ml bigint"
 
 Enrichment = Callable[[DataFrame], DataFrame]
 
-# Called for each batch, so that the batch sees the dictionary as it is then.
-Dictionary = Callable[[], DataFrame]
-
 
 def ingest(
     topic: Topic,
@@ -55,7 +52,7 @@ def ingest(
                 "quarantined": quarantine.append(bad_messages(parsed), batch),
             }
 
-    messages = topic.stream(run.checkpoint, "earliest", batch_limit)
+    messages = topic.stream(run.checkpoint, batch_limit=batch_limit)
     return run.write_batches(parse_messages(messages), write)
 
 
@@ -69,9 +66,8 @@ def add_volumes(products: Dictionary, volumes: Dictionary) -> Enrichment:
 
     def enrich(rows: DataFrame) -> DataFrame:
         # A batch holds few of all the barcodes, so the dictionary is cut down to these first.
-        barcodes = rows.select("shk_id").distinct()
-        items = item_products(products()).join(barcodes, "shk_id", "left_semi")
-        return with_volume(rows, items, volumes()).fillna({"volume_ml": 0})
+        items = item_volumes(products(), volumes(), barcodes=rows)
+        return balanced_join(rows, items, ["shk_id"]).fillna({"volume_ml": 0})
 
     return enrich
 

@@ -12,31 +12,27 @@ _IDS = list(DISTINCT_COUNTS.values())
 _TALLIES = "dt_date date, " + ", ".join(f"{name} bigint" for name in (*_IDS, *LOW_COUNTS))
 
 
-def tallies_table(spark: SparkSession, path: str) -> Table:
-    """What `track_quality` remembers: each batch's low values per day, warehouse and office."""
-    return Table(spark, path, _TALLIES, sort_by=["dt_date"])
+class QualityMetrics:
+    """After each batch, the days that it touches are computed anew from their tallies.
 
-
-def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `track_quality` keeps current."""
-    return KeyedTable(spark, path, DAILY_QUALITY, ["dt_date"])
-
-
-def track_quality(
-    reports: DataFrame, tallies: Table, metrics: KeyedTable, run: StreamRun
-) -> StreamingQuery:
-    """After each batch, compute the days that it touches anew from their tallies.
-
-    Distinct counts don't add up over batches, so the ids have to be kept. Spark's streaming
+    Distinct counts don't add up over batches, so the tallies keep the ids. Spark's streaming
     `dropDuplicates` would do that too, but it sends all rows of one id to one task.
     """
 
-    def write(rows: DataFrame, batch: Batch) -> dict[str, int]:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/metrics", DAILY_QUALITY, ["dt_date"])
+        self._tallies = Table(spark, f"{folder}/tallies", _TALLIES, sort_by=["dt_date"])
+
+    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.write_batches(stream, self._write)
+
+    def _write(self, reports: DataFrame, batch: Batch) -> dict[str, int]:
         low = [F.count_if(is_low(column)).alias(name) for name, column in LOW_COUNTS.items()]
-        tallies.append(rows.groupBy("dt_date", *_IDS).agg(*low), batch)
-        days = [day for (day,) in rows.select("dt_date").distinct().collect()]
+        self._tallies.append(reports.groupBy("dt_date", *_IDS).agg(*low), batch)
+        # As constants, the batch's few days reach the scan of the tallies.
+        days = [day for (day,) in reports.select("dt_date").distinct().collect()]
         changed = (
-            tallies.read()
+            self._tallies.read()
             .where(F.col("dt_date").isin(days))
             .groupBy("dt_date")
             .agg(
@@ -44,6 +40,4 @@ def track_quality(
                 *(F.sum(name).alias(name) for name in LOW_COUNTS),
             )
         )
-        return {"changed": metrics.merge(changed, batch)}
-
-    return run.write_batches(reports, write)
+        return {"changed": self.table.merge(changed, batch)}

@@ -11,15 +11,15 @@ from depotflow.operators.messages import QUARANTINE
 from depotflow.plans.landing.enriched_log import open_enriched_log
 from depotflow.plans.landing.layers import Layers
 from depotflow.plans.topic.publishing import publish_recent_states, publish_staff
-from depotflow.schemas import INPUT_TABLES, POSITION, STATE_FIELDS, STATE_LOG
+from depotflow.schemas import INPUT_TABLES, POSITION, STATE_FIELDS
 from depotflow.session import run_folder
 from depotflow.sources.inputs import input_path, read_input, stream_input
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.tables import Table
 from depotflow.sources.topics import FolderTopic, Topic, open_topic
-from depotflow.streaming import activity, consumers, quality, totals
+from depotflow.streaming import activity, consumers, dispatches, quality, totals
 from depotflow.streaming.buffer import LandingBuffer
 from depotflow.streaming.ingest import add_names, ingest, require_all_accounted_for
-from depotflow.streaming.runner import StreamRun
+from depotflow.streaming.runner import ONCE, StreamJob, StreamRun
 
 
 def consume_topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,90 +83,51 @@ def stream_buffered_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's latest state current as log rows come in any order, and list the table."""
-    log = stream_input(spark, data_dir, "state_log")
-    return _keep_current(totals.item_states(log), totals.item_states_table)
+    return _work_off(stream_input(spark, data_dir, "state_log"), totals.ItemStates)
 
 
 def stream_export_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the export mart current as reports come, however late, and list it."""
-    reports = stream_input(spark, data_dir, "center_daily")
-    return _keep_current(totals.export_totals(reports), totals.export_totals_table)
+    return _work_off(stream_input(spark, data_dir, "center_daily"), totals.ExportTotals)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily quality metrics current as reports come, and list them."""
-    folder, run = _new_run(spark, "quality")
-    tallies = quality.tallies_table(spark, f"{folder}/tallies")
-    metrics = quality.metrics_table(spark, f"{folder}/metrics")
-    reports = stream_input(spark, data_dir, "center_daily")
-    quality.track_quality(reports, tallies, metrics, run).awaitTermination()
-    return metrics.read()
+    return _work_off(stream_input(spark, data_dir, "center_daily"), quality.QualityMetrics)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each state change once, though overlapping publishers repeat it; list the changes."""
-    folder, run = _new_run(spark, "changes")
-    changes = activity.changes_table(spark, f"{folder}/changes")
-    activity.pass_on_once(
-        stream_input(spark, data_dir, "state_messages"),
-        changes,
-        Table(spark, f"{folder}/late", activity.LATE_MESSAGES),
-        Table(spark, f"{folder}/quarantine", QUARANTINE),
-        run,
-    ).awaitTermination()
-    return changes.read()
+    return _work_off(stream_input(spark, data_dir, "state_messages"), activity.DistinctChanges)
 
 
 def stream_partner_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each partner centre's state changes in ten-minute windows, and list the counts."""
-    folder, run = _new_run(spark, "window-counts")
-    counts = activity.window_counts_table(spark, f"{folder}/counts")
-    activity.count_windows(
-        stream_input(spark, data_dir, "state_log"),
-        partial(read_input, spark, data_dir, "warehouses"),
-        counts,
-        Table(spark, f"{folder}/late", STATE_LOG),
-        run,
-    ).awaitTermination()
-    return counts.read()
+    warehouses = partial(read_input, spark, data_dir, "warehouses")
+    job = partial(activity.WindowCounts, warehouses=warehouses)
+    return _work_off(stream_input(spark, data_dir, "state_log"), job)
 
 
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each warehouse's spells of continuous scanning, and list them."""
-    folder, run = _new_run(spark, "sessions")
-    sessions = activity.sessions_table(spark, f"{folder}/sessions")
-    late = Table(spark, f"{folder}/late", STATE_LOG)
-    log = stream_input(spark, data_dir, "state_log")
-    activity.track_sessions(log, sessions, late, run).awaitTermination()
-    return sessions.read()
+    return _work_off(stream_input(spark, data_dir, "state_log"), activity.ScanSessions)
 
 
 def stream_dispatch_arrival_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each dispatch with its arrival elsewhere, and list them, the unmatched included."""
-    folder, run = _new_run(spark, "dispatches")
-    matches = activity.matches_table(spark, f"{folder}/matches")
-    activity.match_dispatches(
-        stream_input(spark, data_dir, "state_log"),
-        activity.movements_table(spark, f"{folder}/movements"),
-        matches,
-        Table(spark, f"{folder}/late", STATE_LOG),
-        run,
-    ).awaitTermination()
-    return matches.read()
+    return _work_off(stream_input(spark, data_dir, "state_log"), dispatches.DispatchMatches)
 
 
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:
     folder = run_folder(spark, purpose)
-    return folder, StreamRun(f"{folder}/checkpoint", interval=None)
+    return folder, StreamRun.under(folder, ONCE)
 
 
-def _keep_current(
-    updates: DataFrame, open_table: Callable[[SparkSession, str], KeyedTable]
-) -> DataFrame:
-    folder, run = _new_run(updates.sparkSession, "totals")
-    table = open_table(updates.sparkSession, f"{folder}/totals")
-    run.merge_updates(updates, table).awaitTermination()
-    return table.read()
+def _work_off(stream: DataFrame, open_job: Callable[[SparkSession, str], StreamJob]) -> DataFrame:
+    folder, run = _new_run(stream.sparkSession, "stream")
+    job = open_job(stream.sparkSession, folder)
+    job.start(stream, run).awaitTermination()
+    return job.table.read()
 
 
 def _ingest_with_names(spark: SparkSession, data_dir: str, topic: Topic) -> tuple[Table, Table]:

@@ -4,34 +4,46 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotflow.sources.files import Location
-from depotflow.sources.tables import Batch, KeyedTable
+from depotflow.sources.tables import Batch, KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "5 seconds"
 
+# In place of an interval: work off what is there, and then end.
+ONCE = "once"
+
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
 
+# Called for each batch, so that the batch sees the dictionary as it is then.
+Dictionary = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream records its progress, and how often it looks for new rows.
-
-    Without an `interval`, the stream works off what is there and then ends.
-    """
+    """Where a stream records its progress, and how often it looks for new rows."""
 
     checkpoint: str
-    interval: str | None = DEFAULT_INTERVAL
+    interval: str = DEFAULT_INTERVAL
+
+    @classmethod
+    def under(cls, folder: str, interval: str = DEFAULT_INTERVAL) -> Self:
+        """The run whose checkpoint lies in a job's folder, beside the job's tables."""
+        return cls(f"{folder}/checkpoint", interval)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose sink is set."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        if self.interval == ONCE:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=self.interval)
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def write_batches(
         self, stream: DataFrame, write: BatchWriter, output_mode: str = "append"
@@ -57,3 +69,12 @@ class StreamRun:
             return {"changed": table.merge(rows, batch)}
 
         return self.write_batches(totals, merge, "update")
+
+
+class StreamJob(Protocol):
+    """A job that keeps `table` current, and whatever else it needs in the same folder."""
+
+    table: Table | KeyedTable
+
+    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Follow the stream from where the run's checkpoint left off."""

@@ -1,17 +1,18 @@
 """Running totals for which no row is too late, kept in Spark's state store.
 
-Each function gives a streaming aggregation for `StreamRun.merge_updates`, and has a table beside
-it. Rows are added up before the shuffle, so a hot key costs no more than another. There is no
+Rows are added up before the shuffle, so a hot key costs no more than another. There is no
 watermark, since any key may change again: the state has as many rows as the table has keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.operators.latest import latest_per_key
 from depotflow.plans.items.states import ITEM_RECENCY
 from depotflow.plans.mart.loading import MART_KEY
 from depotflow.sources.tables import KeyedTable
+from depotflow.streaming.runner import StreamRun
 
 _ITEM_STATES = """
     shk_id bigint, state_id string, wh_id bigint, dt timestamp_ntz, is_deleted int,
@@ -23,25 +24,28 @@ _EXPORT_TOTALS = """
 """
 
 
-def item_states(log: DataFrame) -> DataFrame:
-    """Each item's latest row, deleted or not, with its first time and its number of rows."""
-    return latest_per_key(log, ["shk_id"], ITEM_RECENCY, first_dt=F.min("dt"), n_rows=F.count("*"))
+class ItemStates:
+    """Each item's latest log row, deleted or not, with its first time and its number of rows."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/states", _ITEM_STATES, ["shk_id"])
 
-def item_states_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `item_states` keeps current."""
-    return KeyedTable(spark, path, _ITEM_STATES, ["shk_id"])
+    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        totals = {"first_dt": F.min("dt"), "n_rows": F.count("*")}
+        states = latest_per_key(stream, ["shk_id"], ITEM_RECENCY, **totals)
+        return run.merge_updates(states, self.table)
 
 
-def export_totals(reports: DataFrame) -> DataFrame:
+class ExportTotals:
     """The exports per warehouse and day, with the number of reports and the time of the last."""
-    return reports.groupBy(*MART_KEY).agg(
-        F.zeroifnull(F.sum("qty_export")).alias("total_qty_export"),
-        F.count("*").alias("n_rows"),
-        F.max("dt_load").alias("last_source_load"),
-    )
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/mart", _EXPORT_TOTALS, MART_KEY)
 
-def export_totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `export_totals` keeps current."""
-    return KeyedTable(spark, path, _EXPORT_TOTALS, MART_KEY)
+    def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        totals = stream.groupBy(*MART_KEY).agg(
+            F.zeroifnull(F.sum("qty_export")).alias("total_qty_export"),
+            F.count("*").alias("n_rows"),
+            F.max("dt_load").alias("last_source_load"),
+        )
+        return run.merge_updates(totals, self.table)

@@ -3,24 +3,40 @@ from pathlib import Path
 
 import pytest
 
-from depotflow.operators.sliced_window import MIN_SLICE_ROWS_SETTING
-from depotflow.session import build_session
-from tests.support import with_settings
+from depotflow.schemas import INPUT_TABLES
+from depotflow.session import MIN_SLICE_ROWS_SETTING, SHARED_FOLDER_SETTING, build_session
+from tests.odd_tables import odd_tables
+from tests.support import add_file, with_settings
+
+# Nothing is broadcast and a few rows fill a slice, so small tables take the paths of large ones.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with with_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -31,8 +47,23 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture
-def thin_slices(spark):
-    """Cut even the few rows of a test into many slices."""
-    with with_settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
-        yield
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[tuple]]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_rows.items():
+        add_file(folder, name, rows[::2])
+        add_file(folder, name, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        add_file(folder, name, [])
+    return str(folder)

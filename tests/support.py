@@ -62,8 +62,11 @@ def run_sql(sql: str, data_dir) -> pa.Table:
 
 
 def assert_matches_sql(result, sql: str, data_dir) -> None:
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows must be equal; doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
