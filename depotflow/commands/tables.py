@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from depotflow.catalog import QUERIES
 from depotflow.functions.times import utc_now
-from depotflow.sources.tables import Days, KeyedTable, open_table
+from depotflow.sources.keyed_tables import open_table
+from depotflow.sources.tables import Days
 
 _ROWS_SHOWN = 20
 
@@ -40,15 +41,11 @@ def compact(spark: SparkSession, table: str, last_days: int | None = None) -> No
 
     A table that is stored by day can be limited to today and the `last_days` before.
     """
-    stored = open_table(spark, table)
-    if last_days is None or isinstance(stored, KeyedTable):
-        stored.compact()
-    else:
-        stored.compact(Days(first=utc_now().date()).widened(before=last_days))
+    days = None if last_days is None else Days(first=utc_now().date()).widened(before=last_days)
+    open_table(spark, table).compact(days)
 
 
 def list_unused(spark: SparkSession, table: str) -> None:
     """List the folders that a table no longer needs. Run it while nothing writes to the table."""
-    stored = open_table(spark, table)
-    for folder in (stored.versions if isinstance(stored, KeyedTable) else stored).unused_folders():
+    for folder in open_table(spark, table).unused_folders():
         print(folder)

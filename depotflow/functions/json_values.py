@@ -3,27 +3,24 @@
 Fields are read as variants, which keep their JSON type. So a field of the wrong type can be told
 from an absent one and does not disturb its neighbours.
 
-`from_json` ignores whatever follows the first value of a text. To notice such trailing text, the
-text is parsed as the first element of an array whose second element is a seal that holds the
-text's own hash. Only a text that is exactly one value lets the parser reach the seal in its place.
+`from_json` ignores whatever follows the first value of a text, and reports the errors that it reads
+past only for an object. So a text is parsed inside an envelope, `{SEAL: [TEXT, {SEAL: 1}]}`. Only a
+text that is exactly one value leaves the inner seal in second place, with no error reported.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from depotflow.functions.text import parse_integer
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_depotflow_seal"
 
 
 def parse_object(text: Column, fields: Sequence[str], single_quotes: bool = False) -> Column:
     """A struct of the named fields as variants; null unless the text is one strict JSON object."""
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    options = {**_STRICT, "allowSingleQuotes": str(single_quotes)}
-    parsed = F.from_json(sealed, f"array<{_struct_of(fields)}>", options)
-    return _unseal(parsed, text, lambda second: second)
+    return _parse_sealed(text, fields, is_array=False, single_quotes=single_quotes)
 
 
 def parse_object_array(text: Column, fields: Sequence[str]) -> Column:
@@ -31,9 +28,7 @@ def parse_object_array(text: Column, fields: Sequence[str]) -> Column:
 
     An element that is JSON null stays null. Any other element that is no object nulls the result.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(",["), _seal(text), F.lit("]]"))
-    parsed = F.from_json(sealed, f"array<array<{_struct_of(fields)}>>", _STRICT)
-    return _unseal(parsed, text, lambda second: F.get(second, 0))
+    return _parse_sealed(text, fields, is_array=True, single_quotes=False)
 
 
 def is_given(value: Column) -> Column:
@@ -56,20 +51,27 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def _struct_of(fields: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'{name}: variant' for name in fields)}, _seal: variant>"
-
-
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-
-
-def _unseal(parsed: Column, text: Column, find_seal: Callable[[Column], Column]) -> Column:
-    """The first element of the parsed pair, if the second one holds the text's seal."""
-
-    def is_intact(pair: Column) -> Column:
-        seal = find_seal(F.get(pair, 1))["_seal"].try_cast("bigint")
-        return (F.size(pair) == 2) & (seal == F.xxhash64(text))
-
-    # As an array element the pair is parsed once, however often the test looks at it.
-    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0), 0)
+def _parse_sealed(
+    text: Column, fields: Sequence[str], is_array: bool, single_quotes: bool
+) -> Column:
+    value_type = f"struct<{', '.join(f'{name}: variant' for name in (*fields, _SEAL))}>"
+    seal = f'{{"{_SEAL}":1}}'
+    if is_array:
+        value_type, seal = f"array<{value_type}>", f"[{seal}]"
+    envelope = F.from_json(
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{value_type}>, error string",
+        {
+            "allowSingleQuotes": str(single_quotes),
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "error",
+        },
+    )
+
+    def is_intact(parsed: Column) -> Column:
+        second = F.get(parsed[_SEAL], 1)
+        found = (F.get(second, 0) if is_array else second)[_SEAL]
+        return parsed["error"].isNull() & found.isNotNull()
+
+    # As an array element the envelope is parsed once, however often the test looks at it.
+    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)[_SEAL], 0)

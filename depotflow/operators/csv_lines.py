@@ -18,11 +18,11 @@ _WHOLE_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 
 
 def _field(form: str) -> str:
-    return f'("{form}"|{form})'
+    return f'(?:{form}|"{form}")'
 
 
 # The possessive quantifiers keep the match linear on very long lines.
-_TEXT_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _LINE = rf"\A{_field(INTEGER_FORM)},{_TEXT_FIELD},{_field(INTEGER_FORM)},{_field(TIME_FORM)}\r?\z"
 
 
@@ -31,28 +31,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `kind` is 'header' for line 1, else 'good', 'empty' or 'bad'. One trailing CR is ignored.
     """
-    fields = [F.regexp_extract("line_text", _LINE, group) for group in (1, 2, 3, 4)]
-    shk_id, _, wh_id, dt = (F.btrim(field, F.lit('"')) for field in fields)
-    values = F.struct(
-        shk_id.try_cast("bigint").alias("shk_id"),
-        fields[1].alias("state_id"),
-        wh_id.try_cast("bigint").alias("wh_id"),
-        F.substring(dt, 1, _WHOLE_SECONDS).try_cast("timestamp_ntz").alias("dt"),
-    )
+    line = F.col("line_text")
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(F.expr("shk_id is not null and wh_id is not null and dt is not null"), "good")
-        .when(F.col("line_text").isin("", "\r"), "empty")
+        .when(line.isin("", "\r"), "empty")
         .otherwise("bad")
     )
     # Behind a generator, the matching is not copied into each filter on `kind`.
-    matched_once = lines.select("*", F.inline(F.array(values)))
-    return matched_once.withColumns({"state_id": _unquote(F.col("state_id")), "kind": kind})
+    fields = F.inline(F.array(F.when(line.rlike(_LINE), _typed_fields(line))))
+    return lines.select("*", fields).withColumn("kind", kind)
 
 
 def is_declared_header(line: Column) -> Column:
     """Whether a line names the declared columns, after a byte order mark and before a CR."""
-    return line.rlike(rf"\A﻿?{UPLOAD_HEADER}\r?\z")
+    starts = (UPLOAD_HEADER, f"\N{BYTE ORDER MARK}{UPLOAD_HEADER}")
+    return line.isin(*starts, *(f"{start}\r" for start in starts))
+
+
+def _typed_fields(line: Column) -> Column:
+    """The fields of a line that has the form. Only the second one can hold commas."""
+    first, last_two = F.substring_index(line, ",", 1), F.substring_index(line, ",", -2)
+    n_outside = F.length(first) + F.length(last_two) + 2
+    state_id = F.substring(line, F.length(first) + 2, F.length(line) - n_outside)
+    others = first, F.substring_index(last_two, ",", 1), F.substring_index(last_two, ",", -1)
+    shk_id, wh_id, dt = (F.btrim(field, F.lit('"')) for field in others)
+    return F.struct(
+        shk_id.try_cast("bigint").alias("shk_id"),
+        _unquote(state_id).alias("state_id"),
+        wh_id.try_cast("bigint").alias("wh_id"),
+        F.substring(dt, 1, _WHOLE_SECONDS).try_cast("timestamp_ntz").alias("dt"),
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -1,6 +1,6 @@
 """Item-state messages: JSON objects in UTF-8, written from rows and read back into rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,12 +28,12 @@ REQUIRED_FIELDS = ("shk_id", "dt", "is_deleted", "wh_id")
 REASONS = ("empty", "malformed", "missing")
 QUARANTINE = f"{MESSAGES}, reason string"
 
-# Nearly all messages are laid out as the publisher writes them. Matching these with one pattern
-# is several times cheaper than the JSON parser, which takes all the rest.
-_NUMBER = "(0|[1-9][0-9]{0,18})"
+# Nearly all messages are laid out as the publisher writes them. Checking these with one pattern and
+# cutting out their values is much cheaper than the JSON parser, which takes all the rest.
+_NUMBER = "(?:0|[1-9][0-9]{0,18})"
 _USUAL_FORM = (
-    rf'\A\{{"shk_id": ?{_NUMBER}, ?"dt": ?"({TIME_FORM})", ?"is_deleted": ?{_NUMBER},'
-    rf' ?"state_id": ?"([A-Za-z0-9 ]*)", ?"wh_id": ?{_NUMBER}\}}\z'
+    rf'\A\{{"shk_id": ?{_NUMBER}, ?"dt": ?"{TIME_FORM}", ?"is_deleted": ?{_NUMBER},'
+    rf' ?"state_id": ?"[A-Za-z0-9 ]*", ?"wh_id": ?{_NUMBER}\}}\z'
 )
 
 
@@ -64,22 +64,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Only rejected messages keep their `payload`, so that a cached batch stays small.
     """
-    text, usual, body = F.col("_text"), F.col("_usual"), F.col("_body")
-    values = F.split(F.regexp_replace(text, _USUAL_FORM, "$1,$2,$3,$4,$5"), ",")
-    # Behind a generator, the parsing is not copied into each filter on the fields.
-    parsed_once = F.explode(F.array(F.when(usual.isNull(), parse_object(text, STATE_FIELDS))))
-
-    def integer(place: int, data_type: str) -> Column:
-        parsed = integer_value(body[STATE_FIELDS[place]], data_type)
-        return F.coalesce(usual[place].try_cast(data_type), parsed)
-
-    typed = {
-        "shk_id": integer(0, "bigint"),
-        "dt": F.coalesce(usual[1].try_cast("timestamp_ntz"), parse_time(text_value(body["dt"]))),
-        "is_deleted": integer(2, "int"),
-        "state_id": F.coalesce(usual[3], text_value(body["state_id"])),
-        "wh_id": integer(4, "int"),
-    }
+    text, is_usual, body = F.col("payload").cast("string"), F.col("_is_usual"), F.col("_body")
+    parsed = F.when(~is_usual, parse_object(decode_utf8(F.col("payload")), STATE_FIELDS))
+    cut, read = _cut_fields(text), _read_fields(body, integer_value)
+    typed = {name: F.when(is_usual, cut[name]).otherwise(read[name]) for name in STATE_FIELDS}
     unreadable = [F.isnull(name) & (body.isNull() | is_given(body[name])) for name in typed]
     reason = (
         F.when(F.expr("payload is null or octet_length(payload) = 0"), "empty")
@@ -87,13 +75,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(F.expr(" or ".join(f"{name} is null" for name in REQUIRED_FIELDS)), "missing")
     )
     return (
-        messages.withColumn("_text", decode_utf8(F.col("payload")))
-        .withColumn("_usual", F.when(text.rlike(_USUAL_FORM), values))
-        .withColumn("_body", parsed_once)
-        .withColumns({"is_object": usual.isNotNull() | body.isNotNull(), **typed})
+        messages.withColumn("_is_usual", text.rlike(_USUAL_FORM))
+        # Behind a generator, the parsing is not copied into each filter on the fields.
+        .withColumn("_body", F.explode(F.array(parsed)))
+        .withColumns({"is_object": F.coalesce(is_usual | body.isNotNull(), F.lit(False)), **typed})
         .withColumn("reason", reason)
         .withColumn("payload", F.expr("if(reason is null, null, payload)"))
-        .drop("_text", "_usual", "_body")
+        .drop("_is_usual", "_body")
     )
 
 
@@ -117,15 +105,37 @@ def salvage(quarantined: DataFrame) -> DataFrame:
     return (
         quarantined.withColumn("_body", F.explode(F.array(parsed)))
         .where(text_value(body["state_id"]).isNotNull() | ~is_given(body["state_id"]))
-        .select(
-            *POSITION,
-            "msg_ts",
-            quoted_or_bare_integer(body["shk_id"]).alias("shk_id"),
-            parse_time(text_value(body["dt"])).alias("dt"),
-            quoted_or_bare_integer(body["is_deleted"], "int").alias("is_deleted"),
-            text_value(body["state_id"]).alias("state_id"),
-            quoted_or_bare_integer(body["wh_id"], "int").alias("wh_id"),
-        )
+        .withColumns(_read_fields(body, quoted_or_bare_integer))
         .dropna(subset=REQUIRED_FIELDS)
         .where(f"not ({OUT_OF_RANGE})")
+        .select(*POSITION, "msg_ts", *STATE_FIELDS)
     )
+
+
+def _cut_fields(text: Column) -> dict[str, Column]:
+    """The typed fields of a message in the usual form."""
+
+    def cut(name: str, end: str, n_ends: int = 1) -> Column:
+        return F.substring_index(F.substring_index(text, f'"{name}":', -1), end, n_ends)
+
+    def quoted(name: str) -> Column:
+        return F.substring_index(cut(name, '"', 2), '"', -1)
+
+    return {
+        "shk_id": cut("shk_id", ",").try_cast("bigint"),
+        "dt": quoted("dt").try_cast("timestamp_ntz"),
+        "is_deleted": cut("is_deleted", ",").try_cast("int"),
+        "state_id": quoted("state_id"),
+        "wh_id": cut("wh_id", "}").try_cast("int"),
+    }
+
+
+def _read_fields(body: Column, integer: Callable[[Column, str], Column]) -> dict[str, Column]:
+    """The typed fields of a parsed object."""
+    return {
+        "shk_id": integer(body["shk_id"], "bigint"),
+        "dt": parse_time(text_value(body["dt"])),
+        "is_deleted": integer(body["is_deleted"], "int"),
+        "state_id": text_value(body["state_id"]),
+        "wh_id": integer(body["wh_id"], "int"),
+    }

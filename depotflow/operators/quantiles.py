@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.sliced_window import SlicedWindow
+from depotflow.operators.sliced_window import Repeats, SlicedWindow
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    repeats: Repeats = "rarely",
 ) -> DataFrame:
     """Exact statistics of a numeric column, one row per key. `rows` should be a scan.
 
@@ -17,7 +21,7 @@ def describe(
     `max_value`, `mean_value` and, for each percent P, `pP`: the value at place ceil(P * n / 100).
     Spark's own exact percentiles would gather each group's values in the memory of one task.
     """
-    window = SlicedWindow(rows.select(*keys, F.col(value).alias("value")), keys)
+    window = SlicedWindow(rows.select(*keys, F.col(value).alias("value")), keys, repeats)
     quantiles = [
         F.expr(f"min(if(100 * (before + n_copies) >= {percent} * total, value, null)) p{percent}")
         for percent in percents

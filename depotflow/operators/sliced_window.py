@@ -8,6 +8,7 @@ balance the work: every row is processed, and no result depends on where the cut
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ MIN_CUTS_PER_KEY = 4
 # The bound on the cuts, and so on everything that this module collects or broadcasts.
 MAX_CUTS = 65_536
 
+# How often a table holds equal rows.
+Repeats = Literal["never", "rarely", "often"]
+
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -32,7 +36,7 @@ class SlicedWindow:
 
     Without keys, the whole table is one sequence. `rows` is read more than once, so it should be
     a scan or cached. Keys must not be null. Equal rows cannot be cut apart, so those of a large key
-    are merged before the shuffle, unless `distinct` promises that there are none.
+    are merged before the shuffle. With `repeats` 'often' all are, and with 'never' none need be.
 
     Attributes:
         rows: the input with `slice_no`, and with `n_copies`, the input rows that a row stands for.
@@ -40,7 +44,7 @@ class SlicedWindow:
         is_cut: whether a row's key has several slices; None if no key has.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], distinct: bool = False):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], repeats: Repeats = "rarely"):
         self._keys = list(keys)
         self._order = [name for name in rows.columns if name not in keys]
         rows = rows.select(*keys, *self._order)
@@ -50,22 +54,24 @@ class SlicedWindow:
         self.spec = Window.partitionBy(*keys, "slice_no").orderBy(*self._order)
 
         large_keys, cuts = self._choose_cuts(rows)
-        counted = rows.selectExpr("*", "1L as n_copies")
+        merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+        counted = merged if repeats == "often" else rows.selectExpr("*", "1L as n_copies")
         if not cuts:
             self.is_cut = None
             self.rows = counted.withColumn("slice_no", F.lit(0))
             return
         self.is_cut = F.expr(f"{self._key_hash} in ({', '.join(map(str, large_keys))})")
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema.toNullable()))
-        if not distinct:
-            merged = rows.where(self.is_cut).groupBy(*rows.columns).count()
-            counted = counted.where(~self.is_cut).union(merged)
+        if repeats == "rarely":
+            counted = counted.where(~self.is_cut).union(merged.where(self.is_cut))
         slice_no = F.when(self.is_cut, self._count_cuts_reached(len(cuts))).otherwise(0)
         self.rows = counted.withColumn("slice_no", slice_no)
 
     def with_next(self) -> DataFrame:
         """The distinct rows, each with the key's next one as the struct `next`, or null."""
-        following = F.lead(self._row).over(self.spec)
+        # Leading the row as one struct would send a second copy of it through the shuffle.
+        values = (F.lead(name).over(self.spec).alias(name) for name in self._order)
+        following = F.when(F.lead(F.lit(True)).over(self.spec), F.struct(*self._keys, *values))
         if self.is_cut is not None:
             # A cut is the first row of a slice, hence the next row of the slice before.
             cut = F.get(self._cuts, F.col("slice_no"))
@@ -147,7 +153,7 @@ class SlicedWindow:
 
 def with_row_index(rows: DataFrame) -> DataFrame:
     """Number distinct rows from 0 without gaps, in the order of their columns, as `index`."""
-    numbered = SlicedWindow(rows, keys=[], distinct=True).with_totals(F.lit(1))
+    numbered = SlicedWindow(rows, keys=[], repeats="never").with_totals(F.lit(1))
     return numbered.select(F.col("before").alias("index"), *rows.columns)
 
 

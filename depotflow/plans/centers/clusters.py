@@ -34,8 +34,9 @@ def cluster_centers(
     shares, n_centers = materialize_measuring(work_shares(reports), F.count("*"))
     if n_centers:
         points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
-        model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(points)
-        grouped = model.transform(points).drop("features")
+        # The default solver fails if all centres have the same shares.
+        k_means = KMeans(k=n_clusters, seed=seed, solver="row", predictionCol="cluster_id")
+        grouped = k_means.fit(points).transform(points).drop("features")
     else:
         grouped = shares.withColumn("cluster_id", F.lit(0))
     means = [F.avg(share).alias(share) for share in SHARES]

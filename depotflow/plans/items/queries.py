@@ -16,7 +16,7 @@ from depotflow.sources.tables import Table
 def item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of where each live item is now, sorted by barcode, and list it."""
     table = Table(spark, run_folder(spark, "item-states"), states.CURRENT_STATES, ["shk_id"])
-    table.create(states.current_states(_log(spark, data_dir)).repartitionByRange("shk_id"))
+    table.create(table.in_ranges(states.current_states(_log(spark, data_dir))))
     return table.read()
 
 

@@ -12,7 +12,7 @@ from depotflow.operators.lookups import partner_centers
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import DISPATCHED, HANDED_OVER, LOST, STATE_LOG
 from depotflow.session import materialize
-from depotflow.sources.tables import KeyedTable
+from depotflow.sources.keyed_tables import KeyedTable
 
 # An item's latest row is that of its last scan; the other columns only settle ties.
 ITEM_RECENCY = ("dt", "dt_load", "is_deleted", "state_id", "wh_id")

@@ -27,7 +27,7 @@ def load_history(versions: DataFrame) -> DataFrame:
     )
     days_to_next = "date_diff(date(next.dt_load), date(dt_load))"
     return (
-        SlicedWindow(loads, keys=[], distinct=True)
+        SlicedWindow(loads, keys=[], repeats="never")
         .with_next()
         .selectExpr(
             *loads.columns,

@@ -19,7 +19,8 @@ from depotflow.plans.mart.loading import newest_load, refresh_mart
 from depotflow.plans.mart.reporting import ReportTable, export_newest_load
 from depotflow.plans.quality.metrics import daily_metrics
 from depotflow.sources.files import Location
-from depotflow.sources.tables import Batch, KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 

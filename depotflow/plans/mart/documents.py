@@ -17,7 +17,8 @@ from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
 from depotflow.plans.mart.reporting import ReportTable, as_report_rows
 from depotflow.session import cached, materialize
-from depotflow.sources.tables import Batch, KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from depotflow.operators.hot_keys import HotKeys
 from depotflow.operators.latest import newest_time, with_load_time
 from depotflow.schemas import EXPORT_MART
 from depotflow.session import materialize
-from depotflow.sources.tables import Batch, KeyedTable
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Batch
 
 logger = logging.getLogger(__name__)
 

@@ -16,7 +16,8 @@ from depotflow.plans.quality.metrics import open_quality_table
 from depotflow.schemas import EXPORT_MART
 from depotflow.session import run_folder
 from depotflow.sources.inputs import input_path, read_input
-from depotflow.sources.tables import KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Table
 
 MORNING_RUN = time(6, 15)
 
@@ -74,7 +75,7 @@ def mart_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_input(spark, data_dir, "export_mart")
     current = latest_per_key(versions, MART_KEY, MART_RECENCY, n_versions=F.count("*"))
     merged = Table(spark, run_folder(spark, "mart"), f"{EXPORT_MART}, n_versions bigint", MART_KEY)
-    merged.create(current.repartitionByRange(*MART_KEY))
+    merged.create(merged.in_ranges(current))
     return merged.read()
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from depotflow.operators.sliced_window import with_row_index
 from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
 from depotflow.session import materialize, settings_under
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.relational import RelationalTable
-from depotflow.sources.tables import Batch, KeyedTable, Table
+from depotflow.sources.tables import Batch, Table
 
 REPORT = "index bigint, wh_id bigint, dt_date timestamp_ntz, total_qty_export bigint"
 

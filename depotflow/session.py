@@ -15,6 +15,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
 MIN_SLICE_ROWS = 20_000
 
+# These are fixed when the session starts.
+START_SETTINGS = {
+    "spark.app.name": "depotflow",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job loads classes of its own, so streams can share the code that Spark has generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply unless the cluster has a value of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -30,11 +41,8 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. The caller's and the cluster's settings win over the library's defaults."""
-    conf = SparkConf().setAppName("depotflow").set("spark.ui.enabled", "false")
-    # Recording the Python call site of every column expression makes plans slow to build.
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    """Start a session. The caller's settings win over the library's."""
+    conf = SparkConf().setAll(list({**START_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()

@@ -27,9 +27,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if there is no folder."""
         if not self.exists():

@@ -11,13 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotflow.operators.latest import latest_per_key
 from depotflow.operators.multisets import require_same_rows
 from depotflow.sources.files import Location
 
@@ -203,10 +203,18 @@ class Table:
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite many small loads as few files, each with its own range of `sort_by`."""
-        day = [F.to_date(self.day_of)] if self.day_of else []
         # The row's place in its file spreads a large group of equal rows over several ranges.
-        order = [*day, *self.sort_by, "_metadata.row_index"]
-        self.rewrite(lambda rows: rows.repartitionByRange(*order), days, keeps_rows=True)
+        in_order = partial(self.in_ranges, then_by=["_metadata.row_index"])
+        self.rewrite(in_order, days, keeps_rows=True)
+
+    def in_ranges(self, rows: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
+        """Divide rows so that each file of their write gets its own range of `sort_by`."""
+        day = [F.to_date(self.day_of)] if self.day_of else []
+        return rows.repartitionByRange(*day, *self.sort_by, *then_by)
+
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """Gather rows so that their write makes few files a day. Spark splits a large day."""
+        return rows.withColumn("_day", F.to_date(self.day_of)).hint("rebalance", "_day")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of writes that failed or are still under way."""
@@ -262,60 +270,18 @@ class Table:
             self._own_versions.pop(0).discard()
 
 
-class KeyedTable:
-    """A table with one current row per key.
-
-    A merge stores its rows as new versions of their keys, so it costs as much as those rows and
-    not as much as the table. The current row is the one that is greatest in the `recency`
-    columns; without such columns, the one merged last.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        recency: Sequence[str] = (),
-    ):
-        self.keys = list(keys)
-        self._recency = list(recency) or ["_merge_no"]
-        stored = schema if recency else f"{schema}, _merge_no bigint"
-        self.versions = Table(spark, path, stored, sort_by=keys)
-        self.versions.layout = {"schema": schema, "keys": self.keys, "recency": list(recency)}
-
-    def read(self) -> DataFrame:
-        """The current row of each key. After `replace` or `compact`, this is a plain scan."""
-        folders = self.versions.folders()
-        rows = self.versions.scan(folders)
-        is_one_write = len(folders) == 1 and _is_own(folders[0])
-        return (rows if is_one_write else self._resolve(rows)).drop("_merge_no")
-
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Insert or update rows, at most one per key, leaving all other keys untouched."""
-        return self.versions.append(self._numbered(rows), batch)
-
-    def replace(self, rows: DataFrame) -> int:
-        """Put rows in the place of all stored ones, in files that hold disjoint ranges of keys."""
-        return self.versions.replace(self._numbered(rows).repartitionByRange(*self.keys))
-
-    def compact(self) -> None:
-        """Rewrite the table with only its current rows, sorted by key."""
-        self.versions.rewrite(lambda rows: self._resolve(rows).repartitionByRange(*self.keys))
-
-    def _resolve(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, self._recency)
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_merge_no", F.lit(self.versions.n_writes()))
-
-
-def open_table(spark: SparkSession, path: str) -> Table | KeyedTable:
-    """The table that a job has written at a path, with the layout that the job declared."""
+def stored_layout(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The arguments with which the table at a path was declared when it was last written."""
     layout = _Version.current(Location(spark, path)).layout
     if not layout:
         raise FileNotFoundError(f"there is no table at {path}")
-    return (KeyedTable if "keys" in layout else Table)(spark, path, **layout)
+    return layout
+
+
+def is_one_write(folders: Sequence[str]) -> bool:
+    """Whether the folders come from at most one write, made by their table itself."""
+    writes = {folder.partition("/day=")[0] for folder in folders}
+    return len(writes) <= 1 and all(map(_is_own, writes))
 
 
 def _is_own(folder: str) -> bool:

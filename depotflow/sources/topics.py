@@ -70,13 +70,12 @@ class KafkaTopic:
     name: str
     login: PlainLogin | None = None
     consumer_group: str | None = None
-    connector: str = "kafka"
 
     def publish(self, messages: DataFrame) -> int:
         tally = Observation()
         values = messages.select(F.col("payload").alias("value")).observe(tally, _delivered())
         options = {**self._connection(), "topic": self.name, "kafka.acks": "all"}
-        values.write.format(self.connector).options(**options).mode("append").save()
+        values.write.format("kafka").options(**options).mode("append").save()
         return tally.get["n_delivered"]
 
     def read(self, since: datetime | None = None) -> DataFrame:
@@ -84,7 +83,7 @@ class KafkaTopic:
         if since:
             options["startingTimestamp"] = str(-((EPOCH - since) // MILLISECOND))
             options["startingOffsetsByTimestampStrategy"] = "latest"
-        return self._messages(self.spark.read.format(self.connector).options(**options).load())
+        return self._messages(self.spark.read.format("kafka").options(**options).load())
 
     def stream(
         self, checkpoint: str, start: Start = "earliest", batch_limit: int | None = None
@@ -92,7 +91,7 @@ class KafkaTopic:
         options = {**self._subscription(), "startingOffsets": start}
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
-        records = self.spark.readStream.format(self.connector).options(**options).load()
+        records = self.spark.readStream.format("kafka").options(**options).load()
         return self._messages(records)
 
     def _connection(self) -> dict[str, str]:

@@ -12,9 +12,10 @@ from depotflow.operators.messages import QUARANTINE, bad_messages, good_messages
 from depotflow.operators.multisets import count_copies
 from depotflow.schemas import ARRIVED, DISPATCHED, STATE_FIELDS, STATE_MESSAGE
 from depotflow.session import cached
+from depotflow.sources.keyed_tables import SummedTable
 from depotflow.sources.tables import Batch, Days, Table
 from depotflow.streaming.runner import Dictionary, StreamRun
-from depotflow.streaming.scan_time import ScanTimeJob, gathered_by_day, of_same_items
+from depotflow.streaming.scan_time import ScanTimeJob, of_same_items
 
 COUNT_WINDOW = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
@@ -45,10 +46,13 @@ class DistinctChanges(ScanTimeJob):
             counts = self._route(good_messages(parsed), batch)
             return {**counts, "quarantined": self.quarantine.append(bad_messages(parsed), batch)}
 
-    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, batch: Batch) -> int:
+        days = Days.spanning(rows, "dt")
+        if days is None:
+            return 0
         stored = of_same_items(self.table.read(days), rows)
         copies = count_copies(n_new=rows.select(*STATE_FIELDS), n_stored=stored)
-        return self.table.append(gathered_by_day(copies.where("n_stored = 0"), "dt"), batch)
+        return self.table.append(self.table.by_day(copies.where("n_stored = 0")), batch)
 
 
 class WindowCounts(ScanTimeJob):
@@ -56,26 +60,20 @@ class WindowCounts(ScanTimeJob):
 
     def __init__(self, spark: SparkSession, folder: str, warehouses: Dictionary):
         super().__init__(spark, folder)
-        self.table = Table(
-            spark, f"{folder}/counts", _WINDOW_COUNTS, ["wh_id", "window_start"], "window_start"
-        )
+        keys = ["wh_id", "window_start"]
+        self.table = SummedTable(spark, f"{folder}/counts", _WINDOW_COUNTS, keys, "window_start")
         self._warehouses = warehouses
 
-    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, batch: Batch) -> int:
         window_start = floor_time(F.col("dt"), COUNT_WINDOW).alias("window_start")
-        new = rows.groupBy("wh_id", window_start).agg(
+        counts = rows.groupBy("wh_id", window_start).agg(
             F.expr("count(*) as n_rows"),
             F.expr("count_if(is_deleted != 0) as n_deleted"),
             F.expr(f"count_if(is_deleted = 0 and state_id = '{ARRIVED}') as n_arrived"),
             F.expr(f"count_if(is_deleted = 0 and state_id = '{DISPATCHED}') as n_dispatched"),
         )
-        totals = (
-            new.join(partner_centers(self._warehouses()), "wh_id", "semi")
-            .unionByName(self.table.read(days))
-            .groupBy("wh_id", "window_start")
-            .agg(*(F.sum(name).alias(name) for name in new.columns[2:]))
-        )
-        return self.table.replace(gathered_by_day(totals, "window_start"), days, batch)
+        partners = partner_centers(self._warehouses())
+        return self.table.add(counts.join(partners, "wh_id", "semi"), batch)
 
 
 class ScanSessions(ScanTimeJob):
@@ -83,9 +81,13 @@ class ScanSessions(ScanTimeJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/sessions", _SESSIONS, ["wh_id", "first_dt"], "last_dt")
+        keys = ["wh_id", "first_dt", "last_dt"]
+        self.table = SummedTable(spark, f"{folder}/sessions", _SESSIONS, keys, day_of="last_dt")
 
-    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, batch: Batch) -> int:
+        days = Days.spanning(rows, "dt")
+        if days is None:
+            return 0
         # Scans within one half hour of the clock always share a session. So however busy a
         # warehouse is, it brings at most 48 rows a day into the window that joins them.
         spells = (
@@ -93,9 +95,11 @@ class ScanSessions(ScanTimeJob):
             .agg(F.expr("min(dt) first_dt"), F.expr("max(dt) last_dt"), F.expr("count(*) n_rows"))
             .drop("half_hour")
         )
-        in_reach = Days(first=days.first).widened(before=1)
-        joined = _join_spells(spells.unionByName(self.table.read(in_reach)))
-        return self.table.replace(gathered_by_day(joined, "last_dt"), in_reach, batch)
+        recent = self.table.read(Days(first=days.first).widened(before=1))
+        stored = recent.join(rows.select("wh_id").distinct(), "wh_id", "semi")
+        # The stored sessions are taken back, so those that come out the same cancel out.
+        taken_back = stored.withColumn("n_rows", -F.col("n_rows"))
+        return self.table.add(_join_spells(spells.union(stored)).union(taken_back), batch)
 
 
 def _join_spells(spells: DataFrame) -> DataFrame:
@@ -111,4 +115,5 @@ def _join_spells(spells: DataFrame) -> DataFrame:
             F.max("last_dt").alias("last_dt"),
             F.sum("n_rows").alias("n_rows"),
         )
+        .drop("session_no")
     )

@@ -7,8 +7,9 @@ from depotflow.functions.times import DAY, interval
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.schemas import ARRIVED, DISPATCHED
 from depotflow.session import cached
-from depotflow.sources.tables import Batch, Days, KeyedTable, Table
-from depotflow.streaming.scan_time import ScanTimeJob, gathered_by_day, of_same_items
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Batch, Days, Table
+from depotflow.streaming.scan_time import ScanTimeJob, of_same_items
 
 LONGEST_TRANSIT_DAYS = 1
 
@@ -28,10 +29,13 @@ class DispatchMatches(ScanTimeJob):
         self.table = KeyedTable(spark, f"{folder}/matches", _MATCHES, _DISPATCH)
         self._movements = Table(spark, f"{folder}/movements", _MOVEMENTS, ["shk_id"], day_of="dt")
 
-    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
+    def _merge(self, rows: DataFrame, batch: Batch) -> int:
         moves = rows.where(f"is_deleted = 0 and state_id in ('{DISPATCHED}', '{ARRIVED}')")
         new = moves.selectExpr("shk_id", "dt", f"state_id = '{DISPATCHED}' as is_dispatch", "wh_id")
-        self._movements.append(gathered_by_day(new.distinct(), "dt"), batch)
+        days = Days.spanning(new, "dt")
+        if days is None:
+            return 0
+        self._movements.append(self._movements.by_day(new.distinct()), batch)
         # A new arrival can match an earlier dispatch, and a new dispatch a later arrival.
         may_have_changed = days.widened(before=LONGEST_TRANSIT_DAYS)
         nearby = self._movements.read(may_have_changed.widened(after=LONGEST_TRANSIT_DAYS))

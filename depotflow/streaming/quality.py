@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.plans.quality.metrics import DAILY_QUALITY, DISTINCT_COUNTS, LOW_COUNTS, is_low
-from depotflow.sources.tables import Batch, KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.tables import Batch, Table
 from depotflow.streaming.runner import StreamRun
 
 _IDS = list(DISTINCT_COUNTS.values())

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotflow.sources.files import Location
-from depotflow.sources.tables import Batch, KeyedTable, Table
+from depotflow.sources.keyed_tables import KeyedTable, MergedTable
+from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 
@@ -74,7 +75,7 @@ class StreamRun:
 class StreamJob(Protocol):
     """A job that keeps `table` current, and whatever else it needs in the same folder."""
 
-    table: Table | KeyedTable
+    table: Table | MergedTable
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow the stream from where the run's checkpoint left off."""

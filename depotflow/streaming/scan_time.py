@@ -2,8 +2,8 @@
 
 A row that arrives more than a day after its scan goes to a table of late rows. A watermark would
 also drop punctual rows, whenever a clock runs ahead or a backlog is read out of order. So these
-jobs keep no state in Spark. Their tables are stored by day, and each batch is merged with just the
-days that it touches, which in a live stream are the last two.
+jobs keep no state in Spark. Their tables are stored by day: a batch reads at most the days that it
+touches, which in a live stream are the last two, and writes only what it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotflow.functions.times import DAY, interval
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.schemas import STATE_LOG
-from depotflow.sources.tables import Batch, Days, Table
+from depotflow.sources.tables import Batch, Table
 from depotflow.streaming.runner import StreamRun
 
 ALLOWED_DELAY = DAY
@@ -34,15 +34,13 @@ class ScanTimeJob(ABC):
         return run.write_batches(stream, self._route)
 
     @abstractmethod
-    def _merge(self, rows: DataFrame, days: Days, batch: Batch) -> int:
-        """Merge punctual rows, which lie within the days, into the table; count those written."""
+    def _merge(self, rows: DataFrame, batch: Batch) -> int:
+        """Merge a batch's punctual rows into the table, and count the rows written."""
 
     def _route(self, rows: DataFrame, batch: Batch) -> dict[str, int]:
         is_late = F.col(self.arrived_at) > F.col("dt") + interval(ALLOWED_DELAY)
-        punctual = rows.where(~is_late)
-        days = Days.spanning(punctual, "dt")
         return {
-            "written": self._merge(punctual, days, batch) if days else 0,
+            "written": self._merge(rows.where(~is_late), batch),
             "late": self.late.append(rows.where(is_late), batch),
         }
 
@@ -50,8 +48,3 @@ class ScanTimeJob(ABC):
 def of_same_items(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored rows of the items that occur in a batch's rows."""
     return balanced_join(stored, rows.select("shk_id").distinct(), ["shk_id"], "semi")
-
-
-def gathered_by_day(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each day's rows into few files. Spark still splits a large day among many tasks."""
-    return rows.withColumn("_day", F.to_date(column)).hint("rebalance", "_day")

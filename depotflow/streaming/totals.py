@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotflow.operators.latest import latest_per_key
 from depotflow.plans.items.states import ITEM_RECENCY
 from depotflow.plans.mart.loading import MART_KEY
-from depotflow.sources.tables import KeyedTable
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.streaming.runner import StreamRun
 
 _ITEM_STATES = """

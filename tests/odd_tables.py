@@ -20,7 +20,7 @@ HOT_ITEM, HUB = 77, 5
 ITEMS = [-3, 0, *range(1, 30), 2**32 + 5, 2**63 - 1]
 WAREHOUSES = [-1, 0, 1, 2, 3, 4, *range(6, 15), 2**31]
 STATES = ["ARV", "DSP"] * 8 + ["SRT", "PUT", "HND", "LST"] * 2
-ODD_STATES = ["", "arv", " ARV ", "None", "АРВ", "A,B", 'q"r', '"', "a\\", "a\r\nb", "￮", "😀"]
+ODD_STATES = ["", "arv", " ARV ", "None", "АРВ", "A,B", '"q', "a\\", "a\r\nb", "\uffee", "😀"]
 
 DELAYS = [SECOND * n for n in (0, 0, 0, 1, 1, 60, 61)] + [DAY, DAY + TICK, -3 * HOUR, 2 * DAY]
 
@@ -49,7 +49,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     log = _state_log(random)
     products = {item: random.choice([None, 1, 1, 1, *range(2, 9)]) for item in [HOT_ITEM, *ITEMS]}
     flags = {wh_id: random.choice([1, 1, 0, 2, None]) for wh_id in WAREHOUSES[:-3]}
-    names = [None, "", " padded ", "Склад", "North", "north", 'a "b",\n\\', "￮", "😀"]
+    names = [None, "", " padded ", "Склад", "North", "north", 'a "b",\n\\', "\uffee", "😀"]
     return {
         "state_log": log,
         "state_messages": _messages(random, log),
@@ -152,7 +152,7 @@ def _line(random: Random, row: tuple) -> str:
 
 
 def _upload_lines(random: Random, log: list[tuple]) -> list[tuple]:
-    headers = [HEADER, f"﻿{HEADER}\r", HEADER.upper(), _line(random, log[0]), HEADER]
+    headers = [HEADER, f"\N{BOM}{HEADER}\r", HEADER.upper(), _line(random, log[0]), HEADER]
     files = [
         [header, *(_line(random, row) for row in random.choices(log, k=n_lines))]
         for header, n_lines in zip(headers, (200, 30, 10, 5, 0), strict=True)

@@ -1,10 +1,14 @@
-"""Building small tables, and comparing results with DuckDB's."""
+"""Building small tables, stating results in other ways, and bringing about failures."""
 
+import io
+import json
+import re
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -94,3 +98,64 @@ def with_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def mutations(texts: list[str], pieces: list[str], n_mutations: int) -> list[str]:
+    """Deliberately corrupted texts, made up by putting pieces in at random places."""
+    random = Random(0)
+    mutated = []
+    for text in random.choices(texts, k=n_mutations):
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(pieces) + text[place + random.randrange(2) :]
+        mutated.append(text)
+    return mutated
+
+
+def strict_json(text: str):
+    """The value of a JSON text. Raises `ValueError` also for NaN, which Python would accept."""
+    return json.loads(text, parse_constant=int)
+
+
+def strict_time(text, form: str = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{3})?") -> datetime | None:
+    with suppress(ValueError):
+        if isinstance(text, str) and re.fullmatch(form, text, re.ASCII):
+            return at(text)
+    return None
+
+
+def strict_integer(value, bits: int = 64, quoted: bool = False) -> int | None:
+    if quoted and isinstance(value, str) and re.fullmatch("[+-]?[0-9]+", value):
+        value = int(value)
+    return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def plan_of(result) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(result) -> float:
+    """The part of a result's rows that its busiest task holds."""
+    with with_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_of(result.selectExpr("spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def crashing_after(target, method: str):
+    """Make a method raise once it has done its work."""
+    original = getattr(target, method)
+
+    def crash(*arguments, **options):
+        original(*arguments, **options)
+        raise Crash("planned crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
+        patch.setattr(target, method, crash)
+        yield

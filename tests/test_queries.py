@@ -105,7 +105,8 @@ def results(request, spark, sample_dir, odd_dir, empty_dir):
     def run(name, tables):
         return QUERIES[name](*inputs[tables]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
