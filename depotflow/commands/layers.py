@@ -9,8 +9,8 @@ from depotflow.operators.lookups import DEFAULT_ENTRY
 from depotflow.plans.landing import upkeep
 from depotflow.plans.landing.enriched_log import backfill_enriched_log, open_enriched_log
 from depotflow.plans.landing.layers import Layer, Layers, backfill_current
-from depotflow.plans.landing.uploads import land_uploads
-from depotflow.sources.csv_files import read_upload_lines, write_layer_export
+from depotflow.plans.landing.uploads import land_folder
+from depotflow.sources.csv_files import write_layer_export
 from depotflow.sources.inputs import read_input, stream_input
 from depotflow.streaming.buffer import LandingBuffer
 from depotflow.streaming.runner import DEFAULT_INTERVAL, StreamRun
@@ -18,7 +18,7 @@ from depotflow.streaming.runner import DEFAULT_INTERVAL, StreamRun
 
 def land(spark: SparkSession, uploads: str, layers: str) -> None:
     """Land the new CSV files of the folder `uploads` in stage and current."""
-    land_uploads(read_upload_lines(spark, uploads), Layers(spark, layers))
+    land_folder(uploads, Layers(spark, layers))
 
 
 def land_buffered(

@@ -56,7 +56,7 @@ def export_mart(spark: SparkSession, mart: str, report: str, table: str = DEFAUL
 def import_json(
     spark: SparkSession, data: str, report: str, records: str, table: str = DEFAULT_TABLE
 ) -> None:
-    """Append JSON documents to the reporting table, each wholly or not at all.
+    """Append the new JSON documents to the reporting table, each wholly or not at all.
 
     Each document's status and the rejected ones are kept in the folder `records`.
     """

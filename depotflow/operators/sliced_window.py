@@ -34,9 +34,9 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 class SlicedWindow:
     """The rows of each key, ordered by their other columns from left to right, nulls first.
 
-    Without keys, the whole table is one sequence. `rows` is read more than once, so it should be
-    a scan or cached. Keys must not be null. Equal rows cannot be cut apart, so those of a large key
-    are merged before the shuffle. With `repeats` 'often' all are, and with 'never' none need be.
+    `rows` is read more than once, so it should be a scan or cached. Keys must not be null. Equal
+    rows cannot be cut apart, so those of a large key are merged before the shuffle. With `repeats`
+    'often' all are, and with 'never' none need be.
 
     Attributes:
         rows: the input with `slice_no`, and with `n_copies`, the input rows that a row stands for.
@@ -49,7 +49,7 @@ class SlicedWindow:
         self._order = [name for name in rows.columns if name not in keys]
         rows = rows.select(*keys, *self._order)
         self._row = F.struct(*rows.columns)
-        self._key_hash = f"xxhash64({', '.join(['0', *keys])})"
+        self._key_hash = f"xxhash64({', '.join(keys)})"
         self._slices = Window.partitionBy(*keys).orderBy("slice_no")
         self.spec = Window.partitionBy(*keys, "slice_no").orderBy(*self._order)
 
@@ -151,12 +151,6 @@ class SlicedWindow:
         return rows.join(carries, slice_key, "left")
 
 
-def with_row_index(rows: DataFrame) -> DataFrame:
-    """Number distinct rows from 0 without gaps, in the order of their columns, as `index`."""
-    numbered = SlicedWindow(rows, keys=[], repeats="never").with_totals(F.lit(1))
-    return numbered.select(F.col("before").alias("index"), *rows.columns)
-
-
 def _totals(value: Column, spec: WindowSpec) -> list[Column]:
     before = F.coalesce(F.sum(value).over(spec.rowsBetween(*_EARLIER)), F.lit(0))
     return [before.alias("before"), F.sum(value).over(spec.rowsBetween(*_ALL)).alias("total")]

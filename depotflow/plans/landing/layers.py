@@ -10,6 +10,7 @@ from depotflow.operators.latest import with_load_time
 from depotflow.operators.multisets import count_copies, repeat_rows, require_same_rows
 from depotflow.schemas import LAYER
 from depotflow.session import materialize
+from depotflow.sources.register import LoadRegister
 from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ class Layer(Table):
 
 
 class Layers:
-    """The tables under one folder: `stage`, `current`, and the `quarantine` of bad lines."""
+    """`stage` and `current`, the `quarantine` of bad lines and the register of `uploads`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,6 +40,7 @@ class Layers:
         self.stage = Layer(spark, f"{folder}/stage")
         self.current = Layer(spark, f"{folder}/current")
         self.quarantine = Table(spark, f"{folder}/quarantine", BAD_LINES)
+        self.uploads = LoadRegister(spark, f"{folder}/uploads", "file_id")
 
     def land(self, rows: DataFrame, batch: Batch) -> None:
         """Append rows to stage and pass them on to current. A repeat fills in what is missing."""

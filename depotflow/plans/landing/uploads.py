@@ -7,27 +7,31 @@ from depotflow.operators.csv_lines import is_declared_header, parse_lines
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.plans.landing.layers import Layers
 from depotflow.session import cached, materialize
-from depotflow.sources.tables import Batch, Table
+from depotflow.sources.csv_files import list_uploads, read_upload_lines
+from depotflow.sources.tables import Batch
 
-_WRITER = "uploads"
+
+def land_folder(folder: str, layers: Layers) -> None:
+    """Land the CSV files of a folder that have not been landed yet."""
+    waiting = layers.uploads.unfinished(list_uploads(layers.spark, folder))
+    # One id per waiting file is less than Spark itself keeps to list the folder.
+    file_ids = [file_id for (file_id,) in waiting.collect()]
+    if file_ids:
+        land_uploads(read_upload_lines(layers.spark, folder, file_ids), layers)
 
 
 def land_uploads(lines: DataFrame, layers: Layers) -> None:
     """Land the good lines of new uploads in both layers, and quarantine their bad lines.
 
-    The files are first entered in a register under a load number, and each table takes that load
-    at most once. So a run after a failure completes the broken load, and then lands only files
-    that the register lacks. The files of a broken load must still be among `lines`.
+    A run after a failure completes both layers and lands no upload twice.
     """
-    register = Table(layers.spark, f"{layers.folder}/uploads", "file_id bigint, load_no bigint")
-    last_load = register.last_batch(_WRITER)
-    if last_load != layers.current.last_batch(_WRITER):
-        _land_load(lines, register, layers, last_load)
 
-    load_no = (last_load or 0) + 1
-    new_files = lines.select("file_id").distinct().join(register.read(), "file_id", "anti")
-    if register.append(new_files.withColumn("load_no", F.lit(load_no)), Batch(_WRITER, load_no)):
-        _land_load(lines, register, layers, load_no)
+    def land(new_lines: DataFrame, batch: Batch) -> None:
+        with cached(parse_lines(new_lines)) as parsed:
+            layers.quarantine.append(parsed.where("kind = 'bad'"), batch)
+            layers.land(parsed.where("kind = 'good'"), batch)
+
+    layers.uploads.load_new(lines, land)
 
 
 def audit_uploads(lines: DataFrame) -> DataFrame:
@@ -64,11 +68,3 @@ def audit_uploads(lines: DataFrame) -> DataFrame:
         "n_bad",
         "nullif(original, file_id) as same_as_file_id",
     )
-
-
-def _land_load(lines: DataFrame, register: Table, layers: Layers, load_no: int) -> None:
-    files = register.read().where(F.col("load_no") == load_no)
-    batch = Batch(_WRITER, load_no)
-    with cached(parse_lines(balanced_join(lines, files, ["file_id"], "semi"))) as parsed:
-        layers.quarantine.append(parsed.where("kind = 'bad'"), batch)
-        layers.land(parsed.where("kind = 'good'"), batch)

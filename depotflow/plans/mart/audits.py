@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import time_literal
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.latest import latest_per_key, newest_time
-from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.plans.mart.loading import MART_KEY, MART_RECENCY, daily_exports
-from depotflow.session import materialize
 
 
 def load_history(versions: DataFrame) -> DataFrame:
@@ -17,23 +15,20 @@ def load_history(versions: DataFrame) -> DataFrame:
     `ran_again` tells that the next load came on the same day, and `n_days_skipped` counts the days
     without a load until the next one.
     """
-    loads = materialize(
-        versions.groupBy("dt_load").agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("wh_id").alias("n_warehouses"),
-            F.min("dt_date").alias("first_day"),
-            F.max("dt_date").alias("last_day"),
-        )
+    loads = versions.groupBy("dt_load").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("wh_id").alias("n_warehouses"),
+        F.min("dt_date").alias("first_day"),
+        F.max("dt_date").alias("last_day"),
     )
-    days_to_next = "date_diff(date(next.dt_load), date(dt_load))"
-    return (
-        SlicedWindow(loads, keys=[], repeats="never")
-        .with_next()
-        .selectExpr(
-            *loads.columns,
-            f"{days_to_next} <=> 0 as ran_again",
-            f"greatest({days_to_next} - 1, 0) as n_days_skipped",
-        )
+    # Only the day of the next load matters, so a list of each day's last load is enough.
+    day_ends = versions.groupBy(F.to_date("dt_load")).agg(F.max("dt_load").alias("day_end"))
+    next_load = "array_min(filter(day_ends, day_end -> day_end > dt_load))"
+    days_to_next = f"date_diff(date({next_load}), date(dt_load))"
+    return loads.withColumn("day_ends", day_ends.agg(F.array_agg("day_end")).scalar()).selectExpr(
+        *loads.columns,
+        f"{days_to_next} <=> 0 as ran_again",
+        f"greatest({days_to_next} - 1, 0) as n_days_skipped",
     )
 
 

@@ -83,7 +83,7 @@ class DailyRun:
         return export_newest_load(self.mart, self.report, self._batch) or self._rows_loaded()
 
     def _quality(self) -> int:
-        return self.quality.replace(daily_metrics(self.reports).repartition(1))
+        return self.quality.replace(self.quality.in_ranges(daily_metrics(self.reports)))
 
     def _sweep(self) -> int:
         # The report comes first, so that it is still there if the task has to run again.

@@ -18,6 +18,7 @@ from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
 from depotflow.plans.mart.reporting import ReportTable, as_report_rows
 from depotflow.session import cached, materialize
 from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.register import LoadRegister
 from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -29,13 +30,14 @@ DOCUMENTS = "dt_load timestamp_ntz, doc_no bigint, n_elements int, doc_text stri
 
 
 class ImportRecords:
-    """What an import leaves beside its rows: each document's `status`, and a `quarantine`.
+    """An import's `register` of documents, each document's `status`, and a `quarantine`.
 
     In the quarantine, a rejected document has its text and no `element_no`; an element that was
     left out has its fields as they came.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.register = LoadRegister(spark, f"{folder}/register", "doc_id")
         self.status = Table(spark, f"{folder}/status", "doc_id bigint, status string, n_rows int")
         self.quarantine = Table(
             spark,
@@ -90,32 +92,22 @@ def parse_documents(documents: DataFrame, all_or_nothing: bool = True) -> DataFr
     )
 
 
-def import_documents(
-    documents: DataFrame,
-    report: ReportTable,
-    records: ImportRecords,
-    all_or_nothing: bool = True,
-    batch: Batch | None = None,
-) -> int:
-    """Append the documents' elements to the reporting table and return their number.
+def import_documents(documents: DataFrame, report: ReportTable, records: ImportRecords) -> None:
+    """Append the elements of new documents to the reporting table, each document wholly or not.
 
-    An element with an unfit value rejects its whole document, or without `all_or_nothing` is left
-    out alone. `doc_id` and `element_no` are stored if the table has such columns. With a `batch`,
-    the import can be run again after a failure without doubling anything.
+    A `doc_id` is imported once, also across failures; equal texts under two ids both count.
+    `doc_id` and `element_no` are stored if the table has such columns.
     """
-    with cached(parse_documents(documents, all_or_nothing)) as parsed:
-        elements = _accepted_elements(parsed)
-        n_rows = report.append(as_report_rows(elements.where("unfit is null")), batch)
-        unfit = elements.where("unfit is not null")
-        _record(records, parsed, _left_out(unfit, "unfit_value", F.col("unfit")), batch)
-    logger.info("imported %d elements", n_rows)
-    return n_rows
+    records.register.load_new(
+        documents, lambda new, batch: _append(parse_documents(new), report, records, batch)
+    )
 
 
 def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, folder: str) -> int:
     """Run the mart's daily load, write it as documents, and import these into the reporting table.
 
-    `folder` keeps the `documents` of the last load, and the import's records.
+    An element that does not fit the table is left out alone. `folder` keeps the `documents` of the
+    last load, and the import's records. Returns the number of rows imported.
     """
     if refresh_mart(mart, reports).n_rows == 0:
         return 0
@@ -125,7 +117,8 @@ def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, fol
     written = documents.read().selectExpr(
         "xxhash64(dt_load, doc_no) as doc_id", "dt_load as sent_at", "doc_text"
     )
-    return import_documents(written, report, ImportRecords(spark, folder), all_or_nothing=False)
+    parsed = parse_documents(written, all_or_nothing=False)
+    return _append(parsed, report, ImportRecords(spark, folder))
 
 
 def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords) -> DataFrame:
@@ -148,6 +141,18 @@ def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords
     return inserted
 
 
+def _append(
+    parsed: DataFrame, report: ReportTable, records: ImportRecords, batch: Batch | None = None
+) -> int:
+    with cached(parsed):
+        elements = _accepted_elements(parsed)
+        n_rows = report.append(as_report_rows(elements.where("unfit is null")), batch)
+        unfit = elements.where("unfit is not null")
+        _record(records, parsed, _left_out(unfit, "unfit_value", F.col("unfit")), batch)
+    logger.info("imported %d elements", n_rows)
+    return n_rows
+
+
 def _typed(fields: Column) -> Column:
     def number(name: str, data_type: str) -> Column:
         return quoted_or_bare_integer(fields[name], data_type).cast("bigint").alias(name)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators.sliced_window import with_row_index
+from depotflow.operators.numbering import with_row_index
 from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
-from depotflow.session import materialize, settings_under
+from depotflow.session import settings_under
 from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.relational import RelationalTable
 from depotflow.sources.tables import Batch, Table
@@ -46,7 +46,7 @@ def export_newest_load(mart: KeyedTable, report: ReportTable, batch: Batch | Non
 
 def export_whole_mart(mart: KeyedTable, report: ReportTable) -> int:
     """Fill the reporting table anew with the mart's current rows, numbered likewise."""
-    return report.replace(_numbered(materialize(mart.read())))
+    return report.replace(_numbered(mart.read()))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def daily_metrics(reports: DataFrame) -> DataFrame:
 
 def create_quality_table(reports: DataFrame, table: Table) -> DataFrame:
     """Create the quality table, which must not exist yet, and list it with the newest day first."""
-    table.create(daily_metrics(reports).orderBy("dt_date"))
+    table.create(table.in_ranges(daily_metrics(reports)))
     return table.read().orderBy(F.desc("dt_date"))
 
 

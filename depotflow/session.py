@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A hot key is divided among tasks, but not into parts of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 2000
 
 # These are fixed when the session starts.
 START_SETTINGS = {
@@ -70,8 +70,8 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,5 +1,7 @@
 """CSV files: uploads as numbered lines, exports of a layer, and the volume dictionary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from depotflow.functions.times import from_epoch_micros
 from depotflow.schemas import LAYER, PRODUCT_VOLUMES
 from depotflow.session import materialize
 
+# An upload is known by its path and its time, so a file that is put there again is a new upload.
+_MODIFIED = "unix_micros(_metadata.file_modification_time)"
+_FILE_ID = f"xxhash64(_metadata.file_path, {_MODIFIED})"
+
 EXPORT_COLUMNS = ("shk_id", "state_id", "wh_id", "dt", "dt_load")
 
 # A file whose fields may hold line breaks is read by one task, so exports are cut into files.
@@ -23,19 +29,25 @@ _EXPORT_DIALECT = {
 }
 
 
-def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of `schemas.UPLOAD_LINES`.
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` of each file in a folder, without reading the files."""
+    return spark.read.format("binaryFile").load(folder).selectExpr(f"{_FILE_ID} as file_id")
+
+
+def read_upload_lines(spark: SparkSession, folder: str, file_ids: Sequence[int]) -> DataFrame:
+    """Some files of a folder as rows of `schemas.UPLOAD_LINES`. The others are not opened.
 
-    A file's id is the hash of its path and its time of modification. Many tasks may share a large
-    file: each numbers the lines of its own piece, and the sizes of the earlier pieces are added.
+    Many tasks may share a large file: each numbers the lines of its own piece, and the sizes of
+    the earlier pieces are added.
     """
-    modified = F.unix_micros("_metadata.file_modification_time")
+    is_wanted = f"{_FILE_ID} in ({', '.join(map(str, file_ids))})"
+    texts = spark.read.text(folder, lineSep="\n").where(is_wanted)
     lines = materialize(
-        spark.read.text(folder, lineSep="\n").select(
-            F.xxhash64("_metadata.file_path", modified).alias("file_id"),
+        texts.select(
+            F.expr(_FILE_ID).alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("counter"),
-            from_epoch_micros(modified).alias("arrived_at"),
+            from_epoch_micros(F.expr(_MODIFIED)).alias("arrived_at"),
             F.col("value").alias("line_text"),
         )
     )

@@ -177,6 +177,10 @@ class Table:
         self._commit(written, version.folders_of(days), batch)
         return n_rows
 
+    def note(self, batch: Batch) -> None:
+        """Record a batch as taken without changing any rows."""
+        self._commit({}, batch=batch)
+
     def drop(self, days: Days | None = None) -> None:
         """Take the rows of some days, or all rows, out of the table."""
         version = self._current()
@@ -270,6 +274,11 @@ class Table:
             self._own_versions.pop(0).discard()
 
 
+def writer_name(folder: Location) -> str:
+    """The name for batches that are numbered in a folder; a new folder starts a new series."""
+    return (folder / "writer.json").remember(lambda: uuid.uuid4().hex)
+
+
 def stored_layout(spark: SparkSession, path: str) -> dict[str, Any]:
     """The arguments with which the table at a path was declared when it was last written."""
     layout = _Version.current(Location(spark, path)).layout

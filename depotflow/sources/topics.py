@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.times import EPOCH, MILLISECOND, from_epoch_micros, time_literal, utc_now
 from depotflow.operators.hot_keys import balanced_join
+from depotflow.operators.numbering import place_in_task
 from depotflow.schemas import MESSAGES, POSITION
 from depotflow.session import materialize, settings_under
 from depotflow.sources.files import Location
@@ -135,12 +136,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> int:
         # Each task feeds one partition, so offsets are given out without a shuffle.
         task = F.spark_partition_id().cast("bigint")
-        place_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
         first_offset = _offset_of(task, self.end_offsets())
         return self.store(
             messages.select(
                 task.alias("partition_id"),
-                (first_offset + place_in_task).alias("msg_offset"),
+                (first_offset + place_in_task()).alias("msg_offset"),
                 time_literal(utc_now()).alias("msg_ts"),
                 "payload",
             )

@@ -1,7 +1,6 @@
 """Starting streams, and giving their batches names that make writes safe to repeat."""
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol, Self
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable, MergedTable
-from depotflow.sources.tables import Batch, Table
+from depotflow.sources.tables import Batch, Table, writer_name
 
 logger = logging.getLogger(__name__)
 
@@ -50,9 +49,7 @@ class StreamRun:
         self, stream: DataFrame, write: BatchWriter, output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch to `write`, and log the row counts that it returns."""
-        # Batch numbers start again with a new checkpoint, so the writer's name belongs to it.
-        name_file = Location(stream.sparkSession, f"{self.checkpoint}/writer.json")
-        writer = name_file.remember(lambda: f"stream-{uuid.uuid4().hex}")
+        writer = writer_name(Location(stream.sparkSession, self.checkpoint))
 
         def write_batch(rows: DataFrame, number: int) -> None:
             counts = write(rows, Batch(writer, number))

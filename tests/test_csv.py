@@ -8,6 +8,7 @@ import pytest
 from depotflow.operators.csv_lines import UPLOAD_COLUMNS, UPLOAD_HEADER, parse_lines
 from depotflow.schemas import LAYER, UPLOAD_LINES
 from depotflow.sources.csv_files import (
+    list_uploads,
     read_layer_export,
     read_upload_lines,
     read_volume_dictionary,
@@ -64,9 +65,11 @@ def test_corrupted_lines_are_read_as_by_a_strict_reader(spark):
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path):
     texts = [UPLOAD_HEADER, "", *(f"line {n}\r" for n in range(3, 2001))]
     (tmp_path / "large.csv").write_bytes("\n".join(texts).encode())
-    (tmp_path / "small.csv").write_text("only\n")
+    (tmp_path / "small [1] %.csv").write_text("only\n")
+    file_ids = [row.file_id for row in list_uploads(spark, str(tmp_path)).collect()]
+    (tmp_path / "must not be opened.csv.gz").write_text("no gzip")
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = read_upload_lines(spark, str(tmp_path))
+        lines = read_upload_lines(spark, str(tmp_path), file_ids)
     expected = Counter([*enumerate(texts, 1), (1, "only")])
     assert rows_of(lines.select("line_no", "line_text")) == expected
     assert lines.select("file_id").distinct().count() == 2

@@ -7,13 +7,13 @@ from depotflow.plans.mart.documents import (
     ImportRecords,
     import_documents,
     insert_absent,
+    load_and_send,
     parse_documents,
     to_documents,
 )
 from depotflow.plans.mart.loading import open_mart
 from depotflow.plans.mart.reporting import open_report
-from depotflow.schemas import EXPORT_MART, IMPORT_DOCUMENTS
-from depotflow.sources.tables import Batch
+from depotflow.schemas import CENTER_REPORTS, EXPORT_MART, IMPORT_DOCUMENTS
 from tests.support import (
     at,
     crashing_after,
@@ -73,8 +73,9 @@ def test_an_import_records_each_document_once_even_after_a_crash(spark, tmp_path
     sent = documents_of(spark, [[element(), element()], unfit, [], None, "[{"])
     report, records = open_report(spark, f"{tmp_path}/report"), ImportRecords(spark, str(tmp_path))
     with crashing_after(report, "append"):
-        import_documents(sent, report, records, batch=Batch("import", 1))
-    import_documents(sent, report, records, batch=Batch("import", 1))
+        import_documents(sent.where("doc_id < 2"), report, records)
+    for _ in range(2):
+        import_documents(sent, report, records)
 
     assert rows_of(report.read()) == {(None, 2, MIDNIGHT, 9): 2}
     assert sorted(rows_of(records.status.read()).elements()) == [
@@ -91,11 +92,11 @@ def test_an_import_records_each_document_once_even_after_a_crash(spark, tmp_path
     }
 
 
-def test_an_unfit_element_can_be_left_out_alone(spark, tmp_path):
-    sent = documents_of(spark, [[element(), element(wh_id=2**31)]])
-    report, records = open_report(spark, f"{tmp_path}/report"), ImportRecords(spark, str(tmp_path))
-    assert import_documents(sent, report, records, all_or_nothing=False) == 1
-    [left_out] = records.quarantine.read().collect()
+def test_a_load_leaves_out_only_the_elements_that_do_not_fit(spark, tmp_path):
+    reports = [(DAY, wh_id, None, 9, 0, 0, 0, 0, MIDNIGHT) for wh_id in (2, 2**31)]
+    mart, report = open_mart(spark, f"{tmp_path}/mart"), open_report(spark, f"{tmp_path}/report")
+    assert load_and_send(mart, frame(spark, reports, CENTER_REPORTS), report, str(tmp_path)) == 1
+    [left_out] = ImportRecords(spark, str(tmp_path)).quarantine.read().collect()
     assert (left_out.element_no, json.loads(left_out.content)) == (1, element(wh_id=2**31))
 
 

@@ -11,9 +11,10 @@ from depotflow.functions.times import EPOCH, HOUR, MICROSECOND, SECOND, elapsed,
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.latest import latest_per_key
 from depotflow.operators.multisets import count_copies, repeat_rows, require_same_rows
+from depotflow.operators.numbering import with_row_index
 from depotflow.operators.quantiles import describe
-from depotflow.operators.sliced_window import SlicedWindow, with_row_index
-from tests.support import at, frame, largest_share, plan_of, rows_of
+from depotflow.operators.sliced_window import SlicedWindow
+from tests.support import at, frame, largest_share, plan_of, rows_of, with_settings
 
 PAIRS = "key bigint, value bigint"
 
@@ -70,11 +71,12 @@ def test_first_later_values_cross_slices_that_have_none(spark, as_if_large):
     assert rows_of(found.select("key", "value", "found")) == Counter(expected)
 
 
-def test_a_row_index_has_no_gaps_and_needs_no_single_task(spark, as_if_large):
-    pairs = [(key, value) for key, value in set(skewed_pairs()) if value is not None]
-    numbered = with_row_index(frame(spark, pairs, PAIRS))
+def test_a_row_index_has_no_gaps_and_needs_no_single_task(spark):
+    pairs = [(key, value) for key, value in skewed_pairs() if value is not None]
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_row_index(frame(spark, pairs, PAIRS))
     assert rows_of(numbered) == Counter((n, *pair) for n, pair in enumerate(sorted(pairs)))
-    assert largest_share(numbered.where("index >= 0")) < 0.3
+    assert max(rows_of(numbered.selectExpr("input_file_name()")).values()) < 0.3 * len(pairs)
 
 
 def test_quantiles_are_exact(spark, as_if_large):
@@ -112,6 +114,13 @@ def test_a_small_dictionary_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_the_threshold_is_that_of_the_rows_own_session(spark):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+    hot = strict.range(10_000).selectExpr("id % 2 as id")
+    assert "_salt" in plan_of(balanced_join(hot, strict.range(100), ["id"], "inner"))
+
+
 def test_copies_are_counted_with_null_equal_to_null(spark):
     left, right = frame(spark, [(1, None)] * 2, PAIRS), frame(spark, [(1, None), (None, 1)], PAIRS)
     assert rows_of(count_copies(left=left, right=right)) == {(1, None, 2, 1): 1, (None, 1, 0, 1): 1}
