@@ -16,6 +16,11 @@ from depotflow.streaming.buffer import LandingBuffer
 from depotflow.streaming.runner import DEFAULT_INTERVAL, StreamRun
 
 
+def adopt_layer(spark: SparkSession, layer: str, files: str) -> None:
+    """Take the Parquet files of an existing layer into this one, where they lie."""
+    Layer(spark, layer).adopt(files)
+
+
 def land(spark: SparkSession, uploads: str, layers: str) -> None:
     """Land the new CSV files of the folder `uploads` in stage and current."""
     land_folder(uploads, Layers(spark, layers))

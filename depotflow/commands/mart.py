@@ -4,19 +4,24 @@ A `report` is a folder, or a JDBC address together with the name of a `table`. T
 comes from the session's settings; see `reporting.open_report`.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from depotflow.plans.landing.layers import Layer
 from depotflow.plans.mart import documents, loading, reporting
-from depotflow.plans.mart.daily_run import DailyRun
+from depotflow.plans.mart.daily_run import LEASE_HOURS, DailyRun
 from depotflow.plans.mart.loading import open_mart
 from depotflow.plans.mart.reporting import DEFAULT_TABLE, open_report
 from depotflow.plans.quality.metrics import create_quality_table, open_quality_table
 from depotflow.sources.inputs import read_input
 
 
+def adopt_mart(spark: SparkSession, mart: str, files: str) -> None:
+    """Take the Parquet files of an existing mart into this one, where they lie."""
+    open_mart(spark, mart).versions.adopt(files)
+
+
 def load_mart(
     spark: SparkSession,
     data: str,
@@ -89,10 +94,12 @@ def daily_run(
     stage: str,
     records: str,
     table: str = DEFAULT_TABLE,
+    lease_hours: int = LEASE_HOURS,
 ) -> None:
     """Load the mart, export it, renew the quality table and sweep stage.
 
     The folder `records` keeps the finished tasks: given the same time, the run goes on from there.
+    It refuses to start beside a run that began within the lease; after killing one, pass 0.
     """
     DailyRun(
         run_at=run_at,
@@ -102,4 +109,5 @@ def daily_run(
         quality=open_quality_table(spark, quality),
         stage=Layer(spark, stage),
         folder=records,
+        lease=timedelta(hours=lease_hours),
     ).execute()

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from depotflow.operators.lookups import DEFAULT_ENTRY
-from depotflow.operators.messages import QUARANTINE
+from depotflow.operators.messages import QUARANTINE, as_text
 from depotflow.plans.landing.enriched_log import open_enriched_log
 from depotflow.plans.topic import publishing
 from depotflow.schemas import PRODUCT_VOLUMES
@@ -65,6 +65,11 @@ def consume(
     consumers.consume_text(open_topic(spark, topic, group), run, target, start).awaitTermination()
 
 
+def replay(spark: SparkSession, topic: str, since: datetime, target: str) -> None:
+    """Write the texts of a topic's messages from a point in time on to a new folder."""
+    as_text(open_topic(spark, topic).read(since)).write.parquet(target)
+
+
 def ingest(
     spark: SparkSession,
     data: str,

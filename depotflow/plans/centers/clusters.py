@@ -28,15 +28,20 @@ def work_shares(reports: DataFrame) -> DataFrame:
 
 
 def cluster_centers(
-    reports: DataFrame, clusters: Table, n_clusters: int = 4, seed: int = 1
+    reports: DataFrame, clusters: Table, n_clusters: int = 4, n_starts: int = 3
 ) -> DataFrame:
-    """Give each centre a `cluster_id` by k-means, and store each group's size and mean shares."""
+    """Give each centre a `cluster_id` by k-means, and store each group's size and mean shares.
+
+    One start can leave two kinds of centre in one group, so the best of several is kept.
+    """
     shares, n_centers = materialize_measuring(work_shares(reports), F.count("*"))
     if n_centers:
         points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
         # The default solver fails if all centres have the same shares.
-        k_means = KMeans(k=n_clusters, seed=seed, solver="row", predictionCol="cluster_id")
-        grouped = k_means.fit(points).transform(points).drop("features")
+        k_means = KMeans(k=n_clusters, solver="row", predictionCol="cluster_id")
+        models = (k_means.fit(points, {k_means.seed: seed}) for seed in range(n_starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        grouped = best.transform(points).drop("features")
     else:
         grouped = shares.withColumn("cluster_id", F.lit(0))
     means = [F.avg(share).alias(share) for share in SHARES]

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 TASKS = ("mart_load", "export", "quality", "retention")
 
+# No run takes this long.
+LEASE_HOURS = 12
+
 _LEDGER = "run_at timestamp_ntz, task string, n_rows bigint"
 _REMOVALS = "run_at timestamp_ntz, load_day date, n_rows bigint"
 
@@ -45,7 +48,7 @@ class DailyRun:
     quality: Table
     stage: Layer
     folder: str
-    lease: timedelta = timedelta(hours=12)
+    lease: timedelta = timedelta(hours=LEASE_HOURS)
 
     def execute(self, last_task: str = TASKS[-1]) -> None:
         """Run the unfinished tasks in order, up to `last_task`."""
@@ -111,14 +114,15 @@ class DailyRun:
 
 @contextmanager
 def _exclusive(locks: Location, lease: timedelta) -> Iterator[None]:
-    """Hold the folder's lock. One left by a killed run is passed over when its lease has ended."""
-    earlier = locks.names()
-    if earlier:
-        until = datetime.fromisoformat((locks / earlier[-1]).read_json())
-        if utc_now() < until:
-            raise RuntimeError(f"another run is active; its lease ends at {until} UTC")
-    lock = locks / f"{len(earlier):06}.json"
-    lock.create_json((utc_now() + lease).isoformat())
+    """Hold the folder's lock. One that is older than `lease` counts as that of a killed run."""
+    number = 0
+    if earlier := locks.names():
+        number = int(earlier[-1].removesuffix(".json")) + 1
+        since = datetime.fromisoformat((locks / earlier[-1]).read_json())
+        if utc_now() < since + lease:
+            raise RuntimeError(f"another run is active, since {since} UTC")
+    lock = locks / f"{number:06}.json"
+    lock.create_json(utc_now().isoformat())
     try:
         yield
     finally:

@@ -14,7 +14,7 @@ from depotflow.functions.json_values import (
 from depotflow.functions.text import parse_day
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.sliced_window import SlicedWindow
-from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
+from depotflow.plans.mart.loading import MART_KEY, refresh_and_deliver
 from depotflow.plans.mart.reporting import ReportTable, as_report_rows
 from depotflow.session import cached, materialize
 from depotflow.sources.keyed_tables import KeyedTable
@@ -109,16 +109,17 @@ def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, fol
     An element that does not fit the table is left out alone. `folder` keeps the `documents` of the
     last load, and the import's records. Returns the number of rows imported.
     """
-    if refresh_mart(mart, reports).n_rows == 0:
-        return 0
-    spark = reports.sparkSession
-    documents = Table(spark, f"{folder}/documents", DOCUMENTS)
-    documents.replace(to_documents(newest_load(mart.versions.read())))
-    written = documents.read().selectExpr(
-        "xxhash64(dt_load, doc_no) as doc_id", "dt_load as sent_at", "doc_text"
-    )
-    parsed = parse_documents(written, all_or_nothing=False)
-    return _append(parsed, report, ImportRecords(spark, folder))
+    documents = Table(reports.sparkSession, f"{folder}/documents", DOCUMENTS)
+    records = ImportRecords(reports.sparkSession, folder)
+
+    def send(load: DataFrame, batch: Batch) -> int:
+        documents.replace(to_documents(load), batch=batch)
+        written = documents.read().selectExpr(
+            "xxhash64(dt_load, doc_no) as doc_id", "dt_load as sent_at", "doc_text"
+        )
+        return _append(parse_documents(written, all_or_nothing=False), report, records, batch)
+
+    return refresh_and_deliver(mart, reports, send)
 
 
 def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords) -> DataFrame:
@@ -141,9 +142,7 @@ def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords
     return inserted
 
 
-def _append(
-    parsed: DataFrame, report: ReportTable, records: ImportRecords, batch: Batch | None = None
-) -> int:
+def _append(parsed: DataFrame, report: ReportTable, records: ImportRecords, batch: Batch) -> int:
     with cached(parsed):
         elements = _accepted_elements(parsed)
         n_rows = report.append(as_report_rows(elements.where("unfit is null")), batch)

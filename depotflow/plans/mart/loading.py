@@ -1,13 +1,14 @@
 """Loading the mart of exports per warehouse and day from the centres' reports."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.times import EPOCH, SECOND, time_literal, utc_now
+from depotflow.functions.times import EPOCH, MICROSECOND, SECOND, time_literal, utc_now
 from depotflow.operators.hot_keys import HotKeys
 from depotflow.operators.latest import newest_time, with_load_time
 from depotflow.schemas import EXPORT_MART
@@ -22,6 +23,12 @@ MART_KEY = ("wh_id", "dt_date")
 # A key's current row is that of its last load, and within one load the greatest total.
 MART_RECENCY = ("dt_load", "total_qty_export")
 
+# Writes the rows of a load somewhere as the given batch, and returns how many it wrote.
+Delivery = Callable[[DataFrame, Batch], int]
+
+# The mart notes a load that is to be delivered twice, each time as a batch numbered by its time.
+_STORED, _DELIVERED = "stored-load", "delivered-load"
+
 
 class Load(NamedTuple):
     """One run of the incremental load: the day it summed from, its load time, and its rows."""
@@ -53,10 +60,19 @@ def refresh_mart(
     was loaded. Reports for earlier days are left to `repair_late_days`.
     """
     mark, loaded_at = _next_load(mart, run_at)
-    totals = daily_exports(reports.where(F.col("dt_date") >= mark))
-    n_rows = mart.merge(with_load_time(totals, loaded_at), batch)
-    logger.info("loaded %d totals from %s on", n_rows, mark)
-    return Load(mark, loaded_at, n_rows)
+    return Load(mark, loaded_at, _merge_totals(mart, reports, mark, loaded_at, batch))
+
+
+def refresh_and_deliver(mart: KeyedTable, reports: DataFrame, deliver: Delivery) -> int:
+    """`refresh_mart`, and hand the new load on as the mart stores it; count the rows delivered.
+
+    A load that an earlier run stored but failed to deliver goes first.
+    """
+    n_overdue = _deliver_last_load(mart, deliver)
+    mark, loaded_at = _next_load(mart)
+    batch = Batch(_STORED, (loaded_at - EPOCH) // MICROSECOND)
+    _merge_totals(mart, reports, mark, loaded_at, batch)
+    return n_overdue + _deliver_last_load(mart, deliver)
 
 
 def rebuild_mart(mart: KeyedTable, reports: DataFrame) -> int:
@@ -106,6 +122,26 @@ def newest_load(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("dt_load") == time_literal(newest_time(versions)))
 
 
+def _merge_totals(
+    mart: KeyedTable, reports: DataFrame, mark: date, loaded_at: datetime, batch: Batch | None
+) -> int:
+    totals = daily_exports(reports.where(F.col("dt_date") >= mark))
+    n_rows = mart.merge(with_load_time(totals, loaded_at), batch)
+    logger.info("loaded %d totals from %s on", n_rows, mark)
+    return n_rows
+
+
+def _deliver_last_load(mart: KeyedTable, deliver: Delivery) -> int:
+    versions = mart.versions
+    micros = versions.last_batch(_STORED)
+    if micros == versions.last_batch(_DELIVERED):
+        return 0
+    load = versions.read().where(F.col("dt_load") == time_literal(EPOCH + micros * MICROSECOND))
+    n_rows = deliver(load, Batch(_DELIVERED, micros))
+    versions.note(Batch(_DELIVERED, micros))
+    return n_rows
+
+
 def _next_load(mart: KeyedTable, run_at: datetime | None = None) -> tuple[date, datetime]:
     """The mart's mark, and a load time that is later than all before even if the clock is not."""
     mark, last_load = mart.versions.read().agg(F.max("dt_date"), F.max("dt_load")).first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.numbering import with_row_index
-from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_mart
+from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_and_deliver
 from depotflow.session import settings_under
 from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.relational import RelationalTable
@@ -35,8 +35,12 @@ def as_report_rows(rows: DataFrame) -> DataFrame:
 
 
 def load_and_export(mart: KeyedTable, reports: DataFrame, report: ReportTable) -> int:
-    """Run the mart's daily load and append it to the reporting table, unless it is empty."""
-    return export_newest_load(mart, report) if refresh_mart(mart, reports).n_rows else 0
+    """Run the mart's daily load and append it to the reporting table as `export_newest_load`."""
+
+    def export(load: DataFrame, batch: Batch) -> int:
+        return report.append(_numbered(load), batch)
+
+    return refresh_and_deliver(mart, reports, export)
 
 
 def export_newest_load(mart: KeyedTable, report: ReportTable, batch: Batch | None = None) -> int:

@@ -6,7 +6,7 @@ from depotflow.catalog import QUERIES
 from depotflow.cli import build_parser, main
 from depotflow.functions.times import utc_now
 from depotflow.plans.landing.sql import GOOD_LINES
-from depotflow.plans.mart.sql import DAILY_TOTALS, IMPORTED_ELEMENTS, REBUILT_MART
+from depotflow.plans.mart.sql import DAILY_RUN_LEDGER, DAILY_TOTALS, IMPORTED_ELEMENTS, REBUILT_MART
 from depotflow.plans.quality.sql import DAILY_METRICS
 from depotflow.sources.csv_files import read_layer_export
 from depotflow.sources.keyed_tables import open_table
@@ -49,6 +49,7 @@ def test_from_the_source_log_through_a_topic(spark, depotflow, stored, tmp_path)
     depotflow("publish-recent --data @ --topic @/topic --limit 1")
     depotflow("publish-backlog --data @ --topic @/topic")
     depotflow("publish-staff --data @ --topic @/topic")
+    depotflow(f"replay --topic @/topic --since {now.isoformat()} --target @/replayed")
     depotflow("import-volumes --csv @/volumes.csv --volumes @/volumes")
     for command in (
         "consume --checkpoint @/consumer --target @/texts",
@@ -59,7 +60,8 @@ def test_from_the_source_log_through_a_topic(spark, depotflow, stored, tmp_path)
     ):
         depotflow(f"{command} --topic @/topic --interval once")
 
-    assert spark.read.parquet(f"{tmp_path}/texts").count() == 4
+    texts = rows_of(spark.read.parquet(f"{tmp_path}/texts"))
+    assert len(texts) == 4 and texts == rows_of(spark.read.parquet(f"{tmp_path}/replayed"))
     assert rows_of(stored("named/log").select("wh_name", "entry")) == {("North", "test"): 3}
     assert rows_of(stored("named/quarantine").select("reason")) == {("missing",): 1}
     assert rows_of(stored("sized/log").select("nm_id", "volume_ml")) == {(40, 500): 2, (None, 0): 1}
@@ -105,13 +107,16 @@ def test_from_the_reports_to_the_reporting_table(depotflow, stored, odd_dir):
 
 
 def test_the_daily_work(depotflow, stored, odd_dir):
+    depotflow(f"adopt-mart --mart @/mart --files {odd_dir}/export_mart.parquet")
+    depotflow(f"adopt-layer --layer @/stage --files {odd_dir}/stage_log.parquet")
     depotflow(f"create-quality --data {odd_dir} --quality @/quality")
     depotflow(
-        f"daily-run --run-at 2025-05-20T06:15 --data {odd_dir} --mart @/mart --report @/report"
+        f"daily-run --run-at 2025-03-14T06:15 --data {odd_dir} --mart @/mart --report @/report"
         " --quality @/quality --stage @/stage --records @/runs"
     )
     assert_matches_sql(stored("quality"), DAILY_METRICS, odd_dir)
-    assert stored("runs/ledger").count() == 4
+    ledger = stored("runs/ledger").selectExpr("task", "n_rows", "1 as times_completed")
+    assert_matches_sql(ledger, DAILY_RUN_LEDGER, odd_dir)
 
 
 def test_following_input_tables(depotflow, stored, odd_dir):

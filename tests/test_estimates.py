@@ -155,7 +155,7 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, tmp_path):
     shares = found[list(clusters.SHARES)]
     groups = shares.groupby(found.cluster_id)
     within, overall = shares - groups.transform("mean"), shares - shares.mean()
-    assert (within**2).to_numpy().sum() < 0.3 * (overall**2).to_numpy().sum()
+    assert (within**2).to_numpy().sum() < 0.1 * (overall**2).to_numpy().sum()
     summary = stored.read().orderBy("cluster_id").toPandas()
     assert summary.n_centers.tolist() == groups.size().tolist()
     assert summary[shares.columns].to_numpy() == pytest.approx(groups.mean().to_numpy())

@@ -72,6 +72,16 @@ def test_an_empty_load_does_not_export_the_one_before(spark, mart, tmp_path):
     assert report.read().count() == 1
 
 
+@pytest.mark.parametrize("crashes_in", ["mart", "report"])
+def test_each_load_is_exported_once_despite_a_crash(spark, mart, tmp_path, crashes_in):
+    report = reporting.open_report(spark, f"{tmp_path}/report")
+    with crashing_after(mart.versions if crashes_in == "mart" else report, "append"):
+        reporting.load_and_export(mart, reports(spark, (MONDAY, 5), (TUESDAY, 1)), report)
+    reporting.load_and_export(mart, reports(spark, (MONDAY, 5), (TUESDAY, 2)), report)
+    exported = rows_of(report.read().select("index", "total_qty_export"))
+    assert exported == Counter([(0, 5), (1, 1), (0, 2)])
+
+
 def test_the_quality_table_lists_the_newest_day_first_and_is_never_overwritten(spark, tmp_path):
     table = open_quality_table(spark, str(tmp_path))
     daily = reports(spark, (MONDAY, 5), (TUESDAY, 0))
@@ -105,6 +115,8 @@ def test_only_one_daily_run_is_active_at_a_time(run, monkeypatch):
 def test_the_lock_of_a_killed_run_ends_with_its_lease(run):
     with pytest.MonkeyPatch.context() as killed:
         killed.setattr(Location, "discard", lambda lock: None)
-        replace(run, lease=timedelta()).execute(last_task="mart_load")
-    run.execute()
+        run.execute(last_task="mart_load")
+    with pytest.raises(RuntimeError, match="another run is active"):
+        run.execute()
+    replace(run, lease=timedelta()).execute()
     assert rows_of(run.ledger()) == FINISHED
