@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.sliced_window import Repeats, SlicedWindow
+from depotflow.operators.sliced_window import SlicedWindow
 
 
 def describe(
@@ -13,15 +13,15 @@ def describe(
     keys: Sequence[str],
     value: str,
     percents: Sequence[int],
-    repeats: Repeats = "rarely",
+    merge_equal: bool = False,
 ) -> DataFrame:
-    """Exact statistics of a numeric column, one row per key. `rows` should be a scan.
+    """Exact statistics of a numeric column, one row per key, by way of a `SlicedWindow`.
 
     The columns are `n_rows`, and over the non-null values `n_values`, `n_distinct`, `min_value`,
     `max_value`, `mean_value` and, for each percent P, `pP`: the value at place ceil(P * n / 100).
     Spark's own exact percentiles would gather each group's values in the memory of one task.
     """
-    window = SlicedWindow(rows.select(*keys, F.col(value).alias("value")), keys, repeats)
+    window = SlicedWindow(rows.select(*keys, F.col(value).alias("value")), keys, merge_equal)
     quantiles = [
         F.expr(f"min(if(100 * (before + n_copies) >= {percent} * total, value, null)) p{percent}")
         for percent in percents

@@ -8,13 +8,12 @@ balance the work: every row is processed, and no result depends on where the cut
 
 from collections import Counter
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from depotflow.session import min_slice_rows, shuffle_tasks
+from depotflow.session import cached, min_slice_rows, shuffle_tasks
 
 SLICES_PER_TASK = 16
 
@@ -24,9 +23,6 @@ MIN_CUTS_PER_KEY = 4
 # The bound on the cuts, and so on everything that this module collects or broadcasts.
 MAX_CUTS = 65_536
 
-# How often a table holds equal rows.
-Repeats = Literal["never", "rarely", "often"]
-
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -35,8 +31,8 @@ class SlicedWindow:
     """The rows of each key, ordered by their other columns from left to right, nulls first.
 
     `rows` is read more than once, so it should be a scan or cached. Keys must not be null. Equal
-    rows cannot be cut apart, so those of a large key are merged before the shuffle. With `repeats`
-    'often' all are, and with 'never' none need be.
+    rows cannot be cut apart. So if the same row is drawn twice, equal rows of the large keys are
+    merged before the shuffle; `merge_equal` does that for all keys, where most rows are repeats.
 
     Attributes:
         rows: the input with `slice_no`, and with `n_copies`, the input rows that a row stands for.
@@ -44,7 +40,7 @@ class SlicedWindow:
         is_cut: whether a row's key has several slices; None if no key has.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], repeats: Repeats = "rarely"):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], merge_equal: bool = False):
         self._keys = list(keys)
         self._order = [name for name in rows.columns if name not in keys]
         rows = rows.select(*keys, *self._order)
@@ -55,14 +51,14 @@ class SlicedWindow:
 
         large_keys, cuts = self._choose_cuts(rows)
         merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-        counted = merged if repeats == "often" else rows.selectExpr("*", "1L as n_copies")
+        counted = merged if merge_equal else rows.selectExpr("*", "1L as n_copies")
         if not cuts:
             self.is_cut = None
             self.rows = counted.withColumn("slice_no", F.lit(0))
             return
         self.is_cut = F.expr(f"{self._key_hash} in ({', '.join(map(str, large_keys))})")
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema.toNullable()))
-        if repeats == "rarely":
+        if len(set(cuts)) < len(cuts) and not merge_equal:
             counted = counted.where(~self.is_cut).union(merged.where(self.is_cut))
         slice_no = F.when(self.is_cut, self._count_cuts_reached(len(cuts))).otherwise(0)
         self.rows = counted.withColumn("slice_no", slice_no)
@@ -114,20 +110,20 @@ class SlicedWindow:
     def _choose_cuts(self, rows: DataFrame) -> tuple[set[int], list[str]]:
         """The hashes of the large keys, and their rows that start a slice, in order, as JSON."""
         spark = rows.sparkSession
-        n_rows = rows.count()
-        n_slices = min(
-            n_rows // min_slice_rows(spark), SLICES_PER_TASK * shuffle_tasks(spark), MAX_CUTS // 2
-        )
-        if n_slices < MIN_CUTS_PER_KEY:
-            return set(), []
         as_json = F.to_json(self._row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        candidates = (
-            rows.sample(fraction=n_slices / n_rows, seed=0)
-            .orderBy(*rows.columns)
-            .limit(2 * n_slices)
-            .select(F.expr(self._key_hash), as_json)
-            .collect()
-        )
+        # One row is drawn for each smallest slice, and these are thinned out to what is needed.
+        with cached(rows.sample(fraction=1 / min_slice_rows(spark), seed=0)) as drawn:
+            n_drawn = drawn.count()
+            n_slices = min(n_drawn, SLICES_PER_TASK * shuffle_tasks(spark), MAX_CUTS // 2)
+            if n_slices < MIN_CUTS_PER_KEY:
+                return set(), []
+            candidates = (
+                drawn.sample(fraction=n_slices / n_drawn, seed=1)
+                .orderBy(*rows.columns)
+                .limit(2 * n_slices)
+                .select(F.expr(self._key_hash), as_json)
+                .collect()
+            )
         n_cuts = Counter(key for key, _ in candidates)
         large_keys = {key for key, count in n_cuts.items() if count >= MIN_CUTS_PER_KEY}
         return large_keys, [row for key, row in candidates if key in large_keys]

@@ -89,7 +89,7 @@ def warehouse_scores(reports: DataFrame) -> DataFrame:
 def column_profile(reports: DataFrame) -> DataFrame:
     """Per day and numeric column: nulls, distinct values, extremes, mean and median, all exact."""
     values = reports.unpivot("dt_date", ["wh_id", "office_id", *QUANTITIES], "column_name", "value")
-    return describe(values, ["dt_date", "column_name"], "value", [50], repeats="often").selectExpr(
+    return describe(values, ["dt_date", "column_name"], "value", [50], merge_equal=True).selectExpr(
         "dt_date",
         "column_name",
         "n_rows",

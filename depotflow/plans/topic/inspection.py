@@ -31,7 +31,7 @@ def quarantine_messages(messages: DataFrame, quarantine: Table) -> dict[str, int
 def lost_offsets(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
     return (
-        SlicedWindow(messages.select(*POSITION, "msg_ts"), ["partition_id"], repeats="never")
+        SlicedWindow(messages.select(*POSITION, "msg_ts"), ["partition_id"])
         .with_next()
         .where("next.msg_offset - msg_offset > 1")
         .selectExpr(

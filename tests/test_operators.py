@@ -59,9 +59,15 @@ def test_next_rows_cross_slices_and_no_task_gets_the_hot_key(spark, as_if_large)
     assert largest_share(window.with_next().where("next.key = 0")) < 0.4
 
 
+def test_a_large_group_of_equal_rows_is_merged_before_the_window(spark):
+    rows = spark.range(90_000).selectExpr("0 as key", "greatest(id, 29999) as value")
+    window = SlicedWindow(rows, ["key"])
+    assert rows_of(window.rows.select("n_copies")) == {(30_000,): 1, (1,): 60_000}
+
+
 def test_first_later_values_cross_slices_that_have_none(spark, as_if_large):
     pairs = list(set(skewed_pairs()) - {(key, None) for key in range(100)})
-    window = SlicedWindow(frame(spark, pairs, PAIRS), ["key"], repeats="never")
+    window = SlicedWindow(frame(spark, pairs, PAIRS), ["key"])
     found = window.with_first_after(window.rows, "found", F.expr("if(value % 97 = 0, value, null)"))
     expected = [
         (key, value, next((later for later in values if later > value and later % 97 == 0), None))
