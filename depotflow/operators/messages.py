@@ -15,7 +15,7 @@ from depotflow.functions.json_values import (
     text_value,
 )
 from depotflow.functions.text import TIME_FORM, decode_utf8, parse_time
-from depotflow.schemas import MESSAGES, POSITION, STATE_FIELDS
+from depotflow.schemas import MESSAGES, POSITION, STATE_FIELD_TYPES, STATE_FIELDS
 
 # How times are written in messages; further digits are cut off.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -121,21 +121,24 @@ def _cut_fields(text: Column) -> dict[str, Column]:
     def quoted(name: str) -> Column:
         return F.substring_index(cut(name, '"', 2), '"', -1)
 
-    return {
-        "shk_id": cut("shk_id", ",").try_cast("bigint"),
-        "dt": quoted("dt").try_cast("timestamp_ntz"),
-        "is_deleted": cut("is_deleted", ",").try_cast("int"),
+    values = {
+        "shk_id": cut("shk_id", ","),
+        "dt": quoted("dt"),
+        "is_deleted": cut("is_deleted", ","),
         "state_id": quoted("state_id"),
-        "wh_id": cut("wh_id", "}").try_cast("int"),
+        "wh_id": cut("wh_id", "}"),
     }
+    return {name: values[name].try_cast(data_type) for name, data_type in STATE_FIELD_TYPES.items()}
 
 
 def _read_fields(body: Column, integer: Callable[[Column, str], Column]) -> dict[str, Column]:
     """The typed fields of a parsed object."""
-    return {
-        "shk_id": integer(body["shk_id"], "bigint"),
-        "dt": parse_time(text_value(body["dt"])),
-        "is_deleted": integer(body["is_deleted"], "int"),
-        "state_id": text_value(body["state_id"]),
-        "wh_id": integer(body["wh_id"], "int"),
-    }
+
+    def read(value: Column, data_type: str) -> Column:
+        if data_type == "string":
+            return text_value(value)
+        if data_type == "timestamp_ntz":
+            return parse_time(text_value(value))
+        return integer(value, data_type)
+
+    return {name: read(body[name], data_type) for name, data_type in STATE_FIELD_TYPES.items()}

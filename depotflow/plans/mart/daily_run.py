@@ -7,7 +7,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import EPOCH, SECOND, time_literal, utc_now
 from depotflow.plans.landing import upkeep
 from depotflow.plans.landing.layers import Layer
-from depotflow.plans.mart.loading import newest_load, refresh_mart
-from depotflow.plans.mart.reporting import ReportTable, export_newest_load
+from depotflow.plans.mart.loading import Load, merge_load, plan_load, rows_loaded_at
+from depotflow.plans.mart.reporting import ReportTable, export_load
 from depotflow.plans.quality.metrics import daily_metrics
 from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable
@@ -76,14 +76,23 @@ class DailyRun:
     def _batch(self) -> Batch:
         return Batch("daily-run", (self.run_at - EPOCH) // SECOND)
 
+    @property
+    def _planned_load(self) -> Load:
+        """Fixed by the first attempt, so that a later one finds this load among any others."""
+        plan = Location(self.reports.sparkSession, f"{self.folder}/loads/{self._batch.number}.json")
+        mark, loaded_at = plan.remember(lambda: list(map(str, plan_load(self.mart, self.run_at))))
+        return Load(date.fromisoformat(mark), datetime.fromisoformat(loaded_at))
+
+    def _loaded_rows(self) -> DataFrame:
+        return rows_loaded_at(self.mart, self._planned_load.loaded_at)
+
     def _load(self) -> int:
-        load = refresh_mart(self.mart, self.reports, self.run_at, self._batch)
-        return load.n_rows or self._rows_loaded()
+        merge_load(self.mart, self.reports, self._planned_load, self._batch)
+        return self._loaded_rows().count()
 
     def _export(self) -> int:
-        if not self._has_loaded():
-            return 0
-        return export_newest_load(self.mart, self.report, self._batch) or self._rows_loaded()
+        rows = self._loaded_rows()
+        return export_load(self.report, rows, self._batch) or rows.count()
 
     def _quality(self) -> int:
         return self.quality.replace(self.quality.in_ranges(daily_metrics(self.reports)))
@@ -96,12 +105,6 @@ class DailyRun:
         self.stage.drop(expired)
         return self._own(removals).agg(F.sum("n_rows")).first()[0] or 0
 
-    def _has_loaded(self) -> bool:
-        return self.mart.versions.last_batch(self._batch.writer) == self._batch.number
-
-    def _rows_loaded(self) -> int:
-        return newest_load(self.mart.versions.read()).count() if self._has_loaded() else 0
-
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.reports.sparkSession, f"{self.folder}/{name}", schema)
 

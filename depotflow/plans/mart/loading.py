@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.times import EPOCH, MICROSECOND, SECOND, time_literal, utc_now
 from depotflow.operators.hot_keys import HotKeys
-from depotflow.operators.latest import newest_time, with_load_time
+from depotflow.operators.latest import with_load_time
 from depotflow.schemas import EXPORT_MART
 from depotflow.session import materialize
 from depotflow.sources.keyed_tables import KeyedTable
@@ -26,16 +26,15 @@ MART_RECENCY = ("dt_load", "total_qty_export")
 # Writes the rows of a load somewhere as the given batch, and returns how many it wrote.
 Delivery = Callable[[DataFrame, Batch], int]
 
-# The mart notes a load that is to be delivered twice, each time as a batch numbered by its time.
+# The mart notes when a load is stored and when it is delivered, as batches numbered by load time.
 _STORED, _DELIVERED = "stored-load", "delivered-load"
 
 
 class Load(NamedTuple):
-    """One run of the incremental load: the day it summed from, its load time, and its rows."""
+    """One run of the incremental load: the day that it sums from, and its load time."""
 
     mark: date
     loaded_at: datetime
-    n_rows: int
 
 
 def open_mart(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,19 +47,37 @@ def daily_exports(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*MART_KEY).agg(F.expr("nvl(sum(qty_export), 0) as total_qty_export"))
 
 
-def refresh_mart(
-    mart: KeyedTable,
-    reports: DataFrame,
-    run_at: datetime | None = None,
-    batch: Batch | None = None,
-) -> Load:
-    """Sum the reports from the mart's high-water mark on, and merge the sums in by key.
+def plan_load(mart: KeyedTable, run_at: datetime | None = None) -> Load:
+    """The next load: from the mart's last day, and later than all loads even if the clock is not.
 
-    The mark is the mart's last day. That day is summed again because it was incomplete when it
-    was loaded. Reports for earlier days are left to `repair_late_days`.
+    That day, the high-water mark, is summed again because it was incomplete when it was loaded.
     """
-    mark, loaded_at = _next_load(mart, run_at)
-    return Load(mark, loaded_at, _merge_totals(mart, reports, mark, loaded_at, batch))
+    mark, last_load = mart.versions.read().agg(F.max("dt_date"), F.max("dt_load")).first()
+    loaded_at = run_at or utc_now()
+    if last_load and loaded_at <= last_load:
+        loaded_at = last_load + SECOND
+    return Load(mark or EPOCH.date(), loaded_at)
+
+
+def merge_load(
+    mart: KeyedTable, reports: DataFrame, load: Load, batch: Batch | None = None
+) -> None:
+    """Sum the reports from the load's mark on, and merge the sums into the mart by key."""
+    totals = daily_exports(reports.where(F.col("dt_date") >= load.mark))
+    n_rows = mart.merge(with_load_time(totals, load.loaded_at), batch)
+    logger.info("loaded %d totals from %s on", n_rows, load.mark)
+
+
+def rows_loaded_at(mart: KeyedTable, loaded_at: datetime) -> DataFrame:
+    """The rows of one load, as the mart stores them."""
+    return mart.versions.read().where(F.col("dt_load") == time_literal(loaded_at))
+
+
+def refresh_mart(mart: KeyedTable, reports: DataFrame, run_at: datetime | None = None) -> Load:
+    """Run the next load. Reports for days before its mark are left to `repair_late_days`."""
+    load = plan_load(mart, run_at)
+    merge_load(mart, reports, load)
+    return load
 
 
 def refresh_and_deliver(mart: KeyedTable, reports: DataFrame, deliver: Delivery) -> int:
@@ -69,9 +86,8 @@ def refresh_and_deliver(mart: KeyedTable, reports: DataFrame, deliver: Delivery)
     A load that an earlier run stored but failed to deliver goes first.
     """
     n_overdue = _deliver_last_load(mart, deliver)
-    mark, loaded_at = _next_load(mart)
-    batch = Batch(_STORED, (loaded_at - EPOCH) // MICROSECOND)
-    _merge_totals(mart, reports, mark, loaded_at, batch)
+    load = plan_load(mart)
+    merge_load(mart, reports, load, Batch(_STORED, (load.loaded_at - EPOCH) // MICROSECOND))
     return n_overdue + _deliver_last_load(mart, deliver)
 
 
@@ -95,7 +111,7 @@ def repair_late_days(mart: KeyedTable, reports: DataFrame) -> DataFrame:
     Returns the repaired keys with `old_total`, the new total and `n_late_rows`.
     """
     has_rows = not mart.versions.read().isEmpty()
-    mark, loaded_at = _next_load(mart)
+    mark, loaded_at = plan_load(mart)
     stored = mart.read().toDF(*MART_KEY, "old_total", "mart_load")
     arrivals = (
         reports.where(F.lit(has_rows) & (F.col("dt_date") < mark))
@@ -117,35 +133,11 @@ def repair_late_days(mart: KeyedTable, reports: DataFrame) -> DataFrame:
     return repairs
 
 
-def newest_load(versions: DataFrame) -> DataFrame:
-    """The rows of the mart's last load."""
-    return versions.where(F.col("dt_load") == time_literal(newest_time(versions)))
-
-
-def _merge_totals(
-    mart: KeyedTable, reports: DataFrame, mark: date, loaded_at: datetime, batch: Batch | None
-) -> int:
-    totals = daily_exports(reports.where(F.col("dt_date") >= mark))
-    n_rows = mart.merge(with_load_time(totals, loaded_at), batch)
-    logger.info("loaded %d totals from %s on", n_rows, mark)
-    return n_rows
-
-
 def _deliver_last_load(mart: KeyedTable, deliver: Delivery) -> int:
-    versions = mart.versions
-    micros = versions.last_batch(_STORED)
-    if micros == versions.last_batch(_DELIVERED):
+    micros = mart.versions.last_batch(_STORED)
+    if micros == mart.versions.last_batch(_DELIVERED):
         return 0
-    load = versions.read().where(F.col("dt_load") == time_literal(EPOCH + micros * MICROSECOND))
-    n_rows = deliver(load, Batch(_DELIVERED, micros))
-    versions.note(Batch(_DELIVERED, micros))
+    batch = Batch(_DELIVERED, micros)
+    n_rows = deliver(rows_loaded_at(mart, EPOCH + micros * MICROSECOND), batch)
+    mart.versions.note(batch)
     return n_rows
-
-
-def _next_load(mart: KeyedTable, run_at: datetime | None = None) -> tuple[date, datetime]:
-    """The mart's mark, and a load time that is later than all before even if the clock is not."""
-    mark, last_load = mart.versions.read().agg(F.max("dt_date"), F.max("dt_load")).first()
-    loaded_at = run_at or utc_now()
-    if last_load and loaded_at <= last_load:
-        loaded_at = last_load + SECOND
-    return mark or EPOCH.date(), loaded_at

@@ -1,10 +1,12 @@
 """The reporting table, a database table or a folder in its place, filled with numbered rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.numbering import with_row_index
-from depotflow.plans.mart.loading import MART_KEY, newest_load, refresh_and_deliver
+from depotflow.plans.mart.loading import MART_KEY, refresh_and_deliver
 from depotflow.session import settings_under
 from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.relational import RelationalTable
@@ -34,18 +36,14 @@ def as_report_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dt_date", F.col("dt_date").cast("timestamp_ntz"))
 
 
-def load_and_export(mart: KeyedTable, reports: DataFrame, report: ReportTable) -> int:
-    """Run the mart's daily load and append it to the reporting table as `export_newest_load`."""
-
-    def export(load: DataFrame, batch: Batch) -> int:
-        return report.append(_numbered(load), batch)
+def export_load(report: ReportTable, load: DataFrame, batch: Batch) -> int:
+    """Append the rows of one load, numbered from 0 by warehouse and day."""
+    return report.append(_numbered(load), batch)
 
-    return refresh_and_deliver(mart, reports, export)
 
-
-def export_newest_load(mart: KeyedTable, report: ReportTable, batch: Batch | None = None) -> int:
-    """Append the mart's last load, its rows numbered from 0 by warehouse and day."""
-    return report.append(_numbered(newest_load(mart.versions.read())), batch)
+def load_and_export(mart: KeyedTable, reports: DataFrame, report: ReportTable) -> int:
+    """Run the mart's daily load, and export that load alone."""
+    return refresh_and_deliver(mart, reports, partial(export_load, report))
 
 
 def export_whole_mart(mart: KeyedTable, report: ReportTable) -> int:

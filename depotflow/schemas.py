@@ -36,8 +36,9 @@ INPUT_TABLES = {
 }
 
 # The fields of an item-state message, in the order in which they are published.
-STATE_FIELDS = ("shk_id", "dt", "is_deleted", "state_id", "wh_id")
 STATE_MESSAGE = "shk_id bigint, dt timestamp_ntz, is_deleted int, state_id string, wh_id int"
+STATE_FIELD_TYPES = dict(field.split() for field in STATE_MESSAGE.split(","))
+STATE_FIELDS = tuple(STATE_FIELD_TYPES)
 
 # The place of a message in its topic.
 POSITION = ("partition_id", "msg_offset")

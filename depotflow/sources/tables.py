@@ -24,6 +24,8 @@ from depotflow.sources.files import Location
 # A long-running writer keeps this many of its own version files for readers that lag behind.
 KEPT_VERSIONS = 20
 
+COMMIT_ATTEMPTS = 10
+
 _VERSIONS = "_versions"
 
 
@@ -94,7 +96,7 @@ class Table:
     """A table with a declared schema. It reads as empty until the first write creates it.
 
     Files are sorted by `sort_by`. With `day_of`, rows are stored by the date of that column, and
-    a range of days can be read, replaced or dropped without touching the others.
+    a range of days can be read, compacted or dropped without touching the others.
     """
 
     def __init__(
@@ -113,10 +115,8 @@ class Table:
         self.layout = {"schema": schema, "sort_by": self.sort_by, "day_of": day_of}
         self._versions = self.location / _VERSIONS
         self._own_versions: list[Location] = []
-
-    def exists(self) -> bool:
-        """Whether anything lies at the table's path."""
-        return self._versions.exists() or bool(set(self.location.names()) - {"data"})
+        if not self._versions.exists() and set(self.location.names()) - {"data"}:
+            raise FileExistsError(f"{path} holds other files; a table elsewhere can adopt them")
 
     def n_writes(self) -> int:
         """How many writes have taken effect."""
@@ -150,7 +150,7 @@ class Table:
 
     def create(self, rows: DataFrame) -> int:
         """Write a new table. Raises `FileExistsError` if there is one already."""
-        if self.exists():
+        if self.n_writes():
             raise FileExistsError(f"{self.location.uri} exists already")
         return self.replace(rows)
 
@@ -163,18 +163,13 @@ class Table:
             self._commit(written, batch=batch)
         return n_rows
 
-    def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None) -> int:
-        """Put rows in the place of the stored ones, of all or of some days."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Put rows in the place of the stored ones and return their number."""
         version = self._current()
         if version.holds(batch):
             return 0
-        adopted = [folder for folder, day in version.folders.items() if day is None]
-        if days and adopted:
-            # Adopted files are not divided by day, so their other days move along, this once.
-            other_days = self.scan(adopted).where(~days.cover(self.day_of))
-            rows = rows.to(self.schema).unionByName(other_days)
         written, n_rows = self._write(rows)
-        self._commit(written, version.folders_of(days), batch)
+        self._commit(written, list(version.folders), batch)
         return n_rows
 
     def note(self, batch: Batch) -> None:
@@ -184,10 +179,12 @@ class Table:
     def drop(self, days: Days | None = None) -> None:
         """Take the rows of some days, or all rows, out of the table."""
         version = self._current()
-        if days and None in version.folders.values():
-            self.replace(self.scan([]), days)
-        else:
-            self._commit({}, version.folders_of(days))
+        adopted = [folder for folder, day in version.folders.items() if day is None]
+        kept = {}
+        if days and adopted:
+            # Adopted files are not divided by day, so their other days are copied, this once.
+            kept, _ = self._write(self.scan(adopted).where(~days.cover(self.day_of)))
+        self._commit(kept, version.folders_of(days))
 
     def rewrite(
         self,
@@ -256,7 +253,7 @@ class Table:
         self, added: Mapping[str, str | None], old: Sequence[str] = (), batch: Batch | None = None
     ) -> None:
         """Publish the next version, keeping what other writers have added meanwhile."""
-        while True:
+        for _ in range(COMMIT_ATTEMPTS):
             version = self._current()
             if version.holds(batch) or not set(old) <= version.folders.keys():
                 raise RuntimeError(f"another writer changed the same rows of {self.location.uri}")
@@ -269,6 +266,8 @@ class Table:
             with suppress(FileExistsError):
                 target.create_json(vars(following))
                 break
+        else:
+            raise RuntimeError(f"other writers kept getting ahead at {self.location.uri}")
         self._own_versions.append(target)
         if len(self._own_versions) > KEPT_VERSIONS:
             self._own_versions.pop(0).discard()

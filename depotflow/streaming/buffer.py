@@ -63,7 +63,7 @@ class LandingBuffer:
         # The stream's thread adds rows while the caller's thread watches their age.
         self._lock = threading.RLock()
         self._oldest: datetime | None = None
-        if self._table.exists():
+        if self._table.folders():
             self._measure()
 
     def land_stream(self, lines: DataFrame, run: StreamRun) -> None:

@@ -106,6 +106,13 @@ def test_the_daily_run_doubles_nothing_if_it_dies_after_each_write(run):
     assert run.report.read().count() == 3
 
 
+def test_a_resumed_run_exports_its_own_load_and_not_a_later_one(spark, run):
+    run.execute(last_task="mart_load")
+    loading.repair_late_days(run.mart, reports(spark, (MONDAY, 70), loaded=MORNING + DAY))
+    run.execute()
+    assert rows_of(run.report.read().select("total_qty_export")) == {(5,): 1, (1,): 1}
+
+
 def test_only_one_daily_run_is_active_at_a_time(run, monkeypatch):
     monkeypatch.setattr(run.mart, "merge", lambda *load: run.execute())
     with pytest.raises(RuntimeError, match="another run is active"):

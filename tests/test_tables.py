@@ -32,7 +32,7 @@ def stored(table) -> list[tuple]:
 
 def test_an_empty_append_writes_nothing(table, rows, tmp_path):
     assert table.append(rows()) == 0
-    assert stored(table) == [] and not table.exists()
+    assert stored(table) == [] and table.n_writes() == 0
     assert not list(tmp_path.rglob("*.parquet"))
 
 
@@ -50,20 +50,24 @@ def test_a_failed_write_leaves_the_old_rows_in_use(table, rows):
     assert stored(table) == [(1, FIRST)]
 
 
-def test_create_refuses_a_table_or_foreign_files(spark, table, rows, tmp_path):
+def test_create_refuses_a_table_even_if_it_is_empty(table, rows):
     table.create(rows())
+    with pytest.raises(FileExistsError):
+        table.create(rows((2, FIRST)))
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, rows, tmp_path):
     rows((1, FIRST)).write.parquet(f"{tmp_path}/foreign")
-    for occupied in (table, Table(spark, f"{tmp_path}/foreign", SCHEMA)):
-        with pytest.raises(FileExistsError):
-            occupied.create(rows((2, FIRST)))
+    with pytest.raises(FileExistsError, match="adopt"):
+        Table(spark, f"{tmp_path}/foreign", SCHEMA)
 
 
-def test_days_are_read_replaced_and_dropped_without_the_others(table, rows):
+def test_days_are_read_compacted_and_dropped_without_the_others(table, rows):
     table.append(rows((1, FIRST), (2, SECOND)))
     before = table.read()
     [second_file] = table.read(Days(first=SECOND.date())).inputFiles()
-    table.replace(rows((3, FIRST)), FIRST_DAY)
-    assert stored(table) == [(2, SECOND), (3, FIRST)]
+    table.compact(FIRST_DAY)
+    assert stored(table) == [(1, FIRST), (2, SECOND)]
     table.drop(FIRST_DAY)
     assert table.read().inputFiles() == [second_file]
     assert len(table.unused_folders()) == 2
