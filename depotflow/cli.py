@@ -12,6 +12,25 @@ from depotflow.catalog import public_functions
 from depotflow.commands import layers, mart, streams, tables, topic
 from depotflow.session import build_session
 
+# The options that several commands share. A command's description explains its others.
+_MEANINGS = {
+    "data": "folder of the input tables",
+    "topic": "kafka://HOST:PORT/NAME, or a folder",
+    "target": "folder to write to",
+    "checkpoint": "folder in which the stream records its progress",
+    "group": "consumer group on the broker",
+    "interval": "time between batches, or 'once' to work off what is there and end",
+    "batch_limit": "most messages in a batch, or 0 for no limit",
+    "entry": "source tag of the log rows",
+    "now": "ISO time in UTC, if not the present",
+    "since": "ISO time in UTC",
+    "run_at": "ISO time in UTC that names the run",
+    "layers": "folder that holds stage and current",
+    "layer": "folder of one layer, such as LAYERS/stage",
+    "mart": "folder of the export mart",
+    "report": "jdbc: address of the reporting database, or a folder",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a new or the present Spark session."""
@@ -49,9 +68,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     else:
         kind, *_ = get_args(kind) or [kind]
         values = {"type": _utc_time if kind is datetime else kind}
+    meaning = _MEANINGS.get(parameter.name, "")
     if default is parameter.empty:
-        return {**values, "required": True}
-    return {**values, "default": default, "help": default and f"default: {default}"}
+        return {**values, "required": True, "help": meaning}
+    remark = f" (default: {default})" if default else ""
+    return {**values, "default": default, "help": f"{meaning}{remark}"}
 
 
 def _utc_time(text: str) -> datetime:

@@ -25,7 +25,7 @@ _SAMPLE_HITS = 20
 
 
 class HotKeys:
-    """The keys that fill a slice or more of `source`, found once and only if a join needs them.
+    """The keys that would fill much of a task, found in `source` once and only if a join needs it.
 
     `source` is read for this, so it should be a scan or cached. The sample only balances the work:
     every row is joined, whichever keys are found.
@@ -34,14 +34,13 @@ class HotKeys:
     def __init__(self, source: DataFrame, keys: Sequence[str]):
         self._source = source
         self._keys = list(keys)
+        self._n_salts = SALTS_PER_TASK * shuffle_tasks(source.sparkSession)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:
         """Join rows that stem from the source. `how` is 'inner', 'left', 'semi' or 'anti'."""
         if fits_broadcast(other) or not self._hot_hashes:
             return rows.join(other, self._keys, how)
-        n_salts = F.when(
-            self._key_hash.isin(self._hot_hashes), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-        ).otherwise(1)
+        n_salts = F.when(self._key_hash.isin(self._hot_hashes), self._n_salts).otherwise(1)
         # Unlike a random salt, this one is the same when a lost task is run again.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
         repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -61,15 +60,17 @@ class HotKeys:
     def _hot_hashes(self) -> list[int]:
         slice_rows = min_slice_rows(self._source.sparkSession)
         n_hits = min(_SAMPLE_HITS, slice_rows)
-        hottest = (
+        counts = dict(
             self._source.sample(fraction=n_hits / slice_rows, seed=0)
-            .groupBy(self._key_hash)
+            .rollup(self._key_hash.alias("key_hash"))
             .count()
-            .where(F.col("count") >= n_hits)
             .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS + 1)
+            .collect()
         )
-        return [key_hash for key_hash, _ in hottest.collect()]
+        n_sampled = counts.pop(None, 0)
+        least = max(n_hits, n_sampled / self._n_salts)
+        return [key_hash for key_hash, count in counts.items() if count >= least]
 
 
 def balanced_join(

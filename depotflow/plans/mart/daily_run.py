@@ -117,16 +117,16 @@ class DailyRun:
 
 @contextmanager
 def _exclusive(locks: Location, lease: timedelta) -> Iterator[None]:
-    """Hold the folder's lock. One that is older than `lease` counts as that of a killed run."""
-    number = 0
-    if earlier := locks.names():
-        number = int(earlier[-1].removesuffix(".json")) + 1
-        since = datetime.fromisoformat((locks / earlier[-1]).read_json())
-        if utc_now() < since + lease:
-            raise RuntimeError(f"another run is active, since {since} UTC")
-    lock = locks / f"{number:06}.json"
-    lock.create_json(utc_now().isoformat())
+    """Hold the folder's lock. One that is older than `lease` counts as that of a killed run.
+
+    The last of the folder's numbered files holds the time at which the lock was taken, or null.
+    """
+    names = locks.names()
+    since = (locks / names[-1]).read_json() if names else None
+    if since and utc_now() < datetime.fromisoformat(since) + lease:
+        raise RuntimeError(f"another run is active, since {since} UTC")
+    (locks / f"{len(names):09}.json").create_json(str(utc_now()))
     try:
         yield
     finally:
-        lock.discard()
+        (locks / f"{len(names) + 1:09}.json").create_json(None)

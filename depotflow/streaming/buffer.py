@@ -63,6 +63,7 @@ class LandingBuffer:
         # The stream's thread adds rows while the caller's thread watches their age.
         self._lock = threading.RLock()
         self._oldest: datetime | None = None
+        self._n_rows = self._n_bytes = 0
         if self._table.folders():
             self._measure()
 

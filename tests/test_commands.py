@@ -1,5 +1,8 @@
 """Every command, run from the command line's arguments."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from depotflow.catalog import QUERIES
@@ -135,3 +138,8 @@ def test_ready_made_queries(spark, depotflow, odd_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), DAILY_METRICS, odd_dir)
     with pytest.raises(SystemExit, match="no query 'unknown'"):
         depotflow("query --name unknown --data @")
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", text)) == sorted(QUERIES)

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,6 @@ from depotflow.plans.mart import loading, reporting
 from depotflow.plans.mart.daily_run import DailyRun
 from depotflow.plans.quality.metrics import create_quality_table, open_quality_table
 from depotflow.schemas import CENTER_REPORTS, LAYER
-from depotflow.sources.files import Location
 from tests.support import at, crashing_after, frame, rows_of
 
 MONDAY, TUESDAY = date(2025, 5, 19), date(2025, 5, 20)
@@ -120,10 +120,11 @@ def test_only_one_daily_run_is_active_at_a_time(run, monkeypatch):
 
 
 def test_the_lock_of_a_killed_run_ends_with_its_lease(run):
-    with pytest.MonkeyPatch.context() as killed:
-        killed.setattr(Location, "discard", lambda lock: None)
-        run.execute(last_task="mart_load")
+    run.execute(last_task="mart_load")
+    # A killed run would not have got as far as writing its release.
+    max(Path(run.folder, "locks").glob("0*.json")).unlink()
     with pytest.raises(RuntimeError, match="another run is active"):
         run.execute()
-    replace(run, lease=timedelta()).execute()
+    replace(run, lease=timedelta()).execute(last_task="export")
+    run.execute()
     assert rows_of(run.ledger()) == FINISHED
