@@ -61,15 +61,16 @@ def page_rank(
 
     scores = sources.select("src", F.lit(1 / n_nodes).alias("score"))
     in_sinks = n_sinks / n_nodes
-    for _ in range(iterations):
-        to_all = (1 - damping + damping * in_sinks) / n_nodes
-        received = F.sum(F.col("share") * F.col("score"))
-        scores, in_sinks = materialize_measuring(
-            hubs.join(links, scores.select("src", "score"))
-            .groupBy(F.col("dst").alias("src"))
-            .agg((to_all + damping * received).alias("score"), F.max("is_sink").alias("is_sink")),
-            F.expr("sum(if(is_sink, score, 0))"),
-        )
+    received = F.sum(F.col("share") * F.col("score"))
+    with hubs.joining(links, like=sources) as join_links:
+        for _ in range(iterations):
+            score = (1 - damping + damping * in_sinks) / n_nodes + damping * received
+            scores, in_sinks = materialize_measuring(
+                join_links(scores.select("src", "score"), "inner")
+                .groupBy(F.col("dst").alias("src"))
+                .agg(score.alias("score"), F.max("is_sink").alias("is_sink")),
+                F.expr("sum(if(is_sink, score, 0))"),
+            )
     return scores.select(F.col("src").alias("id"), "score")
 
 
@@ -82,18 +83,17 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     best = origins.selectExpr("id", "0L as cost", "0 as n_edges", "true as improved")
     best, n_improved = materialize_measuring(best, F.count("*"))
     edges = edges.selectExpr("src as id", "dst", "cost as edge_cost")
-    hubs = HotKeys(edges, ["id"])
-    while n_improved:
-        followed = hubs.join(edges, best.where("improved"), "inner")
-        offers = followed.selectExpr("dst", "cost + edge_cost", "n_edges + 1", "true")
-        best, n_improved = materialize_measuring(
-            best.selectExpr("id", "cost", "n_edges", "false as improved")
-            .union(offers)
-            .groupBy("id")
-            .agg(F.min(F.struct("cost", "n_edges", "improved")).alias("route"))
-            .select("id", "route.*"),
-            F.count_if("improved"),
-        )
+    with HotKeys(edges, ["id"]).joining(edges, like=edges) as join_edges:
+        while n_improved:
+            followed = join_edges(best.where("improved"), "inner")
+            best, n_improved = materialize_measuring(
+                best.selectExpr("id", "cost", "n_edges", "false as improved")
+                .union(followed.selectExpr("dst", "cost + edge_cost", "n_edges + 1", "true"))
+                .groupBy("id")
+                .agg(F.min(F.struct("cost", "n_edges", "improved")).alias("route"))
+                .select("id", "route.*"),
+                F.count_if("improved"),
+            )
     return best.drop("improved")
 
 

@@ -6,14 +6,15 @@ salted and their partners repeated once per salt. Adaptive execution alone would
 goes by compressed bytes and so overlooks a large group of equal rows.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from depotflow.session import fits_broadcast, min_slice_rows, shuffle_tasks
+from depotflow.session import cached, fits_broadcast, min_slice_rows, shuffle_tasks
 
 # Any further key holds less than a thousandth of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1000
@@ -23,6 +24,9 @@ SALTS_PER_TASK = 4
 # A key that just fills a slice is expected this often in the sample.
 _SAMPLE_HITS = 20
 
+# Takes the other side and the kind of join.
+Join = Callable[[DataFrame, str], DataFrame]
+
 
 class HotKeys:
     """The keys that would fill much of a task, found in `source` once and only if a join needs it.
@@ -40,12 +44,35 @@ class HotKeys:
         """Join rows that stem from the source. `how` is 'inner', 'left', 'semi' or 'anti'."""
         if fits_broadcast(other) or not self._hot_hashes:
             return rows.join(other, self._keys, how)
-        n_salts = F.when(self._key_hash.isin(self._hot_hashes), self._n_salts).otherwise(1)
+        return self._join_salted(self._salted(rows), other, how)
+
+    @contextmanager
+    def joining(self, rows: DataFrame, like: DataFrame) -> Iterator[Join]:
+        """`join` for the same rows and one table after another, each about as large as `like`.
+
+        If those cannot be broadcast, the rows are shuffled and sorted only once.
+        """
+        if fits_broadcast(like):
+            yield partial(self.join, rows)
+            return
+        place = [*self._keys, "_salt"]
+        placed = self._salted(rows).repartition(shuffle_tasks(rows.sparkSession), *place)
+        with cached(placed.sortWithinPartitions(*place)) as salted:
+            yield partial(self._join_salted, salted)
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
         # Unlike a random salt, this one is the same when a lost task is run again.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
-        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        joined = rows.withColumn("_salt", salt).join(repeated, [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts_of_key)
+        return rows.withColumn("_salt", salt)
+
+    def _join_salted(self, salted: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        salts = F.explode(F.sequence(F.lit(0), self._salts_of_key - 1))
+        repeated = other.withColumn("_salt", salts)
+        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _salts_of_key(self) -> Column:
+        return F.when(self._key_hash.isin(self._hot_hashes), self._n_salts).otherwise(1)
 
     @cached_property
     def _key_hash(self) -> Column:

@@ -78,7 +78,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's shared folder, which outlives any executor."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="depotflow-"))
         shared = spark.sparkContext.getCheckpointDir()
