@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.latest import with_load_time
 from depotflow.operators.lookups import DEFAULT_ENTRY, with_name_and_entry
 from depotflow.sources.tables import Batch, Table
 
@@ -23,4 +22,4 @@ def backfill_enriched_log(
 ) -> int:
     """Append the source log's history as one load, bypassing the topic. A repeat adds nothing."""
     enriched = with_name_and_entry(state_log, names, entry)
-    return log.append(with_load_time(enriched), Batch("backfill", 0))
+    return log.load(enriched, Batch("backfill", 0))

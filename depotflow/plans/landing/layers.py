@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.csv_lines import BAD_LINES, UPLOAD_COLUMNS
-from depotflow.operators.latest import with_load_time
 from depotflow.operators.multisets import count_copies, repeat_rows, require_same_rows
 from depotflow.schemas import LAYER
 from depotflow.session import materialize
@@ -26,10 +25,6 @@ class Layer(Table):
         """The rows in their default columns. `read` shows the load time as well."""
         return self.read().select(*UPLOAD_COLUMNS)
 
-    def land(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Append rows as one load, with the present time as its load time."""
-        return self.append(with_load_time(rows.select(*UPLOAD_COLUMNS)), batch)
-
 
 class Layers:
     """`stage` and `current`, the `quarantine` of bad lines and the register of `uploads`."""
@@ -44,8 +39,8 @@ class Layers:
 
     def land(self, rows: DataFrame, batch: Batch) -> None:
         """Append rows to stage and pass them on to current. A repeat fills in what is missing."""
-        n_stage = self.stage.land(rows, batch)
-        n_current = self.current.land(rows, batch)
+        n_stage = self.stage.load(rows, batch)
+        n_current = self.current.load(rows, batch)
         logger.info("load %d: %d rows to stage, %d to current", batch.number, n_stage, n_current)
 
     def states(self) -> DataFrame:
@@ -66,7 +61,7 @@ def backfill_current(layers: Layers) -> DataFrame:
         .selectExpr("*", "n_stage - n_before as n_added")
         .where("n_added > 0")
     )
-    layers.current.land(repeat_rows(missing.select(*UPLOAD_COLUMNS, "n_added"), "n_added"))
+    layers.current.load(repeat_rows(missing.select(*UPLOAD_COLUMNS, "n_added"), "n_added"))
     require_same_rows(stage, layers.current.states(), "backfill")
     return missing
 

@@ -1,6 +1,7 @@
 """Mart rows as JSON array documents: writing such documents, and importing them."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ ELEMENT_FIELDS = ("wh_id", "dt_date", "total_qty_export")
 ELEMENTS_PER_DOCUMENT = 1000
 
 DOCUMENTS = "dt_load timestamp_ntz, doc_no bigint, n_elements int, doc_text string"
+_INSERTED = "wh_id bigint, dt_date date, total_qty_export bigint, doc_id bigint"
 
 
 class ImportRecords:
@@ -123,23 +125,35 @@ def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, fol
 
 
 def insert_absent(documents: DataFrame, mart: KeyedTable, records: ImportRecords) -> DataFrame:
-    """Add to the mart the keys that it lacks, from their first elements, and return those."""
-    has_key = "wh_id is not null and dt_date is not null"
-    with cached(parse_documents(documents)) as parsed:
-        elements = _accepted_elements(parsed)
-        first = F.min(F.struct("sent_at", "doc_id", "element_no", "total_qty_export"))
-        inserted = materialize(
-            elements.where(has_key)
-            .groupBy(*MART_KEY)
-            .agg(first.alias("first"))
-            .join(mart.read().select(*MART_KEY), list(MART_KEY), "anti")
-            .selectExpr(*MART_KEY, "nvl(first.total_qty_export, 0)", "first.doc_id")
-            .toDF(*MART_KEY, "total_qty_export", "doc_id")
-        )
-        mart.merge(with_load_time(inserted))
-        keyless = elements.where(f"not ({has_key})")
-        _record(records, parsed, _left_out(keyless, "no_key", F.to_json(F.struct(*ELEMENT_FIELDS))))
-    return inserted
+    """Add to the mart the keys of new documents that it lacks, each from its first element.
+
+    Returns the inserted rows with their `doc_id`. Stored rows are never changed.
+    """
+    inserted = [documents.sparkSession.createDataFrame([], _INSERTED).limit(0)]
+
+    def insert(new: DataFrame, batch: Batch) -> None:
+        with cached(parse_documents(new)) as parsed:
+            elements = _accepted_elements(parsed)
+            stored = mart.read().select(*MART_KEY)
+            absent = materialize(_first_per_key(elements).join(stored, list(MART_KEY), "anti"))
+            mart.merge(with_load_time(absent), batch)
+            keyless = elements.where("wh_id is null or dt_date is null")
+            content = F.to_json(F.struct(*ELEMENT_FIELDS))
+            _record(records, parsed, _left_out(keyless, "no_key", content), batch)
+        inserted.append(absent)
+
+    records.register.load_new(documents, insert)
+    return reduce(DataFrame.union, inserted)
+
+
+def _first_per_key(elements: DataFrame) -> DataFrame:
+    first = F.min(F.struct("sent_at", "doc_id", "element_no", "total_qty_export"))
+    return (
+        elements.dropna(subset=MART_KEY)
+        .groupBy(*MART_KEY)
+        .agg(first.alias("first"))
+        .selectExpr(*MART_KEY, "nvl(first.total_qty_export, 0) total_qty_export", "first.doc_id")
+    )
 
 
 def _append(parsed: DataFrame, report: ReportTable, records: ImportRecords, batch: Batch) -> int:
@@ -180,9 +194,7 @@ def _left_out(elements: DataFrame, reason: str, content: Column) -> DataFrame:
     return elements.select("doc_id", "element_no", F.lit(reason), content)
 
 
-def _record(
-    records: ImportRecords, parsed: DataFrame, left_out: DataFrame, batch: Batch | None = None
-) -> None:
+def _record(records: ImportRecords, parsed: DataFrame, left_out: DataFrame, batch: Batch) -> None:
     rejected = parsed.where("reason is not null").selectExpr(
         "doc_id", "int(null) as element_no", "reason", "doc_text as content"
     )

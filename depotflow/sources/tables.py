@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depotflow.functions.times import utc_now
+from depotflow.operators.latest import with_load_time
 from depotflow.operators.multisets import require_same_rows
 from depotflow.sources.files import Location
 
@@ -154,15 +156,24 @@ class Table:
             raise FileExistsError(f"{self.location.uri} exists already")
         return self.replace(rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows and return their number. No rows, or a batch seen before, change nothing."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, day: date | None = None) -> int:
+        """Add rows and return their number. No rows, or a batch seen before, change nothing.
+
+        If all rows belong to one known `day`, naming it makes their sort much cheaper.
+        """
         if batch and self.holds(batch):
             return 0
-        written, n_rows = self._write(rows)
+        written, n_rows = self._write(rows, day)
         if written:
             self._commit(written, batch=batch)
         return n_rows
 
+    def load(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """`append` rows as one load, with the present time as their `dt_load`."""
+        now = utc_now()
+        day = now.date() if self.day_of == "dt_load" else None
+        return self.append(with_load_time(rows, now), batch, day)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Put rows in the place of the stored ones and return their number."""
         version = self._current()
@@ -231,21 +242,21 @@ class Table:
     def _uri(self, folder: str) -> str:
         return f"{self.location.uri}/{folder}" if _is_own(folder) else folder
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, str | None], int]:
+    def _write(self, rows: DataFrame, day: date | None = None) -> tuple[dict[str, str | None], int]:
         """Write rows to a new folder that no version lists yet."""
         name = f"data/{uuid.uuid4().hex}"
         folder = self.location / name
         tally = Observation()
         rows = rows.to(self.schema).observe(tally, F.count("*").alias("n_rows"))
-        by_day = {"day": F.to_date(self.day_of)} if self.day_of else {}
+        by_day = {"day": F.to_date(self.day_of)} if self.day_of and not day else {}
         if by_day or self.sort_by:
             rows = rows.withColumns(by_day).sortWithinPartitions(*by_day, *self.sort_by)
-        rows.write.partitionBy(*by_day).parquet(folder.uri)
+        rows.write.partitionBy(*by_day).parquet(f"{folder.uri}/day={day}" if day else folder.uri)
         n_rows = tally.get["n_rows"]
         if n_rows == 0:
             folder.discard()
             return {}, 0
-        if not by_day:
+        if not self.day_of:
             return {name: None}, n_rows
         return {f"{name}/{part}": part.removeprefix("day=") for part in folder.names()}, n_rows
 

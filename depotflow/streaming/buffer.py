@@ -107,7 +107,7 @@ class LandingBuffer:
             if self._oldest:
                 batch = Batch(_WRITER, self._table.n_writes())
                 for layer in (self._layers.stage, self._layers.current):
-                    layer.land(self._waiting_for(layer), batch)
+                    layer.load(self._waiting_for(layer), batch)
                 self._table.drop()
                 self._oldest = None
 

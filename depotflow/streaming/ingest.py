@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.operators.hot_keys import balanced_join
-from depotflow.operators.latest import with_load_time
 from depotflow.operators.lookups import (
     DEFAULT_ENTRY,
     best_volumes,
@@ -48,7 +47,7 @@ def ingest(
         with cached(parsed):
             good = good_messages(parsed)
             return {
-                "logged": log.append(with_load_time(enrich(good) if enrich else good), batch),
+                "logged": log.load(enrich(good) if enrich else good, batch),
                 "quarantined": quarantine.append(bad_messages(parsed), batch),
             }
 

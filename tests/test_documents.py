@@ -106,8 +106,10 @@ def test_inserting_absent_keys_twice_equals_once(spark, tmp_path):
     sent = documents_of(spark, [[element(1), element(2, None), element(2, 7), element(None)], "x"])
 
     assert rows_of(insert_absent(sent, mart, records)) == {(2, DAY, 0, 0): 1}
-    assert {row.reason for row in records.quarantine.read().collect()} == {"no_key", "malformed"}
     assert insert_absent(sent, mart, records).isEmpty()
+    reasons = [row.reason for row in records.quarantine.read().collect()]
+    assert sorted(reasons) == ["malformed", "no_key"]
+    assert insert_absent(sent, mart, ImportRecords(spark, f"{tmp_path}/anew")).isEmpty()
     assert rows_of(mart.versions.read().drop("dt_load")) == {(1, DAY, 5): 1, (2, DAY, 0): 1}
 
 

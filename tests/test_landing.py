@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from depotflow.functions.times import MICROSECOND, SECOND
@@ -49,6 +50,14 @@ def test_each_layer_has_one_load_time_of_its_own(spark, layers):
     assert "dt_load" not in layers.stage.states().columns
 
 
+def test_a_load_is_stored_sorted_and_under_its_own_day(spark, layers, tmp_path):
+    layers.stage.load(loaded(spark, *[(item, SCANNED) for item in (3, 1, 2)]).coalesce(1))
+    [file] = tmp_path.glob("stage/data/*/*/*.parquet")
+    stored = pq.ParquetFile(file).read().to_pydict()
+    assert stored["shk_id"] == [1, 2, 3]
+    assert file.parent.name == f"day={stored['dt_load'][0].date()}" != f"day={SCANNED.date()}"
+
+
 @pytest.mark.parametrize("table", ["quarantine", "stage", "current"])
 def test_a_rerun_completes_both_layers_and_lands_no_upload_twice(spark, layers, table):
     with crashing_after(getattr(layers, table), "append"):
