@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Nodes have an `id`, edges a `src` and a `dst`. Each step is written to the shared folder: a lost
-executor costs one step at most, and each join is planned from the true sizes of its sides.
+executor costs one step at most, and each join is planned from the true sizes of its sides. A step
+is removed as soon as the next one is stored.
 """
 
 from itertools import count
@@ -10,34 +11,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.operators.hot_keys import HotKeys, balanced_join
-from depotflow.session import materialize, materialize_measuring
+from depotflow.session import Steps, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's `component`, named by its least id, and that component's `size`.
+    """Each node's `component`, named by its least id, and that component's `size`."""
+    with Steps() as steps:
+        members, _ = contract(nodes, edges, steps)
+        least_id, size = F.min("id").alias("component"), F.count("*").alias("size")
+        groups = steps.store(members.groupBy("src").agg(least_id, size))
+        return materialize(balanced_join(members, groups, ["src"]).drop("src"))
+
+
+def contract(
+    nodes: DataFrame, edges: DataFrame, steps: Steps, max_edges: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Merge neighbours until at most `max_edges` edges remain, counting both directions.
+
+    Returns each `id` with the node `src` that it has merged into, and the edges among those.
 
     Direction is ignored. In each step every node merges into its neighbour with the least hash,
     or stays if its own is less. The graph shrinks by a constant factor on average, so even a long
     chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    both_ways = "inline(array(struct(src, dst), struct(dst as src, src as dst)))"
-    edges, n_edges = materialize_measuring(edges.selectExpr(both_ways).distinct(), F.count("*"))
-    members = nodes.select("id", F.col("id").alias("src"))
+    both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst as src, src as dst)))")
+    edges, n_edges = steps.store_measuring(both_ways.distinct(), F.count("*"))
+    members = steps.store(nodes.select("id", F.col("id").alias("src")))
     for step in count():
-        if n_edges == 0:
+        if n_edges <= max_edges:
             break
         least = F.least(F.min(_ranked("dst", step)), _ranked("src", step))
-        leaders = materialize(edges.groupBy("src").agg(least["id"].alias("leader")))
+        leaders = steps.store(edges.groupBy("src").agg(least["id"].alias("leader")))
+        superseded = (edges, members, leaders)
         # Every edge is there in both directions, so the same nodes are hot at either end.
         hubs = HotKeys(edges, ["src"])
         turned = hubs.join(edges, leaders).selectExpr("dst as src", "leader as dst")
         merged = hubs.join(turned, leaders).selectExpr("leader as src", "dst").where("src != dst")
-        edges, n_edges = materialize_measuring(merged.distinct(), F.count("*"))
-        members = members.join(leaders, "src", "left").selectExpr("id", "nvl(leader, src) as src")
-    members = materialize(members)
-    groups = members.groupBy("src").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return balanced_join(members, groups, ["src"]).drop("src")
+        edges, n_edges = steps.store_measuring(merged.distinct(), F.count("*"))
+        led = balanced_join(members, leaders, ["src"])
+        members = steps.store(led.selectExpr("id", "nvl(leader, src) as src"))
+        steps.drop(*superseded)
+    return members, edges
 
 
 def page_rank(
@@ -48,30 +63,33 @@ def page_rank(
     A node without outgoing edges shares its score evenly among all, so the scores add up to 1.
     """
     outgoing = edges.select("src", "weight").union(nodes.select("id", F.lit(0)))
-    sources, n_nodes = materialize_measuring(
-        outgoing.groupBy("src").agg(F.sum("weight").alias("total")), F.count("*")
-    )
-    if n_nodes == 0:
-        return sources.selectExpr("src as id", "0d as score")
-    # A loop without weight keeps each node in the result, even if no edge leads to it.
-    loops = sources.selectExpr("src", "src as dst", "0d as share", "total = 0 as is_sink")
-    hubs = HotKeys(edges, ["src"])
-    shares = hubs.join(edges, sources).selectExpr("src", "dst", "weight / total", "false")
-    links, n_sinks = materialize_measuring(loops.union(shares), F.count_if("is_sink"))
-
-    scores = sources.select("src", F.lit(1 / n_nodes).alias("score"))
-    in_sinks = n_sinks / n_nodes
-    received = F.sum(F.col("share") * F.col("score"))
-    with hubs.joining(links, like=sources) as join_links:
-        for _ in range(iterations):
-            score = (1 - damping + damping * in_sinks) / n_nodes + damping * received
-            scores, in_sinks = materialize_measuring(
-                join_links(scores.select("src", "score"), "inner")
-                .groupBy(F.col("dst").alias("src"))
-                .agg(score.alias("score"), F.max("is_sink").alias("is_sink")),
-                F.expr("sum(if(is_sink, score, 0))"),
-            )
-    return scores.select(F.col("src").alias("id"), "score")
+    with Steps() as steps:
+        sources, n_nodes = steps.store_measuring(
+            outgoing.groupBy("src").agg(F.sum("weight").alias("total")), F.count("*")
+        )
+        if n_nodes == 0:
+            return nodes.selectExpr("id", "0d as score")
+        # A loop without weight keeps each node in the result, even if no edge leads to it.
+        loops = sources.selectExpr("src", "src as dst", "0d as share", "total = 0 as is_sink")
+        hubs = HotKeys(edges, ["src"])
+        shares = hubs.join(edges, sources).selectExpr("src", "dst", "weight / total", "false")
+        links, n_sinks = steps.store_measuring(loops.union(shares), F.count_if("is_sink"))
+
+        scores = sources.select("src", F.lit(1 / n_nodes).alias("score"))
+        in_sinks = n_sinks / n_nodes
+        received = F.sum(F.col("share") * F.col("score"))
+        with hubs.joining(links, like=sources) as join_links:
+            for _ in range(iterations):
+                previous = scores
+                score = (1 - damping + damping * in_sinks) / n_nodes + damping * received
+                scores, in_sinks = steps.store_measuring(
+                    join_links(previous.select("src", "score"), "inner")
+                    .groupBy(F.col("dst").alias("src"))
+                    .agg(score.alias("score"), F.max("is_sink").alias("is_sink")),
+                    F.expr("sum(if(is_sink, score, 0))"),
+                )
+                steps.drop(previous)
+        return materialize(scores.select(F.col("src").alias("id"), "score"))
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,20 +99,22 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     edges of nodes that have just improved.
     """
     best = origins.selectExpr("id", "0L as cost", "0 as n_edges", "true as improved")
-    best, n_improved = materialize_measuring(best, F.count("*"))
     edges = edges.selectExpr("src as id", "dst", "cost as edge_cost")
-    with HotKeys(edges, ["id"]).joining(edges, like=edges) as join_edges:
+    with Steps() as steps, HotKeys(edges, ["id"]).joining(edges, like=edges) as join_edges:
+        best, n_improved = steps.store_measuring(best, F.count("*"))
         while n_improved:
-            followed = join_edges(best.where("improved"), "inner")
-            best, n_improved = materialize_measuring(
-                best.selectExpr("id", "cost", "n_edges", "false as improved")
+            previous = best
+            followed = join_edges(previous.where("improved"), "inner")
+            best, n_improved = steps.store_measuring(
+                previous.selectExpr("id", "cost", "n_edges", "false as improved")
                 .union(followed.selectExpr("dst", "cost + edge_cost", "n_edges + 1", "true"))
                 .groupBy("id")
                 .agg(F.min(F.struct("cost", "n_edges", "improved")).alias("route"))
                 .select("id", "route.*"),
                 F.count_if("improved"),
             )
-    return best.drop("improved")
+            steps.drop(previous)
+        return materialize(best.drop("improved"))
 
 
 def _ranked(node: str, seed: int) -> Column:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from depotflow.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A hot key is divided among tasks, but not into parts of fewer rows than this.
@@ -68,10 +70,14 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows' estimated size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -91,17 +97,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     true size of the rows, so that it broadcasts them if and only if they are small.
     """
-    spark = rows.sparkSession
-    folder = run_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Steps().store(rows)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, with an aggregate of the rows that is taken while they are written."""
-    tally = Observation()
-    stored = materialize(rows.observe(tally, measure.alias("measure")))
-    return stored, tally.get["measure"]
+    return Steps().store_measuring(rows, measure)
+
+
+class Steps:
+    """Intermediate results that are removed again when the `with` block ends.
+
+    Whatever leaves the block must be written with `materialize`, so that it does not read them.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new folder under the shared one and read them back."""
+        spark = rows.sparkSession
+        folder = run_folder(spark, "step")
+        rows.write.parquet(folder)
+        stored = spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def store_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """`store`, with an aggregate of the rows that is taken while they are written."""
+        tally = Observation()
+        stored = self.store(rows.observe(tally, measure.alias("measure")))
+        return stored, tally.get["measure"]
+
+    def drop(self, *superseded: DataFrame) -> None:
+        """Remove results early. Rows that were not stored here are left alone."""
+        for rows in superseded:
+            if folder := self._folders.pop(rows, None):
+                Location(rows.sparkSession, folder).discard()
 
 
 @contextmanager
