@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
 MIN_SLICE_ROWS = 2000
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # These are fixed when the session starts.
 START_SETTINGS = {
     "spark.app.name": "depotflow",
@@ -124,7 +126,9 @@ class Steps:
         """Write rows to a new folder under the shared one and read them back."""
         spark = rows.sparkSession
         folder = run_folder(spark, "step")
-        rows.write.parquet(folder)
+        # Nothing reads this write's shuffles again, so their files need not wait for the collector.
+        with _defaulting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+            rows.write.parquet(folder)
         stored = spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
         return stored
@@ -150,3 +154,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _defaulting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has one of its own."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
