@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.llm.columns import in_fold
+from depotflow.llm.lm_scoring import score_texts
+from depotflow.llm.minhash import Likeness
 from depotflow.llm.mixing import cycling_weights, plan_mix
+from depotflow.llm.near_duplicates import near_duplicate_components
 from depotflow.llm.packing import cut_pieces, pack_pieces
+from depotflow.llm.quality_classifier import fit_classifier, score_quality
 from depotflow.llm.quality_rules import judge_quality
+from depotflow.llm.substring_dedup import remove_repeated_passages
 from depotflow.session import estimated_bytes
 from depotflow.sources.inputs import input_path
 
 # The sources, in the order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# A document counts as good from this score of the classifier on.
+GOOD_SCORE = 0.3
+
 # Spark makes no input split smaller than this.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -46,3 +55,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good", "votes")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models of the corpus, of which a seventh is held out."""
+    held_out = in_fold(2, 7).alias("held_out")
+    scored = score_texts(read_documents(spark, data_dir), training=~held_out)
+    return scored.select("doc_id", held_out, *scored.drop("doc_id").columns)
+
+
+def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality as learned from the table `labels`, of which a fifth is held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5).alias("held_out")
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality as label")
+    scored = score_quality(docs, fit_classifier(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, "n_passages", "key_passage")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share 80 % of their word pairs."""
+    return near_duplicate_components(read_documents(spark, data_dir), Likeness(shingle_words=2))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that an earlier one has."""
+    return remove_repeated_passages(read_documents(spark, data_dir))

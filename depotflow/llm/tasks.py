@@ -18,10 +18,12 @@ CHUNK_BYTES = 256 * 1024
 Derived = tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part has about `CHUNK_BYTES` in its `text`."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], texts: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part has about `CHUNK_BYTES` in its text columns."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in texts)
         starts = run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)
         for start, n_rows in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, n_rows)
@@ -39,7 +41,7 @@ def derive(
     names, arrow_schema = carried.names, to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, consumed):
             origins, added = compute(chunk)
             arrays = [*(chunk[name].take(origins) for name in names), *added]
             yield pa.record_batch(arrays, names=arrow_schema.names).cast(arrow_schema)
