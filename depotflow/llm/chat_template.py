@@ -57,7 +57,7 @@ class ChatTemplate:
             rendering = self._render(turns, escaped)
             if self._gives_back(rendering.text, turns):
                 return rendering
-        raise GrammarError("the template's markers overlap, so that escaping cannot tell them apart")
+        raise GrammarError("the template is ambiguous: no escaping gives the turns back")
 
     def parse(self, text: str) -> list[Turn]:
         """The turns of a formatted conversation. Raises `GrammarError` for any other text."""
@@ -135,4 +135,5 @@ class ChatTemplate:
     def _within_markers(self, pattern: str) -> re.Pattern:
         """`pattern` after a marker's first character, and before any backslashes and its rest."""
         halves = ((re.escape(marker[0]), re.escape(marker[1:])) for marker in self._markers)
-        return re.compile("|".join(rf"(?<={first}){pattern}(?=\\*{rest})" for first, rest in halves))
+        places = (rf"(?<={first}){pattern}(?=\\*{rest})" for first, rest in halves)
+        return re.compile("|".join(places))

@@ -31,7 +31,7 @@ def components_of(links: DataFrame, steps: Steps, task_links: int = TASK_LINKS)
 
 
 def least_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to n - 1 and links from `one` to `other`, the least node that each reaches."""
+    """For the nodes 0 to n - 1 and links from `one` to `other`, the least that each reaches."""
     roots = np.arange(n_nodes)
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))

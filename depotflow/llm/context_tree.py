@@ -44,7 +44,7 @@ def byte_grams(text: Ragged, depth: int) -> Ragged:
 
 
 def weigh_grams(counts: DataFrame, depth: int) -> DataFrame:
-    """For stored counts of `byte_grams`: `term`, `n_all`, and the byte's log10 chance as `score`."""
+    """For stored counts of `byte_grams`: `term`, `n_all`, and the log10 chance as `score`."""
     n_groups = counts.count() // _GRAMS_PER_GROUP + 1
     nearest_bytes = F.shiftright("term", 8 * (depth + 1 - _TOP_LEVELS))
     group = F.pmod(F.xxhash64(nearest_bytes), F.lit(n_groups))
@@ -86,7 +86,9 @@ class _Level:
     parents: np.ndarray
 
 
-def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
+def _decisions(
+    grams: pa.Table, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
     """For each bit of the byte: an order of the grams, their bits, and the levels below the top."""
     terms, n_train = grams["term"].to_numpy(), grams["n_train"].to_numpy()
     for n_decided in range(8):

@@ -40,7 +40,8 @@ def score_texts(
     with Steps() as steps:
         model = steps.store(weigh_grams(steps.store(count_terms(texts, grams)), depth))
         words = steps.store(count_terms(texts, _word_tokens))
-        n_train, n_distinct = words.selectExpr("nvl(sum(n_train), 0)", "count_if(n_train > 0)").head()
+        totals = words.selectExpr("nvl(sum(n_train), 0)", "count_if(n_train > 0)")
+        n_train, n_distinct = totals.first()
         baseline = words.select(
             "term",
             "n_all",

@@ -34,7 +34,7 @@ _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
 _PHRASE_WORDS = 4
 
-# A word equals the one before, occurs again in its passage, or opens a phrase that the text repeats.
+# A word equals the one before, occurs again in its passage, or opens a repeated phrase.
 _KINDS_OF_REPETITION = 3
 
 N_FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + _KINDS_OF_REPETITION + 1

@@ -22,7 +22,7 @@ from depotflow.llm.arrays import (
     text_bytes,
     window_minima,
 )
-from depotflow.llm.spans import DOCUMENT, SPAN, excerpts, in_several_documents
+from depotflow.llm.spans import DOCUMENT, PLACE, SPAN, excerpts, in_several_documents
 from depotflow.llm.tasks import Derived, derive
 from depotflow.session import Steps, materialize
 
@@ -56,7 +56,7 @@ def repeated_runs(texts: DataFrame, n_words: int) -> DataFrame:
         return windows.owners, [starts + shift, ends + shift, windows.values]
 
     with Steps() as steps:
-        runs = steps.store(derive(texts, list_runs, "start int, end int, anchor long, content long"))
+        runs = steps.store(derive(texts, list_runs, f"{PLACE}, anchor long, content long"))
         varies = (F.min("content") != F.max("content")).alias("varies")
         suspects = steps.store(in_several_documents(runs, "anchor", steps, varies))
         steps.drop(runs)
@@ -65,7 +65,7 @@ def repeated_runs(texts: DataFrame, n_words: int) -> DataFrame:
         copies = steps.store(copies.select(*SPAN))
         originals = excerpts(texts, steps.store(varied.select(*SPAN).subtract(copies)))
         originals = originals.selectExpr(*DOCUMENT, "start as shift", "text")
-        windows = derive(originals, list_windows, "start int, end int, content long").drop("shift")
+        windows = derive(originals, list_windows, f"{PLACE}, content long").drop("shift")
         partial = in_several_documents(steps.store(windows), "content", steps).where("is_later")
         uniform = suspects.where("is_later and not varies")
         return materialize(copies.union(uniform.select(*SPAN)).union(partial.select(*SPAN)))

@@ -11,6 +11,7 @@ from depotflow.session import Steps
 # The `version`, a hash of the text, tells apart documents that have the same id.
 DOCUMENT = ["seniority", "version"]
 SPAN = [*DOCUMENT, "start", "end"]
+PLACE = "start int, end int"
 
 
 def document_columns() -> list[Column]:

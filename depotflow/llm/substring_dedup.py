@@ -21,7 +21,14 @@ from depotflow.llm.columns import whole_row
 from depotflow.llm.minhash import Banding, Likeness, collisions
 from depotflow.llm.repeated_runs import repeated_runs
 from depotflow.llm.sieve import sift
-from depotflow.llm.spans import DOCUMENT, SPAN, document_columns, excerpts, in_several_documents
+from depotflow.llm.spans import (
+    DOCUMENT,
+    PLACE,
+    SPAN,
+    document_columns,
+    excerpts,
+    in_several_documents,
+)
 from depotflow.llm.tasks import Derived, derive
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.session import Steps, materialize
@@ -86,7 +93,7 @@ def repeated_paragraphs(
         return _signed_paragraphs(text_bytes(chunk["text"]), min_words, likeness, banding)
 
     with Steps() as steps:
-        signed = steps.store(derive(texts, sign, "start int, end int, key binary, signature binary"))
+        signed = steps.store(derive(texts, sign, f"{PLACE}, key binary, signature binary"))
         distinct = signed.groupBy("key", "signature").agg(F.min(F.struct(*SPAN)).alias("first"))
         distinct = steps.store(distinct)
         members = steps.store(collisions(distinct.select("key", "signature"), banding, steps))
@@ -99,7 +106,10 @@ def repeated_paragraphs(
         return materialize(repeats.select(*SPAN))
 
 
-def _signed_paragraphs(text: Ragged, min_words: int, likeness: Likeness, banding: Banding) -> Derived:
+def _signed_paragraphs(
+    text: Ragged, min_words: int, likeness: Likeness, banding: Banding
+) -> Derived:
+    """Each paragraph's place, a key that stands for its set of shingles, and their signature."""
     words = find_words(text)
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(text.values == ord("\n")))
     edges = np.union1d(after_breaks, words.hashes.offsets)

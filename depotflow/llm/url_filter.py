@@ -58,7 +58,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         )
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, keep_unlisted: bool = True) -> DataFrame:
+def judge_captures(
+    captures: DataFrame, entries: DataFrame, keep_unlisted: bool = True
+) -> DataFrame:
     """Add to rows with `url` and `fetched_at` the interval that decides them, and `kept`.
 
     Of the intervals that hold at the time, the one with the longest host decides, then the one with
@@ -108,9 +110,8 @@ def _listed_patterns(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _as_of_join(probes: DataFrame, intervals: DataFrame, steps: Steps) -> DataFrame:
     """Each visit with its pattern's first interval to end after its time, if that has begun."""
-    ends = intervals.selectExpr(
-        "pattern", f"nvl(valid_to, {_NEVER}) as time", "struct(action, valid_from, valid_to) as span"
-    )
+    span = "struct(action, valid_from, valid_to) as span"
+    ends = intervals.selectExpr("pattern", f"nvl(valid_to, {_NEVER}) as time", span)
     # An end has no visit, so it sorts before the visits at the same time and does not cover them.
     timeline = steps.store(probes.unionByName(ends, allowMissingColumns=True))
     sliced = SlicedWindow(timeline.select("pattern", "time", "visit", "span"), ["pattern"])

@@ -29,7 +29,8 @@ ROWS = [
     *((5, n, ("user", "assistant")[n % 2], f"<s>{n}") for n in range(3000)),
 ]
 
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[/ROLE]", "[", "<", "\\", "/s>", "INST]", "a", "\n"]
+MARKERS = ["<s>", "</s>", "[INST]", "[/INST]", "[/ROLE]"]
+FRAGMENTS = [*MARKERS, "[", "<", "\\", "/s>", "INST]", "a", "\n"]
 CONTENTS = st.lists(st.sampled_from(FRAGMENTS), max_size=7).map("".join)
 ROLES = st.sampled_from(["user", "assistant", "system"]) | CONTENTS
 
@@ -52,7 +53,7 @@ def test_any_turns_come_back_and_hold_no_marker(turns):
     assert TEMPLATE.parse(text) == turns
     for (start, end), turn in zip(spans, turns):
         assert TEMPLATE.unescape(text[start:end]) == turn.text
-        assert not any(marker in text[start:end] for marker in FRAGMENTS[:5])
+        assert not any(marker in text[start:end] for marker in MARKERS)
 
 
 def test_only_conflicting_turns_are_escaped():

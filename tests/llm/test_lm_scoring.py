@@ -54,7 +54,8 @@ def tree_scores(training, texts, depth):
 @pytest.mark.parametrize(("depth", "broadcast_terms"), [(2, 0), (4, 40), (6, 10**6)])
 def test_scores_equal_the_definition_however_little_is_broadcast(spark, depth, broadcast_terms):
     texts = [*(prose(n, 12) for n in range(6)), "", "abababababab", None, "Q\x00\U0001f600", "abab"]
-    scored = score_texts(table(spark, enumerate(texts)), F.col("doc_id") < 8, depth, broadcast_terms)
+    docs = table(spark, enumerate(texts))
+    scored = score_texts(docs, F.col("doc_id") < 8, depth, broadcast_terms)
     found = [row.score for row in scored.orderBy("doc_id").collect()]
     assert found == pytest.approx(tree_scores(texts[:8], texts, depth), rel=1e-9)
 

@@ -91,12 +91,14 @@ def test_a_large_bucket_is_settled_in_blocks_even_without_proposed_pairs(spark,
 
 @pytest.mark.parametrize("task_links", [40, 10_000])
 def test_components_do_not_depend_on_what_fits_into_a_task(spark, task_links):
-    pairs = [(n, n + 1) for n in range(200) if n % 50 != 49] + [(1000, n) for n in range(1001, 1049)]
+    chains = [(n, n + 1) for n in range(200) if n % 50 != 49]
+    pairs = chains + [(1000, n) for n in range(1001, 1049)]
     links = table(spark, [(b"%d" % a, b"%d" % b) for a, b in pairs], "src binary, dst binary")
     with Steps() as steps:
         found = components_of(links, steps, task_links).collect()
     assert len(found) == 249
-    assert len({(int(key) // 50, name) for key, name in found}) == len(dict(map(reversed, found))) == 5
+    assert len({name for _, name in found}) == 5
+    assert len({(int(key) // 50, name) for key, name in found}) == 5
 
 
 def test_the_depth_adapts_to_the_region():

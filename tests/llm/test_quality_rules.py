@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.llm.columns import whole_text
 from depotflow.llm.quality_rules import (
@@ -90,7 +91,7 @@ def test_a_clean_corpus_is_kept_whole(spark):
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).where("not base_failed")
     labelled = judged.join(read_table(spark, sample_dir, "labels"), "doc_id")
-    shares = dict(labelled.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    shares = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert shares[1] > 0.98 and shares[0] < 0.15
 
 

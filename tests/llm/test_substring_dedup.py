@@ -52,9 +52,10 @@ def test_patchwork_texts_lose_what_brute_force_removes(spark, as_if_large):
         start = draw.randrange(380)
         borrowed = " ".join(stock[start : start + draw.randint(8, 40)])
         reworded = edited(prose(2, 120), draw.random(), draw.randint(1, 3))
-        return draw.choice([borrowed, reworded, prose(draw.random(), 9), "la " * draw.randint(8, 30)])
+        fresh, chant = prose(draw.random(), 9), "la " * draw.randint(8, 30)
+        return draw.choice([borrowed, reworded, fresh, chant]) + draw.choice([" ", "\n", " \n\n"])
 
-    texts = ["".join(patch() + draw.choice([" ", "\n", " \n\n"]) for _ in range(4)) for _ in range(90)]
+    texts = ["".join(patch() for _ in range(4)) for _ in range(90)]
     rows = [*enumerate(texts + texts[:5]), (None, texts[7]), *odd_documents()]
     docs = with_clashing_columns(table(spark, rows))
     found = remove_repeated_passages(docs, min_words=12).collect()
@@ -62,17 +63,18 @@ def test_patchwork_texts_lose_what_brute_force_removes(spark, as_if_large):
     for row in found:
         if row.doc_id in range(90):
             gone = {at for start, end in row.removed_spans for at in range(start, end)}
-            assert row.text == "".join(c for at, c in enumerate(texts[row.doc_id]) if at not in gone)
+            left = (char for at, char in enumerate(texts[row.doc_id]) if at not in gone)
+            assert row.text == "".join(left)
             assert row.n_chars_removed == len(gone)
 
 
 def test_each_kind_of_repeat_goes_from_the_later_document_only(spark):
     passage, paragraph, short = prose(1, 50), prose(2, 95), prose(3, 49)
-    reworded = " ".join(word if at != 47 else "changed" for at, word in enumerate(paragraph.split()))
+    reworded = " ".join([*paragraph.split()[:47], "changed", *paragraph.split()[48:]])
     refrain = f"{prose(4, 60)}\n{prose(4, 60)}"
     before_and_after = {
         1: (f"{passage}\n{paragraph}\n{short}",) * 2,
-        2: (f"Intro {passage} outro.", "Intro outro."),
+        2: (f"{prose(5, 30)} intro {passage} outro.", f"{prose(5, 30)} intro outro."),
         3: (f"Title\n{reworded}\nEnd", "Title\nEnd"),
         4: (f"Near miss {short} here",) * 2,
         5: ("Wrapped " + passage.replace(" ", "\n", 30) + "\nnext line", "Wrapped\nnext line"),

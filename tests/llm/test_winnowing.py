@@ -30,8 +30,8 @@ def test_fingerprints_equal_the_definition(spark):
 
 
 def test_every_shared_passage_of_fifty_code_points_is_located(spark):
-    shared = [prose(1000 + n, 30)[:50] for n in range(100)]
-    pairs = [(prose(n, n) + part + "!", "é" * n + part + prose(-n, 9)) for n, part in enumerate(shared)]
+    shared = [(n, prose(1000 + n, 30)[:50]) for n in range(100)]
+    pairs = [(prose(n, n) + part + "!", "é" * n + part + prose(-n, 9)) for n, part in shared]
     found = matches(winnow(F.col("one")), winnow(F.col("other")))
     for one, other, places in table(spark, pairs, PAIRS).select("*", found).collect():
         assert places
