@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.plans.centers import queries as centers
+from depotflow.plans.databases import queries as databases
 from depotflow.plans.items import queries as items
 from depotflow.plans.landing import queries as landing
 from depotflow.plans.mart import queries as mart
@@ -31,5 +32,5 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 
 QUERIES: dict[str, Query] = public_functions(
-    topic, landing, mart, items, quality, centers, streaming
+    topic, landing, mart, databases, items, quality, centers, streaming
 )

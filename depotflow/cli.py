@@ -9,24 +9,25 @@ from typing import Any, Literal, get_args, get_origin
 
 import depotflow
 from depotflow.catalog import public_functions
-from depotflow.commands import layers, mart, streams, tables, topic
-from depotflow.session import build_session
+from depotflow.commands import databases, layers, mart, streams, tables, topic
+from depotflow.session import build_session, clearing_up
 
 # The options that several commands share. A command's description explains its others.
 _MEANINGS = {
-    "data": "folder of the input tables",
+    "data": "folder of the input tables, or jdbc: address of their database",
     "topic": "kafka://HOST:PORT/NAME, or a folder",
     "target": "folder to write to",
     "checkpoint": "folder in which the stream records its progress",
     "group": "consumer group on the broker",
     "interval": "time between batches, or 'once' to work off what is there and end",
     "batch_limit": "most messages in a batch, or 0 for no limit",
+    "segment_messages": "most messages in a file, if this starts a topic in a folder",
     "entry": "source tag of the log rows",
     "now": "ISO time in UTC, if not the present",
     "since": "ISO time in UTC",
     "run_at": "ISO time in UTC that names the run",
     "layers": "folder that holds stage and current",
-    "layer": "folder of one layer, such as LAYERS/stage",
+    "layer": "folder of one layer, such as LAYERS/stage, or of the enriched log",
     "mart": "folder of the export mart",
     "report": "jdbc: address of the reporting database, or a folder",
 }
@@ -37,14 +38,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(depotflow.__name__).setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    with clearing_up():
+        options.pop("command")(build_session(), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="depotflow", description=depotflow.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in public_functions(topic, streams, layers, mart, tables).items():
+    for name, function in public_functions(topic, streams, layers, mart, databases, tables).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             _dashed(name),

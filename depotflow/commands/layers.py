@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 from depotflow.functions.times import utc_now
 from depotflow.operators.lookups import DEFAULT_ENTRY
-from depotflow.plans.landing import upkeep
-from depotflow.plans.landing.enriched_log import backfill_enriched_log, open_enriched_log
+from depotflow.plans.landing import enriched_log, upkeep
 from depotflow.plans.landing.layers import Layer, Layers, backfill_current
 from depotflow.plans.landing.uploads import land_folder
 from depotflow.sources.csv_files import write_layer_export
 from depotflow.sources.inputs import read_input, stream_input
+from depotflow.sources.keyed_tables import open_table
 from depotflow.streaming.buffer import LandingBuffer
 from depotflow.streaming.runner import DEFAULT_INTERVAL, StreamRun
 
@@ -34,22 +34,56 @@ def land_buffered(
     LandingBuffer(Layers(spark, layers)).land_stream(lines, StreamRun.under(layers, interval))
 
 
+def watch_uploads(
+    spark: SparkSession, uploads: str, layers: str, interval: str = DEFAULT_INTERVAL
+) -> None:
+    """Stream the CSV files that appear in `uploads` through the buffer, with a receipt for each.
+
+    This keeps its own record of the files, so use either it or `land` for one folder.
+    """
+    run = StreamRun(f"{layers}/uploads_checkpoint", interval)
+    LandingBuffer(Layers(spark, layers)).land_folder(uploads, run)
+
+
 def backfill_layer(spark: SparkSession, layers: str) -> None:
     """Copy into current the rows that only stage holds."""
     backfill_current(Layers(spark, layers))
 
 
-def backfill_log(spark: SparkSession, data: str, log: str, entry: str = DEFAULT_ENTRY) -> None:
-    """Fill the enriched log with the whole history of the source log, bypassing the topic."""
+def backfill_log(
+    spark: SparkSession,
+    data: str,
+    log: str,
+    entry: str = DEFAULT_ENTRY,
+    load_id: str = enriched_log.DEFAULT_LOAD_ID,
+) -> None:
+    """Fill the enriched log with the whole history of the source log, bypassing the topic.
+
+    A repeat adds nothing. A backfill from other data needs a `load_id` of its own.
+    """
     source, names = read_input(spark, data, "state_log"), read_input(spark, data, "warehouse_names")
-    backfill_enriched_log(source, names, open_enriched_log(spark, log), entry)
+    target = enriched_log.open_enriched_log(spark, log)
+    enriched_log.backfill_enriched_log(source, names, target, entry, load_id)
 
 
 def sweep(
     spark: SparkSession, layer: str, now: datetime | None = None, days: int = upkeep.RETENTION_DAYS
 ) -> None:
     """Remove from one layer the rows whose days of retention have passed."""
-    upkeep.sweep(Layer(spark, layer), now or utc_now(), days)
+    upkeep.sweep(open_table(spark, layer), now or utc_now(), days)
+
+
+def keep_up(
+    spark: SparkSession,
+    layers: str,
+    log: str | None = None,
+    now: datetime | None = None,
+    days: int = upkeep.RETENTION_DAYS,
+) -> None:
+    """Sweep and compact stage and current, and the enriched `log` if it is named."""
+    both = Layers(spark, layers)
+    logs = [open_table(spark, log)] if log else []
+    upkeep.keep_up([both.stage, both.current, *logs], now or utc_now(), days)
 
 
 def export_csv(spark: SparkSession, layer: str, target: str) -> None:

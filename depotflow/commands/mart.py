@@ -1,7 +1,7 @@
 """Commands on the export mart, the reporting table and the quality table.
 
 A `report` is a folder, or a JDBC address together with the name of a `table`. The database's login
-comes from the session's settings; see `reporting.open_report`.
+comes from the session's settings; see `relational.open_relational`.
 """
 
 from datetime import datetime, timedelta
@@ -15,6 +15,7 @@ from depotflow.plans.mart.loading import open_mart
 from depotflow.plans.mart.reporting import DEFAULT_TABLE, open_report
 from depotflow.plans.quality.metrics import create_quality_table, open_quality_table
 from depotflow.sources.inputs import read_input
+from depotflow.sources.keyed_tables import open_table
 
 
 def adopt_mart(spark: SparkSession, mart: str, files: str) -> None:
@@ -95,12 +96,17 @@ def daily_run(
     records: str,
     table: str = DEFAULT_TABLE,
     lease_hours: int = LEASE_HOURS,
+    current: str | None = None,
+    log: str | None = None,
 ) -> None:
     """Load the mart, export it, renew the quality table and sweep stage.
 
+    If the layer `current` or the enriched `log` is named, it is swept too, and all are compacted.
+
     The folder `records` keeps the finished tasks: given the same time, the run goes on from there.
     It refuses to start beside a run that began within the lease; after killing one, pass 0.
     """
+    others = [open_table(spark, path) for path in (current, log) if path]
     DailyRun(
         run_at=run_at,
         reports=read_input(spark, data, "center_daily"),
@@ -110,4 +116,5 @@ def daily_run(
         stage=Layer(spark, stage),
         folder=records,
         lease=timedelta(hours=lease_hours),
+        kept_up=[Layer(spark, stage), *others] if others else [],
     ).execute()

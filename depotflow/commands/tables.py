@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from depotflow.catalog import QUERIES
 from depotflow.functions.times import utc_now
-from depotflow.sources.keyed_tables import open_table
+from depotflow.sources.csv_files import write_result
+from depotflow.sources.keyed_tables import open_table, query_tables
 from depotflow.sources.tables import Days
 
 _ROWS_SHOWN = 20
@@ -36,6 +37,20 @@ def show(spark: SparkSession, table: str, rows: int = _ROWS_SHOWN) -> None:
     open_table(spark, table).read().show(rows, truncate=False)
 
 
+def sql(
+    spark: SparkSession, text: str, tables: str, csv: str | None = None, rows: int = _ROWS_SHOWN
+) -> None:
+    """Run the SQL `text` over stored tables; write it to the new folder `csv`, or show some rows.
+
+    `tables` names them as NAME=PATH,NAME=PATH. Only the rows that are valid now are seen.
+    """
+    result = query_tables(spark, text, dict(pair.split("=", 1) for pair in tables.split(",")))
+    if csv:
+        write_result(result, csv)
+    else:
+        result.show(rows, truncate=False)
+
+
 def compact(spark: SparkSession, table: str, last_days: int | None = None) -> None:
     """Rewrite a table's many small loads as few sorted files.
 

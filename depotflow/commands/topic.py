@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 
 from depotflow.operators.lookups import DEFAULT_ENTRY
 from depotflow.operators.messages import QUARANTINE, as_text
-from depotflow.plans.landing.enriched_log import open_enriched_log
+from depotflow.plans.landing.enriched_log import ENRICHED_LOG, LOG_TABLE, open_enriched_log
 from depotflow.plans.topic import publishing
 from depotflow.schemas import PRODUCT_VOLUMES
 from depotflow.sources.inputs import read_input
+from depotflow.sources.relational import open_relational
 from depotflow.sources.tables import Table
-from depotflow.sources.topics import Start, open_topic
+from depotflow.sources.topics import SEGMENT_MESSAGES, Start, open_topic
 from depotflow.streaming import activity, consumers
 from depotflow.streaming import ingest as ingestion
 from depotflow.streaming.runner import DEFAULT_INTERVAL, StreamRun
@@ -25,22 +26,26 @@ def publish_recent(
     now: datetime | None = None,
     window_minutes: int = publishing.RECENT_MINUTES,
     limit: int = publishing.RECENT_LIMIT,
+    segment_messages: int = SEGMENT_MESSAGES,
 ) -> None:
     """Publish the partner centres' newest state changes of the last minutes."""
     publishing.publish_recent_states(
         read_input(spark, data, "state_log"),
         read_input(spark, data, "warehouses"),
-        open_topic(spark, topic),
+        open_topic(spark, topic, segment_messages=segment_messages),
         now,
         timedelta(minutes=window_minutes),
         limit,
     )
 
 
-def publish_backlog(spark: SparkSession, data: str, topic: str) -> None:
+def publish_backlog(
+    spark: SparkSession, data: str, topic: str, segment_messages: int = SEGMENT_MESSAGES
+) -> None:
     """Publish the partner centres' whole history, to fill a new topic."""
     log, warehouses = read_input(spark, data, "state_log"), read_input(spark, data, "warehouses")
-    publishing.publish_all_states(log, warehouses, open_topic(spark, topic))
+    opened = open_topic(spark, topic, segment_messages=segment_messages)
+    publishing.publish_all_states(log, warehouses, opened)
 
 
 def publish_staff(
@@ -78,14 +83,21 @@ def ingest(
     batch_limit: int = ingestion.DEFAULT_BATCH_LIMIT,
     interval: str = DEFAULT_INTERVAL,
     entry: str = DEFAULT_ENTRY,
+    database: str | None = None,
+    table: str = LOG_TABLE,
 ) -> None:
     """Stream messages into `target`/log with their warehouse's name and the tag `entry`.
 
-    Bad messages go to `target`/quarantine. A batch limit of 0 takes all that is there.
+    Bad messages go to `target`/quarantine. A batch limit of 0 takes all that is there. Given the
+    jdbc: address of a `database`, the log is its `table` instead.
     """
+    if database:
+        log = open_relational(spark, database, table, ENRICHED_LOG)
+    else:
+        log = open_enriched_log(spark, f"{target}/log")
     ingestion.ingest(
         open_topic(spark, topic),
-        open_enriched_log(spark, f"{target}/log"),
+        log,
         Table(spark, f"{target}/quarantine", QUARANTINE),
         StreamRun.under(target, interval),
         ingestion.add_names(partial(read_input, spark, data, "warehouse_names"), entry),

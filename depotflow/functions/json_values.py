@@ -1,11 +1,17 @@
 """Strict reading of JSON objects and arrays, field by field.
 
-Fields are read as variants, which keep their JSON type. So a field of the wrong type can be told
-from an absent one and does not disturb its neighbours.
+Every field is read as text, which cannot fail, so a field of the wrong type or size never disturbs
+its neighbours. To keep `"5"` apart from `5`, each string of the input first gets a leading mark. A
+field is thus null if it is absent or JSON null, its marked content if it is a string, and otherwise
+its JSON text.
 
 `from_json` ignores whatever follows the first value of a text, and reports the errors that it reads
-past only for an object. So a text is parsed inside an envelope, `{SEAL: [TEXT, {SEAL: 1}]}`. Only a
-text that is exactly one value leaves the inner seal in second place, with no error reported.
+past only for an object. So a text is parsed inside an envelope, `{SEAL: [TEXT, {SEAL: HASH}]}`.
+Only a text that is exactly one value leaves the inner seal in second place with no error reported,
+and no text can bring a seal of its own, since it would have to contain its own hash.
+
+Two limits of Spark's parser cannot be lifted. A text counts as no JSON if a name in it exceeds
+50,000 characters, or if a field that is asked for nests more than 1,000 deep.
 """
 
 from collections.abc import Sequence
@@ -15,12 +21,20 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.text import parse_integer
 
-_SEAL = "_depotflow_seal"
+_SEAL = "seal"
+_MARK = "_"
+
+# A string with its opening quote as group 1. The possessive quantifiers keep the match linear.
+_STRING = r'(")((?:[^"\\]++|\\.)*+"?)'
+_STRING_IN_ANY_QUOTES = r"""(["'])((?:(?!\1)[^\\]|\\.)*+\1?)"""
+
+_WITHOUT_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 
 def parse_object(text: Column, fields: Sequence[str], single_quotes: bool = False) -> Column:
-    """A struct of the named fields as variants; null unless the text is one strict JSON object."""
-    return _parse_sealed(text, fields, is_array=False, single_quotes=single_quotes)
+    """A struct of the named fields; null unless the text is one strict JSON object."""
+    parsed = _parse_sealed(text, _struct_of(fields, _MARK), False, single_quotes)
+    return parsed.cast(_struct_of(fields))
 
 
 def parse_object_array(text: Column, fields: Sequence[str]) -> Column:
@@ -28,40 +42,90 @@ def parse_object_array(text: Column, fields: Sequence[str]) -> Column:
 
     An element that is JSON null stays null. Any other element that is no object nulls the result.
     """
-    return _parse_sealed(text, fields, is_array=True, single_quotes=False)
+    parsed = _parse_sealed(text, _struct_of(fields, _MARK), is_array=True)
+    return parsed.cast(f"array<{_struct_of(fields)}>")
+
+
+def object_members(text: Column) -> Column:
+    """The `name` and `value` of every field; null unless the text is one strict JSON object.
+
+    A repeated name comes once, with its last value.
+    """
+
+    def placed(entry: Column, place: Column) -> Column:
+        name = text_value(entry["key"]).alias("name")
+        return F.struct(name, place.alias("place"), entry["value"].alias("value"))
+
+    def last_of_each(ordered: Column) -> Column:
+        def is_last(member: Column, place: Column) -> Column:
+            return ~member["name"].eqNullSafe(F.get(ordered, place + 1)["name"])
+
+        return F.filter(ordered, is_last)
+
+    entries = F.map_entries(_parse_sealed(text, "map<string, string>", is_array=False))
+    return F.transform(F.array(F.sort_array(F.transform(entries, placed))), last_of_each)[0]
 
 
 def is_given(value: Column) -> Column:
     """Whether a field is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return value.isNotNull()
+
+
+def type_name(value: Column) -> Column:
+    """'null', 'string', 'boolean', 'array', 'object' or 'number'."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("number")
+    )
 
 
 def integer_value(value: Column, data_type: str = "bigint") -> Column:
     """An unquoted JSON integer that fits the type, else null. `1.0` and `1e2` are no integers."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    return parse_integer(value, data_type)
 
 
 def quoted_or_bare_integer(value: Column, data_type: str = "bigint") -> Column:
     """A JSON integer, or a JSON string that spells one, if it fits the type; else null."""
-    return F.coalesce(integer_value(value, data_type), parse_integer(text_value(value), data_type))
+    return parse_integer(F.coalesce(text_value(value), value), data_type)
 
 
 def text_value(value: Column) -> Column:
     """A JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+
+
+def object_text(parsed: Column, fields: Sequence[str]) -> Column:
+    """The given fields of a parsed object, written as JSON again."""
+
+    def member(name: str) -> Column:
+        quoted = F.btrim(F.to_json(F.array(text_value(parsed[name]))), F.lit("[]"))
+        value = F.when(parsed[name].startswith(_MARK), quoted).otherwise(parsed[name])
+        return F.concat(F.lit(f'"{name}":'), value)
+
+    return F.concat(F.lit("{"), F.concat_ws(",", *map(member, fields)), F.lit("}"))
+
+
+def _struct_of(fields: Sequence[str], mark: str = "") -> str:
+    return f"struct<{''.join(f'{mark}{name}: string, ' for name in fields)}{_SEAL}: string>"
 
 
 def _parse_sealed(
-    text: Column, fields: Sequence[str], is_array: bool, single_quotes: bool
+    text: Column, value_type: str, is_array: bool, single_quotes: bool = False
 ) -> Column:
-    value_type = f"struct<{', '.join(f'{name}: variant' for name in (*fields, _SEAL))}>"
-    seal = f'{{"{_SEAL}":1}}'
+    seal = f'{{"{_SEAL}":"%s"}}'
     if is_array:
         value_type, seal = f"array<{value_type}>", f"[{seal}]"
+    strings = _STRING_IN_ANY_QUOTES if single_quotes else _STRING
+    marked, own_hash = F.regexp_replace(text, strings, f"$1{_MARK}$2"), F.sha2(text, 256)
     envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        F.format_string(f'{{"{_SEAL}":[%s,{seal}]}}', marked, own_hash),
         f"{_SEAL} array<{value_type}>, error string",
         {
+            **_WITHOUT_LIMITS,
             "allowSingleQuotes": str(single_quotes),
             "allowNonNumericNumbers": "false",
             "columnNameOfCorruptRecord": "error",
@@ -71,7 +135,7 @@ def _parse_sealed(
     def is_intact(parsed: Column) -> Column:
         second = F.get(parsed[_SEAL], 1)
         found = (F.get(second, 0) if is_array else second)[_SEAL]
-        return parsed["error"].isNull() & found.isNotNull()
+        return parsed["error"].isNull() & (found == own_hash)
 
     # As an array element the envelope is parsed once, however often the test looks at it.
     return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)[_SEAL], 0)

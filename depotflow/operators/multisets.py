@@ -1,6 +1,6 @@
 """Tables compared as multisets, in which every copy of a row counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.session import shuffle_tasks
@@ -8,6 +8,10 @@ from depotflow.session import shuffle_tasks
 COPIES_PER_CHUNK = 1000
 
 
+class RowsDiffer(RuntimeError):
+    """Two tables that should hold the same rows don't."""
+
+
 def count_copies(**sides: DataFrame) -> DataFrame:
     """One row per distinct row of any side, with its number of copies in each, by the side's name.
 
@@ -36,17 +40,25 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     )
 
 
+def checksum(rows: DataFrame) -> int:
+    """A number that is the same for the same rows in any order."""
+    return int(rows.agg(F.sum(_row_hash(rows.columns))).first()[0] or 0) % 2**63
+
+
 def require_same_rows(expected: DataFrame, actual: DataFrame, step: str) -> None:
     """Raise unless two tables agree in row count and in the sum of their rows' hashes.
 
     This reads both once and shuffles no rows.
     """
-    names = expected.columns
-    # The hash passes over nulls, so their places are hashed as well.
-    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names)).cast("decimal(20, 0)")
+    row_hash = _row_hash(expected.columns)
     signed = expected.select(F.lit(1).alias("n"), row_hash.alias("hash")).union(
         actual.select(F.lit(-1), -row_hash)
     )
     surplus, hash_difference = signed.agg(F.sum("n"), F.sum("hash")).first()
     if surplus or hash_difference:
-        raise RuntimeError(f"the rows differ after the {step}: their number is off by {-surplus}")
+        raise RowsDiffer(f"the rows differ after the {step}: their number is off by {-surplus}")
+
+
+def _row_hash(names: list[str]) -> Column:
+    # The hash passes over nulls, so their places are hashed as well.
+    return F.xxhash64(*names, *(F.isnull(name) for name in names)).cast("decimal(20, 0)")

@@ -45,7 +45,7 @@ def export_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def center_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each centre's complete days by how far they depart from its normal weekday."""
+    """Score every report by how far it departs from its office's normal weekday."""
     daily = read_input(spark, data_dir, "center_daily")
     return weekday_model.outlier_scores(daily, _open_day(daily), _model_table(spark))
 

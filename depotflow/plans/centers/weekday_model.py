@@ -8,10 +8,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import DAY
+from depotflow.operators.hot_keys import balanced_join
 from depotflow.schemas import QUANTITIES
 from depotflow.session import materialize, materialize_measuring
 from depotflow.sources.tables import Table
@@ -19,7 +20,9 @@ from depotflow.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 # `normal` has a value for each weekday from Monday; `spread` is the usual relative deviation.
-WEEKDAY_MODEL = "wh_id bigint, metric string, normal array<double>, spread double, mean double"
+WEEKDAY_MODEL = """
+    wh_id bigint, office_id bigint, metric string, normal array<double>, spread double, mean double
+"""
 
 OUTLIER_SCORE = 6.0
 
@@ -29,20 +32,32 @@ _PATTERN_WEIGHT = 12
 # The median absolute deviation times this estimates the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
 
-_SERIES = ["wh_id", "metric"]
+_OFFICE = ["wh_id", "office_id"]
+_SERIES = [*_OFFICE, "metric"]
 
 
 def daily_series(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """One `total` per centre, day and metric; null counts as 0."""
+    """One `total` per centre, day and metric, over all offices; null counts as 0."""
     return (
         reports.groupBy("wh_id", "dt_date")
         .agg(*(F.expr(f"nvl(sum({name}), 0) as {name}") for name in metrics))
         .unpivot(["wh_id", "dt_date"], list(metrics), "metric", "total")
+        .withColumn("office_id", F.lit(None).cast("bigint"))
+    )
+
+
+def office_series(reports: DataFrame) -> DataFrame:
+    """One `total` per centre, office, day and metric: the greatest, so repeats add nothing."""
+    return (
+        reports.groupBy(*_OFFICE, "dt_date")
+        .agg(*(F.max(name).alias(name) for name in QUANTITIES))
+        .unpivot([*_OFFICE, "dt_date"], list(QUANTITIES), "metric", "total")
+        .where("total is not null")
     )
 
 
 def fit_weekday_model(series: DataFrame) -> DataFrame:
-    """One row of `WEEKDAY_MODEL` per centre and metric."""
+    """One row of `WEEKDAY_MODEL` per centre, office and metric."""
     weekdays = materialize(_weekday_medians(series))
     pattern = (
         weekdays.where("level > 0")
@@ -70,7 +85,8 @@ def fit_weekday_model(series: DataFrame) -> DataFrame:
 
 def with_expected(series: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's columns, and the `expected` total, to the days of the centres it knows."""
-    return series.join(model, _SERIES).selectExpr("*", "normal[weekday(dt_date)] as expected")
+    known = series.join(model, ["wh_id", "metric"])
+    return known.selectExpr("*", "normal[weekday(dt_date)] as expected")
 
 
 def backtest_export_forecast(reports: DataFrame, first_day: date, model: Table) -> DataFrame:
@@ -93,22 +109,36 @@ def backtest_export_forecast(reports: DataFrame, first_day: date, model: Table)
 
 
 def outlier_scores(reports: DataFrame, open_day: date, model: Table) -> DataFrame:
-    """Score each centre's days before `open_day` by the quantity that is furthest from normal.
+    """Score every report by its quantity that is furthest from what is normal for its office.
 
-    `score` is that distance in units of the centre's usual deviation, which is taken to be no less
-    than the noise of counting. So a large centre's small slip and a small centre's single item
-    both score low. The day that is still open is left out, since it is always short.
+    `score` is that distance in units of the office's usual deviation, which is taken to be no less
+    than the noise of counting. So a large office's small slip and a small office's single item
+    both score low. A null quantity is not judged, and a report without any scores 0. `is_open_day`
+    marks the reports of the day that is not over yet, which may still be short.
     """
-    series = daily_series(reports.where(F.col("dt_date") < open_day), QUANTITIES)
-    model.replace(fit_weekday_model(series))
-    score = "abs(total - expected) / greatest(spread * expected, sqrt(expected + 1)) as score"
+    model.replace(fit_weekday_model(office_series(reports)))
+    office = F.struct(*_OFFICE).alias("office")
+    usual = F.expr("map_from_entries(collect_list((metric, (normal, spread)))) as usual")
+    offices = materialize(model.read().groupBy(office).agg(usual))
+
+    def departure(metric: str) -> Column:
+        own = F.col("usual")[metric]
+        expected = own["normal"][F.weekday("dt_date")]
+        deviation = F.greatest(own["spread"] * expected, F.sqrt(expected + 1))
+        return F.struct(
+            (F.abs(F.col(metric) - expected) / deviation).alias("score"),
+            F.when(F.isnotnull(metric), metric).alias("metric"),
+            F.col(metric).alias("observed"),
+            expected.alias("expected"),
+        )
+
     return (
-        with_expected(series, model.read())
-        .selectExpr("*", score, "total as observed")
-        .groupBy("wh_id", "dt_date")
-        .agg(F.max(F.struct("score", "metric", "observed", "expected")).alias("worst"))
-        .select("wh_id", "dt_date", "worst.*")
+        balanced_join(reports.select("*", office), offices, ["office"])
+        .withColumn("worst", F.greatest(*map(departure, QUANTITIES)))
+        .select(*_OFFICE, "dt_date", "dt_load", "worst.*")
+        .fillna({"score": 0.0})
         .withColumn("is_outlier", F.col("score") > OUTLIER_SCORE)
+        .withColumn("is_open_day", F.col("dt_date") >= open_day)
     )
 
 

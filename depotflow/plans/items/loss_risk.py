@@ -24,9 +24,6 @@ logger = logging.getLogger(__name__)
 
 HORIZON_DAYS = 7
 
-# Examples are the items in circulation at this many midnights, the last a horizon before the cut.
-_TRAINING_MIDNIGHTS = 7
-
 # Idle times are classed by powers of two, up to 2**8 hours and more.
 _LONGEST_IDLE_CLASS = 8
 
@@ -44,10 +41,15 @@ class LossModel:
             "state_id string, idle_class bigint, rate double, average_rate double",
         )
 
-    def fit(self, steps: DataFrame, cut: date) -> None:
-        """Learn from the stored scans before `cut`, each with its `next_dt` and `next_state`."""
+    def fit(self, steps: DataFrame, first_day: date, cut: date) -> None:
+        """Learn from the stored scans before `cut`, each with its `next_dt` and `next_state`.
+
+        The examples are the open items at every midnight after `first_day`, the day on which the
+        log began, whose whole horizon lies before the cut.
+        """
         self.sites.replace(_site_factors(steps))
-        examples = HotKeys(steps, ["wh_id"]).join(_examples(steps, cut), self.sites.read())
+        examples = _examples(steps, first_day, cut)
+        examples = HotKeys(steps, ["wh_id"]).join(examples, self.sites.read())
         situations, average_rate = materialize_measuring(
             examples.groupBy(*_SITUATION).agg(
                 F.count_if("was_lost").alias("seen"),
@@ -77,12 +79,14 @@ def assess_loss_risk(log: DataFrame, cut: date, model: LossModel) -> DataFrame:
     reports it lost from the cut on. How well the one ranks the other is logged.
     """
     midnight = time_literal(datetime.combine(cut, time()))
+    past = log.where(F.col("dt") < midnight)
     steps = materialize(
-        scan_steps(log.where(F.col("dt") < midnight)).selectExpr(
+        scan_steps(past).selectExpr(
             "shk_id", "dt", "state_id", "wh_id", "next.dt as next_dt", "next.state_id as next_state"
         )
     )
-    model.fit(steps, cut)
+    # Scans would date the log's beginning wrongly, since some clocks were reset by years.
+    model.fit(steps, past.agg(F.to_date(F.min("dt_load"))).first()[0] or cut, cut)
 
     losses = scan_rows(log).where((F.col("state_id") == LOST) & (F.col("dt") >= midnight))
     scored, has_both_outcomes = materialize_measuring(
@@ -128,15 +132,12 @@ def _site_factors(steps: DataFrame) -> DataFrame:
     return balanced_join(cells, rates, ["state_id"]).groupBy("wh_id").agg(factor)
 
 
-def _examples(steps: DataFrame, cut: date) -> DataFrame:
+def _examples(steps: DataFrame, first_day: date, cut: date) -> DataFrame:
     """The open items at earlier midnights, each with whether it `was_lost` within the horizon."""
-    last = F.date_sub(F.lit(cut), HORIZON_DAYS)
-    open_items = (
-        _unfinished(steps)
-        .where("next_dt is null or date(next_dt) > date(dt)")
-        .withColumn("day", F.explode(F.sequence(F.date_sub(last, _TRAINING_MIDNIGHTS - 1), last)))
-        .where("date(dt) < day and (next_dt is null or date(next_dt) >= day)")
-    )
+    first = F.greatest(F.to_date("dt"), F.lit(first_day)) + 1
+    last = F.least(F.to_date("next_dt"), F.lit(cut) - HORIZON_DAYS)
+    midnights = F.explode(F.sequence(first, last))
+    open_items = _unfinished(steps).where(first <= last).withColumn("day", midnights)
     loss_days = (
         steps.where(F.col("state_id") == LOST)
         .groupBy("shk_id")

@@ -84,10 +84,9 @@ def state_history(log: DataFrame) -> DataFrame:
     # Only the first and the last period of a slice can go on in a neighbouring slice.
     in_slice = Window.partitionBy("shk_id", "slice_no").orderBy("valid_from")
     is_outer = F.lag("n_scans").over(in_slice).isNull() | F.lead("n_scans").over(in_slice).isNull()
-    periods = periods.withColumn("is_outer", is_outer)
-    may_go_on = window.is_cut & F.col("is_outer")
-    complete = periods.where(~may_go_on).drop("slice_no", "is_outer")
-    return complete.unionByName(_join_spans(periods.where(may_go_on), ["shk_id"]))
+    periods = materialize(periods.withColumn("may_go_on", window.is_cut & is_outer))
+    complete = periods.where("not may_go_on").drop("slice_no", "may_go_on")
+    return complete.unionByName(_join_spans(periods.where("may_go_on"), ["shk_id"]))
 
 
 def daily_stock(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import SECOND, elapsed
 from depotflow.operators.graphs import connected_components, page_rank, shortest_paths
 from depotflow.operators.quantiles import describe
-from depotflow.plans.items.flow import scan_rows, scan_steps
+from depotflow.plans.items.flow import scan_steps
 from depotflow.session import materialize
 
 _LANE = ["src", "dst"]
@@ -43,19 +43,18 @@ def lanes(log: DataFrame) -> DataFrame:
 
 def networks(log: DataFrame) -> DataFrame:
     """Each warehouse's network: all the sites that a chain of transfers links it with."""
-    components = connected_components(_sites(log), transfers(log))
+    components = connected_components(*_sites_and_traffic(log))
     return components.selectExpr("id as wh_id", "component as network_id", "size as n_warehouses")
 
 
 def hub_rank(log: DataFrame) -> DataFrame:
     """Each warehouse's PageRank, with lanes weighted by their number of transfers."""
-    traffic = materialize(transfers(log).groupBy(*_LANE).agg(F.count("*").alias("weight")))
-    return page_rank(_sites(log), traffic).withColumnRenamed("id", "wh_id")
+    return page_rank(*_sites_and_traffic(log)).withColumnRenamed("id", "wh_id")
 
 
 def fastest_routes(log: DataFrame) -> DataFrame:
     """The least sum of median transit times from the warehouse that sends out the most."""
-    times = describe(materialize(transfers(log)), _LANE, "seconds", percents=[50])
+    times = describe(materialize(transfers(log).drop("shk_id")), _LANE, "seconds", percents=[50])
     usual = materialize(times.selectExpr(*_LANE, "p50 as cost", "n_values as n_transfers"))
     busiest = (
         usual.groupBy(F.col("src").alias("id"))
@@ -66,5 +65,8 @@ def fastest_routes(log: DataFrame) -> DataFrame:
     return shortest_paths(busiest, usual).toDF("wh_id", "total_seconds", "n_legs")
 
 
-def _sites(log: DataFrame) -> DataFrame:
-    return scan_rows(log).selectExpr("wh_id as id").distinct()
+def _sites_and_traffic(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The warehouses and the lanes with their `weight`, both from one pass over the scans."""
+    moves = scan_steps(log).selectExpr("wh_id as src", "next.wh_id as dst")
+    counts = materialize(moves.groupBy(*_LANE).agg(F.count("*").alias("weight")))
+    return counts.selectExpr("src as id").distinct(), counts.where("src != dst")

@@ -1,10 +1,18 @@
 """The enriched log: state changes with their warehouse's name and a source tag."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.operators.lookups import DEFAULT_ENTRY, with_name_and_entry
+from depotflow.operators.multisets import checksum
+from depotflow.schemas import STATE_FIELDS
 from depotflow.sources.tables import Batch, Table
 
+# The log's name in a database.
+LOG_TABLE = "enriched_log"
+
+DEFAULT_LOAD_ID = "history"
+
 # The position leads back to the row's message; it is null in rows that bypassed the topic.
 ENRICHED_LOG = """
     shk_id bigint, dt timestamp_ntz, is_deleted int, state_id string, wh_id bigint, wh_name string,
@@ -18,8 +26,19 @@ def open_enriched_log(spark: SparkSession, path: str) -> Table:
 
 
 def backfill_enriched_log(
-    state_log: DataFrame, names: DataFrame, log: Table, entry: str = DEFAULT_ENTRY
+    state_log: DataFrame,
+    names: DataFrame,
+    log: Table,
+    entry: str = DEFAULT_ENTRY,
+    load_id: str = DEFAULT_LOAD_ID,
 ) -> int:
-    """Append the source log's history as one load, bypassing the topic. A repeat adds nothing."""
-    enriched = with_name_and_entry(state_log, names, entry)
-    return log.load(enriched, Batch("backfill", 0))
+    """Append rows of the source log as one load, bypassing the topic.
+
+    Repeating a load adds nothing. Other rows or another tag need a `load_id` of their own, and
+    raise under one that is taken, since they might double part of the history.
+    """
+    content = checksum(state_log.select(*STATE_FIELDS, F.lit(entry).alias("entry")))
+    batch = Batch(f"backfill-{load_id}", content)
+    if log.last_batch(batch.writer) not in (None, content):
+        raise ValueError(f"the log holds a different backfill as {load_id!r}; give a new load id")
+    return log.load(with_name_and_entry(state_log, names, entry), batch)

@@ -14,6 +14,10 @@ from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
 
+RECEIPTS = """
+    file_path string, n_stage bigint, n_current bigint, n_quarantined bigint, last_dt timestamp_ntz
+"""
+
 
 class Layer(Table):
     """A log of item states, stored by load day for retention and sorted by barcode for lookups."""
@@ -27,7 +31,7 @@ class Layer(Table):
 
 
 class Layers:
-    """`stage` and `current`, the `quarantine` of bad lines and the register of `uploads`."""
+    """`stage` and `current`, the `quarantine` of bad lines, and the records of landed files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,6 +40,7 @@ class Layers:
         self.current = Layer(spark, f"{folder}/current")
         self.quarantine = Table(spark, f"{folder}/quarantine", BAD_LINES)
         self.uploads = LoadRegister(spark, f"{folder}/uploads", "file_id")
+        self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
 
     def land(self, rows: DataFrame, batch: Batch) -> None:
         """Append rows to stage and pass them on to current. A repeat fills in what is missing."""

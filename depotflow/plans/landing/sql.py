@@ -4,7 +4,7 @@ from depotflow.plans.topic.sql import TIME_FORM
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 
-_JUDGED_LINES = rf"""(
+JUDGED_LINES = rf"""(
     with split as (
         select *,
             regexp_replace(line_text, '\r$', '') as line,
@@ -25,7 +25,7 @@ _JUDGED_LINES = rf"""(
     from unquoted
 )"""
 
-GOOD_LINES = f"(select shk_id, state_id, wh_id, dt from {_JUDGED_LINES} where is_good)"
+GOOD_LINES = f"(select shk_id, state_id, wh_id, dt from {JUDGED_LINES} where is_good)"
 
 LAYERS_AFTER_LANDING = f"""
     select 'stage' as layer, shk_id, state_id, wh_id, dt from stage_log
@@ -41,7 +41,7 @@ UPLOAD_AUDIT = f"""
             count(*) filter (line_no != 1 and line = '') as n_empty,
             count(*) filter (line_no != 1 and line != '' and not is_good) as n_bad,
             list((line_no, line_text) order by line_no) as content
-        from (select *, 'shk_id,state_id,wh_id,dt' as header from {_JUDGED_LINES})
+        from (select *, 'shk_id,state_id,wh_id,dt' as header from {JUDGED_LINES})
         group by file_id
     )
     select * exclude (content),

@@ -1,13 +1,13 @@
-"""Upkeep of a layer: retention, and a summary of what it stores."""
+"""Upkeep of the tables that are stored by load day: retention, compaction and a summary."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.plans.landing.layers import Layer
-from depotflow.sources.tables import Days
+from depotflow.sources.tables import Days, Table
 
 logger = logging.getLogger(__name__)
 
@@ -19,27 +19,45 @@ def expired_days(now: datetime, retention_days: int = RETENTION_DAYS) -> Days:
     return Days(last=now.date() - timedelta(days=retention_days))
 
 
-def rows_per_load_day(layer: Layer, days: Days) -> DataFrame:
+def rows_per_load_day(layer: Table, days: Days) -> DataFrame:
     """`n_rows` for each `load_day` among the days."""
     load_day = F.to_date("dt_load").alias("load_day")
     return layer.read(days).groupBy(load_day).agg(F.count("*").alias("n_rows"))
 
 
-def sweep(layer: Layer, now: datetime, retention_days: int = RETENTION_DAYS) -> dict[date, int]:
+def sweep(layer: Table, now: datetime, retention_days: int = RETENTION_DAYS) -> dict[date, int]:
     """Remove the expired rows and return their number per load day.
 
     Whole days expire and a layer is stored by day, so the days that stay are not rewritten.
     """
+    if getattr(layer, "day_of", None) != "dt_load":
+        raise ValueError("only a table that is stored by load day has a retention")
     expired = expired_days(now, retention_days)
     removed = dict(sorted(rows_per_load_day(layer, expired).collect()))
     if removed:
         layer.drop(expired)
     for day, n_rows in removed.items():
-        logger.info("removed %d rows loaded on %s", n_rows, day)
+        logger.info("removed from %s %d rows loaded on %s", layer.location.uri, n_rows, day)
     return removed
 
 
-def storage_summary(layer: Layer) -> DataFrame:
+def keep_up(
+    tables: Sequence[Table], now: datetime, retention_days: int = RETENTION_DAYS
+) -> list[dict[date, int]]:
+    """Sweep each table, and compact its days that are not compact yet. Returns the sweeps' counts.
+
+    Every step takes effect as a whole, so a run after a failure does just what is left.
+    """
+    removals = []
+    for table in tables:
+        removals.append(sweep(table, now, retention_days))
+        if loose := table.uncompacted_days():
+            table.compact(loose)
+        table.free_replaced()
+    return removals
+
+
+def storage_summary(layer: Table) -> DataFrame:
     """Per load day: rows, loads, items, the range of barcodes, and the number of files."""
     rows = layer.read().selectExpr("*", "date(dt_load) as load_day", "_metadata.file_path as file")
     items = rows.groupBy("load_day").agg(

@@ -10,14 +10,19 @@ from depotflow.session import cached, materialize
 from depotflow.sources.csv_files import list_uploads, read_upload_lines
 from depotflow.sources.tables import Batch
 
+FILES_PER_LOAD = 10_000
 
-def land_folder(folder: str, layers: Layers) -> None:
-    """Land the CSV files of a folder that have not been landed yet."""
-    waiting = layers.uploads.unfinished(list_uploads(layers.spark, folder))
-    # One id per waiting file is less than Spark itself keeps to list the folder.
-    file_ids = [file_id for (file_id,) in waiting.collect()]
-    if file_ids:
-        land_uploads(read_upload_lines(layers.spark, folder, file_ids), layers)
+
+def land_folder(folder: str, layers: Layers, files_per_load: int = FILES_PER_LOAD) -> None:
+    """Land all CSV files of a folder that have not been landed yet, a bounded group at a time."""
+    spark = layers.spark
+    offered = list_uploads(spark, folder)
+    while file_ids := layers.uploads.next_ids(offered, files_per_load):
+        # A stand-in header enters also a file without lines, which would else wait for ever.
+        listed = F.explode(F.from_json(F.lit(str(file_ids)), "array<bigint>"))
+        headers = spark.range(1).select(listed.alias("file_id"), F.lit(1).alias("line_no"))
+        lines = read_upload_lines(spark, folder, file_ids)
+        land_uploads(lines.unionByName(headers, allowMissingColumns=True), layers)
 
 
 def land_uploads(lines: DataFrame, layers: Layers) -> None:

@@ -4,7 +4,7 @@ Any scheduler can start it. Started again with the same run time, it goes on whe
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -12,14 +12,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.times import EPOCH, SECOND, time_literal, utc_now
+from depotflow.functions.times import time_literal, utc_now
 from depotflow.plans.landing import upkeep
-from depotflow.plans.landing.layers import Layer
-from depotflow.plans.mart.loading import Load, merge_load, plan_load, rows_loaded_at
-from depotflow.plans.mart.reporting import ReportTable, export_load
-from depotflow.plans.quality.metrics import daily_metrics
+from depotflow.plans.mart.loading import Load, merge_load, plan_load, rows_of_load
+from depotflow.plans.mart.reporting import export_load
+from depotflow.plans.quality.metrics import refresh_quality_table
 from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.relational import StoredTable
 from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -38,17 +38,21 @@ class DailyRun:
     """The run of one `run_at`. `folder` keeps the ledger, the lock and the report of removals.
 
     A task is entered in the ledger when it is done. One that fails between its write and that
-    entry runs again, and its table then declines the batch that it already holds.
+    entry runs again, and its table then declines the batch that it already holds. Each run has a
+    batch of its own, so an older run can be resumed after a newer one.
+
+    The retention also sweeps and compacts the `kept_up` tables; the ledger counts stage's rows.
     """
 
     run_at: datetime
     reports: DataFrame
     mart: KeyedTable
-    report: ReportTable
+    report: StoredTable
     quality: Table
-    stage: Layer
+    stage: Table
     folder: str
     lease: timedelta = timedelta(hours=LEASE_HOURS)
+    kept_up: Sequence[Table] = ()
 
     def execute(self, last_task: str = TASKS[-1]) -> None:
         """Run the unfinished tasks in order, up to `last_task`."""
@@ -74,17 +78,17 @@ class DailyRun:
 
     @property
     def _batch(self) -> Batch:
-        return Batch("daily-run", (self.run_at - EPOCH) // SECOND)
+        return Batch(f"daily-run-{self.run_at:%Y%m%dT%H%M%S}", 0)
 
     @property
     def _planned_load(self) -> Load:
         """Fixed by the first attempt, so that a later one finds this load among any others."""
-        plan = Location(self.reports.sparkSession, f"{self.folder}/loads/{self._batch.number}.json")
+        plan = Location(self.reports.sparkSession, f"{self.folder}/loads/{self._batch.writer}.json")
         mark, loaded_at = plan.remember(lambda: list(map(str, plan_load(self.mart, self.run_at))))
         return Load(date.fromisoformat(mark), datetime.fromisoformat(loaded_at))
 
     def _loaded_rows(self) -> DataFrame:
-        return rows_loaded_at(self.mart, self._planned_load.loaded_at)
+        return rows_of_load(self.mart, self._planned_load)
 
     def _load(self) -> int:
         merge_load(self.mart, self.reports, self._planned_load, self._batch)
@@ -92,10 +96,12 @@ class DailyRun:
 
     def _export(self) -> int:
         rows = self._loaded_rows()
-        return export_load(self.report, rows, self._batch) or rows.count()
+        if self.report.holds(self._batch):
+            return rows.count()
+        return export_load(self.report, rows, self._batch)
 
     def _quality(self) -> int:
-        return self.quality.replace(self.quality.in_ranges(daily_metrics(self.reports)))
+        return refresh_quality_table(self.reports, self.quality, f"{self.folder}/quality_days")
 
     def _sweep(self) -> int:
         # The report comes first, so that it is still there if the task has to run again.
@@ -103,6 +109,7 @@ class DailyRun:
         removals = self._table("removals", _REMOVALS)
         removals.append(self._stamped(upkeep.rows_per_load_day(self.stage, expired)), self._batch)
         self.stage.drop(expired)
+        upkeep.keep_up(self.kept_up, self.run_at)
         return self._own(removals).agg(F.sum("n_rows")).first()[0] or 0
 
     def _table(self, name: str, schema: str) -> Table:

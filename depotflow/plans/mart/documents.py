@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.json_values import (
     is_given,
+    object_text,
     parse_object_array,
     quoted_or_bare_integer,
     text_value,
@@ -16,10 +17,11 @@ from depotflow.functions.text import parse_day
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.sliced_window import SlicedWindow
 from depotflow.plans.mart.loading import MART_KEY, refresh_and_deliver
-from depotflow.plans.mart.reporting import ReportTable, as_report_rows
+from depotflow.plans.mart.reporting import as_report_rows
 from depotflow.session import cached, materialize
 from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.register import LoadRegister
+from depotflow.sources.relational import StoredTable
 from depotflow.sources.tables import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -94,7 +96,7 @@ def parse_documents(documents: DataFrame, all_or_nothing: bool = True) -> DataFr
     )
 
 
-def import_documents(documents: DataFrame, report: ReportTable, records: ImportRecords) -> None:
+def import_documents(documents: DataFrame, report: StoredTable, records: ImportRecords) -> None:
     """Append the elements of new documents to the reporting table, each document wholly or not.
 
     A `doc_id` is imported once, also across failures; equal texts under two ids both count.
@@ -105,7 +107,7 @@ def import_documents(documents: DataFrame, report: ReportTable, records: ImportR
     )
 
 
-def load_and_send(mart: KeyedTable, reports: DataFrame, report: ReportTable, folder: str) -> int:
+def load_and_send(mart: KeyedTable, reports: DataFrame, report: StoredTable, folder: str) -> int:
     """Run the mart's daily load, write it as documents, and import these into the reporting table.
 
     An element that does not fit the table is left out alone. `folder` keeps the `documents` of the
@@ -156,7 +158,7 @@ def _first_per_key(elements: DataFrame) -> DataFrame:
     )
 
 
-def _append(parsed: DataFrame, report: ReportTable, records: ImportRecords, batch: Batch) -> int:
+def _append(parsed: DataFrame, report: StoredTable, records: ImportRecords, batch: Batch) -> int:
     with cached(parsed):
         elements = _accepted_elements(parsed)
         n_rows = report.append(as_report_rows(elements.where("unfit is null")), batch)
@@ -179,7 +181,7 @@ def _checked(fields: Column, typed: Column) -> Column:
     failed = F.lit(False)
     for name in ELEMENT_FIELDS:
         failed |= typed[name].isNull() & is_given(fields[name])
-    return typed.withField("unfit", F.when(failed, F.to_json(fields)))
+    return typed.withField("unfit", F.when(failed, object_text(fields, ELEMENT_FIELDS)))
 
 
 def _accepted_elements(parsed: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from depotflow.operators.hot_keys import HotKeys
 from depotflow.operators.latest import with_load_time
 from depotflow.schemas import EXPORT_MART
 from depotflow.session import materialize
+from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable
-from depotflow.sources.tables import Batch
+from depotflow.sources.tables import Batch, Days
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,8 @@ class Load(NamedTuple):
 
 
 def open_mart(spark: SparkSession, path: str) -> KeyedTable:
-    """The mart at a path. The first load creates it."""
-    return KeyedTable(spark, path, EXPORT_MART, MART_KEY, MART_RECENCY)
+    """The mart at a path, stored by day. The first load creates it."""
+    return KeyedTable(spark, path, EXPORT_MART, MART_KEY, MART_RECENCY, day_of="dt_date")
 
 
 def daily_exports(reports: DataFrame) -> DataFrame:
@@ -48,15 +49,11 @@ def daily_exports(reports: DataFrame) -> DataFrame:
 
 
 def plan_load(mart: KeyedTable, run_at: datetime | None = None) -> Load:
-    """The next load: from the mart's last day, and later than all loads even if the clock is not.
+    """The next load: from the mart's last day, and later than its loads even if the clock is not.
 
     That day, the high-water mark, is summed again because it was incomplete when it was loaded.
     """
-    mark, last_load = mart.versions.read().agg(F.max("dt_date"), F.max("dt_load")).first()
-    loaded_at = run_at or utc_now()
-    if last_load and loaded_at <= last_load:
-        loaded_at = last_load + SECOND
-    return Load(mark or EPOCH.date(), loaded_at)
+    return _load_after(mart.versions.read(mart.versions.last_days()), run_at)
 
 
 def merge_load(
@@ -68,9 +65,10 @@ def merge_load(
     logger.info("loaded %d totals from %s on", n_rows, load.mark)
 
 
-def rows_loaded_at(mart: KeyedTable, loaded_at: datetime) -> DataFrame:
-    """The rows of one load, as the mart stores them."""
-    return mart.versions.read().where(F.col("dt_load") == time_literal(loaded_at))
+def rows_of_load(mart: KeyedTable, load: Load) -> DataFrame:
+    """The rows of one load as the mart stores them. The days before its mark are not read."""
+    since_mark = mart.versions.read(Days(first=load.mark))
+    return since_mark.where(F.col("dt_load") == time_literal(load.loaded_at))
 
 
 def refresh_mart(mart: KeyedTable, reports: DataFrame, run_at: datetime | None = None) -> Load:
@@ -87,7 +85,9 @@ def refresh_and_deliver(mart: KeyedTable, reports: DataFrame, deliver: Delivery)
     """
     n_overdue = _deliver_last_load(mart, deliver)
     load = plan_load(mart)
-    merge_load(mart, reports, load, Batch(_STORED, (load.loaded_at - EPOCH) // MICROSECOND))
+    micros = (load.loaded_at - EPOCH) // MICROSECOND
+    _mark_file(mart, micros).remember(load.mark.isoformat)
+    merge_load(mart, reports, load, Batch(_STORED, micros))
     return n_overdue + _deliver_last_load(mart, deliver)
 
 
@@ -111,7 +111,7 @@ def repair_late_days(mart: KeyedTable, reports: DataFrame) -> DataFrame:
     Returns the repaired keys with `old_total`, the new total and `n_late_rows`.
     """
     has_rows = not mart.versions.read().isEmpty()
-    mark, loaded_at = plan_load(mart)
+    mark, loaded_at = _load_after(mart.versions.read())
     stored = mart.read().toDF(*MART_KEY, "old_total", "mart_load")
     arrivals = (
         reports.where(F.lit(has_rows) & (F.col("dt_date") < mark))
@@ -133,11 +133,24 @@ def repair_late_days(mart: KeyedTable, reports: DataFrame) -> DataFrame:
     return repairs
 
 
+def _load_after(versions: DataFrame, run_at: datetime | None = None) -> Load:
+    mark, last_load = versions.agg(F.max("dt_date"), F.max("dt_load")).first()
+    loaded_at = run_at or utc_now()
+    if last_load and loaded_at <= last_load:
+        loaded_at = last_load + SECOND
+    return Load(mark or EPOCH.date(), loaded_at)
+
+
+def _mark_file(mart: KeyedTable, micros: int) -> Location:
+    return mart.versions.location / f"_marks/{micros}.json"
+
+
 def _deliver_last_load(mart: KeyedTable, deliver: Delivery) -> int:
     micros = mart.versions.last_batch(_STORED)
     if micros == mart.versions.last_batch(_DELIVERED):
         return 0
     batch = Batch(_DELIVERED, micros)
-    n_rows = deliver(rows_loaded_at(mart, EPOCH + micros * MICROSECOND), batch)
+    mark = date.fromisoformat(_mark_file(mart, micros).read_json())
+    n_rows = deliver(rows_of_load(mart, Load(mark, EPOCH + micros * MICROSECOND)), batch)
     mart.versions.note(batch)
     return n_rows

@@ -7,28 +7,20 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.numbering import with_row_index
 from depotflow.plans.mart.loading import MART_KEY, refresh_and_deliver
-from depotflow.session import settings_under
 from depotflow.sources.keyed_tables import KeyedTable
-from depotflow.sources.relational import RelationalTable
+from depotflow.sources.relational import JDBC_SCHEME, StoredTable, open_relational
 from depotflow.sources.tables import Batch, Table
 
 REPORT = "index bigint, wh_id bigint, dt_date timestamp_ntz, total_qty_export bigint"
 
 DEFAULT_TABLE = "export_report"
 
-ReportTable = Table | RelationalTable
 
-
-def open_report(spark: SparkSession, address: str, table: str = DEFAULT_TABLE) -> ReportTable:
-    """The `table` in the database at a `jdbc:` address, or else the folder at that address.
-
-    The connection's properties are the session's settings under `spark.depotflow.jdbc.`, such as
-    `user` and `password`, so that these can stay in a properties file.
-    """
-    if not address.startswith("jdbc:"):
-        return Table(spark, address, REPORT)
-    properties = settings_under(spark, "spark.depotflow.jdbc.")
-    return RelationalTable(spark, address, table, REPORT, properties)
+def open_report(spark: SparkSession, address: str, table: str = DEFAULT_TABLE) -> StoredTable:
+    """The `table` in the database at a `jdbc:` address, or else the folder at that address."""
+    if address.startswith(JDBC_SCHEME):
+        return open_relational(spark, address, table, REPORT)
+    return Table(spark, address, REPORT)
 
 
 def as_report_rows(rows: DataFrame) -> DataFrame:
@@ -36,17 +28,17 @@ def as_report_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dt_date", F.col("dt_date").cast("timestamp_ntz"))
 
 
-def export_load(report: ReportTable, load: DataFrame, batch: Batch) -> int:
+def export_load(report: StoredTable, load: DataFrame, batch: Batch) -> int:
     """Append the rows of one load, numbered from 0 by warehouse and day."""
     return report.append(_numbered(load), batch)
 
 
-def load_and_export(mart: KeyedTable, reports: DataFrame, report: ReportTable) -> int:
+def load_and_export(mart: KeyedTable, reports: DataFrame, report: StoredTable) -> int:
     """Run the mart's daily load, and export that load alone."""
     return refresh_and_deliver(mart, reports, partial(export_load, report))
 
 
-def export_whole_mart(mart: KeyedTable, report: ReportTable) -> int:
+def export_whole_mart(mart: KeyedTable, report: StoredTable) -> int:
     """Fill the reporting table anew with the mart's current rows, numbered likewise."""
     return report.replace(_numbered(mart.read()))
 

@@ -9,6 +9,7 @@ from depotflow.functions.sketches import distinct_estimate, distinct_sketch
 from depotflow.functions.times import interval
 from depotflow.operators.quantiles import describe
 from depotflow.schemas import QUANTITIES
+from depotflow.session import Steps
 from depotflow.sources.tables import Table
 
 # The quality table's columns, each with the report column that it counts.
@@ -53,6 +54,23 @@ def create_quality_table(reports: DataFrame, table: Table) -> DataFrame:
     return table.read().orderBy(F.desc("dt_date"))
 
 
+def refresh_quality_table(reports: DataFrame, table: Table, folder: str) -> int:
+    """Compute anew only the days whose reports have changed, and return the table's size.
+
+    `folder` keeps each day's number of reports and last load time, by which a change is noticed.
+    """
+    seen = Table(table.spark, folder, "dt_date date, n_rows bigint, last_load timestamp_ntz")
+    with Steps() as steps:
+        totals = F.count("*").alias("n_rows"), F.max("dt_load").alias("last_load")
+        present = steps.store(reports.groupBy("dt_date").agg(*totals))
+        unchanged = table.read().join(present.intersect(seen.read()), "dt_date", "semi")
+        days = [row.dt_date for row in present.join(unchanged, "dt_date", "anti").collect()]
+        renewed = daily_metrics(reports.where(F.col("dt_date").isin(days)))
+        n_days = table.replace(table.in_ranges(unchanged.unionByName(renewed)))
+        seen.replace(present)
+    return n_days
+
+
 def estimated_distinct_counts(reports: DataFrame) -> DataFrame:
     """Per day, the rows, and the distinct warehouses and offices from sketches."""
     estimates = [

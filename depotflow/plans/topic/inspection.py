@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from depotflow.functions.json_values import object_members, type_name
+from depotflow.functions.text import decode_utf8
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.lookups import partner_centers
 from depotflow.operators.messages import REASONS, bad_messages, good_messages, parse_messages
 from depotflow.operators.sliced_window import SlicedWindow
-from depotflow.schemas import ARRIVED, DISPATCHED, POSITION, SORTED
-from depotflow.session import cached
+from depotflow.schemas import ARRIVED, DISPATCHED, POSITION, SORTED, STATE_FIELDS
+from depotflow.session import cached, materialize_measuring
 from depotflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -45,6 +47,39 @@ def lost_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def field_census(messages: DataFrame) -> DataFrame:
+    """The top-level fields and JSON types that occur in the messages which are JSON objects.
+
+    `declared` tells whether the message schema keeps a field. `first_seen` and `last_seen` show
+    when a publisher changed its format.
+    """
+    # Behind a generator, the parsing is not copied into the filter.
+    members = F.explode(F.array(object_members(decode_utf8(F.col("payload")))))
+    objects = messages.select("msg_ts", members.alias("members")).where("members is not null")
+    # A null member beside the real ones counts the objects in the same pass.
+    member = F.explode(F.array_append("members", F.lit(None))).alias("member")
+    json_type = type_name(F.col("member.value")).alias("json_type")
+    counts, n_objects = materialize_measuring(
+        objects.select("msg_ts", member)
+        .groupBy(F.col("member.name").alias("field_name"), json_type)
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.min("msg_ts").alias("first_seen"),
+            F.max("msg_ts").alias("last_seen"),
+        ),
+        F.max("n_messages"),
+    )
+    return counts.where("field_name is not null").select(
+        "field_name",
+        "json_type",
+        F.col("field_name").isin(*STATE_FIELDS).alias("declared"),
+        "n_messages",
+        (F.col("n_messages") / (n_objects or 1)).alias("share"),
+        "first_seen",
+        "last_seen",
+    )
+
+
 def daily_flow(states: DataFrame) -> DataFrame:
     """Per warehouse and day, the distinct items seen, arrived, sorted and dispatched."""
     items = (

@@ -30,8 +30,14 @@ def publish_recent_states(
     window: timedelta = timedelta(minutes=RECENT_MINUTES),
     limit: int = RECENT_LIMIT,
 ) -> int:
-    """Publish the `limit` newest state changes at partner centres since `now - window`."""
-    recent = state_log.where(F.col("dt") >= time_literal((now or utc_now()) - window))
+    """Publish the `limit` newest state changes at partner centres since `now - window`.
+
+    If the log is partitioned by `dt_date`, the day of the scan, its older days are not opened.
+    """
+    since = (now or utc_now()) - window
+    recent = state_log.where(F.col("dt") >= time_literal(since))
+    if "dt_date" in state_log.columns:
+        recent = recent.where(F.col("dt_date") >= since.date())
     newest = (
         at_partner_centers(recent.select(*STATE_FIELDS), warehouses)
         .orderBy(F.desc("dt"), "shk_id", "wh_id", "is_deleted", "state_id")

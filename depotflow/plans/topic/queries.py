@@ -82,6 +82,11 @@ def topic_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.lost_offsets(read_input(spark, data_dir, "state_messages"))
 
 
+def topic_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that really occur in the topic, beside what its schema declares."""
+    return inspection.field_census(read_input(spark, data_dir, "state_messages"))
+
+
 def topic_to_daily_flow_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each partner centre's daily item counts straight from the raw messages."""
     folder = run_folder(spark, "flow-mart")

@@ -124,3 +124,24 @@ DAILY_FLOW = f"""
     where is_deleted = 0 and wh_id in {PARTNERS}
     group by all
 """
+
+FIELD_CENSUS = f"""
+    with objects as (
+        select partition_id, msg_offset, msg_ts, j from {_JUDGED_MESSAGES} where is_object
+    ), members as (
+        select msg_ts, member.key as field_name, arg_max(member.type, member.id) as kind
+        from objects, json_each(j) as member
+        group by partition_id, msg_offset, msg_ts, member.key
+    )
+    select field_name,
+        case
+            when kind = 'VARCHAR' then 'string'
+            when kind in ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') then lower(kind)
+            else 'number'
+        end as json_type,
+        field_name in ('shk_id', 'dt', 'is_deleted', 'state_id', 'wh_id') as declared,
+        count(*) as n_messages, count(*) / (select count(*) from objects) as share,
+        min(msg_ts) as first_seen, max(msg_ts) as last_seen
+    from members
+    group by field_name, json_type
+"""

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkConf
@@ -19,6 +20,8 @@ MIN_SLICE_ROWS = 2000
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_JOB_STEPS: ContextVar["Steps | None"] = ContextVar("job_steps", default=None)
+
 # These are fixed when the session starts.
 START_SETTINGS = {
     "spark.app.name": "depotflow",
@@ -97,14 +100,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
-    true size of the rows, so that it broadcasts them if and only if they are small.
+    true size of the rows, so that it broadcasts them if and only if they are small. The files
+    stay until the surrounding `clearing_up` ends, if there is one.
     """
-    return Steps().store(rows)
+    return (_JOB_STEPS.get() or Steps()).store(rows)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, with an aggregate of the rows that is taken while they are written."""
-    return Steps().store_measuring(rows, measure)
+    return (_JOB_STEPS.get() or Steps()).store_measuring(rows, measure)
+
+
+@contextmanager
+def clearing_up() -> Iterator[None]:
+    """Run a job that stores its own results, and then remove all that it has materialized."""
+    with Steps() as steps:
+        outer = _JOB_STEPS.set(steps)
+        try:
+            yield
+        finally:
+            _JOB_STEPS.reset(outer)
 
 
 class Steps:

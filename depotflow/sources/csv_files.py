@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.times import from_epoch_micros
 from depotflow.schemas import LAYER, PRODUCT_VOLUMES
 from depotflow.session import materialize
+from depotflow.sources.inputs import BATCH_BYTES_PER_CORE
 
 # An upload is known by its path and its time, so a file that is put there again is a new upload.
 _MODIFIED = "unix_micros(_metadata.file_modification_time)"
@@ -35,26 +36,31 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_upload_lines(spark: SparkSession, folder: str, file_ids: Sequence[int]) -> DataFrame:
-    """Some files of a folder as rows of `schemas.UPLOAD_LINES`. The others are not opened.
+    """Some files of a folder as `numbered_lines`. The others are not opened."""
+    is_wanted = f"{_FILE_ID} in ({', '.join(map(str, file_ids))})"
+    return numbered_lines(_with_origin(spark.read.text(folder, lineSep="\n").where(is_wanted)))
+
+
+def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the present and future files under a folder. Each batch holds whole files."""
+    reader = spark.readStream.options(
+        maxFileAge="36500d",
+        maxBytesPerTrigger=spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE,
+    )
+    return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """Turn lines as they come from their files into `schemas.UPLOAD_LINES`, with the `file_path`.
 
     Many tasks may share a large file: each numbers the lines of its own piece, and the sizes of
     the earlier pieces are added.
     """
-    is_wanted = f"{_FILE_ID} in ({', '.join(map(str, file_ids))})"
-    texts = spark.read.text(folder, lineSep="\n").where(is_wanted)
-    lines = materialize(
-        texts.select(
-            F.expr(_FILE_ID).alias("file_id"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("counter"),
-            from_epoch_micros(F.expr(_MODIFIED)).alias("arrived_at"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(texts.withColumn("counter", F.monotonically_increasing_id()))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("piece"))
     pieces = lines.groupBy("file_id", "piece").agg((lines_so_far - F.max("counter")).alias("shift"))
     return lines.join(materialize(pieces), ["file_id", "piece"]).selectExpr(
-        "file_id", "counter + shift as line_no", "arrived_at", "line_text"
+        "file_id", "counter + shift as line_no", "arrived_at", "line_text", "file_path"
     )
 
 
@@ -64,6 +70,12 @@ def write_layer_export(rows: DataFrame, folder: str) -> None:
     writer.options(**_EXPORT_DIALECT).csv(folder)
 
 
+def write_result(rows: DataFrame, folder: str) -> None:
+    """Write any rows to a new folder of CSV files with a header, and times to the microsecond."""
+    changes = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    rows.write.options(**_EXPORT_DIALECT | changes).csv(folder)
+
+
 def read_layer_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back. A line that does not fit the schema fails the read."""
     reader = spark.read.schema(LAYER).options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST")
@@ -76,3 +88,13 @@ def read_volume_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRODUCT_VOLUMES).csv(
         path, header=True, enforceSchema=False, mode="FAILFAST"
     )
+
+
+def _with_origin(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.expr(_FILE_ID).alias("file_id"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("piece"),
+        from_epoch_micros(F.expr(_MODIFIED)).alias("arrived_at"),
+        F.col("value").alias("line_text"),
+    )

@@ -1,9 +1,13 @@
-"""The input tables: one Parquet file or folder each, `NAME.parquet`, in a common folder."""
+"""The input tables: one Parquet file or folder each, `NAME.parquet`, in a common folder.
+
+Batch jobs can also take them from a database, whose `jdbc:` address then stands for the folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.schemas import INPUT_TABLES
 from depotflow.sources.files import Location
+from depotflow.sources.relational import JDBC_SCHEME, open_relational
 
 # A backlog is worked off in batches of about two input splits per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -16,6 +20,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now, with its declared schema."""
+    if data_dir.startswith(JDBC_SCHEME):
+        return open_relational(spark, data_dir, name, INPUT_TABLES[name]).read()
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 

@@ -5,7 +5,8 @@ stored rows are combined when the table is read, and for good when it is compact
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,19 @@ class MergedTable(ABC):
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite the table with one row per key, sorted by key."""
-        self.versions.rewrite(lambda rows: self.versions.in_ranges(self._combine(rows)), days)
+        self.versions.rewrite(self._combined_in_ranges, days)
+
+    def tidy(self) -> None:
+        """As `Table.tidy`, leaving one version of each key in a merged folder."""
+        self.versions.tidy(self._combined_in_ranges)
 
     def unused_folders(self) -> list[str]:
         """As `Table.unused_folders`."""
         return self.versions.unused_folders()
 
+    def _combined_in_ranges(self, versions: DataFrame) -> DataFrame:
+        return self.versions.in_ranges(self._combine(versions))
+
     @abstractmethod
     def _combine(self, versions: DataFrame) -> DataFrame:
         """One row per key."""
@@ -50,10 +58,12 @@ class KeyedTable(MergedTable):
         schema: str,
         keys: Sequence[str],
         recency: Sequence[str] = (),
+        day_of: str | None = None,
     ):
         stored = schema if recency else f"{schema}, _merge_no bigint"
-        super().__init__(Table(spark, path, stored, sort_by=keys), keys)
-        self.versions.layout = {"schema": schema, "keys": self.keys, "recency": list(recency)}
+        super().__init__(Table(spark, path, stored, keys, day_of), keys)
+        declared = {"schema": schema, "keys": self.keys, "recency": list(recency)}
+        self.versions.layout = {**declared, "day_of": day_of}
         self._recency = list(recency) or ["_merge_no"]
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -61,7 +71,7 @@ class KeyedTable(MergedTable):
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Insert or update rows, at most one per key, leaving all other keys untouched."""
-        return self.versions.append(self._numbered(rows), batch)
+        return self.versions.append(self.versions.by_day(self._numbered(rows)), batch)
 
     def replace(self, rows: DataFrame) -> int:
         """Put rows, at most one per key, in the place of all stored ones."""
@@ -97,3 +107,15 @@ def open_table(spark: SparkSession, path: str) -> Table | MergedTable:
     if "keys" not in layout:
         return Table(spark, path, **layout)
     return (KeyedTable if "recency" in layout else SummedTable)(spark, path, **layout)
+
+
+def query_tables(spark: SparkSession, sql: str, paths: Mapping[str, str]) -> DataFrame:
+    """Run SQL in which each name stands for the rows that its stored table holds now.
+
+    The names are temporary views for the time of the call, and must not be in use as such.
+    """
+    with ExitStack() as views:
+        for name, path in paths.items():
+            open_table(spark, path).read().createTempView(name)
+            views.callback(spark.catalog.dropTempView, name)
+        return spark.sql(sql)

@@ -30,6 +30,13 @@ class LoadRegister:
         taken = self._table.read().where(F.col("load_no") <= self._last(_FINISHED))
         return rows.select(self._id).distinct().join(taken, self._id, "anti")
 
+    def next_ids(self, offered: DataFrame, limit: int) -> list[int]:
+        """The ids of a broken load if there is one, or else at most `limit` of the new ids."""
+        ids = self.unfinished(offered).limit(limit)
+        if self._last(_ENTERED) > self._last(_FINISHED):
+            ids = self._table.read().where(F.col("load_no") == self._last(_ENTERED))
+        return [row[self._id] for row in ids.collect()]
+
     def load_new(self, rows: DataFrame, load: Load) -> None:
         """Complete a broken load, whose rows must still be there, and then load the new ids."""
         load_no = self._last(_ENTERED)

@@ -1,17 +1,25 @@
-"""A table in a relational database, written over JDBC."""
+"""A table in a relational database, read and written over JDBC."""
 
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from depotflow.sources.tables import Batch
+from depotflow.operators.latest import with_load_time
+from depotflow.session import Steps, settings_under
+from depotflow.sources.tables import Batch, Table
 
-_ROWS_PER_INSERT = 10_000
+JDBC_SCHEME = "jdbc:"
+
+# The most connections of one read or write, unless the property `numPartitions` says otherwise.
+DEFAULT_CONNECTIONS = 8
+
+_ROWS_AT_ONCE = 10_000
 
 
 class RelationalTable:
@@ -38,22 +46,53 @@ class RelationalTable:
         self.schema = StructType.fromDDL(schema)
         self._batches = _with_suffix(name, "_batches")
         self._url = url
-        self._properties = dict(properties or {})
+        self._properties = {"numPartitions": str(DEFAULT_CONNECTIONS), **(properties or {})}
+
+    def exists(self) -> bool:
+        """Whether the database has the table."""
+        try:
+            with self._transaction() as database:
+                database.count(f"{self.name} where 1 = 0")
+        except Py4JJavaError as error:
+            # The SQL states that begin with 42 are those of unknown names.
+            if (error.java_exception.getSQLState() or "").startswith("42"):
+                return False
+            raise
+        return True
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        reader = self.spark.read.option("preferTimestampNTZ", True)
+        """The stored rows, fetched side by side in ranges of the first integer column."""
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_AT_ONCE)
+        integers = [field.name for field in self.schema if isinstance(field.dataType, IntegralType)]
+        whole = reader.jdbc(self._url, self.name, properties=self._properties)
+        if not integers:
+            return whole.to(self.schema)
+        column = {name.lower(): name for name in whole.columns}[integers[0]]
+        with self._transaction() as database:
+            least, most = (
+                database.number(f"select {end}({database.quoted(column)}) from {self.name}")
+                for end in ("min", "max")
+            )
+        reader.options(partitionColumn=column, lowerBound=least, upperBound=most)
         return reader.jdbc(self._url, self.name, properties=self._properties).to(self.schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. A batch seen before changes nothing."""
-        return 0 if batch and self._holds(batch) else self._load(rows, batch, keep_stored=True)
+        return 0 if batch and self.holds(batch) else self._load(rows, batch, keep_stored=True)
 
     def replace(self, rows: DataFrame) -> int:
         """Put rows in the place of the stored ones. Grants and indexes stay."""
         return self._load(rows, None, keep_stored=False)
 
-    def _holds(self, batch: Batch) -> bool:
+    def load(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """`append` rows as one load, with the present time as their `dt_load`."""
+        return self.append(with_load_time(rows), batch)
+
+    def tidy(self) -> None:
+        """Nothing: a database looks after its own files."""
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether the table has taken this batch or a later one of the same writer."""
         no_batches = self.spark.range(0).selectExpr("'' as writer", "id as batch_no")
         self._save(no_batches, self._batches, createTableColumnTypes="writer varchar(200)")
         with self._transaction() as database:
@@ -66,9 +105,10 @@ class RelationalTable:
         incoming = _with_suffix(self.name, f"_{uuid.uuid4().hex[:12]}")
         self._save(rows.limit(0), incoming, mode="errorifexists")
         try:
-            tally = Observation()
-            self._save(rows.observe(tally, F.count("*").alias("n_rows")), incoming)
-            n_rows = tally.get["n_rows"]
+            # Stored first, the rows are computed by all tasks and not by the few with a connection.
+            with Steps() as steps:
+                stored, n_rows = steps.store_measuring(rows, F.count("*"))
+                self._save(stored, incoming)
             with self._transaction() as database:
                 if database.count(incoming) != n_rows:
                     raise RuntimeError(f"a retried task doubled rows; {self.name} is unchanged")
@@ -84,7 +124,7 @@ class RelationalTable:
                 database.run(f"drop table {incoming}")
 
     def _save(self, rows: DataFrame, table: str, mode: str = "append", **options: str) -> None:
-        writer = rows.write.options(batchsize=_ROWS_PER_INSERT, **options)
+        writer = rows.write.options(batchsize=_ROWS_AT_ONCE, **options)
         writer.jdbc(self._url, table, mode, self._properties)
 
     @contextmanager
@@ -106,6 +146,24 @@ class RelationalTable:
             connection.close()
 
 
+StoredTable = Table | RelationalTable
+
+
+def open_relational(spark: SparkSession, url: str, name: str, schema: str) -> RelationalTable:
+    """A database table, with the session's settings under `spark.depotflow.jdbc.` as properties.
+
+    In this way `user` and `password` can stay in a properties file.
+    """
+    return RelationalTable(spark, url, name, schema, settings_under(spark, "spark.depotflow.jdbc."))
+
+
+def table_in(spark: SparkSession, database: str, name: str, schema: str) -> StoredTable:
+    """The named table at a `jdbc:` address, or in a folder that stands for the database."""
+    if database.startswith(JDBC_SCHEME):
+        return open_relational(spark, database, name, schema)
+    return Table(spark, f"{database}/{name}", schema)
+
+
 class _Statements:
     """SQL statements on one open JDBC connection."""
 
@@ -121,7 +179,11 @@ class _Statements:
         self._prepare(sql, values).executeUpdate()
 
     def count(self, source: str, *values: Any) -> int:
-        result = self._prepare(f"select count(*) from {source}", values).executeQuery()
+        return self.number(f"select count(*) from {source}", *values)
+
+    def number(self, query: str, *values: Any) -> int:
+        """The one integer that a query returns; 0 for null."""
+        result = self._prepare(query, values).executeQuery()
         result.next()
         return result.getLong(1)
 

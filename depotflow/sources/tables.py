@@ -2,16 +2,16 @@
 
 A plain append doubles rows when a job is retried, and a plain overwrite destroys the old rows
 before the new ones exist. Here every write goes to a new folder under `data/` and takes effect
-when a small file under `_versions/` lists that folder. Stored rows are never changed or deleted:
-`unused_folders` tells what the storage's own clean-up may take.
+when a small file under `_versions/` lists that folder. Files are never changed, and a writer
+deletes only replaced ones that it wrote itself: `unused_folders` tells what else may be cleaned up.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,13 +23,19 @@ from depotflow.operators.latest import with_load_time
 from depotflow.operators.multisets import require_same_rows
 from depotflow.sources.files import Location
 
-# A long-running writer keeps this many of its own version files for readers that lag behind.
+# A long-running writer keeps this many of its own versions for readers that lag behind.
 KEPT_VERSIONS = 20
 
+# `tidy` merges folders as soon as a day has this many that have been merged equally often.
+MERGE_WIDTH = 8
+
 COMMIT_ATTEMPTS = 10
 
 _VERSIONS = "_versions"
 
+# A folder's name tells how it came about.
+_MERGED, _COMPACTED = "merged-", "compacted-"
+
 
 class Batch(NamedTuple):
     """One write in a writer's ascending series. A table takes each batch at most once."""
@@ -116,7 +122,9 @@ class Table:
         self.day_of = day_of
         self.layout = {"schema": schema, "sort_by": self.sort_by, "day_of": day_of}
         self._versions = self.location / _VERSIONS
-        self._own_versions: list[Location] = []
+        self._own_folders: set[str] = set()
+        # Each version that this writer has published, with the folders that it replaced.
+        self._own_versions: list[tuple[Location, Sequence[str]]] = []
         if not self._versions.exists() and set(self.location.names()) - {"data"}:
             raise FileExistsError(f"{path} holds other files; a table elsewhere can adopt them")
 
@@ -132,6 +140,23 @@ class Table:
         """The number of the writer's last batch in the table."""
         return self._current().batches.get(writer)
 
+    def last_days(self) -> Days:
+        """A range that takes in the table's last day, and as few others as its layout allows."""
+        days = [date.fromisoformat(day) for day in self._current().folders.values() if day]
+        return Days(first=max(days, default=date.min))
+
+    def uncompacted_days(self) -> Days | None:
+        """A range of all days that were written since their last compaction; None if none was."""
+        folders = self._current().folders.items()
+        days = [day for folder, day in folders if not folder.startswith(f"data/{_COMPACTED}")]
+        if None in days:
+            return Days()
+        return Days(*map(date.fromisoformat, (min(days), max(days)))) if days else None
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.n_writes() > 0
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now; later writes don't change the result."""
         rows = self.scan(self.folders(days))
@@ -152,7 +177,7 @@ class Table:
 
     def create(self, rows: DataFrame) -> int:
         """Write a new table. Raises `FileExistsError` if there is one already."""
-        if self.n_writes():
+        if self.exists():
             raise FileExistsError(f"{self.location.uri} exists already")
         return self.replace(rows)
 
@@ -208,16 +233,37 @@ class Table:
         With `keeps_rows`, the old files are given up only if the new ones hold the same rows.
         """
         old = self.folders(days)
-        written, _ = self._write(change(self.scan(old)))
+        written, _ = self._write(change(self.scan(old)), prefix=_COMPACTED)
         if keeps_rows:
             require_same_rows(self.scan(old), self.scan(list(written)), "rewrite")
         self._commit(written, old)
 
     def compact(self, days: Days | None = None) -> None:
         """Rewrite many small loads as few files, each with its own range of `sort_by`."""
-        # The row's place in its file spreads a large group of equal rows over several ranges.
-        in_order = partial(self.in_ranges, then_by=["_metadata.row_index"])
-        self.rewrite(in_order, days, keeps_rows=True)
+        self.rewrite(self._stored_in_ranges, days, keeps_rows=True)
+
+    def tidy(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge small folders, so that their number grows only with the logarithm of the writes.
+
+        A stream calls this after each batch. Most calls find nothing to do.
+        """
+        while True:
+            tiers = defaultdict(list)
+            for folder, day in self._current().folders.items():
+                if _is_own(folder) and _COMPACTED not in folder:
+                    tiers[folder.count(_MERGED), day].append(folder)
+            full = [(key[0], alike) for key, alike in tiers.items() if len(alike) >= MERGE_WIDTH]
+            if not full:
+                return
+            lowest, _ = min(full)
+            old = [folder for tier, alike in full if tier == lowest for folder in alike]
+            merged = (combine or self._stored_in_ranges)(self.scan(old))
+            self._commit(self._write(merged, prefix=_MERGED * (lowest + 1))[0], old)
+
+    def free_replaced(self) -> None:
+        """Delete at once the folders that this writer has both written and replaced."""
+        for _, replaced in self._own_versions:
+            self._discard_own(replaced)
 
     def in_ranges(self, rows: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
         """Divide rows so that each file of their write gets its own range of `sort_by`."""
@@ -226,6 +272,8 @@ class Table:
 
     def by_day(self, rows: DataFrame) -> DataFrame:
         """Gather rows so that their write makes few files a day. Spark splits a large day."""
+        if not self.day_of:
+            return rows
         return rows.withColumn("_day", F.to_date(self.day_of)).hint("rebalance", "_day")
 
     def unused_folders(self) -> list[str]:
@@ -236,15 +284,31 @@ class Table:
         unused = set(stored) - self._current().folders.keys()
         return [self._uri(folder) for folder in sorted(unused)]
 
+    def _stored_in_ranges(self, rows: DataFrame) -> DataFrame:
+        # The row's place in its file spreads a large group of equal rows over several ranges.
+        return self.in_ranges(rows, then_by=["_metadata.row_index"])
+
     def _current(self) -> _Version:
-        return _Version.current(self.location)
+        version = _Version.current(self.location)
+        if version.layout and _plain(version.layout) != _plain(self.layout):
+            raise ValueError(f"{self.location.uri} has another layout: {_plain(version.layout)}")
+        return version
+
+    def _discard_own(self, folders: Sequence[str]) -> None:
+        for folder in self._own_folders.intersection(folders):
+            self._own_folders.remove(folder)
+            (self.location / folder).discard()
+            if not (write := self.location / folder.partition("/day=")[0]).names():
+                write.discard()
 
     def _uri(self, folder: str) -> str:
         return f"{self.location.uri}/{folder}" if _is_own(folder) else folder
 
-    def _write(self, rows: DataFrame, day: date | None = None) -> tuple[dict[str, str | None], int]:
+    def _write(
+        self, rows: DataFrame, day: date | None = None, prefix: str = ""
+    ) -> tuple[dict[str, str | None], int]:
         """Write rows to a new folder that no version lists yet."""
-        name = f"data/{uuid.uuid4().hex}"
+        name = f"data/{prefix}{uuid.uuid4().hex}"
         folder = self.location / name
         tally = Observation()
         rows = rows.to(self.schema).observe(tally, F.count("*").alias("n_rows"))
@@ -279,9 +343,12 @@ class Table:
                 break
         else:
             raise RuntimeError(f"other writers kept getting ahead at {self.location.uri}")
-        self._own_versions.append(target)
+        self._own_folders.update(filter(_is_own, added))
+        self._own_versions.append((target, old))
         if len(self._own_versions) > KEPT_VERSIONS:
-            self._own_versions.pop(0).discard()
+            outdated, replaced = self._own_versions.pop(0)
+            outdated.discard()
+            self._discard_own(replaced)
 
 
 def writer_name(folder: Location) -> str:
@@ -305,3 +372,9 @@ def is_one_write(folders: Sequence[str]) -> bool:
 
 def _is_own(folder: str) -> bool:
     return folder.startswith("data/")
+
+
+def _plain(layout: Mapping[str, Any]) -> dict[str, Any]:
+    """A layout without what makes no difference: the schema's spacing, and unset options."""
+    spaced_alike = {**layout, "schema": " ".join(layout["schema"].split())}
+    return {option: value for option, value in spaced_alike.items() if value}

@@ -21,6 +21,8 @@ from depotflow.sources.inputs import stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 
+SEGMENT_MESSAGES = 1_000_000
+
 Start = Literal["earliest", "latest"]
 
 
@@ -123,20 +125,23 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of at most `segment_messages` messages each.
+    """A topic kept as Parquet files. Its first write fixes their most messages, `segment_messages`.
 
     One publisher may write at a time. A stream takes whole files, as many as its batch limit
-    allows and at least one.
+    allows and at least one; `StreamRun.consume` divides a file that exceeds the limit.
     """
 
     spark: SparkSession
     path: str
-    segment_messages: int = 1_000_000
+    segment_messages: int = SEGMENT_MESSAGES
 
     def publish(self, messages: DataFrame) -> int:
         # Each task feeds one partition, so offsets are given out without a shuffle.
         task = F.spark_partition_id().cast("bigint")
-        first_offset = _offset_of(task, self.end_offsets())
+        as_of, ends = self._ends()
+        if ends:
+            self._note(f"ends/{as_of:020}").remember(lambda: list(ends.items()))
+        first_offset = _offset_of(task, ends)
         return self.store(
             messages.select(
                 task.alias("partition_id"),
@@ -150,7 +155,8 @@ class FolderTopic:
         """Add messages that have their positions already, such as those of another topic."""
         tally = Observation()
         rows = messages.select(*POSITION, "msg_ts", "payload").observe(tally, _delivered())
-        rows.write.option("maxRecordsPerFile", self.segment_messages).parquet(self.path, "append")
+        segment = self._note("segment_messages").remember(lambda: self.segment_messages)
+        rows.write.option("maxRecordsPerFile", segment).parquet(self.path, "append")
         return tally.get["n_delivered"]
 
     def read(self, since: datetime | None = None) -> DataFrame:
@@ -160,7 +166,9 @@ class FolderTopic:
     def stream(
         self, checkpoint: str, start: Start = "earliest", batch_limit: int | None = None
     ) -> DataFrame:
-        n_files = batch_limit and max(1, batch_limit // self.segment_messages)
+        noted = self._note("segment_messages")
+        segment = noted.read_json() if noted.exists() else self.segment_messages
+        n_files = batch_limit and max(1, batch_limit // segment)
         messages = stream_parquet(self.spark, self.path, MESSAGES, n_files)
         skipped = self.end_offsets if start == "latest" else dict
         offsets = Location(self.spark, f"{checkpoint}/start_offsets.json").remember(skipped)
@@ -170,23 +178,44 @@ class FolderTopic:
 
     def end_offsets(self) -> dict[int, int]:
         """For each partition, the offset behind its last message."""
-        if not Location(self.spark, self.path).exists():
-            return {}
-        return dict(self.read().groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
-
-
-def open_topic(spark: SparkSession, address: str, consumer_group: str | None = None) -> Topic:
+        return self._ends()[1]
+
+    def _ends(self) -> tuple[int, dict[int, int]]:
+        """The newest file's time and the end offsets. Files before the last note are not read."""
+        as_of, ends = 0, {}
+        if noted := self._note("ends").names():
+            as_of, ends = int(noted[-1]), dict(self._note(f"ends/{noted[-1]}").read_json())
+        if Location(self.spark, self.path).exists():
+            written = F.unix_micros("_metadata.file_modification_time")
+            recent = self.read().where(written >= as_of).groupBy("partition_id")
+            for partition, last, time in recent.agg(F.max("msg_offset"), F.max(written)).collect():
+                as_of, ends[partition] = max(as_of, time), max(ends.get(partition, 0), last + 1)
+        return as_of, ends
+
+    def _note(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/_notes/{name}")
+
+
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    consumer_group: str | None = None,
+    segment_messages: int = SEGMENT_MESSAGES,
+) -> Topic:
     """The topic at `kafka://HOST:PORT[,HOST:PORT]/NAME`, or else in the folder at that address.
 
     A broker's login comes from the session's `spark.depotflow.kafka.username` and `.password`, so
-    that it can stay in a properties file. `spark.depotflow.kafka.tls=false` turns TLS off.
+    that it can stay in a properties file. `spark.depotflow.kafka.tls=false` turns TLS off. With a
+    login, a folder is refused: messages meant for a secured broker must not end up in one.
     """
+    settings = settings_under(spark, "spark.depotflow.kafka.")
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        if settings.keys() & {"username", "password"}:
+            raise ValueError(f"a broker's login is set, but {address} is a folder")
+        return FolderTopic(spark, address, segment_messages)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"expected {KAFKA_SCHEME}HOST:PORT/NAME, got {address}")
-    settings = settings_under(spark, "spark.depotflow.kafka.")
     login = None
     if "username" in settings:
         tls = settings.get("tls", "true").lower() != "false"

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from depotflow.functions.times import floor_time, interval
 from depotflow.operators.lookups import partner_centers
 from depotflow.operators.messages import QUARANTINE, bad_messages, good_messages, parse_messages
-from depotflow.operators.multisets import count_copies
-from depotflow.schemas import ARRIVED, DISPATCHED, STATE_FIELDS, STATE_MESSAGE
-from depotflow.session import cached
+from depotflow.schemas import ARRIVED, DISPATCHED, POSITION, STATE_FIELDS, STATE_MESSAGE
+from depotflow.session import materialize
 from depotflow.sources.keyed_tables import SummedTable
 from depotflow.sources.tables import Batch, Days, Table
+from depotflow.streaming.new_keys import mark_new_keys
 from depotflow.streaming.runner import Dictionary, StreamRun
-from depotflow.streaming.scan_time import ScanTimeJob, of_same_items
+from depotflow.streaming.scan_time import ScanTimeJob, is_late
 
 COUNT_WINDOW = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
@@ -24,35 +24,39 @@ _WINDOW_COUNTS = """
     wh_id bigint, window_start timestamp_ntz, n_rows bigint, n_deleted bigint, n_arrived bigint,
     n_dispatched bigint
 """
+_LATE_MESSAGES = f"partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz, {STATE_MESSAGE}"
 _SESSIONS = "wh_id bigint, first_dt timestamp_ntz, last_dt timestamp_ntz, n_rows bigint"
 
 
-class DistinctChanges(ScanTimeJob):
-    """Each state change of a stream of messages once, however often and in whatever spelling."""
+class DistinctChanges:
+    """Each state change of a stream of messages once, however often and in whatever spelling.
 
-    row_schema = f"partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz, {STATE_MESSAGE}"
-    arrived_at = "msg_ts"
+    Spark's state holds the changes that have been passed on, so a batch never reads the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/changes", STATE_MESSAGE, ["shk_id"], day_of="dt")
+        self.late = Table(spark, f"{folder}/late", _LATE_MESSAGES)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.write_batches(parse_messages(stream), self._write)
-
-    def _write(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
-        with cached(parsed):
-            counts = self._route(good_messages(parsed), batch)
-            return {**counts, "quarantined": self.quarantine.append(bad_messages(parsed), batch)}
-
-    def _merge(self, rows: DataFrame, batch: Batch) -> int:
-        days = Days.spanning(rows, "dt")
-        if days is None:
-            return 0
-        stored = of_same_items(self.table.read(days), rows)
-        copies = count_copies(n_new=rows.select(*STATE_FIELDS), n_stored=stored)
-        return self.table.append(self.table.by_day(copies.where("n_stored = 0")), batch)
+        # A bad or late message has its position in its key, and so passes through on its own.
+        is_set_aside = F.col("reason").isNotNull() | is_late("msg_ts")
+        aside = F.when(is_set_aside, F.struct(*POSITION, "msg_ts", "payload", "reason"))
+        keyed = parse_messages(stream).withColumn("aside", aside)
+        keys = mark_new_keys(keyed, [*STATE_FIELDS, "aside"]).where("is_new")
+        tables = [self.table, self.late, self.quarantine]
+        return run.write_batches(keys, self._write, tables, "update")
+
+    def _write(self, keys: DataFrame, batch: Batch) -> dict[str, int]:
+        # The state advances only if the batch is computed, even when the tables hold it already.
+        keys = materialize(keys)
+        aside = keys.where("aside is not null").select(*STATE_FIELDS, "aside.*")
+        return {
+            "written": self.table.append(self.table.by_day(keys.where("aside is null")), batch),
+            "late": self.late.append(good_messages(aside), batch),
+            "quarantined": self.quarantine.append(bad_messages(aside), batch),
+        }
 
 
 class WindowCounts(ScanTimeJob):

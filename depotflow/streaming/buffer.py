@@ -9,18 +9,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.times import utc_now
 from depotflow.operators.csv_lines import parse_lines
 from depotflow.operators.latest import with_load_time
-from depotflow.plans.landing.layers import Layer, Layers, read_through
+from depotflow.plans.landing.layers import Layers, read_through
 from depotflow.schemas import LAYER
 from depotflow.session import cached
+from depotflow.sources.csv_files import numbered_lines, stream_uploads
 from depotflow.sources.tables import Batch, Table
 from depotflow.streaming.runner import StreamRun
 
 _WRITER = "buffer"
 _POLL_SECONDS = 1
+_IS_GOOD = "kind = 'good'"
 
 
 class Fill(NamedTuple):
@@ -43,10 +46,11 @@ class FlushPolicy:
 
 
 class LandingBuffer:
-    """Good lines wait in a table beside the layers, so that neither a stop nor a crash loses them.
+    """Lines wait in a table beside the layers, so that neither a stop nor a crash loses them.
 
     Each row carries the number of the write that added it, and each layer remembers the number
     up to which it has taken rows. A flush that broke off is thus completed by the next one.
+    A file of a watched folder gets its receipt in the same way, after both layers have its rows.
     """
 
     def __init__(
@@ -58,7 +62,7 @@ class LandingBuffer:
         self._layers = layers
         self._policy = policy
         self._clock = clock
-        schema = f"{LAYER}, n_bytes int, write_no bigint"
+        schema = f"{LAYER}, kind string, file_path string, n_bytes int, write_no bigint"
         self._table = Table(layers.spark, f"{layers.folder}/buffer", schema)
         # The stream's thread adds rows while the caller's thread watches their age.
         self._lock = threading.RLock()
@@ -69,26 +73,34 @@ class LandingBuffer:
 
     def land_stream(self, lines: DataFrame, run: StreamRun) -> None:
         """Buffer a stream of uploaded lines until it ends, then flush the rest."""
-        query = run.write_batches(parse_lines(lines), self.add)
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                self.flush_if_due()
-        finally:
-            query.stop()
-        self.flush()
+        self._follow(run.write_batches(parse_lines(lines), self.add))
+
+    def land_folder(self, folder: str, run: StreamRun) -> None:
+        """Buffer the CSV files that appear under a folder until the stream ends, then flush."""
+        self._follow(self.watch(folder, run))
+
+    def watch(self, folder: str, run: StreamRun) -> StreamingQuery:
+        """Start to `add` each file under a folder once."""
+
+        def add_files(texts: DataFrame, batch: Batch) -> dict[str, int]:
+            return self.add(parse_lines(numbered_lines(texts)), batch)
+
+        return run.write_batches(stream_uploads(self._layers.spark, folder), add_files)
 
     def add(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
-        """Buffer a batch's good lines and quarantine its bad ones."""
+        """Buffer a batch's lines and quarantine its bad ones."""
+        quarantine = self._layers.quarantine
         with self._lock, cached(parsed):
-            good = with_load_time(parsed.where("kind = 'good'"), self._clock()).select(
+            lines = with_load_time(parsed, self._clock()).select(
                 "*",
-                F.octet_length("line_text").alias("n_bytes"),
+                F.when(F.expr(_IS_GOOD), F.octet_length("line_text")).alias("n_bytes"),
                 F.lit(self._table.n_writes() + 1).alias("write_no"),
             )
             counts = {
-                "quarantined": self._layers.quarantine.append(parsed.where("kind = 'bad'"), batch),
-                "buffered": self._table.append(good, batch),
+                "quarantined": quarantine.append(parsed.where("kind = 'bad'"), batch),
+                "buffered": self._table.append(lines, batch),
             }
+            quarantine.tidy()
             self._measure()
             self.flush_if_due()
             return counts
@@ -107,7 +119,9 @@ class LandingBuffer:
             if self._oldest:
                 batch = Batch(_WRITER, self._table.n_writes())
                 for layer in (self._layers.stage, self._layers.current):
-                    layer.load(self._waiting_for(layer), batch)
+                    layer.load(self._waiting_for(layer).where(_IS_GOOD), batch)
+                    layer.tidy()
+                self._issue_receipts(batch)
                 self._table.drop()
                 self._oldest = None
 
@@ -115,11 +129,31 @@ class LandingBuffer:
         """Stage's rows and the waiting ones as one table, per warehouse and state."""
         with self._lock:
             stage = self._layers.stage
-            return read_through(stage.states(), self._waiting_for(stage))
+            return read_through(stage.states(), self._waiting_for(stage).where(_IS_GOOD))
+
+    def _follow(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                self.flush_if_due()
+        finally:
+            query.stop()
+        self.flush()
 
-    def _waiting_for(self, layer: Layer) -> DataFrame:
-        return self._table.read().where(F.col("write_no") > (layer.last_batch(_WRITER) or 0))
+    def _issue_receipts(self, batch: Batch) -> None:
+        receipts = self._layers.receipts
+        files = self._waiting_for(receipts).where("file_path is not null").groupBy("file_path")
+        totals = files.agg(
+            F.expr(f"count_if({_IS_GOOD}) as n_stage"),
+            F.expr(f"count_if({_IS_GOOD}) as n_current"),
+            F.expr("count_if(kind = 'bad') as n_quarantined"),
+            F.expr(f"max(if({_IS_GOOD}, dt, null)) as last_dt"),
+        )
+        receipts.append(totals, batch)
+        receipts.tidy()
+
+    def _waiting_for(self, table: Table) -> DataFrame:
+        return self._table.read().where(F.col("write_no") > (table.last_batch(_WRITER) or 0))
 
     def _measure(self) -> None:
-        totals = self._table.read().agg(F.min("dt_load"), F.count("*"), F.sum("n_bytes"))
-        self._oldest, self._n_rows, self._n_bytes = totals.first()
+        totals = "min(dt_load)", "count(n_bytes)", "nvl(sum(n_bytes), 0)"
+        self._oldest, self._n_rows, self._n_bytes = self._table.read().selectExpr(*totals).first()

@@ -41,14 +41,13 @@ def keep_ledger(topic: Topic, ledger: Table, run: StreamRun, batch_limit: int) -
         entries = messages.groupBy("partition_id").agg(
             F.lit(batch.number).alias("batch_id"),
             F.count("*").alias("n_messages"),
-            F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
+            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("n_bytes"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
         return {"entries": ledger.append(entries, batch)}
 
-    sizes = as_text(topic.stream(run.checkpoint, batch_limit=batch_limit)).drop("message_text")
-    return run.write_batches(sizes, write)
+    return run.consume(topic, write, [ledger], batch_limit)
 
 
 def ledger_totals(entries: DataFrame) -> DataFrame:

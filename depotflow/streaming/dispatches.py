@@ -9,6 +9,7 @@ from depotflow.schemas import ARRIVED, DISPATCHED
 from depotflow.session import cached
 from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.tables import Batch, Days, Table
+from depotflow.streaming.runner import Target
 from depotflow.streaming.scan_time import ScanTimeJob, of_same_items
 
 LONGEST_TRANSIT_DAYS = 1
@@ -29,6 +30,10 @@ class DispatchMatches(ScanTimeJob):
         self.table = KeyedTable(spark, f"{folder}/matches", _MATCHES, _DISPATCH)
         self._movements = Table(spark, f"{folder}/movements", _MOVEMENTS, ["shk_id"], day_of="dt")
 
+    @property
+    def tables(self) -> list[Target]:
+        return [*super().tables, self._movements]
+
     def _merge(self, rows: DataFrame, batch: Batch) -> int:
         moves = rows.where(f"is_deleted = 0 and state_id in ('{DISPATCHED}', '{ARRIVED}')")
         new = moves.selectExpr("shk_id", "dt", f"state_id = '{DISPATCHED}' as is_dispatch", "wh_id")

@@ -17,6 +17,7 @@ from depotflow.operators.multisets import count_copies
 from depotflow.schemas import POSITION, STATE_MESSAGE
 from depotflow.session import cached
 from depotflow.sources.csv_files import read_volume_dictionary
+from depotflow.sources.relational import StoredTable
 from depotflow.sources.tables import Batch, Table
 from depotflow.sources.topics import Topic
 from depotflow.streaming.runner import Dictionary, StreamRun
@@ -32,27 +33,28 @@ Enrichment = Callable[[DataFrame], DataFrame]
 
 def ingest(
     topic: Topic,
-    log: Table,
+    log: StoredTable,
     quarantine: Table,
     run: StreamRun,
     enrich: Enrichment | None = None,
     batch_limit: int | None = DEFAULT_BATCH_LIMIT,
+    unwrap: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Append a topic's good messages to the log and quarantine the others.
 
-    Each batch has one load time. A new checkpoint starts at the earliest offsets.
+    Each batch has one load time. A new checkpoint starts at the earliest offsets. `unwrap` gets the
+    messages first, if their publisher has added something to them.
     """
 
-    def write(parsed: DataFrame, batch: Batch) -> dict[str, int]:
-        with cached(parsed):
+    def write(messages: DataFrame, batch: Batch) -> dict[str, int]:
+        with cached(parse_messages(unwrap(messages) if unwrap else messages)) as parsed:
             good = good_messages(parsed)
             return {
                 "logged": log.load(enrich(good) if enrich else good, batch),
                 "quarantined": quarantine.append(bad_messages(parsed), batch),
             }
 
-    messages = topic.stream(run.checkpoint, batch_limit=batch_limit)
-    return run.write_batches(parse_messages(messages), write)
+    return run.consume(topic, write, [log, quarantine], batch_limit)
 
 
 def add_names(names: Dictionary, entry: str = DEFAULT_ENTRY) -> Enrichment:

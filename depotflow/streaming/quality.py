@@ -5,40 +5,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.plans.quality.metrics import DAILY_QUALITY, DISTINCT_COUNTS, LOW_COUNTS, is_low
+from depotflow.session import materialize
 from depotflow.sources.keyed_tables import KeyedTable
-from depotflow.sources.tables import Batch, Table
+from depotflow.sources.tables import Batch
+from depotflow.streaming.new_keys import mark_new_keys
 from depotflow.streaming.runner import StreamRun
 
-_IDS = list(DISTINCT_COUNTS.values())
-_TALLIES = "dt_date date, " + ", ".join(f"{name} bigint" for name in (*_IDS, *LOW_COUNTS))
-
 
 class QualityMetrics:
-    """After each batch, the days that it touches are computed anew from their tallies.
+    """Spark's state holds each day's ids and its low counts; the table has one row per day.
 
-    Distinct counts don't add up over batches, so the tallies keep the ids. Spark's streaming
-    `dropDuplicates` would do that too, but it sends all rows of one id to one task.
+    A batch thus reads no earlier reports. It adds its new ids to the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/metrics", DAILY_QUALITY, ["dt_date"])
-        self._tallies = Table(spark, f"{folder}/tallies", _TALLIES, sort_by=["dt_date"])
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.write_batches(stream, self._write)
-
-    def _write(self, reports: DataFrame, batch: Batch) -> dict[str, int]:
+        ids = ", ".join(f"'{name}', {column}" for name, column in DISTINCT_COUNTS.items())
+        # One more key, without kind and id, counts all the day's reports.
+        keyed = stream.selectExpr("*", f"stack({len(DISTINCT_COUNTS) + 1}, {ids}) as (kind, id)")
         low = [F.count_if(is_low(column)).alias(name) for name, column in LOW_COUNTS.items()]
-        self._tallies.append(reports.groupBy("dt_date", *_IDS).agg(*low), batch)
-        # As constants, the batch's few days reach the scan of the tallies.
-        days = [day for (day,) in reports.select("dt_date").distinct().collect()]
+        updates = mark_new_keys(keyed, ["dt_date", "kind", "id"], *low)
+        return run.write_batches(updates, self._write, [self.table], "update")
+
+    def _write(self, updates: DataFrame, batch: Batch) -> dict[str, int]:
+        is_new_id = F.col("is_new") & F.col("id").isNotNull()
+        added = [F.count_if(is_new_id & (F.col("kind") == n)).alias(n) for n in DISTINCT_COUNTS]
+        low = [F.max(name).alias(name) for name in LOW_COUNTS]
+        days = materialize(updates.groupBy("dt_date").agg(*added, *low))
         changed = (
-            self._tallies.read()
-            .where(F.col("dt_date").isin(days))
+            days.unionByName(self.table.read().join(days, "dt_date", "semi"))
             .groupBy("dt_date")
-            .agg(
-                *(F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
-                *(F.sum(name).alias(name) for name in LOW_COUNTS),
-            )
+            .agg(*(F.sum(name).alias(name) for name in DISTINCT_COUNTS), *low)
         )
         return {"changed": self.table.merge(changed, batch)}

@@ -35,7 +35,7 @@ def secured_broker_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The session's `spark.depotflow.staffTopic` names the broker's topic, and `open_topic` takes the
     SASL/PLAIN login from the session too. Without that setting a new folder stands for the broker,
-    and there is no login; the column `transport` tells which it was.
+    which is refused if a login is set; the column `transport` tells which it was.
     """
     folder, run = _new_run(spark, "staff-exchange")
     address = spark.conf.get("spark.depotflow.staffTopic", f"{folder}/topic")
@@ -51,6 +51,15 @@ def secured_broker_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_batch_ledger(spark: SparkSession, data_dir: str, batch_limit: int = 50_000) -> DataFrame:
+    """Keep a ledger of the topic in batches of at most 50,000 messages, and total it."""
+    folder, run = _new_run(spark, "ledger")
+    topic = FolderTopic(spark, input_path(data_dir, "state_messages"))
+    ledger = Table(spark, f"{folder}/ledger", consumers.BATCH_LEDGER)
+    consumers.keep_ledger(topic, ledger, run, batch_limit).awaitTermination()
+    return consumers.ledger_totals(ledger.read())
+
+
 def stream_ingest_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the enriched log, quarantining the bad ones, and list the log."""
     topic = FolderTopic(spark, input_path(data_dir, "state_messages"))

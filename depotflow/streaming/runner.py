@@ -1,16 +1,22 @@
 """Starting streams, and giving their batches names that make writes safe to repeat."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from depotflow.operators.numbering import with_row_index
+from depotflow.session import clearing_up, materialize
 from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable, MergedTable
+from depotflow.sources.relational import StoredTable
 from depotflow.sources.tables import Batch, Table, writer_name
+from depotflow.sources.topics import FolderTopic, Topic
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +25,11 @@ DEFAULT_INTERVAL = "5 seconds"
 # In place of an interval: work off what is there, and then end.
 ONCE = "once"
 
+# The further parts of batch n are numbered from (n + 1) times this.
+_PART_NUMBERS = 10**9
+
+Target = StoredTable | MergedTable
+
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
 
 # Called for each batch, so that the batch sees the dictionary as it is then.
@@ -46,17 +57,32 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def write_batches(
-        self, stream: DataFrame, write: BatchWriter, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: BatchWriter,
+        tables: Sequence[Target] = (),
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each batch to `write`, and log the row counts that it returns."""
+        """Hand each batch to `write`, log the row counts that it returns, and tidy its `tables`."""
         writer = writer_name(Location(stream.sparkSession, self.checkpoint))
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            counts = write(rows, Batch(writer, number))
+            with clearing_up():
+                counts = _tidying(write, tables)(rows, Batch(writer, number))
             logger.info("batch %d: %s", number, counts)
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch))
 
+    def consume(
+        self, topic: Topic, write: BatchWriter, tables: Sequence[Target], limit: int | None
+    ) -> StreamingQuery:
+        """`write_batches` for a topic's messages, with at most `limit` of them in each write."""
+        messages = topic.stream(self.checkpoint, batch_limit=limit)
+        if not isinstance(topic, FolderTopic):
+            return self.write_batches(messages, write, tables)
+        limits = Location(messages.sparkSession, f"{self.checkpoint}/limits")
+        return self.write_batches(messages, _in_parts(_tidying(write, tables), limit, limits))
+
     def merge_updates(self, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
         """After each batch, merge the changed keys of a streaming aggregation into a table."""
 
@@ -66,7 +92,7 @@ class StreamRun:
                 rows.write.format("noop").mode("append").save()
             return {"changed": table.merge(rows, batch)}
 
-        return self.write_batches(totals, merge, "update")
+        return self.write_batches(totals, merge, [table], "update")
 
 
 class StreamJob(Protocol):
@@ -76,3 +102,39 @@ class StreamJob(Protocol):
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow the stream from where the run's checkpoint left off."""
+
+
+def _tidying(write: BatchWriter, tables: Sequence[Target]) -> BatchWriter:
+    def write_and_tidy(rows: DataFrame, batch: Batch) -> Mapping[str, int]:
+        counts = write(rows, batch)
+        for table in tables:
+            table.tidy()
+        return counts
+
+    return write_and_tidy
+
+
+def _in_parts(write: BatchWriter, limit: int | None, limits: Location) -> BatchWriter:
+    """Divide a batch that exceeds the limit, since a file source hands out whole files only.
+
+    Each batch's limit is noted, so that a repeat is divided alike even if the limit has changed.
+    """
+    own_notes: list[Location] = []
+
+    def write_parts(rows: DataFrame, batch: Batch) -> Mapping[str, int]:
+        while own_notes:
+            own_notes.pop().discard()
+        note = limits / f"{batch.number}.json"
+        if not note.exists():
+            own_notes.append(note)
+        size = note.remember(lambda: limit)
+        if not size or (n_rows := rows.count()) <= size:
+            return write(rows, batch)
+        numbered, totals = materialize(with_row_index(rows)), Counter()
+        for part, first in enumerate(range(0, n_rows, size)):
+            further = Batch(f"{batch.writer}-parts", (batch.number + 1) * _PART_NUMBERS + part)
+            of_part = numbered.where(F.col("index").between(first, first + size - 1)).drop("index")
+            totals.update(write(of_part, further if part else batch))
+        return dict(totals)
+
+    return write_parts

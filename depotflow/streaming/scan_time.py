@@ -3,48 +3,68 @@
 A row that arrives more than a day after its scan goes to a table of late rows. A watermark would
 also drop punctual rows, whenever a clock runs ahead or a backlog is read out of order. So these
 jobs keep no state in Spark. Their tables are stored by day: a batch reads at most the days that it
-touches, which in a live stream are the last two, and writes only what it changes.
+touches, which in a live stream are the last two, and writes only what it changes. Its small
+folders are merged as the stream goes on.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.functions.times import DAY, interval
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.schemas import STATE_LOG
+from depotflow.sources.keyed_tables import MergedTable
 from depotflow.sources.tables import Batch, Table
-from depotflow.streaming.runner import StreamRun
+from depotflow.streaming.runner import StreamRun, Target
 
 ALLOWED_DELAY = DAY
 
+# More items than this are joined instead of being listed in a filter.
+MAX_LISTED_ITEMS = 1000
+
 
 class ScanTimeJob(ABC):
-    """Sets each batch's `late` rows aside and merges the others."""
+    """Sets each batch's `late` rows aside and merges the others into `table`."""
 
-    row_schema = STATE_LOG
-    arrived_at = "dt_load"
+    table: MergedTable
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.late = Table(spark, f"{folder}/late", self.row_schema)
+        self.late = Table(spark, f"{folder}/late", STATE_LOG)
+
+    @property
+    def tables(self) -> list[Target]:
+        """All that the job writes to."""
+        return [self.table, self.late]
 
     def start(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.write_batches(stream, self._route)
+        return run.write_batches(stream, self._route, self.tables)
 
     @abstractmethod
     def _merge(self, rows: DataFrame, batch: Batch) -> int:
         """Merge a batch's punctual rows into the table, and count the rows written."""
 
     def _route(self, rows: DataFrame, batch: Batch) -> dict[str, int]:
-        is_late = F.col(self.arrived_at) > F.col("dt") + interval(ALLOWED_DELAY)
         return {
-            "written": self._merge(rows.where(~is_late), batch),
-            "late": self.late.append(rows.where(is_late), batch),
+            "written": self._merge(rows.where(~is_late("dt_load")), batch),
+            "late": self.late.append(rows.where(is_late("dt_load")), batch),
         }
 
 
+def is_late(arrived_at: str) -> Column:
+    """Whether the time in a column is more than the allowed delay after the scan."""
+    return F.col(arrived_at) > F.col("dt") + interval(ALLOWED_DELAY)
+
+
 def of_same_items(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows of the items that occur in a batch's rows."""
-    return balanced_join(stored, rows.select("shk_id").distinct(), ["shk_id"], "semi")
+    """The stored rows of the items that occur in a batch's rows.
+
+    The barcodes of a small batch reach the scan, which skips most of files sorted by barcode.
+    """
+    items = rows.select("shk_id").distinct()
+    listed = [str(item) for (item,) in items.limit(MAX_LISTED_ITEMS + 1).collect()]
+    if 0 < len(listed) <= MAX_LISTED_ITEMS:
+        return stored.where(f"shk_id in ({', '.join(listed)})")
+    return balanced_join(stored, items, ["shk_id"], "semi")

@@ -91,3 +91,11 @@ DISPATCH_MATCHES = f"""
     qualify row_number()
         over (partition by sent.shk_id, sent.dt, sent.wh_id order by came.dt, came.wh_id) = 1
 """
+
+PARTITION_TOTALS = """
+    select partition_id, count(*) as n_messages,
+        coalesce(sum(octet_length(payload)), 0)::bigint as n_bytes,
+        min(msg_offset) as first_offset, max(msg_offset) as last_offset
+    from state_messages
+    group by partition_id
+"""

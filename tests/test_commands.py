@@ -8,13 +8,14 @@ import pytest
 from depotflow.catalog import QUERIES
 from depotflow.cli import build_parser, main
 from depotflow.functions.times import utc_now
+from depotflow.plans.landing.enriched_log import ENRICHED_LOG, open_enriched_log
 from depotflow.plans.landing.sql import GOOD_LINES
 from depotflow.plans.mart.sql import DAILY_RUN_LEDGER, DAILY_TOTALS, IMPORTED_ELEMENTS, REBUILT_MART
 from depotflow.plans.quality.sql import DAILY_METRICS
 from depotflow.sources.csv_files import read_layer_export
 from depotflow.sources.keyed_tables import open_table
 from depotflow.streaming.sql import WINDOW_COUNTS
-from tests.support import add_file, assert_matches_sql, at, rows_of, run_sql
+from tests.support import add_file, assert_matches_sql, at, frame, rows_of, run_sql
 
 NOW = at("2025-05-20 08:00")
 
@@ -72,6 +73,33 @@ def test_from_the_source_log_through_a_topic(spark, depotflow, stored, tmp_path)
     assert sum(entry.n_messages for entry in stored("counted/ledger").collect()) == 4
 
 
+@pytest.mark.parametrize("segment", [2, 1000])
+def test_no_batch_exceeds_its_limit(depotflow, stored, tmp_path, segment):
+    add_file(tmp_path, "state_log", [(n, NOW, 0, "ARV", 2, NOW) for n in range(9)])
+    add_file(tmp_path, "warehouses", [(2, 1)])
+    depotflow(f"publish-backlog --data @ --topic @/topic --segment-messages {segment}")
+    depotflow("keep-ledger --topic @/topic --target @/counted --batch-limit 4 --interval once")
+    sizes = [entry.n_messages for entry in stored("counted/ledger").collect()]
+    assert (max(sizes), sum(sizes), len(sizes)) == (4, 9, 3)
+
+
+def test_upkeep_and_sql_keep_every_column_of_the_log(spark, depotflow, tmp_path):
+    log, now = open_enriched_log(spark, f"{tmp_path}/log"), utc_now()
+    rows = [(n, NOW, 1, None, 2, "North", "tag", time, 0, n) for n, time in enumerate([NOW, now])]
+    log.append(frame(spark, rows, ENRICHED_LOG))
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "one.csv").write_text(f"shk_id,state_id,wh_id,dt\n1,SRT,2,{NOW}\n")
+    depotflow("watch-uploads --uploads @/uploads --layers @/layers --interval once")
+    depotflow("sweep --layer @/log")
+    depotflow("keep-up --layers @/layers --log @/log")
+
+    text = "select is_deleted, wh_name, entry, s.state_id from log left join s using (shk_id)"
+    tables = f"log={tmp_path}/log,s={tmp_path}/layers/stage"
+    main(["sql", "--text", text, "--tables", tables, "--csv", f"{tmp_path}/answer"])
+    [answer] = tmp_path.glob("answer/*.csv")
+    assert answer.read_text() == "is_deleted,wh_name,entry,state_id\n1,North,tag,SRT\n"
+
+
 def test_from_csv_files_through_the_layers(spark, depotflow, stored, tmp_path, capsys):
     (tmp_path / "uploads").mkdir()
     for item in (2308229190, 7):
@@ -112,11 +140,13 @@ def test_from_the_reports_to_the_reporting_table(depotflow, stored, odd_dir):
 def test_the_daily_work(depotflow, stored, odd_dir):
     depotflow(f"adopt-mart --mart @/mart --files {odd_dir}/export_mart.parquet")
     depotflow(f"adopt-layer --layer @/stage --files {odd_dir}/stage_log.parquet")
+    depotflow(f"adopt-layer --layer @/current --files {odd_dir}/stage_log.parquet")
     depotflow(f"create-quality --data {odd_dir} --quality @/quality")
     depotflow(
         f"daily-run --run-at 2025-03-14T06:15 --data {odd_dir} --mart @/mart --report @/report"
-        " --quality @/quality --stage @/stage --records @/runs"
+        " --quality @/quality --stage @/stage --current @/current --records @/runs"
     )
+    assert rows_of(stored("current")) == rows_of(stored("stage"))
     assert_matches_sql(stored("quality"), DAILY_METRICS, odd_dir)
     ledger = stored("runs/ledger").selectExpr("task", "n_rows", "1 as times_completed")
     assert_matches_sql(ledger, DAILY_RUN_LEDGER, odd_dir)

@@ -62,6 +62,8 @@ def test_corrupted_documents_are_judged_as_by_a_strict_parser(spark):
     ]
     pieces = [*'{}[]",:\\ \n\'-+.eE0159T', "", "null", "null,", "{},", "9" * 10, "9" * 19]
     texts = ["[]", "[[]]", "{}", "[] []", "[],[]", *mutations(originals, pieces, 20_000)]
+    texts += [originals[0] + ',[{"seal":1}]]} junk', f'[{{"note": {"9" * 1200}}}]']
+    texts += [f'[{{"wh_id": 1, "note": {"[" * 1100 + "]" * 1100}}}]']
     parsed = parse_documents(documents_of(spark, texts)).orderBy("doc_id").collect()
     for text, row in zip(texts, parsed, strict=True):
         accepted = None if row.reason else [fields[:3] for fields in row.elements]

@@ -136,11 +136,27 @@ def test_the_forecast_follows_weekdays_and_ignores_its_own_week(spark, tmp_path)
 def test_a_weekend_figure_on_a_monday_is_the_only_outlier(spark, tmp_path):
     model = Table(spark, str(tmp_path), weekday_model.WEEKDAY_MODEL)
     scores = weekday_model.outlier_scores(weekly_reports(spark, 100), MONDAY + 41 * DAY, model)
-    assert scores.count() == 41
+    assert rows_of(scores.select("is_open_day")) == {(False,): 41, (True,): 1}
     outliers = scores.where("is_outlier").select("dt_date", "metric", "observed")
     assert rows_of(outliers) == {(MONDAY + 35 * DAY, "qty_export", 100): 1}
 
 
+def test_a_spike_in_one_office_of_a_large_centre_ranks_first(spark, as_if_large, tmp_path):
+    last_day = MONDAY + 27 * DAY
+    rows = [
+        (MONDAY + day * DAY, 1, office or None, *[500 + (day * office) % 40] * 5, None)
+        for day in range(28)
+        for office in range(60)
+    ]
+    rows[-1] = (last_day, 1, 59, 500, 1500, None, 500, 500, None)
+    rows += [rows[0], (last_day, 2, None, *[None] * 6)]
+    model = Table(spark, str(tmp_path), weekday_model.WEEKDAY_MODEL)
+    scores = weekday_model.outlier_scores(frame(spark, rows, CENTER_REPORTS), last_day, model)
+    assert scores.where("score >= 0").count() == len(rows)
+    outliers = scores.where("is_outlier").select("office_id", "dt_date", "metric", "is_open_day")
+    assert rows_of(outliers) == {(59, last_day, "qty_arrived", True): 1}
+
+
 def test_odd_reports_get_finite_forecasts_and_scores(spark, odd_dir):
     forecasts = centers.export_forecast(spark, odd_dir).toPandas().forecast
     scores = centers.center_outlier_scores(spark, odd_dir).toPandas().score

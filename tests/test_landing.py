@@ -6,15 +6,16 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from depotflow.functions.times import MICROSECOND, SECOND
+from depotflow.functions.times import DAY, MICROSECOND, SECOND
 from depotflow.operators.csv_lines import UPLOAD_HEADER, parse_lines
 from depotflow.plans.landing import upkeep
 from depotflow.plans.landing.enriched_log import backfill_enriched_log, open_enriched_log
 from depotflow.plans.landing.layers import Layers, backfill_current
-from depotflow.plans.landing.uploads import land_uploads
+from depotflow.plans.landing.uploads import land_folder, land_uploads
 from depotflow.schemas import INPUT_TABLES, LAYER, STATE_LOG, UPLOAD_LINES
 from depotflow.sources.tables import Batch
 from depotflow.streaming.buffer import Fill, FlushPolicy, LandingBuffer
+from depotflow.streaming.runner import ONCE, StreamRun
 from tests.support import at, crashing_after, frame, rows_of
 
 SCANNED = at("2025-05-20 08:00")
@@ -89,6 +90,51 @@ def test_the_enriched_log_is_backfilled_once(spark, tmp_path):
     added = rows_of(log.read().select("wh_name", "entry"))
     assert added == {("North", "history"): 1, ("", "history"): 1}
 
+    with pytest.raises(ValueError, match="different backfill"):
+        backfill_enriched_log(source.limit(1), names, log, entry="history")
+    assert backfill_enriched_log(source.limit(1), names, log, load_id="second") == 1
+
+
+def test_upkeep_finishes_after_a_crash_and_frees_what_it_replaced(spark, layers, tmp_path):
+    tables = [layers.stage, layers.current]
+    for table in tables:
+        for item in (1, 2):
+            table.append(loaded(spark, (item, SCANNED), (9, SCANNED - 14 * DAY)))
+    with crashing_after(layers.stage, "drop"):
+        upkeep.keep_up(tables, SCANNED)
+    assert upkeep.keep_up(tables, SCANNED) == [{}, {SCANNED.date() - 14 * DAY: 2}]
+    assert items_in(layers.stage) == items_in(layers.current) == [1, 2]
+    files = set(tmp_path.rglob("*.parquet"))
+    assert upkeep.keep_up(tables, SCANNED) == [{}, {}]
+    assert len(files) == 2 and set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_folder_is_landed_in_bounded_groups_also_after_a_crash(spark, layers, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "no lines.csv").touch()
+    for item in range(5):
+        (folder / f"{item}.csv").write_text(f"{UPLOAD_HEADER}\n{item},A,2,{SCANNED}\n")
+    with crashing_after(layers.stage, "append"):
+        land_folder(str(folder), layers, files_per_load=3)
+    land_folder(str(folder), layers, files_per_load=1)
+    assert items_in(layers.stage) == items_in(layers.current) == [0, 1, 2, 3, 4]
+    assert max(rows_of(layers.current.read().select("dt_load")).values()) <= 3
+
+
+def test_a_watched_file_gets_one_receipt_once_both_layers_have_it(spark, layers, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "a.csv").write_text(f"{UPLOAD_HEADER}\n1,A,2,{SCANNED}\nbad\n\n")
+    run = StreamRun.under(str(tmp_path), ONCE)
+    with crashing_after(layers.stage, "append"):
+        LandingBuffer(layers).land_folder(str(folder), run)
+    assert layers.receipts.read().isEmpty()
+
+    (folder / "b.csv").write_text(f"{UPLOAD_HEADER}\n")
+    LandingBuffer(layers).land_folder(str(folder), run)
+    receipts = sorted((path[-5:], *counts) for path, *counts in layers.receipts.read().collect())
+    assert receipts == [("a.csv", 1, 1, 1, SCANNED), ("b.csv", 0, 0, 0, None)]
+    assert items_in(layers.stage) == items_in(layers.current) == [1]
+
 
 def test_rows_expire_at_the_fourteenth_midnight(spark, layers):
     midnight, expiry = at("2025-05-02"), at("2025-05-15")

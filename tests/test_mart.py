@@ -11,7 +11,11 @@ from depotflow.functions.times import DAY, EPOCH
 from depotflow.plans.landing.layers import Layer
 from depotflow.plans.mart import loading, reporting
 from depotflow.plans.mart.daily_run import DailyRun
-from depotflow.plans.quality.metrics import create_quality_table, open_quality_table
+from depotflow.plans.quality.metrics import (
+    create_quality_table,
+    open_quality_table,
+    refresh_quality_table,
+)
 from depotflow.schemas import CENTER_REPORTS, LAYER
 from tests.support import at, crashing_after, frame, rows_of
 
@@ -113,6 +117,33 @@ def test_a_resumed_run_exports_its_own_load_and_not_a_later_one(spark, run):
     assert rows_of(run.report.read().select("total_qty_export")) == {(5,): 1, (1,): 1}
 
 
+def test_an_older_run_resumed_after_a_newer_one_exports_its_rows_once(spark, run):
+    run.execute(last_task="mart_load")
+    replace(run, run_at=MORNING + DAY, reports=reports(spark, (TUESDAY, 2))).execute()
+    run.execute()
+    run.execute()
+    assert rows_of(run.report.read().select("total_qty_export")) == {(5,): 1, (1,): 1, (2,): 1}
+    assert dict(run.ledger().select("task", "n_rows").collect())["export"] == 2
+
+
+def test_a_load_opens_no_day_before_its_mark(spark, mart, tmp_path):
+    loading.refresh_mart(mart, reports(spark, (MONDAY, 5), (TUESDAY, 1)), MORNING)
+    [of_monday] = tmp_path.glob(f"mart/data/*/day={MONDAY}/*.parquet")
+    of_monday.write_text("deliberately corrupted, so that any read of it fails")
+    report = reporting.open_report(spark, f"{tmp_path}/report")
+    assert reporting.load_and_export(mart, reports(spark, (TUESDAY, 4)), report) == 1
+
+
+def test_quality_is_computed_anew_for_changed_days_only(spark, tmp_path):
+    table, folder = open_quality_table(spark, f"{tmp_path}/quality"), f"{tmp_path}/days"
+    early = [(MONDAY, 0), (TUESDAY, 1)]
+    assert refresh_quality_table(reports(spark, *early, (MONDAY - DAY, 1)), table, folder) == 3
+    table.replace(table.read().selectExpr("* except (wh_ids)", "99L as wh_ids"))
+    assert refresh_quality_table(reports(spark, *early, (TUESDAY, 0)), table, folder) == 2
+    days = rows_of(table.read().select("dt_date", "wh_ids", "export_0"))
+    assert days == {(MONDAY, 99, 1): 1, (TUESDAY, 1, 1): 1}
+
+
 def test_only_one_daily_run_is_active_at_a_time(run, monkeypatch):
     monkeypatch.setattr(run.mart, "merge", lambda *load: run.execute())
     with pytest.raises(RuntimeError, match="another run is active"):

@@ -1,5 +1,6 @@
 """Reading and writing item-state messages. The broken messages are made up for these tests."""
 
+import hashlib
 import json
 from collections import Counter
 
@@ -13,6 +14,7 @@ from depotflow.operators.messages import (
     salvage,
     to_messages,
 )
+from depotflow.plans.topic.inspection import field_census
 from depotflow.plans.topic.queries import salvage_state_messages
 from depotflow.schemas import MESSAGES, STATE_FIELDS, STATE_MESSAGE
 from tests.support import at, frame, mutations, rows_of, strict_integer, strict_json, strict_time
@@ -42,11 +44,13 @@ REASON_OF = {
     changed(shk_id=2**63 - 1, is_deleted=65535, wh_id=2**31 - 1): None,
     changed(dt="2024-02-29 23:59:59"): None,
     changed(state_id=None): None,
-    changed(_depotflow_seal=1, error="x", nested={"shk_id": "x"}): None,
+    changed(seal=1, _shk_id="x", error="x", nested={"shk_id": "x"}): None,
     GOOD.replace('"shk_id"', r'"shk_\u0069d"'): None,
     GOOD.replace('"is_deleted": 0', '"is_deleted": -0'): None,
     with_extra(f'"{"x" * 300_000}"'): None,
-    with_extra("[" * 200 + "]" * 200): None,
+    with_extra("[" * 100_000 + "]" * 100_000): None,
+    with_extra("9" * 1200): None,
+    with_extra(json.dumps('\\"' * 200_000)): None,
     with_extra("1e999"): None,
     None: "empty",
     "": "empty",
@@ -57,6 +61,8 @@ REASON_OF = {
     f"{GOOD},{GOOD}": "malformed",
     f"{GOOD},{GOOD}]": "malformed",
     f"{GOOD} x": "malformed",
+    GOOD + ',{"seal":1}]} junk': "malformed",
+    GOOD + f',{{"seal":"{hashlib.sha256(GOOD.encode()).hexdigest()}"}}]}} junk': "malformed",
     f"\N{BOM}{GOOD}": "malformed",
     GOOD[:-1]: "malformed",
     GOOD[:-1] + ",}": "malformed",
@@ -74,6 +80,7 @@ REASON_OF = {
     changed(is_deleted=65536): "malformed",
     changed(is_deleted=False): "malformed",
     changed(state_id=5): "malformed",
+    GOOD.replace('"A"', "[" * 100_000 + "]" * 100_000): "malformed",
     changed(dt="2025-02-29 08:00:00"): "malformed",
     changed(dt="2025-05-20 24:00:00"): "malformed",
     changed(dt="2025-05-20T08:00:00"): "malformed",
@@ -117,6 +124,30 @@ def test_corrupted_messages_are_read_as_by_a_strict_parser(spark):
         assert tuple(row) == read_in_python(text), text
 
 
+def test_a_field_that_cannot_be_read_leaves_the_others_alone(spark):
+    unreadable = ["9" * 1200, '{"a":1,"a":2}', "[" * 1000 + "]" * 1000, "1e999"]
+    texts = [changed(**{name: "?"}).replace('"?"', bad) for name in FIELDS for bad in unreadable]
+    parsed = parse_messages(messages_of(spark, texts)).select("is_object", *STATE_FIELDS)
+    assert rows_of(parsed) == {(True, *VALUES[:n], None, *VALUES[n + 1 :]): 4 for n in range(5)}
+
+
+def test_the_census_counts_each_name_once_per_object(spark):
+    texts = [r'{"wh_\u0069d": "2", "": null, "x": 1, "x": [{"y": 1}], "seal": true}', "{}"]
+    texts += [f'{{"wh_id": {"9" * 1200}, "x": [], "z": {{}}}}', '{"wh_id": 1e999}']
+    texts += ["[]", "{} x", None]
+    assert rows_of(field_census(messages_of(spark, texts))) == Counter(
+        (*row, SENT, SENT)
+        for row in [
+            ("wh_id", "string", True, 1, 0.25),
+            ("wh_id", "number", True, 2, 0.5),
+            ("", "null", False, 1, 0.25),
+            ("x", "array", False, 2, 0.5),
+            ("z", "object", False, 1, 0.25),
+            ("seal", "boolean", False, 1, 0.25),
+        ]
+    )
+
+
 def test_the_quarantine_keeps_bytes_unchanged(spark):
     parsed = parse_messages(messages_of(spark, [GOOD, b"\xff\x00", None]))
     assert rows_of(good_messages(parsed)) == {(0, 0, SENT, *VALUES): 1}

@@ -1,13 +1,15 @@
 """What Spark plans to do where that decides the cost at scale."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from depotflow.catalog import QUERIES
+from depotflow.operators.graphs import connected_components
 from depotflow.operators.messages import good_messages, parse_messages
-from depotflow.session import SHARED_FOLDER_SETTING, materialize, run_folder
+from depotflow.session import SHARED_FOLDER_SETTING, clearing_up, materialize, run_folder
 from depotflow.sources.inputs import read_input
 from tests.support import plan_of
 
@@ -51,6 +53,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_job_removes_its_steps_and_an_iteration_its_old_ones(spark):
+    shared = Path(run_folder(spark, "step").removeprefix("file:")).parent
+    before = set(shared.glob("step-*"))
+    with clearing_up():
+        chain = spark.range(40).selectExpr("id as src", "id + 1 as dst")
+        assert connected_components(spark.range(41), chain).first().size == 41
+        assert len(set(shared.glob("step-*")) - before) == 1
+    assert set(shared.glob("step-*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -6,6 +6,7 @@ import pytest
 
 from depotflow.catalog import QUERIES
 from depotflow.plans.centers import sql as centers
+from depotflow.plans.databases import sql as databases
 from depotflow.plans.items import sql as items
 from depotflow.plans.landing import sql as landing
 from depotflow.plans.mart import sql as mart
@@ -83,6 +84,10 @@ EXPECTED = {
     "stream_partner_window_counts": streaming.WINDOW_COUNTS,
     "stream_scan_sessions": streaming.SCAN_SESSIONS,
     "stream_dispatch_arrival_match": streaming.DISPATCH_MATCHES,
+    "stream_batch_ledger": streaming.PARTITION_TOTALS,
+    "topic_field_census": topic.FIELD_CENSUS,
+    "database_log_replication": databases.REPLICATED_ROWS,
+    "report_migration": databases.HANDOVER_RECORD,
 }
 
 # The columns that SQL cannot state. The tests of their own subjects check them.
@@ -91,6 +96,7 @@ OPEN_COLUMNS = {
     "item_loss_risk": ["risk"],
     "export_forecast": ["forecast"],
     "center_profile_clusters": ["cluster_id"],
+    "stream_batch_ledger": ["n_batches"],
 }
 
 

@@ -7,11 +7,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from depotflow.functions.times import DAY
+from depotflow.functions.times import DAY, SECOND
 from depotflow.operators.messages import QUARANTINE, bad_messages, parse_messages
 from depotflow.plans.landing.enriched_log import open_enriched_log
 from depotflow.plans.quality.sql import DAILY_METRICS
 from depotflow.schemas import MESSAGES
+from depotflow.sources import tables
 from depotflow.sources.inputs import input_path, read_input, stream_input
 from depotflow.sources.keyed_tables import MergedTable
 from depotflow.sources.tables import Table
@@ -19,7 +20,15 @@ from depotflow.sources.topics import FolderTopic
 from depotflow.streaming import activity, consumers, dispatches, quality, sql, totals
 from depotflow.streaming.ingest import add_names, ingest, require_all_accounted_for
 from depotflow.streaming.runner import ONCE, StreamRun
-from tests.support import add_file, assert_matches_sql, at, crashing_after, frame, rows_of
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    crashing_after,
+    frame,
+    rows_of,
+    with_settings,
+)
 
 SENT = at("2025-05-20 08:00")
 
@@ -83,6 +92,39 @@ def test_batches_disorder_and_a_crash_change_nothing(
         assert sorted(rows_of(job.late.read()).elements(), key=str) == sorted(late, key=str)
 
 
+@pytest.mark.parametrize(
+    "job_class",
+    [
+        quality.QualityMetrics,
+        activity.DistinctChanges,
+        activity.ScanSessions,
+        dispatches.DispatchMatches,
+    ],
+)
+def test_a_long_stream_reads_few_files_in_a_batch(spark, tmp_path, run, monkeypatch, job_class):
+    source, expected = JOBS[job_class]
+    for n in range(12):
+        row = {
+            "state_log": (n // 2, SENT + n * SECOND, 0, ("DSP", "ARV")[n % 2], n % 3, SENT),
+            "center_daily": (SENT.date(), n % 5, n, 0, 1, 1, 1, 1, SENT),
+            "state_messages": message(n),
+        }[source]
+        add_file(tmp_path, source, [row])
+    n_files, scan = [0], Table.scan
+
+    def counting(table, folders):
+        n_files.append(len(scan(table, folders).inputFiles()))
+        return scan(table, folders)
+
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 3)
+    monkeypatch.setattr(Table, "scan", counting)
+    job = job_class(spark, str(tmp_path))
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        job.start(stream_input(spark, str(tmp_path), source, 1), run).awaitTermination()
+    assert_matches_sql(job.table.read(), expected, tmp_path)
+    assert max(n_files) <= 5
+
+
 def test_a_scan_out_of_order_joins_two_sessions_across_midnight(spark, tmp_path, run):
     first, between, last = at("2025-05-19 23:45"), at("2025-05-20 00:15"), at("2025-05-20 00:45")
     job = activity.ScanSessions(spark, str(tmp_path))
@@ -131,6 +173,16 @@ def test_the_ledger_has_each_limited_batch_once(spark, topic, tmp_path, run):
     assert rows_of(consumers.ledger_totals(ledger.read())) == {(0, 9, 27, 0, 8, 3): 1}
 
 
+def test_a_file_above_the_limit_is_divided_alike_when_it_is_repeated(spark, topic, tmp_path, run):
+    add_file(tmp_path, "state_messages", [message(n) for n in range(7)])
+    ledger = Table(spark, f"{tmp_path}/ledger", consumers.BATCH_LEDGER)
+    with crashing_after(ledger, "append"):
+        consumers.keep_ledger(topic, ledger, run, batch_limit=3).awaitTermination()
+    consumers.keep_ledger(topic, ledger, run, batch_limit=100).awaitTermination()
+    entries = ledger.read().orderBy("batch_id").select("first_offset", "last_offset").collect()
+    assert entries == [(0, 2), (3, 5), (6, 6)]
+
+
 @pytest.mark.parametrize("start, offsets", [("earliest", [1, 2]), ("latest", [2])])
 def test_a_consumer_starts_where_told_and_then_goes_on(spark, topic, tmp_path, run, start, offsets):
     for offset in (1, 2):

@@ -1,4 +1,4 @@
-"""Writes to tables are all-or-nothing, safe to repeat, and never delete stored rows."""
+"""Writes to tables are all-or-nothing, safe to repeat, and delete no files but their own."""
 
 from collections import Counter
 from datetime import date
@@ -6,8 +6,9 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from depotflow.sources import tables
 from depotflow.sources.files import Location
-from depotflow.sources.keyed_tables import KeyedTable, SummedTable, open_table
+from depotflow.sources.keyed_tables import KeyedTable, SummedTable, open_table, query_tables
 from depotflow.sources.tables import KEPT_VERSIONS, Batch, Days, Table
 from tests.support import at, frame, plan_of, rows_of
 
@@ -159,6 +160,34 @@ def test_counts_add_up_and_cancel_out(spark, tmp_path):
     assert "Exchange" not in plan_of(summed.read(FIRST_DAY))
 
 
+def test_another_layout_is_refused(spark, table, rows):
+    table.append(rows((1, FIRST)))
+    with pytest.raises(ValueError, match="another layout"):
+        Table(spark, table.location.uri, "id bigint").drop()
+    assert stored(open_table(spark, table.location.uri)) == [(1, FIRST)]
+
+
+def test_tidying_keeps_folders_and_files_few(table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 3)
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 2)
+    n_folders = []
+    for n in range(10):
+        table.append(rows((n, FIRST)))
+        table.tidy()
+        n_folders.append(len(table.folders()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert len(list(tmp_path.glob("*/data/*"))) == 5
+    assert stored(table) == [(n, FIRST) for n in range(10)]
+
+
+def test_sql_sees_only_the_valid_rows_and_leaves_no_view(spark, table, rows):
+    table.append(rows((1, FIRST), (2, SECOND)))
+    table.drop(FIRST_DAY)
+    answer = query_tables(spark, "select id from events", {"events": table.location.uri})
+    assert rows_of(answer) == {(2,): 1}
+    assert not spark.catalog.dropTempView("events")
+
+
 def test_a_path_without_a_table_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_table(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """Topics in folders, and what is asked of Spark's Kafka connector. The login is made up."""
 
 import json
+import os
 from collections import Counter
 from datetime import timedelta
 
@@ -138,6 +139,62 @@ def test_all_staff_come_back_from_an_exchange(spark, odd_dir, odd_rows):
     assert rows_of(received) == Counter(assigned)
 
 
+def test_an_exchange_with_a_login_refuses_a_folder(spark, odd_dir):
+    with with_settings(spark, LOGIN), pytest.raises(ValueError, match="is a folder"):
+        secured_broker_exchange(spark, odd_dir)
+
+
+def test_an_exchange_hands_login_and_group_to_the_connector(spark, odd_dir, tmp_path, monkeypatch):
+    """A folder takes the connector's place, and the options meant for that are noted."""
+    noted, folder, load = [], f"{tmp_path}/records", DataStreamReader.load
+
+    def note(stage, **options):
+        noted.append(options)
+        return stage.option("path", folder)
+
+    def load_records(reader):
+        values = load(reader.schema("value binary"))
+        return values.selectExpr("0 as partition", "0L as offset", "now() as timestamp", "value")
+
+    for stage in (DataFrameWriter, DataStreamReader):
+        monkeypatch.setattr(stage, "options", note)
+        monkeypatch.setattr(stage, "format", lambda unchanged, name: unchanged)
+    monkeypatch.setattr(DataStreamReader, "load", load_records)
+    with with_settings(spark, {**LOGIN, "spark.depotflow.staffTopic": ADDRESS}):
+        received = secured_broker_exchange(spark, odd_dir)
+
+    assert set(rows_of(received.select("transport"))) == {("kafka",)}
+    sending, receiving = filter(None, noted)
+    assert receiving["kafka.group.id"] == "depotflow-staff"
+    for options in (sending, receiving):
+        assert options["kafka.sasl.mechanism"] == "PLAIN"
+        assert 'username="tester"' in options["kafka.sasl.jaas.config"]
+
+
+def test_the_publisher_opens_neither_old_days_nor_old_messages(spark, tmp_path):
+    scans = [(n, NOW - timedelta(days=n), 0, None, 1, NOW) for n in (0, 1)]
+    dated = frame(spark, scans, STATE_LOG).selectExpr("*", "date(dt) as dt_date")
+    dated.write.partitionBy("dt_date").parquet(f"{tmp_path}/state_log.parquet")
+    warehouses = frame(spark, [(1, 1)], INPUT_TABLES["warehouses"])
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+
+    def publish():
+        log = read_input(spark, str(tmp_path), "state_log")
+        assert publishing.publish_recent_states(log, warehouses, topic, NOW) == 1
+
+    publish()
+    old = [*tmp_path.glob("topic/*.parquet"), *tmp_path.glob("*/dt_date=2025-05-19/*.parquet")]
+    publish()
+    publish()
+    for file in old:
+        # Deliberately corrupted, so that any read of it fails.
+        written = file.stat().st_mtime
+        file.write_text("no Parquet")
+        os.utime(file, (written, written))
+    publish()
+    assert len(old) == 2 and topic.end_offsets() == {0: 4}
+
+
 def test_quarantined_messages_are_counted_by_reason(spark, odd_dir, tmp_path):
     quarantine = Table(spark, str(tmp_path), QUARANTINE)
     counts = quarantine_messages(read_input(spark, odd_dir, "state_messages"), quarantine)
