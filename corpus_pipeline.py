@@ -12,7 +12,7 @@ from depotflow.llm.packing import pack_documents
 from depotflow.llm.quality_rules import keep_good_documents
 from depotflow.llm.queries import SOURCE_WEIGHTS, read_documents
 from depotflow.llm.substring_dedup import drop_repeated_passages
-from depotflow.session import Steps, materialize
+from depotflow.session import Steps, clearing_up, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each writing Parquet that the next one reads."""
+    """Apply the stages to the folder's `documents`, each writing Parquet for the next."""
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with Steps() as steps:
         for _, stage in earlier:
-            previous, docs = docs, steps.store(stage(spark, docs, sf_dir))
+            with clearing_up():
+                previous, docs = docs, steps.store(stage(spark, docs, sf_dir))
             steps.drop(previous)
         return materialize(last(spark, docs, sf_dir))
