@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin
 
 import depotflow
@@ -12,6 +13,8 @@ from depotflow.catalog import public_functions
 from depotflow.commands import databases, layers, mart, streams, tables, topic
 from depotflow.session import build_session, clearing_up
 
+_COMMANDS = (topic, streams, layers, mart, databases, tables)
+
 # The options that several commands share. A command's description explains its others.
 _MEANINGS = {
     "data": "folder of the input tables, or jdbc: address of their database",
@@ -33,20 +36,20 @@ _MEANINGS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in a new or the present Spark session."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _COMMANDS) -> None:
+    """Run one command of the modules in a new or the present Spark session."""
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(depotflow.__name__).setLevel(logging.INFO)
     with clearing_up():
         options.pop("command")(build_session(), **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(modules: Sequence[ModuleType] = _COMMANDS) -> argparse.ArgumentParser:
+    """The parser of the modules' commands."""
     parser = argparse.ArgumentParser(prog="depotflow", description=depotflow.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in public_functions(topic, streams, layers, mart, databases, tables).items():
+    for name, function in public_functions(*modules).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             _dashed(name),

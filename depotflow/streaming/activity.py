@@ -100,7 +100,12 @@ class ScanSessions(ScanTimeJob):
             .drop("half_hour")
         )
         recent = self.table.read(Days(first=days.first).widened(before=1))
-        stored = recent.join(rows.select("wh_id").distinct(), "wh_id", "semi")
+        reach = rows.groupBy(F.col("wh_id").alias("site")).agg(
+            (F.min("dt") - interval(SESSION_GAP)).alias("since"),
+            (F.max("dt") + interval(SESSION_GAP)).alias("until"),
+        )
+        is_reached = F.expr("wh_id = site and last_dt >= since and first_dt <= until")
+        stored = recent.join(reach, is_reached, "semi")
         # The stored sessions are taken back, so those that come out the same cancel out.
         taken_back = stored.withColumn("n_rows", -F.col("n_rows"))
         return self.table.add(_join_spells(spells.union(stored)).union(taken_back), batch)
