@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ _BYTE_LEVEL_PATTERN = (
 # The bytes that a byte-level vocabulary writes as themselves. The others stand from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# tiktoken is slow or runs out of stack on a word or a gap of many more bytes than this.
+# tiktoken can be slow on a word or a gap of many more bytes than this.
 _MAX_RUN_BYTES = 4096
 
 Encoder = Callable[[pa.Array], list[np.ndarray]]
@@ -46,9 +47,11 @@ def shared_encoder(spark: SparkSession, path: str) -> Encoder:
     fast = spark.sparkContext.broadcast(_as_tiktoken(json.loads(tokenizer.to_str())))
 
     def encode_one(text: str, has_long_run: bool) -> np.ndarray:
-        if fast.value is None or has_long_run:
-            return np.array(general.value.encode(text, add_special_tokens=False).ids, np.uint32)
-        return fast.value.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        if fast.value is not None and not has_long_run:
+            # Its pattern runs out of stack on a very long gap of mixed kinds of space.
+            with suppress(ValueError):
+                return fast.value.encode_to_numpy(text, allowed_special="all")
+        return np.array(general.value.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         return list(map(encode_one, texts.fill_null("").to_pylist(), _have_long_runs(texts)))

@@ -87,6 +87,12 @@ def test_ids_are_those_of_the_tokenizer_file(spark, name):
     agree()
 
 
+def test_a_very_long_gap_of_mixed_spaces_is_tokenized(spark):
+    text, path = "\xa0 " * 600_000 + "x", default_tokenizer_path()
+    (ids,) = shared_encoder(spark, path)(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_sequences_hold_exactly_the_documents(spark, as_if_large):
     at_the_limit = [(800 + n, " a" * n) for n in (62, 63, 64, 127)]
     rows = [(n, prose(n, n % 40)) for n in range(200)] + at_the_limit + odd_documents()
