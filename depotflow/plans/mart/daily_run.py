@@ -68,6 +68,7 @@ class DailyRun:
                     )
                     ledger.append(self._stamped(entry))
                     logger.info("finished %s: %d rows", task, n_rows)
+            ledger.tidy()
 
     def ledger(self) -> DataFrame:
         """This run's finished tasks, with their rows and how often each has finished."""

@@ -22,7 +22,7 @@ class LoadRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str, id_column: str):
-        self._table = Table(spark, path, f"{id_column} bigint, load_no bigint")
+        self._table = Table(spark, path, f"{id_column} bigint, load_no bigint", ["load_no"])
         self._id = id_column
 
     def unfinished(self, rows: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ class LoadRegister:
         batch = Batch(writer_name(self._table.location), load_no)
         load(balanced_join(rows, ids, [self._id], "semi"), batch)
         self._table.note(Batch(_FINISHED, load_no))
+        self._table.tidy()
 
     def _last(self, step: str) -> int:
         return self._table.last_batch(step) or 0
