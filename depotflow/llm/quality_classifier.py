@@ -6,6 +6,7 @@ junk can thus decide a long document. The network is fitted on a bounded sample
 documents; scoring covers every passage of every text, in one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.arrays import Ragged, counting, text_bytes, to_binary
+from depotflow.llm.arrays import Ragged, counting, offsets_of, text_bytes, to_binary
 from depotflow.llm.columns import whole_text
 from depotflow.llm.passage_features import N_FEATURES, passage_features
 from depotflow.llm.tasks import Derived, derive
@@ -22,8 +23,10 @@ from depotflow.session import Steps
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
 
-_TRAINING_STEPS = 1200
-_BAGS_PER_STEP = 64
+# Training ends after so many steps or passages. A step takes fewer bags if they are very long.
+_TRAINING_STEPS, _TRAINING_PASSAGES = 1200, 2_000_000
+_BAGS_PER_STEP, _PASSAGES_PER_STEP = 64, 4096
+
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.05
 
@@ -173,12 +176,11 @@ def _train(
     spread = np.maximum(openings.std(axis=0), _LEAST_SPREAD)
     model = AttentionModel(passage_words, openings.mean(axis=0), spread, weights)
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    for step in range(1, _TRAINING_STEPS + 1):
-        drawn = random.integers(len(bags), size=_BAGS_PER_STEP)
+    for step, (drawn, progress) in enumerate(_draw_steps(bags.lengths, random), start=1):
         places = counting(bags.lengths[drawn])
         passages = bags.values[bags.offsets[drawn][places.owners] + places.values]
         gradients = model.evaluate(Ragged(passages, places.offsets)).gradients(labels[drawn])
-        rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)
+        rate = _LEARNING_RATE * (1 - progress)
         for name, gradient in gradients.items():
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
@@ -188,5 +190,19 @@ def _train(
     return model
 
 
+def _draw_steps(
+    n_passages: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, float]]:
+    """The bags of each step, and the share of the training that is over."""
+    n_seen = 0
+    for step in range(_TRAINING_STEPS):
+        if n_seen >= _TRAINING_PASSAGES:
+            return
+        drawn = random.choice(len(n_passages), min(_BAGS_PER_STEP, len(n_passages)), replace=False)
+        drawn = drawn[offsets_of(n_passages[drawn])[:-1] < _PASSAGES_PER_STEP]
+        yield drawn, max(step / _TRAINING_STEPS, n_seen / _TRAINING_PASSAGES)
+        n_seen += n_passages[drawn].sum()
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
