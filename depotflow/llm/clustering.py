@@ -1,15 +1,16 @@
 """From MinHash collisions to components of texts whose likeness is confirmed on their full sets.
 
-The caller proposes a number of pairs that is linear in the collisions: all pairs of a bucket with
-up to `SMALL_BUCKET` texts, and a few per text in the others. These connect nearly everything. A
-larger bucket that still spans several components is then settled exactly, by comparing the texts
-outside its main component with the rest in blocks. So no link within a bucket is lost, and a huge
-group of copies costs quadratic time only for those of its texts that were left unconnected.
+The caller proposes a number of pairs that is linear in the collisions, among them all pairs of a
+bucket with up to `SMALL_BUCKET` texts. Each text of a larger bucket is also paired with the
+bucket's most typical one, which in a family of copies is the original. That connects nearly
+everything. A large bucket that still spans several components is then settled exactly: its strays,
+the texts outside its main component, are compared with the rest in blocks, unless a count of their
+shingles proves that they can be like no other. So no link within a bucket is lost.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import Ragged
@@ -39,18 +40,33 @@ def cluster(
         pairs: the proposed keys as `src` and `dst`, possibly repeated.
         texts: stored rows with the `text` of each `key` among the members.
     """
-    links = steps.store(_confirmed(steps.store(pairs.distinct()), texts, likeness))
-    components = components_of(links, steps)
-    rivals, n_rivals = steps.store_measuring(_rivals(members, components, steps), F.count("*"))
+    crowded = members.where(F.col("bucket_size") > SMALL_BUCKET)
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    pairs = steps.store(pairs.union(_central_pairs(crowded)).select(*ends).distinct())
+    components = components_of(steps.store(_confirmed(pairs, texts, likeness)), steps)
+    rivals, n_rivals = steps.store_measuring(_rivals(crowded, components, steps), F.count("*"))
     if not n_rivals:
         return components
     rivals = steps.store(balanced_join(rivals, sift(texts, rivals, ["key"])[0], ["key"], "inner"))
-    further, n_further = steps.store_measuring(_block_links(rivals, likeness), F.count("*"))
+    hopeful = _without_hopeless(rivals, likeness, steps)
+    further, n_further = steps.store_measuring(_block_links(hopeful, likeness), F.count("*"))
     if not n_further:
         return components
     return components_of(further.union(components), steps)
 
 
+def _central_pairs(crowded: DataFrame) -> DataFrame:
+    """Each key with the one of its bucket that has the most collisions over all bands."""
+    n_collisions = F.sum("bucket_size").over(Window.partitionBy("key"))
+    centres = (
+        crowded.select("bucket", F.struct(n_collisions.alias("n"), "key").alias("rank"))
+        .groupBy("bucket")
+        .agg(F.max("rank")["key"].alias("dst"))
+    )
+    joined = balanced_join(crowded.selectExpr("bucket", "key as src"), centres, ["bucket"], "inner")
+    return joined.where("src != dst").select("src", "dst")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def confirm(chunk: pa.RecordBatch) -> Derived:
         one, other = likeness.shingles(chunk["src_text"]), likeness.shingles(chunk["dst_text"])
@@ -66,16 +82,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return derive(joined, confirm, "n_shared bigint", ["src_text", "dst_text"]).select("src", "dst")
 
 
-def _rivals(members: DataFrame, components: DataFrame, steps: Steps) -> DataFrame:
+def _rivals(crowded: DataFrame, components: DataFrame, steps: Steps) -> DataFrame:
     """The keys of large buckets that span several components, pooled by the `main` one of these.
 
     Pooling spares comparing the same texts again for each band in which they collide.
     """
-    crowded = steps.store(
-        members.where(F.col("bucket_size") > SMALL_BUCKET)
-        .join(components, "key", "left")
-        .selectExpr("bucket", "key", "nvl(component, key) as component")
-    )
+    placed = crowded.join(components, "key", "left")
+    crowded = steps.store(placed.selectExpr("bucket", "key", "nvl(component, key) as component"))
     main = F.max(F.struct("count", "component"))["component"].alias("main")
     shares = crowded.groupBy("bucket", "component").count()
     divided = shares.groupBy("bucket").agg(main, F.count("*").alias("n")).where("n > 1")
@@ -83,6 +96,41 @@ def _rivals(members: DataFrame, components: DataFrame, steps: Steps) -> DataFram
     return pooled.select("main", "key", "component").distinct()
 
 
+def _without_hopeless(rivals: DataFrame, likeness: Likeness, steps: Steps) -> DataFrame:
+    """Leave out the strays that have too many shingles which no other text of their pool has.
+
+    Such a text misses the threshold even with the smallest possible partner that has all its other
+    shingles. For a pool that fills one task at most, comparing is cheaper than counting.
+    """
+    large = rivals.groupBy("main").count().where(F.col("count") > 2 * BLOCK_TEXTS)
+    if large.isEmpty():
+        return rivals
+
+    def list_shingles(chunk: pa.RecordBatch) -> Derived:
+        sets = likeness.shingles(chunk["text"])
+        listed = Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()
+        return np.arange(len(sets)), [sets.lengths, listed]
+
+    member = ["main", "key"]
+    pooled = balanced_join(rivals, large.select("main"), ["main"], "semi")
+    sets = steps.store(derive(pooled, list_shingles, "size bigint, shingles array<bigint>"))
+    unshared = (
+        sets.select(*member, F.explode("shingles").alias("shingle"))
+        .groupBy("main", "shingle")
+        .agg(F.count("*").alias("n_texts"), F.min("key").alias("key"))
+        .where("n_texts = 1")
+        .groupBy(*member)
+        .agg(F.count("*").alias("n_own"))
+    )
+    counted = steps.store(sets.drop("shingles").join(unshared, member, "left").fillna({"n_own": 0}))
+    least = counted.groupBy("main").agg(F.expr("min(size) min_size"), F.expr("min(n_own) min_own"))
+    most_shared = F.col("size") - F.col("n_own")
+    least_other = F.greatest("min_size", most_shared + F.col("min_own"))
+    is_hopeless = ~likeness.holds(most_shared, F.col("size"), least_other)
+    hopeless = balanced_join(counted, least, ["main"]).where("component != main").where(is_hopeless)
+    return steps.store(rivals.join(hopeless, member, "anti"))
+
+
 def _block_links(rivals: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between components, from each block of strays against every other block of its pool.
 
@@ -114,7 +162,7 @@ def _block_links(rivals: DataFrame, likeness: Likeness) -> DataFrame:
         return pa.table({"src": names.take(merged), "dst": names.take(roots[merged])})
 
     return (
-        balanced_join(rivals, sizes, ["main"], "inner")
+        balanced_join(rivals, sizes.where(n_stray > 0), ["main"], "inner")
         .withColumns({"is_stray": is_stray, "block": own_block})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .where("partner != block")

@@ -24,6 +24,8 @@ from depotflow.session import Steps
 # A signature keeps this much of each minimum. Chance agreement only adds a rare candidate.
 VALUE_TYPE = np.dtype("<u2")
 
+Counts = np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -55,7 +57,7 @@ class Likeness:
         kept = np.flatnonzero(is_new[:-1])
         return Ragged(rows.values[kept], np.searchsorted(kept, rows.offsets))
 
-    def holds(self, n_shared: np.ndarray, n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
+    def holds(self, n_shared: Counts, n_one: Counts, n_other: Counts) -> Counts:
         """Whether sets of these sizes, with so many shingles in common, are alike."""
         return (n_shared > 0) & (100 * n_shared >= self.percent * (n_one + n_other - n_shared))
 

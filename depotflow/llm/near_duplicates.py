@@ -128,15 +128,14 @@ def _prefix_neighbours(members: DataFrame) -> DataFrame:
             rows = pa.concat_batches([*tail, batch])
             labels = text_bytes(rows["label"]).values.view(VALUE_TYPE).reshape(len(rows), -1)
             one, other = neighbours(np.column_stack([rows["bucket"].to_numpy(), labels]))
-            yield pa.record_batch({"one": rows["key"].take(one), "other": rows["key"].take(other)})
+            yield pa.record_batch({"src": rows["key"].take(one), "dst": rows["key"].take(other)})
             tail = [rows[-SMALL_BUCKET:]]
 
     within_large = F.when(F.col("bucket_size") > SMALL_BUCKET, F.concat("label", "key"))
     return (
         members.repartitionByRange("bucket", within_large)
         .sortWithinPartitions("bucket", "label", "key")
-        .mapInArrow(pair, "one binary, other binary")
-        .selectExpr("least(one, other) as src", "greatest(one, other) as dst")
+        .mapInArrow(pair, "src binary, dst binary")
     )
 
 

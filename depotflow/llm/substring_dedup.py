@@ -126,14 +126,10 @@ def _signed_paragraphs(
 
 
 def _colliding_pairs(members: DataFrame) -> DataFrame:
-    """Join the paragraphs of a small bucket with each other, and of a large one with its least."""
-    is_small = F.col("bucket_size") <= SMALL_BUCKET
-    small = members.where(is_small).selectExpr("bucket", "key as src")
-    large = members.where(~is_small).selectExpr("bucket", "key as src")
-    leaders = large.groupBy("bucket").agg(F.min("src").alias("dst"))
-    among_small = small.join(small.withColumnRenamed("src", "dst"), "bucket")
-    with_leaders = balanced_join(large, leaders, ["bucket"], "inner")
-    return among_small.unionByName(with_leaders).where("dst < src").select("src", "dst")
+    """Join the paragraphs of each small bucket with each other; `cluster` sees to large ones."""
+    small = members.where(F.col("bucket_size") <= SMALL_BUCKET).selectExpr("bucket", "key as src")
+    joined = small.join(small.withColumnRenamed("src", "dst"), "bucket")
+    return joined.where("src < dst").select("src", "dst")
 
 
 def _cut_documents(docs: DataFrame, min_words: int, likeness: Likeness, recall: float) -> DataFrame:

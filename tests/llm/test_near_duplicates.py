@@ -89,6 +89,24 @@ def test_a_large_bucket_is_settled_in_blocks_even_without_proposed_pairs(spark,
     assert [names.index(name) for name in names] == roots
 
 
+def test_a_large_family_is_decided_without_comparing_its_pairs(spark, monkeypatch):
+    original, compared, block_links = prose(1, 200), [], clustering._block_links
+    rows = [(n, edited(original, n, (4, 9)[n % 2])) for n in range(1, 3000)]
+
+    def counting(rivals, likeness):
+        pools = rivals.where("component != main").groupBy("main").count()
+        compared.extend(n_strays for _, n_strays in pools.collect())
+        return block_links(rivals, likeness)
+
+    monkeypatch.setattr(clustering, "_block_links", counting)
+    found = near_duplicate_components(table(spark, [(0, original), *rows]))
+    whole = shingles_of(original, 5)
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    alike = {doc_id for doc_id, own in sets.items() if len(own & whole) >= 0.8 * len(own | whole)}
+    assert {row.doc_id for row in found.where("not kept").collect()} == alike
+    assert len(alike) > 1400 and max(compared) < 50
+
+
 @pytest.mark.parametrize("task_links", [40, 10_000])
 def test_components_do_not_depend_on_what_fits_into_a_task(spark, task_links):
     chains = [(n, n + 1) for n in range(200) if n % 50 != 49]
