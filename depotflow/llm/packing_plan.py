@@ -13,8 +13,8 @@ import numpy as np
 
 _TOLERANCE = 1e-7
 
-# Every basis is a valid packing, so ending the search here could only cost a few sequences.
-_MAX_PRICING_ROUNDS = 400
+# Column generation has a long tail that gains next to nothing, and every basis is a valid packing.
+_MAX_PRICING_ROUNDS = 40
 
 # The actual lengths behind one rounded size, as [length, count], longest first.
 _Members = deque[list[int]]
