@@ -6,6 +6,8 @@ salted and their partners repeated once per salt. Adaptive execution alone would
 goes by compressed bytes and so overlooks a large group of equal rows.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
@@ -62,7 +64,8 @@ class HotKeys:
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         # Unlike a random salt, this one is the same when a lost task is run again.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts_of_key)
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salts_of_key)
         return rows.withColumn("_salt", salt)
 
     def _join_salted(self, salted: DataFrame, other: DataFrame, how: str) -> DataFrame:
@@ -72,7 +75,8 @@ class HotKeys:
 
     @cached_property
     def _salts_of_key(self) -> Column:
-        return F.when(self._key_hash.isin(self._hot_hashes), self._n_salts).otherwise(1)
+        cases = (F.when(self._key_hash.isin(hashes), n) for n, hashes in self._hot_hashes.items())
+        return F.coalesce(*cases, F.lit(1))
 
     @cached_property
     def _key_hash(self) -> Column:
@@ -84,8 +88,9 @@ class HotKeys:
         return F.xxhash64(*parts)
 
     @cached_property
-    def _hot_hashes(self) -> list[int]:
-        slice_rows = min_slice_rows(self._source.sparkSession)
+    def _hot_hashes(self) -> dict[int, list[int]]:
+        """The hashes of the hot keys by their number of salts, which follows their size."""
+        slice_rows = min_slice_rows(self._source)
         n_hits = min(_SAMPLE_HITS, slice_rows)
         counts = dict(
             self._source.sample(fraction=n_hits / slice_rows, seed=0)
@@ -97,7 +102,12 @@ class HotKeys:
         )
         n_sampled = counts.pop(None, 0)
         least = max(n_hits, n_sampled / self._n_salts)
-        return [key_hash for key_hash, count in counts.items() if count >= least]
+        by_salts = defaultdict(list)
+        for key_hash, count in counts.items():
+            if count >= least:
+                n_salts = SALTS_PER_TASK << int(count / least).bit_length()
+                by_salts[min(n_salts, self._n_salts)].append(key_hash)
+        return by_salts
 
 
 def balanced_join(

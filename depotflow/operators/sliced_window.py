@@ -112,7 +112,7 @@ class SlicedWindow:
         spark = rows.sparkSession
         as_json = F.to_json(self._row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         # One row is drawn for each smallest slice, and these are thinned out to what is needed.
-        with cached(rows.sample(fraction=1 / min_slice_rows(spark), seed=0)) as drawn:
+        with cached(rows.sample(fraction=1 / min_slice_rows(rows), seed=0)) as drawn:
             n_drawn = drawn.count()
             n_slices = min(n_drawn, SLICES_PER_TASK * shuffle_tasks(spark), MAX_CUTS // 2)
             if n_slices < MIN_CUTS_PER_KEY:

@@ -14,10 +14,15 @@ from depotflow.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A hot key is divided among tasks, but not into parts of fewer rows than this.
+# A hot key is divided among tasks, but as a rule not into parts of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.depotflow.minSliceRows"
 MIN_SLICE_ROWS = 2000
 
+# Finer parts are about a sixteenth of a task's share, at 16 stored bytes a row.
+_FINEST_SLICE_ROWS = 100
+_TASK_BYTES_PER_SLICE_ROW = 256
+_SMALL_TABLE_BYTES = 4 * 1024 * 1024
+
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _JOB_STEPS: ContextVar["Steps | None"] = ContextVar("job_steps", default=None)
@@ -70,9 +75,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size of the smallest part into which a hot key is divided."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+def min_slice_rows(rows: DataFrame) -> int:
+    """The size of the smallest part into which a hot key of the rows is divided.
+
+    Unless the session fixes it, it shrinks where many tasks share a small table.
+    """
+    spark = rows.sparkSession
+    if fixed := spark.conf.get(MIN_SLICE_ROWS_SETTING, None):
+        return int(fixed)
+    task_bytes = max(estimated_bytes(rows), _SMALL_TABLE_BYTES) // shuffle_tasks(spark)
+    return min(max(task_bytes // _TASK_BYTES_PER_SLICE_ROW, _FINEST_SLICE_ROWS), MIN_SLICE_ROWS)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
