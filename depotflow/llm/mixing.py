@@ -8,10 +8,11 @@ documents stand in order of size, a source misses its target by less than its la
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.columns import WORD, shard_of, whole_row, whole_text
+from depotflow.llm.columns import WORD, whole_row, whole_text
+from depotflow.llm.prefix_sums import shard_of, sum_before, with_earlier_shards
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.numbering import with_row_index
 from depotflow.session import Steps, materialize
@@ -21,6 +22,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 # Expected copies are decimals, so their sums are exact and don't depend on the partitioning.
 _COPIES = "decimal(16, 12)"
+_SUM_OF_COPIES = "decimal(26, 12)"
 
 # The documents of a source with one size and shard. A prefix sum never needs more in one task.
 _SLICE = ["source_key", "size", "shard"]
@@ -96,11 +98,13 @@ def _with_copies(
         sources = steps.store(weighting(counts.groupBy("source", "source_key").agg(words)))
         targets = _targets(sources, share, max_copies)
         slices = balanced_join(counts.drop("source"), targets, ["source_key"])
-        slices = materialize(_with_expected_before(slices))
+        total = (F.col("n_docs").cast("decimal(13)") * F.col("expected")).cast(_SUM_OF_COPIES)
+        slices = slices.withColumn("total", total).drop("n_docs")
+        slices = materialize(with_earlier_shards(steps.store(slices), "source_key", ["size"]))
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**9)) / 10**9
-    in_slice = _sum_before(F.col("expected"), Window.partitionBy(*_SLICE).orderBy("draw"))
-    start = offset.cast(_COPIES) + F.col("expected_before") + in_slice
+    in_slice = sum_before(F.col("expected"), Window.partitionBy(*_SLICE).orderBy("draw"))
+    start = offset.cast(_COPIES) + F.col("earlier") + in_slice
     copies = F.floor(start + F.col("expected")) - F.floor(start)
     return sized.join(slices, _SLICE, "left").withColumn("copies", copies.cast("int"))
 
@@ -122,22 +126,3 @@ def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     target = F.least(weight * per_weight, cap)
     expected = F.coalesce(F.try_divide(target, size), F.lit(0)).cast(_COPIES)
     return sources.select("source_key", size, target.alias("target"), expected.alias("expected"))
-
-
-def _with_expected_before(slices: DataFrame) -> DataFrame:
-    """Add the expected copies in the source's smaller sizes and in the size's earlier shards."""
-    of_slice = (F.col("n_docs").cast("decimal(12)") * F.col("expected")).cast("decimal(24, 12)")
-    same_size = ["source_key", "size"]
-    sizes = slices.groupBy(*same_size).agg(F.sum(of_slice).cast("decimal(24, 12)").alias("total"))
-    smaller = _sum_before(F.col("total"), Window.partitionBy("source_key").orderBy("size"))
-    earlier = _sum_before(of_slice, Window.partitionBy(*same_size).orderBy("shard"))
-    return (
-        slices.join(sizes.select(*same_size, smaller.alias("smaller")), same_size)
-        .withColumn("expected_before", F.col("smaller") + earlier)
-        .drop("smaller", "n_docs")
-    )
-
-
-def _sum_before(value: Column, ordered: WindowSpec) -> Column:
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0)).cast("decimal(26, 12)")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import Ragged, counting, offsets_of, to_binary
-from depotflow.llm.columns import shard_of, whole_row, whole_text
+from depotflow.llm.columns import whole_row, whole_text
 from depotflow.llm.packing_plan import Placement, plan_packing
+from depotflow.llm.prefix_sums import shard_of, with_earlier_shards
 from depotflow.llm.tasks import Derived, derive
 from depotflow.llm.tokenizing import default_tokenizer_path, shared_encoder
 from depotflow.session import materialize
@@ -79,17 +80,16 @@ def pack_pieces(
     sharded = materialize(pieces.drop("sequence_id", "offset")).select(
         whole_row(), "length", draw.alias("draw"), shard_of(spark, draw).alias("shard")
     )
-    shards = materialize(sharded.groupBy("length", "shard").count())
-    counts = dict(shards.groupBy("length").sum("count").collect())
+    shards = materialize(sharded.groupBy("length", "shard").agg(F.count("*").alias("total")))
+    counts = dict(shards.groupBy("length").sum("total").collect())
     placements = np.array(plan_packing(counts, capacity, n_groups, small_share), np.int64)
     columns = list(placements.reshape(-1, len(Placement._fields)).T)
     # The plan has a few rows for each length and group, however many pieces there are.
     plan = F.broadcast(spark.createDataFrame(pa.table(columns, names=Placement._fields)))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw")) - 1
     return (
-        sharded.join(shards.withColumn("earlier", earlier), ["length", "shard"])
+        sharded.join(with_earlier_shards(shards, "length"), ["length", "shard"])
         .withColumn("rank", F.col("earlier") + in_shard)
         .join(plan, "length")
         .where("rank >= first_rank and rank < first_rank + n_pieces")
