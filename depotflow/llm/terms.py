@@ -69,9 +69,11 @@ def sum_term_values(
         text, columns = text_bytes(chunk["text"]), []
         for extract, frequent in lookups:
             terms, (index, values) = extract(text), frequent.value
-            places = index.get_indexer(terms.values)
-            rare = np.flatnonzero(places < 0)
-            columns += [terms.sums(of_terms[places]) for of_terms in values]
+            # The large index is slow to probe, so each term of the chunk is looked up once.
+            codes, distinct = pd.factorize(terms.values, size_hint=len(terms.values) // 8)
+            places = index.get_indexer(distinct)
+            rare = np.flatnonzero((places < 0)[codes])
+            columns += [terms.sums(of_terms[places][codes]) for of_terms in values]
             columns += [Ragged(terms.values[rare], np.searchsorted(rare, terms.offsets)).to_arrow()]
         return np.arange(len(text)), columns
 
