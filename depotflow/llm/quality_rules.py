@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.columns import WORD, let, whole_row, whole_text
-from depotflow.session import materialize
+from depotflow.llm.columns import WORD, digest, let, seniority, whole_row, whole_text
+from depotflow.llm.sieve import sift
+from depotflow.session import Steps, materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -121,10 +122,15 @@ def judge_quality(
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged. Texts are read twice and never shuffled."""
-    measured = docs.select(whole_row(), text_measures(whole_text()))
-    judged = _with_verdict(measured, fit_label_model(measured, rules), threshold)
-    return judged.where("kept").select("row.*")
+    """The rows that `judge_quality` keeps, unchanged. Each text is measured once."""
+    keyed = docs.select(whole_row(), digest(whole_text()).alias("key"), seniority(), whole_text())
+    document = ["key", "seniority"]
+    with Steps() as steps:
+        measured = steps.store(keyed.select(*document, text_measures(F.col("text"))))
+        judged = _with_verdict(measured, fit_label_model(measured, rules), threshold)
+        rejected = materialize(judged.where("not kept").select(*document))
+    suspects, good = sift(keyed, rejected, document)
+    return good.unionByName(suspects.join(rejected, document, "anti")).select("row.*")
 
 
 def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

@@ -15,6 +15,7 @@ from depotflow.llm.quality_rules import (
 )
 from depotflow.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import odd_documents, prose, table, with_clashing_columns, words_of
+from tests.support import plan_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -65,7 +66,8 @@ def test_accuracies_are_recovered_without_labels(spark):
 
     rows = [votes(1 if draw.random() < 0.7 else -1) for _ in range(20_000)]
     rules = [Rule(name, bad=f"{name} < 0", good=f"{name} > 0") for name in accuracies]
-    model = fit_label_model(table(spark, rows, "a int, b int, c int, d int, e int"), rules)
+    measured = table(spark, rows, "a int, b int, c int, d int, e int")
+    model = fit_label_model(measured.withColumn("n_words", F.lit(100)), rules)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.posterior_of([1, 0, 0, -1, -1]) > 0.9
@@ -95,11 +97,12 @@ def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample_dir):
     assert shares[1] > 0.98 and shares[0] < 0.15
 
 
-def test_the_filter_is_one_scan_without_python(spark):
+def test_measuring_is_one_scan_and_no_step_runs_python(spark):
     docs = spark.range(50).selectExpr("id as doc_id", "repeat('word ', int(id)) as text")
-    plan = keep_good_documents(docs)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert docs.select(text_measures(whole_text())).agg({"n_words": "sum"}).first()[0] == 1225
+    measured = docs.select(text_measures(whole_text()))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(measured))
+    assert not re.search("Python|Arrow|Pandas", plan_of(keep_good_documents(docs)))
+    assert measured.agg(F.sum("n_words")).first()[0] == 1225
 
 
 def test_an_empty_table_gives_no_rows(spark):
