@@ -19,7 +19,7 @@ from depotflow.llm.minhash import Likeness
 from depotflow.llm.sieve import sift
 from depotflow.llm.tasks import Derived, derive
 from depotflow.operators.hot_keys import HotKeys, balanced_join
-from depotflow.session import Steps
+from depotflow.session import Steps, shuffle_tasks
 
 SMALL_BUCKET = 4
 
@@ -27,6 +27,9 @@ SMALL_BUCKET = 4
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 2 * 1024 * 1024
 
+# Blocks shrink down to this where full ones would leave tasks idle.
+_LEAST_BLOCK_TEXTS = 64
+
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -49,7 +52,9 @@ def cluster(
         return components
     rivals = steps.store(balanced_join(rivals, sift(texts, rivals, ["key"])[0], ["key"], "inner"))
     hopeful = _without_hopeless(rivals, likeness, steps)
-    further, n_further = steps.store_measuring(_block_links(hopeful, likeness), F.count("*"))
+    per_task = max(n_rivals // shuffle_tasks(rivals.sparkSession), _LEAST_BLOCK_TEXTS)
+    further = _block_links(hopeful, likeness, min(per_task, BLOCK_TEXTS))
+    further, n_further = steps.store_measuring(further, F.count("*"))
     if not n_further:
         return components
     return components_of(further.union(components), steps)
@@ -131,14 +136,14 @@ def _without_hopeless(rivals: DataFrame, likeness: Likeness, steps: Steps) -> Da
     return steps.store(rivals.join(hopeless, member, "anti"))
 
 
-def _block_links(rivals: DataFrame, likeness: Likeness) -> DataFrame:
+def _block_links(rivals: DataFrame, likeness: Likeness, block_texts: int) -> DataFrame:
     """Links between components, from each block of strays against every other block of its pool.
 
     The blocks of strays are numbered first, and those of the main component after them.
     """
 
     def n_blocks(among: Column) -> Column:
-        load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
+        load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_texts))
         return F.ceil(F.sum(F.when(among, load)))
 
     is_stray = F.col("component") != F.col("main")

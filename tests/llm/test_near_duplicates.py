@@ -93,10 +93,10 @@ def test_a_large_family_is_decided_without_comparing_its_pairs(spark, monkeypatc
     original, compared, block_links = prose(1, 200), [], clustering._block_links
     rows = [(n, edited(original, n, (4, 9)[n % 2])) for n in range(1, 3000)]
 
-    def counting(rivals, likeness):
+    def counting(rivals, *options):
         pools = rivals.where("component != main").groupBy("main").count()
         compared.extend(n_strays for _, n_strays in pools.collect())
-        return block_links(rivals, likeness)
+        return block_links(rivals, *options)
 
     monkeypatch.setattr(clustering, "_block_links", counting)
     found = near_duplicate_components(table(spark, [(0, original), *rows]))
