@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.columns import WORD, whole_row, whole_text
-from depotflow.llm.prefix_sums import shard_of, sum_before, with_earlier_shards
+from depotflow.llm.prefix_sums import shard_of, spread_equal_draws, sum_before, with_earlier_shards
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.numbering import with_row_index
 from depotflow.session import Steps, materialize
@@ -91,7 +91,8 @@ def _sampling_columns(seed: int) -> list[Column]:
 def _with_copies(
     sized: DataFrame, weighting: Weighting, share: float, max_copies: int, seed: int
 ) -> DataFrame:
-    sized = sized.withColumn("shard", shard_of(sized.sparkSession, F.col("draw")))
+    shard = shard_of(sized.sparkSession, F.col("draw"))
+    sized = spread_equal_draws(sized).withColumn("shard", shard)
     with Steps() as steps:
         counts = steps.store(sized.groupBy("source", *_SLICE).agg(F.count("*").alias("n_docs")))
         words = F.sum(F.col("size") * F.col("n_docs")).alias("source_size")

@@ -11,12 +11,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.arrays import text_bytes
 from depotflow.llm.clustering import SMALL_BUCKET, cluster
-from depotflow.llm.columns import digest, seniority, whole_row, whole_text
+from depotflow.llm.columns import WORD, digest, seniority, whole_row, whole_text
 from depotflow.llm.minhash import VALUE_TYPE, Banding, Likeness, collisions
 from depotflow.llm.sieve import sift
 from depotflow.llm.tasks import Derived, derive
@@ -65,12 +65,13 @@ def drop_near_duplicates(
         rows = _with_keepers(docs, likeness, recall, steps).where("keeper is not null")
         stays = "keeper.key = key and keeper.seniority = seniority as stays"
         fates = materialize(rows.selectExpr(*_DOCUMENT, stays).distinct())
-    keyed = docs.select(whole_row(), digest(whole_text()).alias("key"), seniority())
+    has_words, key = whole_text().rlike(WORD), digest(whole_text()).alias("key")
+    keyed = docs.where(has_words).select(whole_row(), key, seniority())
     concerned, unique = sift(keyed, fates, _DOCUMENT)
-    copy_no = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("key"))
-    decided = concerned.join(fates, _DOCUMENT, "left").withColumn("copy_no", copy_no)
-    survivors = decided.where("stays is null or stays and copy_no = 1")
-    return unique.select("row.*").union(survivors.select("row.*"))
+    # A task sends only one of its repeated rows on, so the join is even however many there are.
+    once = concerned.dropDuplicates(_DOCUMENT)
+    survivors = once.join(fates.where("not stays"), _DOCUMENT, "anti")
+    return unique.unionByName(survivors).select("row.*").union(docs.where(~has_words))
 
 
 def _with_keepers(docs: DataFrame, likeness: Likeness, recall: float, steps: Steps) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.llm.arrays import Ragged, counting, offsets_of, to_binary
 from depotflow.llm.columns import whole_row, whole_text
 from depotflow.llm.packing_plan import Placement, plan_packing
-from depotflow.llm.prefix_sums import shard_of, with_earlier_shards
+from depotflow.llm.prefix_sums import shard_of, spread_equal_draws, with_earlier_shards
 from depotflow.llm.tasks import Derived, derive
 from depotflow.llm.tokenizing import default_tokenizer_path, shared_encoder
 from depotflow.session import materialize
@@ -76,10 +76,9 @@ def pack_pieces(
     along, or replaced if they have the new names. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    draw = F.xxhash64("doc_id", "piece")
-    sharded = materialize(pieces.drop("sequence_id", "offset")).select(
-        whole_row(), "length", draw.alias("draw"), shard_of(spark, draw).alias("shard")
-    )
+    stored = materialize(pieces.drop("sequence_id", "offset"))
+    drawn = stored.select(whole_row(), "length", F.xxhash64("doc_id", "piece").alias("draw"))
+    sharded = spread_equal_draws(drawn).withColumn("shard", shard_of(spark, F.col("draw")))
     shards = materialize(sharded.groupBy("length", "shard").agg(F.count("*").alias("total")))
     counts = dict(shards.groupBy("length").sum("total").collect())
     placements = np.array(plan_packing(counts, capacity, n_groups, small_share), np.int64)

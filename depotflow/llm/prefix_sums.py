@@ -9,11 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotflow.session import shuffle_tasks
+from depotflow.operators.hot_keys import HotKeys
+from depotflow.session import materialize, shuffle_tasks
+
+# Rows with the same hash share a shard, so those of a larger group are each given their own.
+MAX_EQUAL_DRAWS = 100
 
 _SHARDS_PER_TASK = 8
 
 
+def spread_equal_draws(rows: DataFrame) -> DataFrame:
+    """Replace the hash `draw` in each large group that has the same one, such as repeated rows.
+
+    The group is numbered file by file, and the n-th row gets a hash of the old draw and n. So its
+    set of new draws depends on its size alone, and not on the cluster or the partitioning.
+    """
+    crowded = rows.groupBy("draw").count().where(F.col("count") > MAX_EQUAL_DRAWS).select("draw")
+    if crowded.isEmpty():
+        return rows
+    crowded, hot = materialize(crowded), HotKeys(rows, ["draw"])
+    stored = materialize(hot.join(rows, crowded, "semi"))
+    placed = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    part = ["draw", "file_path"]
+    in_earlier_files = sum_before(F.col("count"), Window.partitionBy("draw").orderBy("file_path"))
+    offsets = placed.groupBy(*part).count().select(*part, in_earlier_files.alias("n_before"))
+    copy_no = F.col("n_before") + F.row_number().over(Window.partitionBy(part).orderBy("row_index"))
+    redrawn = placed.join(offsets, part).withColumn("draw", F.xxhash64("draw", copy_no))
+    return redrawn.select(rows.columns).unionByName(hot.join(rows, crowded, "anti"))
+
+
 def shard_of(spark: SparkSession, draw: Column) -> Column:
     """The shard of a 64-bit hash. There are enough shards to spread one group over all tasks."""
     return F.shiftright(draw, 64 - _shard_bits(spark))

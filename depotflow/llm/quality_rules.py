@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.columns import WORD, digest, let, seniority, whole_row, whole_text
 from depotflow.llm.sieve import sift
+from depotflow.operators.hot_keys import HotKeys
 from depotflow.session import Steps, materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -129,8 +130,9 @@ def keep_good_documents(
         measured = steps.store(keyed.select(*document, text_measures(F.col("text"))))
         judged = _with_verdict(measured, fit_label_model(measured, rules), threshold)
         rejected = materialize(judged.where("not kept").select(*document))
-    suspects, good = sift(keyed, rejected, document)
-    return good.unionByName(suspects.join(rejected, document, "anti")).select("row.*")
+        suspects, good = sift(keyed, rejected, document)
+        cleared = HotKeys(measured, document).join(suspects, rejected.distinct(), "anti")
+    return good.unionByName(cleared).select("row.*")
 
 
 def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

@@ -141,7 +141,7 @@ def _cut_documents(docs: DataFrame, min_words: int, likeness: Likeness, recall:
     concerned, clean = sift(docs.select(whole_row(), *document_columns()), found, DOCUMENT)
     cut = F.udf(_cut, f"text string, removed_spans {_REMOVED_SPANS}", useArrow=True)
     return (
-        concerned.join(found.groupBy(*DOCUMENT).agg(spans), DOCUMENT, "left")
+        balanced_join(concerned, found.groupBy(*DOCUMENT).agg(spans), DOCUMENT)
         .select("row", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
         .select("row", "cut.*")
         .union(clean.select("row", "row.text", F.array().cast(_REMOVED_SPANS)))
