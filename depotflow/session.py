@@ -154,7 +154,7 @@ class Steps:
         spark = rows.sparkSession
         folder = run_folder(spark, "step")
         # Nothing reads this write's shuffles again, so their files need not wait for the collector.
-        with _defaulting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        with defaulting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
             rows.write.parquet(folder)
         stored = spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
@@ -184,7 +184,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaulting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def defaulting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for a while, unless the session has one of its own."""
     is_unset = spark.conf.get(name, None) is None
     if is_unset:

@@ -9,7 +9,7 @@ deletes only replaced ones that it wrote itself: `unused_folders` tells what els
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple, Self
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from depotflow.functions.times import utc_now
 from depotflow.operators.latest import with_load_time
 from depotflow.operators.multisets import require_same_rows
+from depotflow.session import defaulting
 from depotflow.sources.files import Location
 
 # A long-running writer keeps this many of its own versions for readers that lag behind.
@@ -33,6 +34,10 @@ COMMIT_ATTEMPTS = 10
 
 _VERSIONS = "_versions"
 
+# Each day costs a file, however few its rows. Spark goes by bytes, and would leave a small write of
+# many days to a single task.
+_SMALL_WRITE_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+
 # A folder's name tells how it came about.
 _MERGED, _COMPACTED = "merged-", "compacted-"
 
@@ -315,7 +320,9 @@ class Table:
         by_day = {"day": F.to_date(self.day_of)} if self.day_of and not day else {}
         if by_day or self.sort_by:
             rows = rows.withColumns(by_day).sortWithinPartitions(*by_day, *self.sort_by)
-        rows.write.partitionBy(*by_day).parquet(f"{folder.uri}/day={day}" if day else folder.uri)
+        target = folder / f"day={day}" if day else folder
+        with defaulting(rows.sparkSession, *_SMALL_WRITE_TASKS) if by_day else nullcontext():
+            rows.write.partitionBy(*by_day).parquet(target.uri)
         n_rows = tally.get["n_rows"]
         if n_rows == 0:
             folder.discard()
