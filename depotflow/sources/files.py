@@ -35,9 +35,11 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_json(self) -> Any:
+        # Text crosses from the JVM in one piece, whereas bytes are converted one by one.
+        read_text = getattr(self._spark._jvm, "org.apache.commons.io.IOUtils").toString
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(read_text(stream, "UTF-8"))
         finally:
             stream.close()
 
