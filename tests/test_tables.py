@@ -37,6 +37,15 @@ def test_an_empty_append_writes_nothing(table, rows, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_small_write_of_many_days_is_shared_by_tasks_with_one_file_a_day(table, spark, tmp_path):
+    dt = "timestamp_ntz'2025-01-01' + id % 40 * interval 1 day as dt"
+    assert table.append(table.by_day(spark.range(20_000).selectExpr("id", dt))) == 20_000
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) == len(table.folders()) == 40
+    n_tasks = len({file.name.split("-")[1] for file in files})
+    assert n_tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_batch_is_taken_once_from_each_writer(table, rows):
     batches = [Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)]
     assert [table.append(rows((1, FIRST)), batch) for batch in batches] == [1, 0, 1, 1, 0]
