@@ -140,10 +140,11 @@ def _cut_documents(docs: DataFrame, min_words: int, likeness: Likeness, recall:
     spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
     concerned, clean = sift(docs.select(whole_row(), *document_columns()), found, DOCUMENT)
     cut = F.udf(_cut, f"text string, removed_spans {_REMOVED_SPANS}", useArrow=True)
+    # A later filter cannot pass a generator. It would otherwise cut each text in a second worker.
+    remains = F.inline(F.array(cut(F.col("row.text").cast("string"), "spans")))
     return (
         balanced_join(concerned, found.groupBy(*DOCUMENT).agg(spans), DOCUMENT)
-        .select("row", cut(F.col("row.text").cast("string"), "spans").alias("cut"))
-        .select("row", "cut.*")
+        .select("row", remains)
         .union(clean.select("row", "row.text", F.array().cast(_REMOVED_SPANS)))
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,23 @@ from depotflow.llm.arrays import offsets_of, run_starts
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 
+# A batch on its way to Python is held several times over, all of it outside the executor's heap.
+BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # For each new row, the row of the chunk that it stems from; and the new columns.
 Derived = tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python `BATCH_BYTES` at a time, unless it has its own limit.
+
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], texts: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
@@ -36,6 +49,7 @@ def derive(
     consumed: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Turn each row into any number of rows, with new `columns` in place of the `consumed` ones."""
+    limit_batches(rows.sparkSession)
     carried = rows.drop(*consumed).schema
     schema = StructType([*carried, *StructType.fromDDL(columns)]).toNullable()
     names, arrow_schema = carried.names, to_arrow_schema(schema)

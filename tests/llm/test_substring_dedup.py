@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import plan_of
 
 
 def remaining_words(rows, min_words):
@@ -108,5 +109,12 @@ def test_no_window_is_left_in_two_documents_of_the_sample(spark, sample_dir):
         seen_shingles |= shingles_of(text, 5)
 
 
+def test_dropping_emptied_documents_cuts_each_text_only_once(spark):
+    passage = prose(1, 60)
+    kept = drop_repeated_passages(table(spark, [(1, passage, "a"), (2, passage, "a")]))
+    assert plan_of(kept).count("+- ArrowEvalPython") == 1
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).isEmpty()
