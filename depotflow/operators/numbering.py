@@ -1,5 +1,6 @@
 """A row index without gaps that does not pass the table through one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,22 @@ def place_in_task() -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(task, 33)
 
 
-def with_row_index(rows: DataFrame) -> DataFrame:
-    """Number rows from 0 in the order of their columns, as `index`.
+def with_row_index(
+    rows: DataFrame, keys: Sequence[str] = (), n_ranges: int | None = None
+) -> DataFrame:
+    """Number rows from 0 in the order of `keys` and then of their other columns, as `index`.
 
     Each task sorts and numbers one range of the rows, and the sizes of the earlier ranges are
     added. The ranges are stored in between, since Spark would draw them anew for each read.
+
+    To find the ranges, Spark collects some 300 rows for each: for every task of a shuffle, unless
+    `n_ranges` is given. With `keys`, which should tell most rows apart, it collects only these.
     """
+    order = [*keys, *(name for name in rows.columns if name not in keys)]
+    count = [n_ranges] if n_ranges else []
     ranges = materialize(
-        rows.repartitionByRange(*rows.columns)
-        .sortWithinPartitions(*rows.columns)
+        rows.repartitionByRange(*count, *(keys or order))
+        .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": place_in_task()})
     )
     sizes = dict(ranges.groupBy("_range").count().collect())

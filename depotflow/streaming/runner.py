@@ -1,6 +1,7 @@
 """Starting streams, and giving their batches names that make writes safe to repeat."""
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotflow.operators.numbering import with_row_index
+from depotflow.schemas import POSITION
 from depotflow.session import clearing_up, materialize
 from depotflow.sources.files import Location
 from depotflow.sources.keyed_tables import KeyedTable, MergedTable
@@ -28,6 +30,9 @@ ONCE = "once"
 # The further parts of batch n are numbered from (n + 1) times this.
 _PART_NUMBERS = 10**9
 
+# A batch that must be divided is sorted by one task for each this many messages.
+_MESSAGES_PER_RANGE = 50_000
+
 Target = StoredTable | MergedTable
 
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
@@ -130,7 +135,8 @@ def _in_parts(write: BatchWriter, limit: int | None, limits: Location) -> BatchW
         size = note.remember(lambda: limit)
         if not size or (n_rows := rows.count()) <= size:
             return write(rows, batch)
-        numbered, totals = materialize(with_row_index(rows)), Counter()
+        n_ranges = math.ceil(n_rows / _MESSAGES_PER_RANGE)
+        numbered, totals = materialize(with_row_index(rows, POSITION, n_ranges)), Counter()
         for part, first in enumerate(range(0, n_rows, size)):
             further = Batch(f"{batch.writer}-parts", (batch.number + 1) * _PART_NUMBERS + part)
             of_part = numbered.where(F.col("index").between(first, first + size - 1)).drop("index")

@@ -85,6 +85,15 @@ def test_a_row_index_has_no_gaps_and_needs_no_single_task(spark):
     assert max(rows_of(numbered.selectExpr("input_file_name()")).values()) < 0.3 * len(pairs)
 
 
+@pytest.mark.parametrize("n_ranges", [1, 3])
+def test_a_row_index_goes_by_its_keys_first_in_any_number_of_ranges(spark, n_ranges):
+    pairs = [(key, value) for key, value in skewed_pairs() if value is not None]
+    numbered = with_row_index(frame(spark, pairs, PAIRS), ["value"], n_ranges)
+    in_order = sorted(pairs, key=lambda pair: pair[::-1])
+    assert rows_of(numbered) == Counter((n, *pair) for n, pair in enumerate(in_order))
+    assert len(numbered.inputFiles()) == n_ranges
+
+
 def test_quantiles_are_exact(spark, as_if_large):
     pairs = [*skewed_pairs(), (-1, None)]
     described = describe(frame(spark, pairs, PAIRS), ["key"], "value", percents=[50, 95])

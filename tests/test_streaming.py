@@ -2,12 +2,14 @@
 
 import json
 import logging
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from depotflow.functions.times import DAY, SECOND
+from depotflow.operators import numbering
 from depotflow.operators.messages import QUARANTINE, bad_messages, parse_messages
 from depotflow.plans.landing.enriched_log import open_enriched_log
 from depotflow.plans.quality.sql import DAILY_METRICS
@@ -26,6 +28,7 @@ from tests.support import (
     at,
     crashing_after,
     frame,
+    plan_of,
     rows_of,
     with_settings,
 )
@@ -183,6 +186,29 @@ def test_a_file_above_the_limit_is_divided_alike_when_it_is_repeated(spark, topi
     assert entries == [(0, 2), (3, 5), (6, 6)]
 
 
+def test_dividing_a_file_samples_few_positions_and_no_payloads(spark, tmp_path, run, monkeypatch):
+    backward = reversed(range(120_000))
+    add_file(tmp_path, "state_messages", [(n % 2, n, SENT, b"abc") for n in backward])
+    topic = FolderTopic(spark, input_path(str(tmp_path), "state_messages"))
+    ledger = Table(spark, f"{tmp_path}/ledger", consumers.BATCH_LEDGER)
+    sampled, store = [], numbering.materialize
+
+    def noting(rows):
+        for columns, n_ranges in re.findall(r"rangepartitioning\((.*), (\d+)\)", plan_of(rows)):
+            sampled.append((re.findall(r"(\w+)#", columns), int(n_ranges)))
+        return store(rows)
+
+    monkeypatch.setattr(numbering, "materialize", noting)
+    consumers.keep_ledger(topic, ledger, run, batch_limit=45_000).awaitTermination()
+    assert ledger.read().orderBy("batch_id", "partition_id").drop("batch_id").collect() == [
+        (0, 45_000, 135_000, 0, 89_998),
+        (0, 15_000, 45_000, 90_000, 119_998),
+        (1, 30_000, 90_000, 1, 59_999),
+        (1, 30_000, 90_000, 60_001, 119_999),
+    ]
+    assert sampled == [(["partition_id", "msg_offset"], 3)]
+
+
 @pytest.mark.parametrize("start, offsets", [("earliest", [1, 2]), ("latest", [2])])
 def test_a_consumer_starts_where_told_and_then_goes_on(spark, topic, tmp_path, run, start, offsets):
     for offset in (1, 2):
