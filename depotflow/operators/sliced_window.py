@@ -6,6 +6,7 @@ neighbours is handed to it. As in a range partitioning, the cuts are rows drawn
 balance the work: every row is processed, and no result depends on where the cuts fall.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -17,6 +18,9 @@ from depotflow.session import cached, min_slice_rows, shuffle_tasks
 
 SLICES_PER_TASK = 16
 
+# A large table gets one task for about this many rows, which bounds the memory of a task's sort.
+ROWS_PER_TASK = 500_000
+
 # A key with fewer cuts than this fills a small part of one task and stays whole.
 MIN_CUTS_PER_KEY = 4
 
@@ -49,7 +53,12 @@ class SlicedWindow:
         self._slices = Window.partitionBy(*keys).orderBy("slice_no")
         self.spec = Window.partitionBy(*keys, "slice_no").orderBy(*self._order)
 
-        large_keys, cuts = self._choose_cuts(rows)
+        # One row is drawn for each smallest slice, which also tells the size of the table.
+        slice_rows = min_slice_rows(rows)
+        with cached(rows.sample(fraction=1 / slice_rows, seed=0)) as drawn:
+            n_drawn = drawn.count()
+            self._n_tasks = math.ceil(n_drawn * slice_rows / ROWS_PER_TASK)
+            large_keys, cuts = self._choose_cuts(drawn, n_drawn)
         merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
         counted = merged if merge_equal else rows.selectExpr("*", "1L as n_copies")
         if not cuts:
@@ -75,16 +84,16 @@ class SlicedWindow:
             for key in self._keys:
                 same_key &= cut[key] == F.col(key)
             following = F.coalesce(following, F.when(same_key, cut))
-        rows = self.rows.drop("n_copies").withColumn("next", following)
+        rows = self._spread(self.rows.drop("n_copies")).withColumn("next", following)
         return rows.where(~F.col("next").eqNullSafe(self._row))
 
     def with_totals(self, weight: Column) -> DataFrame:
         """Add the sum of `weight` over the key's earlier rows (`before`) and all (`total`)."""
         if self.is_cut is None:
-            return self.rows.select("*", *_totals(weight, self.spec))
+            return self._spread(self.rows).select("*", *_totals(weight, self.spec))
         carried = F.struct(*_totals(F.col("_summary"), self._slices))
         return (
-            self._with_carry(self.rows, F.sum(weight), carried)
+            self._spread(self._with_carry(self.rows, F.sum(weight), carried))
             .select("*", *_totals(weight, self.spec))
             .withColumn("before", F.expr("before + nvl(_carry.before, 0)"))
             .withColumn("total", F.coalesce("_carry.total", "total"))
@@ -100,30 +109,36 @@ class SlicedWindow:
         backward = self.spec.orderBy(*map(F.desc, self._order)).rowsBetween(*_EARLIER)
         in_slice = F.last(value, ignorenulls=True).over(backward)
         if self.is_cut is None:
-            return rows.withColumn(name, in_slice)
+            return self._spread(rows).withColumn(name, in_slice)
         first_of_slice = F.min_by(value, F.when(value.isNotNull(), self._row))
         later_slices = self._slices.orderBy(F.desc("slice_no")).rowsBetween(*_EARLIER)
         carried = F.last("_summary", ignorenulls=True).over(later_slices)
-        rows = self._with_carry(rows, first_of_slice, carried)
+        rows = self._spread(self._with_carry(rows, first_of_slice, carried))
         return rows.withColumn(name, F.coalesce(in_slice, "_carry")).drop("_carry")
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[set[int], list[str]]:
-        """The hashes of the large keys, and their rows that start a slice, in order, as JSON."""
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle a large table for the window; Spark would let a task's share grow with it."""
         spark = rows.sparkSession
+        if self._n_tasks <= min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism):
+            return rows
+        # Spark drops a constant `slice_no` from the window's keys, and would then shuffle again.
+        place = self._keys if self.is_cut is None else [*self._keys, "slice_no"]
+        return rows.repartition(self._n_tasks, *place)
+
+    def _choose_cuts(self, drawn: DataFrame, n_drawn: int) -> tuple[set[int], list[str]]:
+        """The hashes of the large keys, and their rows that start a slice, in order, as JSON."""
+        n_tasks = max(self._n_tasks, shuffle_tasks(drawn.sparkSession))
+        n_slices = min(n_drawn, SLICES_PER_TASK * n_tasks, MAX_CUTS // 2)
+        if n_slices < MIN_CUTS_PER_KEY:
+            return set(), []
         as_json = F.to_json(self._row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        # One row is drawn for each smallest slice, and these are thinned out to what is needed.
-        with cached(rows.sample(fraction=1 / min_slice_rows(rows), seed=0)) as drawn:
-            n_drawn = drawn.count()
-            n_slices = min(n_drawn, SLICES_PER_TASK * shuffle_tasks(spark), MAX_CUTS // 2)
-            if n_slices < MIN_CUTS_PER_KEY:
-                return set(), []
-            candidates = (
-                drawn.sample(fraction=n_slices / n_drawn, seed=1)
-                .orderBy(*rows.columns)
-                .limit(2 * n_slices)
-                .select(F.expr(self._key_hash), as_json)
-                .collect()
-            )
+        candidates = (
+            drawn.sample(fraction=n_slices / n_drawn, seed=1)
+            .orderBy(*drawn.columns)
+            .limit(2 * n_slices)
+            .select(F.expr(self._key_hash), as_json)
+            .collect()
+        )
         n_cuts = Counter(key for key, _ in candidates)
         large_keys = {key for key, count in n_cuts.items() if count >= MIN_CUTS_PER_KEY}
         return large_keys, [row for key, row in candidates if key in large_keys]

@@ -79,14 +79,13 @@ def state_history(log: DataFrame) -> DataFrame:
     )
     periods = _join_spans(spans, ["shk_id", "slice_no"])
     if window.is_cut is None:
-        return periods.drop("slice_no")
+        return periods.drop("is_outer")
 
     # Only the first and the last period of a slice can go on in a neighbouring slice.
-    in_slice = Window.partitionBy("shk_id", "slice_no").orderBy("valid_from")
-    is_outer = F.lag("n_scans").over(in_slice).isNull() | F.lead("n_scans").over(in_slice).isNull()
-    periods = materialize(periods.withColumn("may_go_on", window.is_cut & is_outer))
-    complete = periods.where("not may_go_on").drop("slice_no", "may_go_on")
-    return complete.unionByName(_join_spans(periods.where("may_go_on"), ["shk_id"]))
+    may_go_on = window.is_cut & F.col("is_outer")
+    periods = materialize(periods.withColumn("may_go_on", may_go_on).drop("is_outer"))
+    joined = _join_spans(periods.where("may_go_on"), ["shk_id"]).drop("is_outer")
+    return periods.where("not may_go_on").drop("may_go_on").unionByName(joined)
 
 
 def daily_stock(log: DataFrame) -> DataFrame:
@@ -148,14 +147,35 @@ def _state_is_none_of(*codes: str) -> Column:
 
 
 def _join_spans(spans: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Merge a group's spans that follow each other directly in the same state and place."""
+    """Merge a group's spans that follow each other directly in the same state and place.
+
+    `is_outer` marks the group's first and last period. A period is read off running totals at its
+    last span, so one sort serves all steps; grouping would hold all of a task's periods in memory.
+    """
     in_order = Window.partitionBy(*group).orderBy("valid_from")
-    end_before = F.lag(F.struct("valid_to", "state_id", "wh_id")).over(in_order)
-    goes_on = end_before.eqNullSafe(F.struct("valid_from", "state_id", "wh_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start, end = (F.struct(time, "state_id", "wh_id") for time in ("valid_from", "valid_to"))
+    of_span = {
+        "opens": ~F.lag(end).over(in_order).eqNullSafe(start),
+        "next_start": F.lead(start).over(in_order),
+        "n_so_far": F.sum("n_scans").over(so_far),
+    }
+    of_period = {
+        "opened": F.max(F.expr("if(opens, valid_from, null)")).over(so_far),
+        "n_before": F.max(F.expr("if(opens, n_so_far - n_scans, null)")).over(so_far),
+    }
     return (
-        spans.withColumn("start", F.when(~goes_on, F.col("valid_from")))
-        .withColumn("start", F.max("start").over(in_order))
-        .groupBy(*group, "start", "state_id", "wh_id")
-        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"), F.expr("sum(n_scans) n_scans"))
-        .withColumnRenamed("start", "valid_from")
+        spans.withColumns(of_span)
+        .withColumns(of_period)
+        .where(~F.col("next_start").eqNullSafe(end))
+        .selectExpr(
+            "shk_id",
+            "opened as valid_from",
+            "state_id",
+            "wh_id",
+            # A span without a time gives its period no end.
+            "if(valid_from is null, null, valid_to) as valid_to",
+            "n_so_far - n_before as n_scans",
+            "n_before = 0 or next_start is null as is_outer",
+        )
     )

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions.times import EPOCH, HOUR, MICROSECOND, SECOND, elapsed, floor_time
+from depotflow.operators import sliced_window
 from depotflow.operators.hot_keys import balanced_join
 from depotflow.operators.latest import latest_per_key
 from depotflow.operators.multisets import count_copies, repeat_rows, require_same_rows
 from depotflow.operators.numbering import with_row_index
 from depotflow.operators.quantiles import describe
 from depotflow.operators.sliced_window import SlicedWindow
+from depotflow.session import MIN_SLICE_ROWS_SETTING
 from tests.support import at, frame, largest_share, plan_of, rows_of, with_settings
 
 PAIRS = "key bigint, value bigint"
@@ -77,6 +79,30 @@ def test_first_later_values_cross_slices_that_have_none(spark, as_if_large):
     assert rows_of(found.select("key", "value", "found")) == Counter(expected)
 
 
+@pytest.mark.parametrize("key", ["id div 2", "if(id < 1500, 0, id div 2)"])
+@pytest.mark.parametrize("step", ["next", "totals", "first_after"])
+def test_a_large_window_gets_more_tasks_and_no_further_shuffle(spark, monkeypatch, key, step):
+    rows = spark.range(3000, numPartitions=4).selectExpr(f"{key} as key", "id as value")
+
+    def calculate():
+        with with_settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
+            window = SlicedWindow(rows, ["key"])
+        if step == "next":
+            return window.with_next()
+        if step == "totals":
+            return window.with_totals(F.col("value"))
+        once = window.with_first_after(window.rows, "second", F.col("value"))
+        return window.with_first_after(once, "third", F.col("second"))
+
+    small = calculate()
+    monkeypatch.setattr(sliced_window, "ROWS_PER_TASK", 20, raising=False)
+    large = calculate()
+    assert plan_of(large).count("Exchange") <= plan_of(small).count("Exchange")
+    assert rows_of(large.drop("slice_no")) == rows_of(small.drop("slice_no"))
+    placed = large.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 150
+
+
 def test_a_row_index_has_no_gaps_and_needs_no_single_task(spark):
     pairs = [(key, value) for key, value in skewed_pairs() if value is not None]
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

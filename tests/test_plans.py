@@ -7,11 +7,14 @@ from unittest.mock import Mock
 import pytest
 
 from depotflow.catalog import QUERIES
+from depotflow.functions.times import EPOCH, SECOND
 from depotflow.operators.graphs import connected_components
 from depotflow.operators.messages import good_messages, parse_messages
+from depotflow.plans.items import states
+from depotflow.schemas import STATE_LOG
 from depotflow.session import SHARED_FOLDER_SETTING, clearing_up, materialize, run_folder
 from depotflow.sources.inputs import read_input
-from tests.support import plan_of
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -41,6 +44,27 @@ def test_a_centres_stuck_items_are_cut_down_before_the_shuffle(spark, sample_dir
     assert "row_number(), 10, Partial" in plan_of(QUERIES["stuck_items"](spark, sample_dir))
 
 
+@pytest.mark.parametrize("n_scans, n_steps", [(3, 1), (300, 2)])
+def test_a_history_sorts_once_and_holds_no_table_of_periods(
+    spark, as_if_large, monkeypatch, n_scans, n_steps
+):
+    times = {n: EPOCH + n * SECOND for n in range(n_scans)}
+    log = frame(spark, [(1, dt, 0, "ARV", n // 7, dt) for n, dt in times.items()], STATE_LOG)
+    plans = []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(states, "materialize", noting)
+    assert rows_of(noting(states.state_history(log))) == {
+        (1, times[n], "ARV", n // 7, times.get(n + 7), min(7, n_scans - n)): 1
+        for n in range(0, n_scans, 7)
+    }
+    holding_rows = [re.findall(r"^\(\d+\) (\w*Aggregate|Sort)", plan, re.M) for plan in plans]
+    assert holding_rows == [["Sort"]] * n_steps
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     good = good_messages(parse_messages(read_input(spark, sample_dir, "state_messages")))
     plan = plan_of(good.where("is_deleted = 0 and wh_id > 5"))
